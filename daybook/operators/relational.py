@@ -1,0 +1,28 @@
+"""Shorthands for grouping and combining DataFrames with SQL expressions."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Group by ``keys``, which are names or ``<expression> AS <name>``, and name each aggregate."""
+    columns = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
+    return rows.groupBy(*map(F.expr, keys)).agg(*columns)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    order_by = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER ({partition_by} {order_by} {frame})"

@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.sources.storage import StoragePath, TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+        shared = context.getCheckpointDir()
+    return TemporaryFolder(StoragePath(spark, shared), f"daybook-{purpose}")
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and SQL aggregates that their next action computes in passing."""
+    observation = Observation()
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *columns), observation
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that were written to the shared folder, with the figures seen on the way."""
+
+    rows: DataFrame
+    figures: dict[str, Any]
+    folder: TemporaryFolder
+
+    def __enter__(self) -> Staged:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+
+def stage(rows: DataFrame, **aggregates: str) -> Staged:
+    """Compute ``rows`` once and read them back from storage.
+
+    This cuts their lineage and gives Spark their true size to plan joins with.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows, observation = observed(rows, **aggregates) if aggregates else (rows, None)
+    rows.write.mode("append").parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return Staged(stored, observation.get if observation else {}, folder)

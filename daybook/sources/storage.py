@@ -1,0 +1,112 @@
+"""Paths on any file system that Spark can reach, for the small files that describe tables and runs."""
+
+from __future__ import annotations
+
+import json
+import os
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A file or folder, addressed through the session's Hadoop file systems."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+        self.spark = spark
+        self._text = os.fspath(path).rstrip("/")
+
+    def __fspath__(self) -> str:
+        return self._text
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self._text}/{name}")
+
+    @property
+    def parent(self) -> StoragePath:
+        return StoragePath(self.spark, os.path.dirname(self._text) or ".")
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if the folder is missing."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def read_json(self) -> Any:
+        file_system, path = self._resolve()
+        stream = file_system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def publish_json(self, value: Any) -> None:
+        """Create this file so that readers see all of it or none. It must not exist yet."""
+        draft = self.parent / f".draft-{uuid4().hex}"
+        file_system, path = draft._resolve()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(json.dumps(value, default=str).encode() + b"\n")
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder to a name that is still free."""
+        file_system, path = self._resolve()
+        _, target_path = target._resolve()
+        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+            raise FileExistsError(f"cannot publish {target}: another writer was first")
+
+    def move_over(self, target: StoragePath) -> None:
+        """Rename this file to ``target`` in one step, in place of the file that may be there."""
+        file_system, path = self._resolve()
+        rename = self._hadoop_class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(path, target._resolve()[1], options)
+
+    def _hadoop_class(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _resolve(self) -> tuple[Any, Any]:
+        path = self._hadoop_class("Path")(self._text)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(StoragePath):
+    """A folder with a new name under ``parent``: the only kind that the library ever removes.
+
+    It goes at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, parent: StoragePath, prefix: str) -> None:
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
