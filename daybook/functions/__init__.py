@@ -1,5 +1 @@
-"""Row-level rules, written as Spark SQL expressions.
-
-Each function takes column names or SQL fragments and returns SQL text for ``selectExpr``, ``where``
-or ``expr``. Everything here runs inside the JVM; the library has no Python row functions.
-"""
+"""Row-level rules as column expressions. They all run inside the JVM; the library has no Python row functions."""

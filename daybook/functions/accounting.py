@@ -1,5 +1,8 @@
 """Bookkeeping rules: account types, rouble accounts and currency conversion."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from daybook.schemas import MART_AMOUNT, RATE
 
 # Account types. Both letters are Cyrillic; their Latin look-alikes are not types.
@@ -16,48 +19,54 @@ LEDGER_ACCOUNT_LENGTH = 5
 UNKNOWN = "?"
 
 
-def debit_sign(char_type: str = "char_type") -> str:
-    """1 where debits raise the balance, -1 where they lower it, null for any other type."""
-    return f"CASE {char_type} WHEN '{ACTIVE}' THEN 1 WHEN '{PASSIVE}' THEN -1 END"
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def balance_change(net_debit: Column, char_type: str = "char_type") -> Column:
+    """What debit minus credit does to a balance: it raises an active one and lowers a passive one.
+
+    For any other type the change is null.
+    """
+    account_type = F.col(char_type)
+    return F.when(account_type == ACTIVE, net_debit).when(account_type == PASSIVE, -net_debit)
 
 
-def signed(net_debit: str, sign: str) -> str:
-    """What debit minus credit does to a balance, given the account's ``debit_sign``."""
-    return f"CASE {sign} WHEN 1 THEN {net_debit} WHEN -1 THEN -({net_debit}) END"
+def is_typed(char_type: Column | str = "char_type") -> Column:
+    return _column(char_type).isin(ACTIVE, PASSIVE)
 
 
-def is_rouble(currency_code: str = "currency_code") -> str:
-    return f"{currency_code} IN {ROUBLE_CODES}"
+def is_rouble(currency_code: str = "currency_code") -> Column:
+    return F.col(currency_code).isin(*ROUBLE_CODES)
 
 
-def ledger_account(account_number: str = "account_number") -> str:
-    return f"left({account_number}, {LEDGER_ACCOUNT_LENGTH})"
+def ledger_account(account_number: str = "account_number") -> Column:
+    return F.substring(account_number, 1, LEDGER_ACCOUNT_LENGTH)
 
 
-def rate_or_one(rate: str) -> str:
+def rate_or_one(rate: Column | str) -> Column:
     """The rate to apply: 1 where it is missing, which also covers the rouble itself."""
-    return f"coalesce({rate}, CAST(1 AS {RATE}))"
+    return F.coalesce(rate, F.lit(1).cast(RATE))
 
 
-def exact_roubles(amount: str, rate: str = "rate") -> str:
+def exact_roubles(amount: Column | str, rate: Column | str = "rate") -> Column:
     """``amount`` times ``rate`` with all ten decimals.
 
     Spark drops decimals from a product of more than 38 digits, so the amount, which is in whole
     kopecks or cents, is narrowed first.
     """
-    return f"CAST({amount} AS decimal(19,2)) * {rate}"
+    return _column(amount).cast("decimal(19,2)") * _column(rate)
 
 
-def in_roubles(amount: str, rate: str = "rate") -> str:
-    """``amount`` times ``rate``, rounded once to the marts' eight places."""
-    return mart_amount(exact_roubles(amount, rate))
+def in_roubles(amount: Column | str, rate: Column | str = "rate") -> Column:
+    """``amount`` times ``rate``, rounded once to the marts' eight places; halves go away from zero."""
+    return exact_roubles(amount, rate).cast(MART_AMOUNT)
 
 
-def mart_amount(amount: str) -> str:
-    """``amount`` in the marts' type; halves go away from zero."""
-    return f"CAST({amount} AS {MART_AMOUNT})"
+def or_zero(amount: Column | str) -> Column:
+    return F.coalesce(amount, F.lit(0))
 
 
-def total(amount: str, result_type: str = MART_AMOUNT) -> str:
+def total(amount: Column | str, result_type: str = MART_AMOUNT) -> Column:
     """Aggregate: the sum of ``amount``, 0 where there is nothing to add."""
-    return f"CAST(coalesce(sum({amount}), 0) AS {result_type})"
+    return or_zero(F.sum(amount)).cast(result_type)

@@ -1,5 +1,8 @@
 """Decoding of delivered lines."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 UTF_8 = "utf-8"
 WINDOWS_1252 = "windows-1252"
 
@@ -9,18 +12,18 @@ _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 _AS_LATIN_1 = _DIFFERING_BYTES.decode("latin-1")
 _AS_WINDOWS_1252 = _DIFFERING_BYTES.decode(WINDOWS_1252, errors="replace")
 
-_BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = chr(0xFEFF)
 
 
-def is_utf8(line: str) -> str:
-    return f"is_valid_utf8(CAST({line} AS string))"
+def is_utf8(line: Column) -> Column:
+    return F.is_valid_utf8(line.cast("string"))
 
 
-def decoded(line: str, utf8: str) -> str:
-    """The text of ``line``: UTF-8 where the condition ``utf8`` holds, else Windows-1252."""
-    fallback = f"translate(decode(CAST({line} AS binary), 'ISO-8859-1'), '{_AS_LATIN_1}', '{_AS_WINDOWS_1252}')"
-    return f"if({utf8}, CAST({line} AS string), {fallback})"
+def from_utf8(line: Column, starts_file: Column) -> Column:
+    """The text of a line, without the byte-order mark that a file may start with."""
+    text = line.cast("string")
+    return F.when(starts_file & text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def without_byte_order_mark(text: str) -> str:
-    return f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
+def from_windows_1252(line: Column) -> Column:
+    return F.translate(F.decode(line.cast("binary"), "ISO-8859-1"), _AS_LATIN_1, _AS_WINDOWS_1252)

@@ -1,12 +1,15 @@
 """Splitting CSV lines into fields, and strict typing of those fields.
 
-Spark's own casts are forgiving: they trim, round and accept exponents. A ledger must not guess, so
-a value is cast only after its text has matched the exact form.
+Spark's own casts are forgiving: they trim, drop surplus decimals and accept exponents. A ledger
+must not guess, so a value counts only if its text has the exact form.
 """
 
 import re
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from daybook.schemas import Field
 
 SEPARATOR = ";"
@@ -16,8 +19,7 @@ ISO_DATE = "YYYY-MM-DD"
 DOTTED_DATE = "DD.MM.YYYY"
 DASHED_DATE = "DD-MM-YYYY"
 
-# The rules that a line or a field can break.
-FIELD_COUNT = "field_count"
+# The rules that a field can break.
 NOT_NULL = "not_null"
 TYPE = "type"
 LENGTH = "length"
@@ -28,67 +30,69 @@ _DATE_PARTS = {"YYYY": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "DD": "[0-9]{2}"}
 _FIELD = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}"]*+){SEPARATOR}'
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
+
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
-def split_line(text: str) -> str:
+
+def split_line(text: Column) -> Column:
     """The fields of a line as an array, without their quotes.
 
     A line whose quotes are not well-formed splits at every separator and keeps them as text.
     """
-    closed = f"concat({text}, '{SEPARATOR}')"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""
-        CASE WHEN contains({text}, '"') AND {_matches(closed, f"(?:{_FIELD})++")}
-             THEN transform(regexp_extract_all({closed}, r'{_FIELD}', 1), f -> {unquoted})
-             ELSE split({text}, '{SEPARATOR}', -1)
-        END"""
+    closed = F.concat(text, F.lit(SEPARATOR))
+    well_quoted = text.contains('"') & _matches(closed, f"(?:{_FIELD})++")
+    quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD)), _unquoted)
+    return F.when(well_quoted, quoted_fields).otherwise(F.split(text, SEPARATOR))
 
 
-def field_at(fields: str, index: int | str) -> str:
-    """The field at a zero-based index; null if it is empty or the line has none there."""
-    return f"nullif(get({fields}, {index}), '')"
+def null_if_empty(text: Column) -> Column:
+    return F.when(text != "", text)
 
 
-def parse_date(text: str, formats: Sequence[str]) -> str:
+def parse_date(text: Column, *formats: str) -> Column:
     """The real, zero-padded date that ``text`` spells in one of ``formats``, else null."""
-    branches = []
-    for layout in formats:
-        pattern = re.sub("YYYY|MM|DD", lambda part: _DATE_PARTS[part.group()], re.escape(layout))
-        parts = ", ".join(f"substr({text}, {layout.index(part) + 1}, {len(part)})" for part in _DATE_PARTS)
-        iso = text if layout == ISO_DATE else f"concat_ws('-', {parts})"
-        branches.append(f"WHEN {_matches(text, pattern)} THEN {iso}")
-    return f"try_cast(CASE {' '.join(branches)} END AS date)"
+    readings = []
+    for date_format in formats:
+        pattern = re.sub("YYYY|MM|DD", lambda part: _DATE_PARTS[part.group()], re.escape(date_format))
+        parts = (text.substr(date_format.index(part) + 1, len(part)) for part in _DATE_PARTS)
+        iso = text if date_format == ISO_DATE else F.concat_ws("-", *parts)
+        readings.append(F.when(_matches(text, pattern), iso))
+    return F.coalesce(*readings).try_cast("date")
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(text: Column) -> Column:
     """The 64-bit integer that ``text`` spells in ASCII digits, else null."""
-    return f"try_cast(if({_matches(text, '-?[0-9]+')}, {text}, NULL) AS bigint)"
+    return F.when(_matches(text, "-?[0-9]+"), text).try_cast("bigint")
 
 
-def parse_decimal(text: str, decimal_type: str) -> str:
-    """The number that ``text`` spells if it fits ``decimal_type`` without rounding, else null."""
+def parse_decimal(text: Column, decimal_type: str) -> Column:
+    """The number that ``text`` spells if it fits ``decimal_type`` exactly, else null."""
     precision, scale = map(int, re.findall("[0-9]+", decimal_type))
-    pattern = rf"-?0*[0-9]{{1,{precision - scale}}}(\.[0-9]{{1,{scale}}}0*+)?"
-    return f"try_cast(if({_matches(text, pattern)}, {text}, NULL) AS {decimal_type})"
+    pattern = rf"-?0*[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}}0*+)?"
+    return F.when(_matches(text, pattern), text).try_cast(decimal_type)
 
 
-def parse_field(text: str, field: Field, date_formats: Sequence[str]) -> str:
+def parse_field(text: Column, field: Field, date_formats: Sequence[str]) -> Column:
     """``text`` as a value of the field's type; null if it is malformed."""
+    if field.type == "string":
+        return text
     if field.type == "date":
-        return parse_date(text, date_formats)
+        return parse_date(text, *date_formats)
     if field.type == "bigint":
         return parse_integer(text)
     if field.type.startswith("decimal"):
         return parse_decimal(text, field.type)
-    if field.type == "string":
-        return text
     raise ValueError(f"column {field.name}: files cannot hold values of type {field.type}")
 
 
-def broken_rule(text: str, value: str, field: Field) -> str:
+def broken_rule(text: Column, value: Column, field: Field) -> Column:
     """The rule that a field breaks, given its text and its parsed value; null if it is fine."""
-    if_empty = f"'{NOT_NULL}'" if field.required else "NULL"
-    too_long = f"WHEN length({text}) > {field.max_length} THEN '{LENGTH}'" if field.max_length else ""
-    return f"CASE WHEN {text} IS NULL THEN {if_empty} WHEN {value} IS NULL THEN '{TYPE}' {too_long} END"
+    rule = F.when(text.isNull(), NOT_NULL if field.required else None)
+    if field.max_length:
+        return rule.when(F.length(text) > field.max_length, LENGTH)
+    return rule.when(value.isNull(), TYPE)

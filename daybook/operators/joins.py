@@ -2,112 +2,89 @@
 
 from __future__ import annotations
 
-import math
+import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.relational import aggregate
-from daybook.sources.scratch import observed
+from daybook.operators.skew import BusyKeys
+from daybook.scratch import stage
 
 # Rates, currencies and the chart of accounts do not grow with the business, so they get a limit of
 # their own. Everything else follows spark.sql.autoBroadcastJoinThreshold.
 LOOKUP_LIMIT_BYTES = 32 * 1024**2
 
-LANE = "_lane"
-_SAMPLED_SHARE = 0.02
-
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size of ``rows``: the file sizes for a scan, a generous guess after a join."""
+    """Spark's size of ``rows``: the file sizes for a scan, a generous guess after a join or an aggregate.
+
+    Spark does not count the rows that an explode adds. Callers that explode multiply the size of
+    their input and pass the product on as ``size``.
+    """
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether ``rows`` may be broadcast. Such rows also fit into any one task."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return (estimated_bytes(rows) if size is None else size) <= limit
 
 
-def lookup(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a lookup table for broadcast if its size allows; otherwise the join shuffles."""
-    size = estimated_bytes(rows) if size is None else size
-    return F.broadcast(rows) if size <= LOOKUP_LIMIT_BYTES else rows
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size to rely on: an aggregate of large input is written out, and often proves small."""
+    return rows if is_small(rows) else stage(rows).rows
 
 
-@dataclass(frozen=True)
-class BusyKeys:
-    """The keys that would overfill a shuffle partition, and into how many lanes to split each.
+def lookup(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast if its size allows; otherwise the join shuffles."""
+    if (estimated_bytes(rows) if size is None else size) > LOOKUP_LIMIT_BYTES:
+        rows = stage(rows).rows
+        if estimated_bytes(rows) > LOOKUP_LIMIT_BYTES:
+            return rows
+    return F.broadcast(rows)
 
-    A key is busy above half a partition's share of the rows. There are thus at most twice as many
-    as there are partitions, however large the data, and ``lanes`` is safe to broadcast.
-    """
 
-    keys: Sequence[str]
-    lanes: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> BusyKeys:
-        """Measure on a sample. A wrong guess costs balance, never rows."""
-        spark = rows.sparkSession
-        shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counts = aggregate(rows.select(*keys).sample(_SAMPLED_SHARE, seed=0), keys, _rows="count(*)")
-        counts, observation = observed(counts, sampled="sum(_rows)")
-        largest = counts.orderBy(F.desc("_rows")).limit(shares).toArrow()
-        lanes = [math.ceil(count * shares / observation.get["sampled"]) for count in largest["_rows"].to_pylist()]
-        if max(lanes, default=1) == 1:
-            return cls(keys, None)
-        table = largest.drop_columns("_rows").append_column("_lanes", pa.array(lanes))
-        return cls(keys, spark.createDataFrame(table).where("_lanes > 1"))
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row one lane of its key.
-
-        The lane follows from the partition that the row is in. That separates even identical rows,
-        and is the same when a lost task is run again.
-        """
-        return self._with_lane(rows, "pmod(spark_partition_id(), coalesce(_lanes, 1))")
-
-    def repeat(self, rows: DataFrame) -> DataFrame:
-        """Copy each row into all lanes of its key."""
-        return self._with_lane(rows, "explode(sequence(0L, coalesce(_lanes, 1) - 1))")
-
-    @property
-    def join_keys(self) -> list[str]:
-        return [*self.keys] if self.lanes is None else [*self.keys, LANE]
-
-    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
-        if self.lanes is None:
-            return rows
-        return rows.join(F.broadcast(self.lanes), list(self.keys), "left").selectExpr(*rows.columns, f"{lane} AS {LANE}")
+def by_size(dimension: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a dimension for broadcast if it is small, and for a sort-merge join if not."""
+    return F.broadcast(dimension) if is_small(dimension, size) else dimension.hint("merge")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
-    """Equi-join on columns of the same name, with a further SQL condition on the pairs."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Equi-join on columns of the same name, with a further condition on the pairs."""
+    if where is None:
+        return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({where})"])
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    equal = reduce(operator.and_, (F.col(key) == F.col(other) for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal & where, how).drop(*renamed.values())
 
 
-def join_spread(
+def join_skewed(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    where: str = "true",
+    where: Column | None = None,
     *,
-    dimension_bytes: int | None = None,
-    skewed_like: DataFrame | None = None,
+    size: int | None = None,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold a large share, to a dimension with few rows per key.
 
-    A dimension that passes the size check is broadcast. A larger one is joined by shuffle, with the
-    busy keys split into lanes. ``dimension_bytes`` replaces Spark's estimate of the dimension, and
-    ``skewed_like`` names cheaper rows to find the busy keys in than the facts themselves.
+    A small dimension is broadcast. A larger one is joined by shuffle: the facts of a busy key are
+    dealt into lanes, and its dimension rows copied into each. ``busy`` saves looking for those keys
+    in the facts where cheaper rows tell the same.
     """
-    size = estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes
-    if fits_broadcast(facts.sparkSession, size):
+    if is_small(dimension, size):
         return join_on(facts, F.broadcast(dimension), keys, how, where)
-    busy = BusyKeys.of(facts if skewed_like is None else skewed_like, keys)
-    return join_on(busy.spread(facts), busy.repeat(dimension).hint("merge"), busy.join_keys, how, where).drop(LANE)
+    busy = busy or BusyKeys(facts, keys[0])
+    if not busy.keys:
+        return join_on(facts, dimension.hint("merge"), keys, how, where)
+    lanes = F.when(busy.is_busy, busy.lanes).otherwise(1)
+    # A row's partition separates even identical rows, and is the same when a lost task runs again.
+    dealt = facts.withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return join_on(dealt, copied.hint("merge"), [*keys, "_lane"], how, where).drop("_lane")

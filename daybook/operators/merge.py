@@ -1,30 +1,45 @@
-"""Keyed changes to tables."""
+"""Combining rows by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from daybook.operators.relational import aggregate
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changes``, and the stored rows whose key they lack. Few changes leave ``stored`` unshuffled."""
-    return changes.unionByName(stored.join(changes.select(*key), list(key), "left_anti"))
+    untouched = stored.join(changes.select(*key), list(key), "left_anti")
+    return changes.select(*stored.columns).unionByName(untouched)
+
+
+def fold_in(stored: DataFrame, changes: DataFrame, key: Sequence[str], fold: Callable[[GroupedData], DataFrame]) -> DataFrame:
+    """``stored`` with ``changes`` worked in: ``fold`` aggregates a changed key's old and new row into one."""
+    touched = stored.join(changes, list(key), "left_semi")
+    untouched = stored.join(changes, list(key), "left_anti")
+    return fold(union_all(touched, changes).groupBy(*key)).select(*stored.columns).union(untouched)
 
 
-def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Per key, the row whose ``precedence`` expressions are greatest.
+def keep_greatest(rows: DataFrame, key: Sequence[str], *precedence: Column | str) -> DataFrame:
+    """Per key, the row whose ``precedence`` values are greatest.
 
     An aggregate rather than a window, so a key's repeats collapse before the shuffle.
     """
     values = [name for name in rows.columns if name not in key]
-    winner = f"max_by(struct({', '.join(values)}), struct({', '.join(precedence)}))"
-    return aggregate(rows, key, winner=winner).selectExpr(
-        *(name if name in key else f"winner.{name}" for name in rows.columns)
-    )
+    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*precedence)).alias("_winner"))
+    return winners.select(*key, "_winner.*")
 
 
-def add_up(stored: DataFrame, changes: DataFrame, key: Sequence[str], **merges: str) -> DataFrame:
-    """Fold ``changes`` into ``stored``: columns are summed per key unless ``merges`` says otherwise."""
-    values = {name: merges.get(name, f"sum({name})") for name in changes.columns if name not in key}
-    return aggregate(stored.select(*changes.columns).unionByName(changes), key, **values)
+def overlay(rows: DataFrame, key: Sequence[str], values: Sequence[str], precedence: str, given: str) -> DataFrame:
+    """Per key, each of ``values`` from the row of greatest ``precedence`` that gives it.
+
+    The array column ``given`` names the values that a row gives. A given null wins like any value.
+    """
+    rank = F.col(precedence)
+    latest = (F.max_by(name, F.when(F.array_contains(given, name), rank)).alias(name) for name in values)
+    return rows.groupBy(*key).agg(*latest)

@@ -1,64 +1,121 @@
-"""Running totals and exact quantiles over groups of any size."""
+"""Row numbers, running totals and exact quantiles over groups of any size.
+
+A window sorts each group in one task. Here a group that is too large for that is cut into ordered
+slices. Each slice gets its own window, and the totals of the slices before it are added.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import join_on
-from daybook.operators.relational import BEFORE, RUNNING, aggregate, over
-from daybook.sources.scratch import stage
+from daybook.operators.joins import is_small, lookup
+from daybook.operators.skew import BusyKeys
+from daybook.scratch import stage
+
+_UNCUT = -1
+_NUMBERS_PER_TASK = 100_000
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column] | None = None,
+    *,
+    restart_on: Sequence[str] = (),
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
-    """Add each of ``totals`` as a running sum within ``keys``, and as ``<name>_overall``.
+    """Add each row's ``place`` in its group, the ``group_size``, and the running sum of each of ``totals``.
 
-    A window would sort each group in one task. Here the sorted rows are cut into even slices, each
-    slice is summed by itself, and a group that crosses slices gets its other slices added. Only one
-    group crosses each cut, so those corrections are at most two rows per slice.
-
-    ``order`` names columns, ascending with nulls first. Keys and summed values must not be null.
+    Without ``keys`` all rows are one group. The sums, but not the places, start afresh for each value
+    of the ``restart_on`` columns. Neither these nor the keys may be null. ``busy`` gives the large
+    values of the first key where cheaper rows than ``rows`` tell them.
     """
-    # The source partition breaks ties, so that a pile of equal rows is cut as well. Slice numbers
-    # are staged because another evaluation would sample other cuts.
-    ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(*keys, *order, "_origin")
-    sliced = stage(ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice")).rows
-    piece = [*keys, "_slice"]
-
-    corrections = (
-        aggregate(sliced, piece, **{name: f"sum({value})" for name, value in totals.items()})
-        .selectExpr(
-            *piece,
-            f"count(*) {over(keys)} AS _slices",
-            *(f"sum({name}) {over(keys, ['_slice'], BEFORE)} AS _before_{name}" for name in totals),
-            *(f"sum({name}) {over(keys)} AS _overall_{name}" for name in totals),
-        )
-        .where("_slices > 1")
-    )
-    within_slice = sliced.selectExpr(
-        "*",
-        *(f"sum({value}) {over(piece, order, RUNNING)} AS _running_{name}" for name, value in totals.items()),
-        *(f"sum({value}) {over(piece)} AS _slice_{name}" for name, value in totals.items()),
+    totals = totals or {}
+    uncut, large = _set_large_groups_apart(rows, keys, busy)
+    slices = _cut(large, [*keys, *order]) if large else None
+    parts = [part for part in (uncut and uncut.withColumn("_slice", F.lit(_UNCUT)), slices) if part]
+    sliced = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+
+    # Rows that tie must come in the same sequence for places and sums.
+    in_order = [*order, "_tie"]
+    piece = Window.partitionBy(*keys, "_slice").orderBy(*in_order)
+    summed = Window.partitionBy(*keys, "_slice", *restart_on).orderBy(*in_order)
+    result = sliced.withColumn("_tie", F.monotonically_increasing_id() if restart_on else F.lit(0)).select(
+        *sliced.columns,
+        F.count("*").over(piece.rowsBetween(Window.unboundedPreceding, 0)).alias("place"),
+        F.count("*").over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_size"),
+        *(F.sum(value).over(summed.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name, value in totals.items()),
     )
-    return join_on(within_slice, F.broadcast(corrections), piece, "left").selectExpr(
-        *rows.columns,
-        *(f"_running_{name} + coalesce(_before_{name}, 0) AS {name}" for name in totals),
-        *(f"coalesce(_overall_{name}, _slice_{name}) AS {name}_overall" for name in totals),
+    if slices:
+        result = _add_earlier_slices(result, slices, keys, "place", F.lit(1))
+        result = result.withColumn("group_size", F.coalesce("_all_slices", "group_size"))
+        for name, value in totals.items():
+            result = _add_earlier_slices(result.drop("_all_slices"), slices, [*keys, *restart_on], name, value)
+    return result.select(*rows.columns, "place", "group_size", *totals)
+
+
+def _set_large_groups_apart(
+    rows: DataFrame, keys: Sequence[str], busy: BusyKeys | None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of the groups that fit into a task and those of the others; None where there are none."""
+    if not keys:
+        return None, rows
+    busy = busy or BusyKeys(rows, keys[0])
+    if is_small(busy.rows) or not busy.keys:
+        return rows, None
+    return rows.where(~busy.is_busy), rows.where(busy.is_busy)
+
+
+def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort ``rows`` into even slices, numbered in ``_slice``.
+
+    The source partition breaks ties, so that a pile of equal rows is cut as well. The slices are
+    staged because another evaluation would sample other cuts.
+    """
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return stage(ranged.select(*rows.columns, F.spark_partition_id().alias("_slice"))).rows
+
+
+def _add_earlier_slices(rows: DataFrame, slices: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Raise the running sum ``name`` by the group's earlier slices, and add its sum over ``_all_slices``."""
+    piece = [*group, "_slice"]
+    by_slice = Window.partitionBy(*group).orderBy("_slice")
+    earlier = F.sum("_sum").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+    everything = F.sum("_sum").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # One row per slice and large group: this grows with the number of partitions, not with the data.
+    offsets = (
+        slices.groupBy(*piece)
+        .agg(F.sum(value).alias("_sum"))
+        .select(*piece, earlier.cast(rows.schema[name].dataType).alias("_earlier"), everything.alias("_all_slices"))
     )
+    raised = F.col(name) + F.coalesce("_earlier", F.lit(0))
+    return rows.join(lookup(offsets), piece, "left").withColumn(name, raised).drop("_earlier")
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group, its size ``n`` and for each share q the value at place q * n, counted up to a whole place.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction], busy: BusyKeys | None = None
+) -> DataFrame:
+    """Per group, its ``group_size`` n and for each share q the value at the first place from q * n on.
 
     Null values are left out.
     """
-    counts = aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], _copies="count(*)")
-    placed = running_totals(counts, keys, [value], {"_place": "_copies"})
-    quantiles = {
-        name: f"min(if(_place * {share.denominator} >= _place_overall * {share.numerator}, {value}, NULL))"
+    placed = running_totals(rows.select(*keys, value).dropna(subset=value), keys, [value], busy=busy)
+    place, size = F.col("place"), F.col("group_size")
+    quantiles = (
+        F.min(F.when(place * share.denominator >= size * share.numerator, F.col(value))).alias(name)
         for name, share in shares.items()
-    }
-    return aggregate(placed, keys, n="max(_place_overall)", **quantiles)
+    )
+    return placed.groupBy(*keys).agg(F.max(size).alias("group_size"), *quantiles)
+
+
+def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``. A long range is shared out among tasks."""
+    starts = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_TASK))))
+    numbers = F.sequence("_start", F.least(F.col(last), F.col("_start") + (_NUMBERS_PER_TASK - 1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return starts.repartition(tasks, *starts.columns).withColumn(name, F.explode(numbers)).drop("_start")

@@ -1,94 +1,95 @@
 """Versioned tables: which row is in force when.
 
-An entity has at most one version per start day, so the calendar bounds every window here. No
-operator compares the versions of an entity pair by pair.
+A *stretch* is a row that holds from ``valid_from`` to ``valid_to``, both included. An entity has at
+most one version per start day, so the calendar bounds every window here. No operator compares the
+versions of an entity pair by pair.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from daybook.operators.joins import estimated_bytes, fits_broadcast, join_on, join_spread
-from daybook.operators.relational import BEFORE, RUNNING, aggregate, over, union_all
-from daybook.periods import Period, sql_date
+from daybook.operators.joins import by_size, estimated_bytes, join_on, join_skewed
+from daybook.operators.merge import union_all
+from daybook.operators.skew import BusyKeys
+from daybook.periods import Period, day_literal
 from daybook.schemas import History
 
 # Day numbers from year 1 to year 9999 fit in this many bits.
 _DAY_BITS = 22
 
 
-def months_of(rows: DataFrame, day: str) -> list[Period]:
-    """The months that occur in a date column, each from its first to its last occurring day."""
-    months = aggregate(rows, [f"trunc({day}, 'MM')"], first_day=f"min({day})", last_day=f"max({day})")
-    return sorted(Period(month.first_day, month.last_day) for month in months.collect())
-
-
-def covering(versions: DataFrame, history: History, period: Period) -> DataFrame:
-    """The versions that cover at least one day of ``period``."""
-    start, end = history.start, history.end
-    return versions.where(
-        f"{start} <= {sql_date(period.last)} "
-        f"AND ({end} IS NULL OR {end} >= {sql_date(period.first)} AND {end} >= {start})"
-    )
+def covers(history: History, period: Period) -> Column:
+    """Whether a version covers at least one day of ``period``."""
+    start, end = F.col(history.start), F.col(history.end)
+    return (start <= day_literal(period.last)) & (end.isNull() | ((end >= day_literal(period.first)) & (end >= start)))
 
 
 def latest_covering(versions: DataFrame, history: History, period: Period) -> DataFrame:
     """Per entity, the latest-starting version that covers a day of ``period``."""
-    recency = f"row_number() {over([history.entity], [f'{history.start} DESC'])} AS _recency"
-    return covering(versions, history, period).selectExpr("*", recency).where("_recency = 1").drop("_recency")
+    recency = F.row_number().over(Window.partitionBy(history.entity).orderBy(F.desc(history.start)))
+    return versions.where(covers(history, period)).withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 def in_force_on(versions: DataFrame, history: History, day: date) -> DataFrame:
     return latest_covering(versions, history, Period.of_day(day))
 
 
-def each_day(spans: DataFrame, day: str = "on_date") -> DataFrame:
-    """One row per day from ``valid_from`` to ``valid_to``."""
-    others = [name for name in spans.columns if name not in ("valid_from", "valid_to", day)]
-    numbered = spans.selectExpr("*", "explode(sequence(0, datediff(valid_to, valid_from))) AS _offset")
-    return numbered.selectExpr(f"date_add(valid_from, _offset) AS {day}", *others)
+def earlier_reach(history: History) -> Column:
+    """The latest end among the entity's versions that start earlier and cover any day."""
+    start, end = F.col(history.start), F.col(history.end)
+    earlier = Window.partitionBy(history.entity).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max(F.when(start <= end, end)).over(earlier)
+
+
+def each_day(stretches: DataFrame) -> DataFrame:
+    """Repeat each stretch for each of its days, as ``on_date``."""
+    numbered = stretches.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.datediff("valid_to", "valid_from"))))
+    return numbered.withColumn("on_date", F.date_add("valid_from", "_offset")).drop("_offset")
 
 
 def clip_to_months(versions: DataFrame, history: History, months: Sequence[Period]) -> DataFrame:
-    """One row per version and month, with the days that they share as ``valid_from`` and ``valid_to``."""
+    """One stretch per version and month: the days that they share."""
     if months:
-        versions = covering(versions, history, Period(min(months).first, max(months).last))
-    listed = ", ".join(f"struct({sql_date(month.first)}, {sql_date(month.last)})" for month in months)
+        versions = versions.where(covers(history, Period(min(months).first, max(months).last)))
+    listed = F.array(*(F.struct(day_literal(month.first), day_literal(month.last)) for month in months))
     return (
-        versions.selectExpr("*", f"inline(CAST(array({listed}) AS array<struct<_first: date, _last: date>>))")
-        .selectExpr(
-            *versions.columns,
-            f"greatest({history.start}, _first) AS valid_from",
-            f"least({history.end}, _last) AS valid_to",
-        )
+        versions.select("*", F.inline(listed.cast("array<struct<valid_from: date, valid_to: date>>")))
+        .withColumns({"valid_from": F.greatest(history.start, "valid_from"), "valid_to": F.least(history.end, "valid_to")})
         .where("valid_from <= valid_to")
     )
 
 
 def monthly_timeline(versions: DataFrame, history: History, months: Sequence[Period]) -> DataFrame:
-    """The stretches of ``months`` during which each version is in force.
+    """The stretches of ``months`` during which each version is in force, partitioned by entity.
 
     Stretches do not overlap and do not cross a month end, so an entity has at most 31 in a month.
-    A month's days are the bits of a number: a version gets the bits that it covers and no later
+    A month's days are the bits of a number: a version wins the bits that it covers and no later
     version does, and each unbroken series of those bits is a stretch.
     """
-    later_first = over([history.entity, "_month"], [f"{history.start} DESC"], BEFORE)
+    latest_first = Window.partitionBy(history.entity, "_month").orderBy(F.desc(history.start))
+    covered_later = F.bit_or("_covered").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        clip_to_months(versions, history, months)
+        clip_to_months(versions.repartition(history.entity), history, months)
         .selectExpr(
             *versions.columns,
-            "trunc(valid_from, 'MM') AS _month",
+            "trunc(valid_from, 'month') AS _month",
             "shiftleft(1L, day(valid_to)) - shiftleft(1L, day(valid_from) - 1) AS _covered",
         )
-        .selectExpr("*", f"_covered & ~coalesce(bit_or(_covered) {later_first}, 0) AS _won")
+        .withColumn("_lost", covered_later)
+        .selectExpr("*", "_covered & ~coalesce(_lost, 0) AS _won")
+        .selectExpr("*", "_won & ~shiftleft(_won, 1) AS _series_starts")
         .selectExpr("*", "explode(sequence(0, 30)) AS _bit")
-        .where("getbit(_won & ~shiftleft(_won, 1), _bit) = 1")
-        .selectExpr("*", "shiftright(_won, _bit) AS _rest")
+        .where("getbit(_series_starts, _bit) = 1")
+        .selectExpr("*", "bit_count(_won & ~(_won + shiftleft(1L, _bit))) AS _series_length")
         .selectExpr(
             *versions.columns,
             "date_add(_month, _bit) AS valid_from",
-            "date_add(_month, _bit + bit_count(_rest & ~(_rest + 1)) - 1) AS valid_to",
+            "date_add(_month, _bit + _series_length - 1) AS valid_to",
         )
     )
 
@@ -98,34 +99,34 @@ def join_in_force(
     versions: DataFrame,
     history: History,
     months: Sequence[Period],
-    columns: Sequence[str],
+    columns: Sequence[Column | str],
     *,
-    entity: str,
-    day: str,
+    entity: str | None = None,
+    day: str = "on_date",
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the version that is in force for each fact's ``entity`` on its ``day``.
 
-    The facts' days must lie in ``months``. Facts that are already one row per entity and day cannot
-    be skewed. For others, pass rows with the same ``entity`` and ``day`` as ``skewed_like``.
+    The facts' days must lie in ``months``. The join is on entity and month, so a fact meets at most 31
+    stretches however long the history is. Facts with one row per entity and day cannot be skewed;
+    for others, ``busy`` names the entities to split.
     """
-    timeline = monthly_timeline(versions, history, months).selectExpr(
-        f"{history.entity} AS {entity}", "valid_from AS _from", "valid_to AS _to", *columns
+    keys = [entity or history.entity]
+    timeline = monthly_timeline(versions, history, months).select(
+        F.col(history.entity).alias(keys[0]), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *columns
     )
-    keys = [entity]
     if len(months) > 1:
         keys.append("_month")
-        timeline = timeline.selectExpr("*", "trunc(_from, 'MM') AS _month")
-        month = f"trunc({day}, 'MM') AS _month"
-        facts, skewed_like = facts.selectExpr("*", month), skewed_like and skewed_like.selectExpr(entity, month)
+        timeline = timeline.withColumn("_month", F.trunc("_from", "month"))
+        facts = facts.withColumn("_month", F.trunc(day, "month"))
 
-    in_force = f"{day} BETWEEN _from AND _to"
+    in_force = F.col(day).between(F.col("_from"), F.col("_to"))
     size = estimated_bytes(versions) * len(months)
-    if skewed_like or fits_broadcast(facts.sparkSession, size):
-        joined = join_spread(facts, timeline, keys, how, in_force, dimension_bytes=size, skewed_like=skewed_like)
+    if busy:
+        joined = join_skewed(facts, timeline, keys, how, in_force, size=size, busy=busy)
     else:
-        joined = join_on(facts, timeline.hint("merge"), keys, how, in_force)
+        joined = join_on(facts, by_size(timeline, size), keys, how, in_force)
     return joined.drop("_month", "_from", "_to")
 
 
@@ -135,20 +136,17 @@ def full_timeline(versions: DataFrame, history: History) -> DataFrame:
     A stretch begins where a version starts, or where an older version resumes because a later one
     inside it has ended. It lasts until its version ends or the next stretch begins.
     """
-    entity, start = history.entity, history.start
-    spans = versions.selectExpr("*", f"coalesce({history.end}, {sql_date(date.max)}) AS _end").where(f"{start} <= _end")
+    entity, start, end = history.entity, F.col(history.start), F.col(history.end)
+    spans = versions.withColumn(history.end, F.coalesce(end, day_literal(date.max))).where(start <= end)
     after_inner_ends = (
-        spans.selectExpr(entity, "_end", f"max(_end) {over([entity], [start], BEFORE)} AS _reach")
-        .where("_end < _reach")
-        .selectExpr(entity, "date_add(_end, 1) AS valid_from")
-    )
-    resumed = _start_in_force(after_inner_ends, spans, history).where(f"{start} < valid_from")
-    begins = union_all([spans.selectExpr("*", f"{start} AS valid_from"), resumed.join(spans, [entity, start])])
-    return begins.selectExpr(
-        *versions.columns,
-        "valid_from",
-        f"least(_end, date_sub(lead(valid_from) {over([entity], ['valid_from'])}, 1)) AS valid_to",
+        spans.withColumn("_reach", earlier_reach(history))
+        .where(end < F.col("_reach"))
+        .select(entity, F.date_add(end, 1).alias("valid_from"))
     )
+    resumed = _start_in_force(after_inner_ends, spans, history).where(start < F.col("valid_from"))
+    begins = union_all(spans.withColumn("valid_from", start), resumed.join(spans, [entity, history.start]))
+    next_begin = F.lead("valid_from").over(Window.partitionBy(entity).orderBy("valid_from"))
+    return begins.withColumn("valid_to", F.least(end, F.date_sub(next_begin, 1)))
 
 
 def _start_in_force(days: DataFrame, spans: DataFrame, history: History) -> DataFrame:
@@ -159,35 +157,51 @@ def _start_in_force(days: DataFrame, spans: DataFrame, history: History) -> Data
     cut a span covers the days from its start, right of it the days up to its end, so on either side
     one running maximum towards the cut answers all days at once. A day asks at every level.
     """
-    entity, start = history.entity, history.start
-    origin = sql_date(date.min)
-    edges = spans.selectExpr(
-        entity, start, f"datediff({start}, {origin}) AS _opens", f"datediff(_end, {origin}) + 1 AS _closes"
-    ).selectExpr(
-        entity, start, "length(bin(_opens ^ _closes)) - 1 AS _level", "explode(array(_opens, _closes)) AS _place"
+    entity, start, origin = history.entity, history.start, day_literal(date.min)
+    opens, closes = F.datediff(start, origin), F.datediff(history.end, origin) + 1
+    span_ends = spans.select(
+        entity,
+        start,
+        (F.length(F.bin(opens.bitwiseXOR(closes))) - 1).alias("_level"),
+        F.explode(F.array(opens, closes)).alias("_day"),
     )
-    questions = days.selectExpr(
+    questions = days.select(
         entity,
         "valid_from",
-        f"datediff(valid_from, {origin}) AS _place",
-        f"explode(sequence(0, {_DAY_BITS - 1})) AS _level",
-    )
-    towards_cut = "if(getbit(_place, _level) = 0, 1, -1) * (2 * _place + int(valid_from IS NOT NULL))"
-    side = over([entity, "_level", "shiftright(_place, _level)"], [towards_cut], RUNNING)
-    answers = union_all([edges, questions]).selectExpr(entity, "valid_from", f"max({start}) {side} AS {start}")
-    return aggregate(answers.where("valid_from IS NOT NULL"), [entity, "valid_from"], **{start: f"max({start})"})
-
-
-def merge_neighbours(stretches: DataFrame, entity: str, attributes: Sequence[str], **aggregates: str) -> DataFrame:
-    """Join an entity's stretches that touch and agree in ``attributes``. They must not overlap."""
-    group = [entity, *attributes]
-    in_order = over([entity], ["valid_from"])
-    continues = (
-        f"datediff(valid_from, lag(valid_to) {in_order}) = 1 "
-        f"AND lag(struct({', '.join(group)})) {in_order} = struct({', '.join(group)})"
+        F.datediff("valid_from", origin).alias("_day"),
+        F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1))).alias("_level"),
     )
-    numbered = stretches.selectExpr("*", f"if({continues}, NULL, valid_from) AS _break").selectExpr(
-        "*", f"max(_break) {over([entity], ['valid_from'], RUNNING)} AS _first_day"
+    # A question stands at noon, a span's end at the midnight before.
+    towards_cut = F.expr("if(getbit(_day, _level) = 0, 1, -1) * (2 * _day + int(valid_from IS NOT NULL))")
+    side = Window.partitionBy(entity, "_level", F.expr("shiftright(_day, _level)")).orderBy(towards_cut)
+    answers = union_all(span_ends, questions).withColumn(start, F.max(start).over(side))
+    return answers.dropna(subset="valid_from").groupBy(entity, "valid_from").agg(F.max(start).alias(start))
+
+
+def with_run_start(stretches: DataFrame, entity: str, continues: Column | None = None) -> DataFrame:
+    """Add ``run_start``, the first day of the unbroken series of stretches that each one is in.
+
+    A series breaks at a gap, and where the condition ``continues`` fails. The stretches of an entity
+    must not overlap.
+    """
+    joins_previous = F.datediff("valid_from", previous("valid_to", entity)) == 1
+    if continues is not None:
+        joins_previous &= continues
+    so_far = Window.partitionBy(entity).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
+    marked = stretches.withColumn("run_start", F.when(joins_previous, None).otherwise(F.col("valid_from")))
+    return marked.withColumn("run_start", F.max("run_start").over(so_far))
+
+
+def previous(value: Column | str, entity: str) -> Column:
+    """``value`` in the entity's stretch before this one."""
+    return F.lag(value).over(Window.partitionBy(entity).orderBy("valid_from"))
+
+
+def merge_neighbours(stretches: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
+    """Join an entity's stretches that touch and agree in ``attributes``."""
+    values = F.struct(*attributes)
+    return (
+        with_run_start(stretches, entity, previous(values, entity) == values)
+        .groupBy(entity, *attributes, F.col("run_start").alias("valid_from"))
+        .agg(F.max("valid_to").alias("valid_to"))
     )
-    merged = aggregate(numbered, [*group, "_first_day"], valid_to="max(valid_to)", **aggregates)
-    return merged.withColumnRenamed("_first_day", "valid_from")

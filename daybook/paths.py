@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -31,23 +32,19 @@ class StoragePath:
         return StoragePath(self.spark, os.path.dirname(self._text) or ".")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder is missing."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._path)
 
     def read_json(self) -> Any:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self._file_system.open(self._path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -56,8 +53,7 @@ class StoragePath:
     def publish_json(self, value: Any) -> None:
         """Create this file so that readers see all of it or none. It must not exist yet."""
         draft = self.parent / f".draft-{uuid4().hex}"
-        file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
+        stream = self._file_system.create(draft._path, False)
         try:
             stream.write(json.dumps(value, default=str).encode() + b"\n")
         finally:
@@ -66,27 +62,33 @@ class StoragePath:
 
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to a name that is still free."""
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
-        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+        if target.exists() or not target._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target}: another writer was first")
 
     def move_over(self, target: StoragePath) -> None:
         """Rename this file to ``target`` in one step, in place of the file that may be there."""
-        file_system, path = self._resolve()
+        file_system = self._file_system
+        if file_system.getScheme() == "file":
+            # Hadoop would bring its checksum file along, and refuse the file once someone has edited it.
+            os.replace(self._path.toUri().getPath(), target._path.toUri().getPath())
+            return
         rename = self._hadoop_class("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop_class("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(path, target._resolve()[1], options)
+        context.rename(self._path, target._path, options)
+
+    @cached_property
+    def _path(self) -> Any:
+        return self._hadoop_class("Path")(self._text)
+
+    @cached_property
+    def _file_system(self) -> Any:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _hadoop_class(self, name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
-    def _resolve(self) -> tuple[Any, Any]:
-        path = self._hadoop_class("Path")(self._text)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class TemporaryFolder(StoragePath):
     """A folder with a new name under ``parent``: the only kind that the library ever removes.
@@ -96,9 +98,8 @@ class TemporaryFolder(StoragePath):
 
     def __init__(self, parent: StoragePath, prefix: str) -> None:
         super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
 
     def __enter__(self) -> TemporaryFolder:
         return self
@@ -107,6 +108,5 @@ class TemporaryFolder(StoragePath):
         self.remove()
 
     def remove(self) -> None:
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

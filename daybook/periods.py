@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import batched, groupby
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
 
 
-def sql_date(day: date) -> str:
-    """``day`` as a Spark SQL literal."""
-    return f"DATE'{day.isoformat()}'"
+def day_literal(day: date) -> Column:
+    """``day`` as a column. Unlike ``lit``, this also takes the years before 1000 that typing errors produce."""
+    return F.expr(f"DATE'{day.isoformat()}'")
 
 
 @dataclass(frozen=True, order=True)
@@ -25,10 +28,20 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"period ends on {self.last}, before it starts on {self.first}")
 
+    def __len__(self) -> int:
+        return (self.last - self.first).days + 1
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     @classmethod
     def of_day(cls, day: date) -> Period:
         return cls(day, day)
 
+    @classmethod
+    def ending_on(cls, last: date, days: int) -> Period:
+        return cls(last - timedelta(days=days - 1), last)
+
     @classmethod
     def reported_on(cls, report_date: date) -> Period:
         """The period that a report date stands for: the calendar month before its own."""
@@ -40,18 +53,32 @@ class Period:
         """The day whose closing balances open the period."""
         return self.first - ONE_DAY
 
+    @property
+    def month_name(self) -> str:
+        return self.first.strftime("%B").lower()
+
     def days(self) -> list[date]:
-        return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]
+        return [self.first + timedelta(days=offset) for offset in range(len(self))]
 
-    def by_month(self) -> list[Period]:
+    def months(self) -> list[Period]:
         """The period cut at month ends."""
         months = [list(days) for _, days in groupby(self.days(), lambda day: (day.year, day.month))]
         return [Period(days[0], days[-1]) for days in months]
 
     def split(self, length: int) -> list[Period]:
         """The period cut into pieces of ``length`` days; the last one may be shorter."""
-        return [Period(days[0], days[-1]) for days in batched(self.days(), length)]
+        return [Period(first, min(first + timedelta(days=length - 1), self.last)) for first in self.days()[::length]]
+
+    def holds(self, column: str) -> Column:
+        """Whether the date in ``column`` lies in the period."""
+        return F.col(column).between(day_literal(self.first), day_literal(self.last))
+
+    def each_day(self) -> Column:
+        """Generator of one row per day."""
+        return F.explode(F.sequence(day_literal(self.first), day_literal(self.last)))
+
 
-    def holds(self, column: str) -> str:
-        """SQL condition: the date in ``column`` lies in the period."""
-        return f"{column} BETWEEN {sql_date(self.first)} AND {sql_date(self.last)}"
+def months_of(rows: DataFrame, day: str) -> list[Period]:
+    """The months that occur in a date column, each from its first to its last occurring day."""
+    months = rows.groupBy(F.trunc(day, "month")).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    return sorted(Period(month.first_day, month.last_day) for month in months.collect())

@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 AMOUNT = "decimal(18,2)"
 RATE = "decimal(18,8)"
 MART_AMOUNT = "decimal(23,8)"
+AMOUNT_TOTAL = "decimal(38,2)"
+MART_TOTAL = "decimal(38,8)"
 
 
 @dataclass(frozen=True)
@@ -55,16 +57,12 @@ class TableSpec:
         return [name for name in self.columns if name not in self.key]
 
     @property
-    def ddl(self) -> str:
+    def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
-    def casts(self) -> list[str]:
-        """Select list that puts rows into the table's column order and types."""
-        return [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields]
-
-    def nulls(self) -> list[str]:
-        """Select list of one typed null per column."""
-        return [f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.fields]
+    def with_fields(self, *fields: Field) -> TableSpec:
+        """The same table with further columns. They read as null in rows that were written without them."""
+        return replace(self, fields=(*self.fields, *fields))
 
 
 def _text(name: str, max_length: int, required: bool = False) -> Field:
@@ -87,6 +85,9 @@ POSTINGS = TableSpec(
     partition="oper_date",
 )
 
+# The posting table for loads that record the line each posting came from.
+TRACED_POSTINGS = POSTINGS.with_fields(Field("file_name", "string"), Field("line_no", "bigint"))
+
 SOURCE_BALANCES = TableSpec(
     "ds",
     "ft_balance_f",
@@ -115,6 +116,7 @@ ACCOUNTS = TableSpec(
     key=("data_actual_date", "account_rk"),
 )
 ACCOUNT_HISTORY = History("account_rk")
+ACCOUNT_ATTRIBUTES = ["account_number", "char_type", "currency_rk", "currency_code"]
 
 CURRENCIES = TableSpec(
     "ds",

@@ -6,10 +6,9 @@ import tempfile
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from daybook.sources.storage import StoragePath, TemporaryFolder
+from daybook.paths import StoragePath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,11 +25,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(StoragePath(spark, shared), f"daybook-{purpose}")
 
 
-def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """``rows``, and SQL aggregates that their next action computes in passing."""
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and aggregates that their next action computes in passing."""
     observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return rows.observe(observation, *columns), observation
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,7 @@ class Staged:
         self.folder.remove()
 
 
-def stage(rows: DataFrame, **aggregates: str) -> Staged:
+def stage(rows: DataFrame, **aggregates: Column) -> Staged:
     """Compute ``rows`` once and read them back from storage.
 
     This cuts their lineage and gives Spark their true size to plan joins with.

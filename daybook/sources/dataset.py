@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook import schemas
 from daybook.periods import Period
-from daybook.schemas import TableSpec
-from daybook.sources.scratch import scratch_folder
+from daybook.runs import Run, logged_run
+from daybook.schemas import ACCOUNTS, DETAIL_TABLES, FORM101, POSTINGS, SOURCE_BALANCES, TableSpec
+from daybook.scratch import scratch_folder
 from daybook.sources.warehouse import Warehouse
 
 # The month that the ready-made queries close, and the one after it.
@@ -17,10 +19,12 @@ REPORT_DATE = date(2018, 2, 1)
 NEXT_REPORT_DATE = date(2018, 3, 1)
 MONTH = Period.reported_on(REPORT_DATE)
 NEXT_MONTH = Period.reported_on(NEXT_REPORT_DATE)
+PREVIOUS_MONTH = Period.reported_on(MONTH.first)
+BOTH_MONTHS = Period(MONTH.first, NEXT_MONTH.last)
 MID_MONTH = date(2018, 1, 15)
 
 # Tables of delivered files, one row per line, and the type in which each holds its lines.
-LINE_TABLES = {
+_LINE_TYPES = {
     "posting_lines": "string",
     "balance_lines": "string",
     "account_lines": "binary",
@@ -30,10 +34,10 @@ LINE_TABLES = {
 
 # Where the files for a table lie. The files of the other tables share lookup_lines.
 _OWN_LINE_TABLE = {
-    schemas.POSTINGS.name: "posting_lines",
-    schemas.SOURCE_BALANCES.name: "balance_lines",
-    schemas.ACCOUNTS.name: "account_lines",
-    schemas.FORM101.name: "f101_lines",
+    POSTINGS.name: "posting_lines",
+    SOURCE_BALANCES.name: "balance_lines",
+    ACCOUNTS.name: "account_lines",
+    FORM101.name: "f101_lines",
 }
 
 
@@ -50,23 +54,25 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec.name))
+    def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
+        rows = self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+        return rows.where(period.holds(spec.partition)) if period else rows
 
     def line_table(self, name: str) -> DataFrame:
-        schema = f"file_name string, line_no bigint, line {LINE_TABLES[name]}"
+        schema = f"file_name string, line_no bigint, line {_LINE_TYPES[name]}"
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def lines(self, table_name: str) -> DataFrame:
-        """The lines of the files that were delivered for a table."""
         if table_name in _OWN_LINE_TABLE:
             return self.line_table(_OWN_LINE_TABLE[table_name])
-        return self.line_table("lookup_lines").where(f"startswith(file_name, '{table_name}')")
+        return self.line_table("lookup_lines").where(F.col("file_name").startswith(table_name))
 
-    def warehouse(self, *specs: TableSpec) -> Warehouse:
-        """A temporary warehouse that starts out with the given tables of this dataset."""
+    def warehouse(self, *also: TableSpec) -> Warehouse:
+        """A temporary warehouse that starts out with this dataset's detail layer, and ``also`` these tables."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        for spec in specs:
-            target = warehouse.log if spec == schemas.STEP_LOG else warehouse.table(spec)
-            target.attach(self.path(spec.name))
+        warehouse.attach({spec.name: self.path(spec.name) for spec in (*DETAIL_TABLES, *also)})
         return warehouse
+
+    def run(self, job: str) -> AbstractContextManager[Run]:
+        """A logged run on a temporary warehouse of its own."""
+        return logged_run(self.warehouse(), job)

@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from daybook.operators.joins import join_spread
-from daybook.operators.relational import aggregate
-from daybook.sources.scratch import stage
-from daybook.sources.storage import StoragePath
+from daybook.operators.joins import measured
+from daybook.scratch import stage
 
 
 class LineSource(Protocol):
@@ -24,35 +24,43 @@ class CsvFolder:
     """A folder of CSV files, each named ``<table>*.csv`` after the table that it is meant for."""
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
-        self._folder = StoragePath(spark, folder)
+        self._spark = spark
+        self._folder = os.fspath(folder)
 
     def __str__(self) -> str:
-        return str(self._folder)
+        return self._folder
 
     def lines(self, table_name: str) -> DataFrame:
-        reader = self._folder.spark.read.option("pathGlobFilter", f"{table_name}*.csv")
-        return numbered_lines(reader.text(str(self._folder)))
+        return numbered_lines(self._scan(self._spark.read, table_name))
 
+    def stream(self, table_name: str, files_per_batch: int = 1000) -> DataFrame:
+        """The lines of a table's files as they land. :func:`numbered_lines` completes each batch."""
+        return self._scan(self._spark.readStream.option("maxFilesPerTrigger", files_per_batch), table_name)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, table_name: str) -> DataFrame:
+        text = reader.option("pathGlobFilter", f"{table_name}*.csv").text(self._folder)
+        return text.select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").cast("binary").alias("line"),
+        )
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan per file, keeping their bytes undecoded.
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of a text scan per file. Lines that have their numbers pass through.
 
     Spark reads a large file in blocks. A line's number is its place in its block plus the lines of
     the blocks before it, so no file has to pass through a single task. The scan is staged because
     both parts of that sum must come from the same reading.
     """
-    scanned = stage(
-        text.selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "CAST(value AS binary) AS line",
-        )
-    ).rows
-    blocks = aggregate(scanned, ["file_name", "block"], first_place="min(place)", line_count="count(*)").selectExpr(
-        "file_name",
-        "block",
-        "sum(line_count) OVER (PARTITION BY file_name ORDER BY block) - line_count - first_place + 1 AS shift",
+    if "line_no" in lines.columns:
+        return lines
+    scanned = stage(lines.withColumn("place", F.monotonically_increasing_id())).rows
+    lines_before = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("line_count")
+    blocks = (
+        scanned.groupBy("file_name", "block")
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("line_count"))
+        .select("file_name", "block", (lines_before - F.col("first_place") + 1).alias("shift"))
     )
-    numbered = join_spread(scanned, stage(blocks).rows, ["file_name", "block"])
-    return numbered.selectExpr("file_name", "place + shift AS line_no", "line")
+    numbered = scanned.join(measured(blocks), ["file_name", "block"])
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")

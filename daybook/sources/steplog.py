@@ -1,191 +1,96 @@
 """The step log: one row per attempt of a step, and the record from which a stopped run resumes.
 
 Each row is a small JSON file that is written without a Spark job, so a failure is logged even when
-the executors are what failed. Spark reads the files together as one table.
+the executors are what failed. Spark reads the files together as one table. Rows are only ever added.
 """
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from daybook.operators.merge import union_all
+from daybook.paths import StoragePath
 from daybook.schemas import STEP_LOG
-from daybook.sources.storage import StoragePath
 
 # The statuses of an attempt.
 SUCCESS = "success"
 UP_FOR_RETRY = "up_for_retry"
 FAILED = "failed"
 
-RETRIES = 2
-RUN_STARTED = "run_started"
-RUN_FINISHED = "run_finished"
-
-# A step reports the rows it handled, or a mapping of figures with "row_count" among them.
-Action = Callable[[], int | Mapping[str, Any] | None]
-
 _RUN_PREFIX = "run_id="
-_PARAMETERS = "_parameters.json"
-
-
-class StepError(Exception):
-    """A failure with figures that belong in the log beside its message."""
 
-    def __init__(self, message: str, **details: Any) -> None:
-        super().__init__(message)
-        self.details = details
+# Spark skips files that start with an underscore.
+_PARAMETERS = "_parameters"
+_BEGUN = "_begun-"
 
 
-class RunStopped(Exception):
-    """The run was asked to stop. The step is not retried, but the run can be resumed."""
+@dataclass(frozen=True)
+class Attempt:
+    """A row of the log. It has no status until it has ended; times are ISO text."""
 
-
-class Run:
-    """One run of a job. Different steps may run in different threads."""
-
-    def __init__(self, run_id: int, folder: StoragePath) -> None:
-        self.run_id = run_id
-        self._folder = folder
-        self._attempts: dict[str, int] = {}
-        self._done: set[str] = set()
-
-    def step(self, name: str, action: Action, retries: int = RETRIES) -> None:
-        """Run ``action`` unless this run has done it already, logging every attempt."""
-        if name in self._done:
-            return
-        for retries_left in range(retries, -1, -1):
-            attempt = self._begin(name)
-            clock = time.monotonic()
-            (self._folder / f"_{name}-{attempt['attempt']}.started").publish_json(attempt)
-            try:
-                outcome = action()
-            except BaseException as error:
-                retry = retries_left > 0 and isinstance(error, Exception) and not isinstance(error, RunStopped)
-                message = f"{type(error).__name__}: {error}"
-                details = error.details if isinstance(error, StepError) else {}
-                self._end(attempt, time.monotonic() - clock, UP_FOR_RETRY if retry else FAILED, details, message)
-                if not retry:
-                    raise
-            else:
-                figures = outcome if isinstance(outcome, Mapping) else {"row_count": outcome}
-                self._end(attempt, time.monotonic() - clock, SUCCESS, figures)
-                return
-
-    def note(self, name: str) -> None:
-        """Log a step that has no work of its own, once."""
-        if name not in self._done:
-            self._end(self._begin(name), 0, SUCCESS, {})
-
-    def restore(self) -> None:
-        """Take up what an earlier process logged, and close the attempts that it died in."""
-        names = self._folder.names()
-        for name in names:
-            if not name.endswith(".started") and name.startswith(("_", ".")):
-                continue
-            row = (self._folder / name).read_json()
-            step = row["event_name"]
-            self._attempts[step] = max(self._attempts.get(step, 0), row["attempt"])
-            if row.get("event_status") == SUCCESS:
-                self._done.add(step)
-            if _row_file(row) not in names:
-                self._end(row, 0, FAILED, {}, "the process ended during this attempt")
-
-    def _begin(self, name: str) -> dict[str, Any]:
-        self._attempts[name] = self._attempts.get(name, 0) + 1
-        return {"event_name": name, "attempt": self._attempts[name], "execution_datetime": datetime.now().isoformat()}
-
-    def _end(
-        self, attempt: dict[str, Any], seconds: float, status: str, figures: Mapping[str, Any], error: str | None = None
-    ) -> None:
-        ended = datetime.fromisoformat(attempt["execution_datetime"]) + timedelta(seconds=seconds)
-        row = {
-            **attempt,
-            "event_datetime": ended.isoformat(),
-            "event_status": status,
-            "error_message": error,
-            "row_count": figures.get("row_count"),
-            "details": {name: value for name, value in figures.items() if name != "row_count"},
-        }
-        (self._folder / _row_file(row)).publish_json(row)
-        if status == SUCCESS:
-            self._done.add(row["event_name"])
-
-
-def _row_file(row: Mapping[str, Any]) -> str:
-    return f"{row['event_name']}-{row['attempt']}.json"
+    event_name: str
+    attempt: int
+    execution_datetime: str
+    event_datetime: str | None = None
+    event_status: str | None = None
+    error_message: str | None = None
+    row_count: int | None = None
+    details: dict[str, Any] = field(default_factory=dict)
 
 
 class StepLog:
-    """All runs of a warehouse. Rows are only ever added."""
+    """All runs of a warehouse. ``history`` is an earlier log in Parquet that this one continues."""
 
-    def __init__(self, folder: StoragePath) -> None:
+    def __init__(self, folder: StoragePath, history: str | None = None) -> None:
         self._spark = folder.spark
-        self._runs = folder / "runs"
-        self._history = folder / "history.json"
-
-    def attach(self, path: str) -> None:
-        """Continue an existing log, given as Parquet data that is neither copied nor changed."""
-        self._history.publish_json({"path": path})
+        self._folder = folder
+        self._history = history
 
     def read(self, run_id: int | None = None) -> DataFrame:
         """The log, or one run of this warehouse, with ``attempt`` and ``details`` where they are known."""
-        self._runs.make_folder()
-        reader = self._spark.read.schema(f"{STEP_LOG.ddl}, attempt int, details map<string, string>")
-        folder = self._runs if run_id is None else self._run_folder(run_id)
-        rows = reader.option("basePath", str(self._runs)).json(str(folder))
-        history = self._attached_history() if run_id is None else None
-        if history:
-            rows = rows.unionByName(history, allowMissingColumns=True)
-        return rows.selectExpr(*STEP_LOG.columns, "attempt", "details")
+        self._folder.make_folder()
+        reader = self._spark.read.schema(f"{STEP_LOG.schema}, attempt int, details map<string, string>")
+        folder = self._folder if run_id is None else self._run_folder(run_id)
+        rows = reader.option("basePath", str(self._folder)).json(str(folder))
+        if self._history and run_id is None:
+            rows = union_all(rows, self._read_history())
+        return rows.select(*STEP_LOG.columns, "attempt", "details")
 
     def run_ids(self) -> list[int]:
         """The runs that were started in this warehouse, oldest first."""
-        return sorted(int(name.removeprefix(_RUN_PREFIX)) for name in self._runs.names())
-
-    @contextmanager
-    def run(self, job: str, resume: bool = False, **parameters: Any) -> Iterator[Run]:
-        """Log the start and, if the block succeeds, the end of a run of ``job``.
-
-        With ``resume``, the job's last run is continued if it is unfinished and had these parameters.
-        """
-        identity = json.loads(json.dumps({"job": job, **parameters}, default=str))
-        run = (self._unfinished_run(identity) if resume else None) or self._new_run(identity)
-        run.note(RUN_STARTED)
-        yield run
-        run.note(RUN_FINISHED)
-
-    def _new_run(self, identity: dict[str, Any]) -> Run:
-        run_id = max(self.run_ids() or [self._last_attached_run_id()]) + 1
-        (self._run_folder(run_id) / _PARAMETERS).publish_json(identity)
-        return Run(run_id, self._run_folder(run_id))
-
-    def _unfinished_run(self, identity: dict[str, Any]) -> Run | None:
-        for run_id in reversed(self.run_ids()):
-            folder = self._run_folder(run_id)
-            logged = (folder / _PARAMETERS).read_json() if (folder / _PARAMETERS).exists() else {}
-            if logged.get("job") != identity["job"]:
-                continue
-            if logged != identity or (folder / _row_file({"event_name": RUN_FINISHED, "attempt": 1})).exists():
-                return None
-            run = Run(run_id, folder)
-            run.restore()
-            return run
-        return None
-
-    def _last_attached_run_id(self) -> int:
-        history = self._attached_history()
-        return history.selectExpr("coalesce(max(run_id), 0)").first()[0] if history else 0
-
-    def _attached_history(self) -> DataFrame | None:
-        if not self._history.exists():
-            return None
-        return self._spark.read.schema(STEP_LOG.ddl).parquet(self._history.read_json()["path"])
+        return sorted(int(name.removeprefix(_RUN_PREFIX)) for name in self._folder.names())
+
+    def add_run(self, parameters: dict[str, str]) -> int:
+        """Record a new run and return its id, which is one above the greatest so far."""
+        run_id = max(self.run_ids() or [self._last_historic_run_id()]) + 1
+        (self._run_folder(run_id) / _PARAMETERS).publish_json(parameters)
+        return run_id
+
+    def parameters(self, run_id: int) -> dict[str, str]:
+        path = self._run_folder(run_id) / _PARAMETERS
+        return path.read_json() if path.exists() else {}
+
+    def add(self, run_id: int, attempt: Attempt) -> None:
+        """Record that an attempt has begun or, if it has a status, how it has ended."""
+        prefix = "" if attempt.event_status else _BEGUN
+        (self._run_folder(run_id) / f"{prefix}{attempt.event_name}-{attempt.attempt}.json").publish_json(asdict(attempt))
+
+    def attempts(self, run_id: int) -> list[Attempt]:
+        """The attempts of a run, those that began and never ended included."""
+        folder = self._run_folder(run_id)
+        names = [name for name in folder.names() if name.endswith(".json")]
+        superseded = {_BEGUN + name for name in names}
+        return [Attempt(**(folder / name).read_json()) for name in names if name not in superseded]
+
+    def _last_historic_run_id(self) -> int:
+        return (self._read_history().agg(F.max("run_id")).first()[0] or 0) if self._history else 0
+
+    def _read_history(self) -> DataFrame:
+        return self._spark.read.schema(STEP_LOG.schema).parquet(self._history)
 
     def _run_folder(self, run_id: int) -> StoragePath:
-        return self._runs / f"{_RUN_PREFIX}{run_id}"
+        return self._folder / f"{_RUN_PREFIX}{run_id}"

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.merge import upsert
+from daybook.paths import StoragePath
 from daybook.schemas import TableSpec
-from daybook.sources.scratch import observed, stage
-from daybook.sources.storage import StoragePath
+from daybook.scratch import observed, stage
 
 Marks = Mapping[str, Any]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -34,62 +34,70 @@ _UNPARTITIONED = ""
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table.
+    """One state of a table; version 0 is that of a table that was never written.
 
     ``folders`` lists the data folders of each partition; one that was filled with no rows has an
-    empty list. ``attached`` is Parquet data elsewhere that stands for the table until its first
-    change. ``marks`` record a writer's progress together with the data that it stands for.
+    empty list. ``marks`` record a writer's progress together with the data that it stands for.
+    ``row_count`` is known if the commit wrote the whole table.
     """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    attached: str | None = None
     marks: dict[str, Any] = field(default_factory=dict)
+    row_count: int | None = None
 
 
 class Table:
-    """A stored table. Each write returns the number of rows that it was given."""
+    """A stored table. Each write returns the number of rows that it was given.
 
-    def __init__(self, spec: TableSpec, folder: StoragePath) -> None:
+    ``attached`` is Parquet data elsewhere that stands for the table until its first change.
+    """
+
+    def __init__(self, spec: TableSpec, folder: StoragePath, attached: str | None = None) -> None:
         self.spec = spec
-        self.spark = folder.spark
+        self._spark = folder.spark
         self._data = folder / "data"
         self._commits = folder / "commits"
+        self._attached = attached
 
     def last_commit(self) -> Commit:
         names = [name for name in self._commits.names() if name.endswith(".json")]
         return Commit(**(self._commits / names[-1]).read_json()) if names else Commit()
 
     def create_if_missing(self) -> None:
-        if not self.last_commit().version:
+        if not self._attached and not self.last_commit().version:
             self._publish(Commit(version=1))
 
-    def attach(self, path: str) -> None:
-        """Start a new table from existing Parquet data, which is neither copied nor changed."""
-        self._publish(Commit(version=1, attached=path))
-
     def filled_partitions(self) -> list[str]:
         """The partition values that were written, also those that came out empty."""
         return sorted(self.last_commit().folders)
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The table as it is now, or only the given partitions of it."""
+        """The table as it is now, or only the given partitions of it. Later changes do not show."""
         return self._read(self.last_commit(), _names(partitions))
 
+    def count(self) -> int:
+        known = self.last_commit().row_count
+        return self.read().count() if known is None else known
+
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Replace everything."""
-        return self._change(self.last_commit(), rows, None, marks)
+        return self._change(self.last_commit(), self._gathered(rows), None, marks)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[Any], marks: Marks | None = None, gather: bool = True) -> int:
+        """Replace these partitions, clearing those without new rows. Rows of other partitions are added.
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Any], marks: Marks | None = None) -> int:
-        """Replace these partitions, clearing those without new rows. Rows of others are added."""
-        return self._change(self.last_commit(), rows, _names(partitions), marks)
+        Turn ``gather`` off to save a shuffle where every task holds a large part of every partition.
+        """
+        return self._change(self._own_commit(), self._gathered(rows) if gather else rows, _names(partitions), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        return self._change(self.last_commit(), rows, [], marks)
+        return self.replace(rows, [], marks)
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Insert rows with new keys and overwrite those with stored keys; ``rows`` has no key twice."""
-        return self.merge(rows, lambda stored, changes: upsert(stored, changes, self.spec.key), marks)
+        changes = rows.select(*self.spec.columns)
+        return self.merge(changes, lambda stored, staged: upsert(stored, staged, self.spec.key), marks)
 
     def merge(self, rows: DataFrame, combine: Combine, marks: Marks | None = None) -> int:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``.
@@ -97,13 +105,14 @@ class Table:
         An empty table takes ``rows`` as they are.
         """
         commit = self.last_commit()
-        if not commit.attached and not any(commit.folders.values()):
-            return self._change(commit, rows, [], marks)
-        partition = self.spec.partition
-        touched = f"collect_set(CAST({partition} AS string))" if partition else "NULL"
-        with stage(rows, row_count="count(*)", touched=touched) as changes:
-            partitions = _names(changes.figures["touched"])
-            self._change(commit, combine(self._read(commit, partitions), changes.rows), partitions, marks)
+        if not self._is_attached(commit) and not any(commit.folders.values()):
+            return self._change(commit, self._gathered(rows), [], marks)
+        figures = {"row_count": F.count("*")}
+        if self.spec.partition and commit.version:
+            figures["touched"] = F.collect_set(F.col(self.spec.partition).cast("string"))
+        with stage(rows, **figures) as changes:
+            touched = _names(changes.figures.get("touched"))
+            self._change(commit, self._gathered(combine(self._read(commit, touched), changes.rows)), touched, marks)
             return changes.figures["row_count"]
 
     def unused_folders(self) -> list[str]:
@@ -112,49 +121,48 @@ class Table:
         written = [folder for write in self._data.names() for folder in self._folders_of(write).values()]
         return [str(self._data / folder) for folder in written if folder not in used]
 
+    def _is_attached(self, commit: Commit) -> bool:
+        return bool(self._attached) and not commit.version
+
+    def _own_commit(self) -> Commit:
+        """The last commit, after copying attached data in so that parts of it can be kept."""
+        commit = self.last_commit()
+        if self._is_attached(commit):
+            self.overwrite(self.read())
+            return self.last_commit()
+        return commit
+
     def _read(self, commit: Commit, partitions: list[str] | None) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.ddl)
-        if commit.attached:
-            rows = reader.parquet(commit.attached)
-            return rows if partitions is None else rows.where(self._lies_in(partitions))
+        reader = self._spark.read.schema(self.spec.schema)
+        if self._is_attached(commit):
+            rows = reader.parquet(self._attached)
+            return rows if partitions is None else rows.where(F.col(self.spec.partition).isin(partitions))
         wanted = commit.folders if partitions is None else partitions
         paths = [str(self._data / folder) for name in wanted for folder in commit.folders.get(name, [])]
         if not paths:
-            return self.spark.range(0).selectExpr(*self.spec.nulls()).limit(0)
+            return reader.parquet().limit(0)
         return reader.option("basePath", str(self._data)).parquet(*paths).selectExpr(*self.spec.columns)
 
-    def _lies_in(self, partitions: list[str]) -> str:
-        values = ", ".join(f"'{name}'" for name in partitions)
-        return f"{self.spec.partition} IN ({values})" if partitions else "false"
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, or every task writes a sliver of each. Spark splits large ones."""
+        return rows.hint("rebalance", F.col(self.spec.partition)) if self.spec.partition else rows
 
     def _change(self, commit: Commit, rows: DataFrame, replaced: list[str] | None, marks: Marks | None) -> int:
         """Write ``rows`` and commit them in place of the ``replaced`` partitions; None means all."""
         if replaced and not self.spec.partition:
             raise ValueError(f"table {self.spec.name} has no partitions to replace")
-        written, row_count = self._write(rows, one_partition=len(replaced or ()) == 1)
-        if replaced is None:
-            folders = {}
-        elif commit.attached:
-            survivors = self._read(commit, None).where(f"NOT ({self._lies_in(replaced)})")
-            folders = {name: [folder] for name, folder in self._write(survivors)[0].items()}
-        else:
-            folders = dict(commit.folders)
-        folders.update({name: [] for name in replaced or ()})
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, []), folder]
-        self._publish(Commit(commit.version + 1, folders, None, {**commit.marks, **(marks or {})}))
-        return row_count
-
-    def _write(self, rows: DataFrame, one_partition: bool = False) -> tuple[dict[str, str], int]:
-        partition = self.spec.partition
-        rows = rows.selectExpr(*self.spec.casts())
-        if partition and not one_partition:
-            # Without this every task writes a sliver of every partition. Spark splits large ones.
-            rows = rows.hint("rebalance", F.col(partition))
-        rows, observation = observed(rows, row_count="count(*)")
+        typed = rows.selectExpr(*(f"CAST({column.name} AS {column.type})" for column in self.spec.fields))
+        typed, observation = observed(typed, row_count=F.count("*"))
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet(str(self._data / write), partitionBy=partition)
-        return self._folders_of(write), observation.get["row_count"]
+        typed.write.parquet(str(self._data / write), partitionBy=self.spec.partition)
+
+        folders = {} if replaced is None else commit.folders | {name: [] for name in replaced}
+        written = observation.get["row_count"]
+        row_count = None if any(folders.values()) else written
+        for name, folder in self._folders_of(write).items():
+            folders[name] = [*folders.get(name, []), folder]
+        self._publish(Commit(commit.version + 1, folders, commit.marks | dict(marks or {}), row_count))
+        return written
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.spec.partition:

@@ -3,31 +3,47 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.paths import StoragePath
 from daybook.periods import Period
 from daybook.schemas import STEP_LOG, TableSpec
 from daybook.sources.steplog import StepLog
-from daybook.sources.storage import StoragePath
 from daybook.sources.table import Table
 
 
+class Tables(Protocol):
+    """Anything that tables can be read from."""
+
+    def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
+        """A table, or only the days of ``period`` of one that is partitioned by day."""
+
+
 class Warehouse:
     """Tables lie in ``<root>/<layer>/<name>``. One that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root)
-        self.log = StepLog(self.root / STEP_LOG.layer / STEP_LOG.name)
+        self._attachments = self.root / "attached.json"
+        self._attached = self._attachments.read_json() if self._attachments.exists() else {}
+
+    def attach(self, paths: Mapping[str, str]) -> None:
+        """Start a new warehouse from existing Parquet data, by table name. That data is never changed."""
+        self._attachments.publish_json(paths)
+        self._attached = dict(paths)
+
+    @property
+    def log(self) -> StepLog:
+        return StepLog(self.root / STEP_LOG.layer / STEP_LOG.name, self._attached.get(STEP_LOG.name))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(spec, self.root / spec.layer / spec.name)
+        return Table(spec, self.root / spec.layer / spec.name, self._attached.get(spec.name))
 
     def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
-        """A table, or only the days of ``period`` of one that is partitioned by day."""
+        if spec == STEP_LOG:
+            return self.log.read().select(*STEP_LOG.columns)
         return self.table(spec).read(period.days() if period else None)
-
-    def create_missing(self, *specs: TableSpec) -> None:
-        for spec in specs:
-            self.table(spec).create_if_missing()
