@@ -80,27 +80,35 @@ def step_summaries(log: DataFrame) -> DataFrame:
 
 def pending_steps(log: DataFrame) -> DataFrame:
     """For each unfinished run of the daily job, the steps at which it resumes and the attempts that they have left."""
-    steps = [name for stage in STAGES for name in stage]
-    last_error = F.max(F.when(F.col("error").isNotNull(), F.struct("event_datetime", "error")))["error"]
-    # Only the job's own steps are kept, so a run's collections have at most that many entries.
+    step, state = F.col("event_name"), F.col("state")
+    last_error = F.max(F.when(F.isnotnull("error"), F.struct("event_datetime", "error")))["error"]
+    # Only the job's own steps are collected, so a run's collections have at most that many entries.
+    is_own = step.isin([name for stage in STAGES for name in stage])
     runs = (
-        _attempts(log.where(F.col("event_name").isin(steps)))
-        .groupBy("run_id", "event_name")
-        .agg(F.bool_or("succeeded").alias("done"), F.struct(F.count("*").alias("attempts"), last_error.alias("error")).alias("state"))
+        _attempts(log)
+        .groupBy("run_id", step)
+        .agg(
+            F.bool_or("succeeded").alias("done"),
+            F.struct(F.count("*").alias("attempts"), last_error.alias("error")).alias("state"),
+        )
         .groupBy("run_id")
         .agg(
-            F.collect_list(F.when(F.col("done"), F.col("event_name"))).alias("done"),
-            F.map_from_entries(F.collect_list(F.struct("event_name", "state"))).alias("states"),
+            F.collect_list(F.when(is_own & F.col("done"), step)).alias("done"),
+            F.map_from_entries(F.collect_list(F.when(is_own, F.struct(step, state)))).alias("states"),
         )
         .where(~F.array_contains("done", RUN_FINISHED))
     )
     open_by_stage = F.array(*(F.array_except(F.lit(list(stage)), "done") for stage in STAGES))
-    state = F.col("states")[F.col("event_name")]
+    first_open_stage = F.get(F.filter(open_by_stage, lambda stage: F.size(stage) > 0), 0)
     attempts = or_zero(state["attempts"])
-    return runs.withColumn("event_name", F.explode(F.get(F.filter(open_by_stage, lambda stage: F.size(stage) > 0), 0))).select(
-        "run_id",
-        "event_name",
-        attempts.alias("attempts"),
-        F.greatest(MAX_ATTEMPTS - attempts, F.lit(0)).alias("attempts_left"),
-        state["error"].alias("last_error"),
+    return (
+        runs.withColumn("event_name", F.explode(first_open_stage))
+        .withColumn("state", F.col("states")[step])
+        .select(
+            "run_id",
+            step,
+            attempts.alias("attempts"),
+            F.greatest(MAX_ATTEMPTS - attempts, F.lit(0)).alias("attempts_left"),
+            state["error"].alias("last_error"),
+        )
     )
