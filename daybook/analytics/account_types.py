@@ -28,10 +28,11 @@ def behaviour(postings: DataFrame) -> DataFrame:
         on_debit_side = F.sum(F.when(F.col("is_credit"), 0).otherwise(value)).cast("double")
         return F.coalesce(F.try_divide(on_debit_side, F.sum(value).cast("double")), F.lit(0.5))
 
+    pairs = postings.groupBy("credit_account_rk", "debet_account_rk").agg(
+        F.count("*").alias("legs"), *(F.sum(F.abs(name)).alias(name) for name in ("credit_amount", "debet_amount"))
+    )
     return (
-        posting_legs(postings)
-        .groupBy("account_rk", "is_credit", "counter_account_rk")
-        .agg(F.count("*").alias("legs"), F.sum(F.abs("amount")).alias("amount"))
+        posting_legs(pairs)
         .groupBy("account_rk")
         .agg(
             F.sum("legs").alias("legs"),

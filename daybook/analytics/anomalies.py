@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import exact_roubles, rate_or_one
+from daybook.functions.accounting import DEFAULT_RATE, exact_roubles
 from daybook.marts.valuation import valued_postings
 from daybook.operators.joins import join_skewed
 from daybook.operators.running import running_totals
@@ -29,7 +29,6 @@ OFFICE_HOURS = (7, 19)
 LATE_AFTER_DAYS = 3
 
 _ACCOUNT, _PARTNER = "debet_account_rk", "credit_account_rk"
-_RESPECTS = ("amount", "partner", "timing")
 
 
 def _timing_traits() -> dict[str, Column]:
@@ -45,7 +44,7 @@ def _timing_traits() -> dict[str, Column]:
 def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every posting with its three surprises, their sum as ``score``, its ``rank`` and its ``main_reason``."""
     traits = _timing_traits()
-    roubles = exact_roubles("debet_amount", rate_or_one("debet_rate")).cast(MART_TOTAL)
+    roubles = exact_roubles("debet_amount", f"coalesce(debet_rate, {DEFAULT_RATE})").cast(MART_TOTAL)
     described = stage(
         valued_postings(postings, accounts, rates, ["debet"])
         .select(*POSTINGS.columns, roubles.alias("amount_rub"))
@@ -63,24 +62,31 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         F.sum(F.col("size") ** 2).alias("size_squares"),
         *(F.count_if(name).alias(f"debits_{name}") for name in traits),
     )
-    partners = debits.groupBy(_ACCOUNT, _PARTNER).agg(F.count("*").alias("debits_to_partner")).where("debits_to_partner > 1")
+    partners = debits.groupBy(_ACCOUNT, _PARTNER).agg(F.count("*").alias("debits_to_partner"))
     busy = BusyKeys(debits, _ACCOUNT)
-    judged = join_skewed(join_skewed(debits, habits, [_ACCOUNT], busy=busy), partners, [_ACCOUNT, _PARTNER], "left", busy=busy)
+    judged = join_skewed(debits, partners.where("debits_to_partner > 1"), [_ACCOUNT, _PARTNER], "left", busy=busy)
+    judged = join_skewed(judged, habits, [_ACCOUNT], busy=busy)
 
     surprises = {
         "amount": _amount_surprise(bank["mean"], bank["variance"]),
         "partner": F.log(F.col("debits") / F.coalesce("debits_to_partner", F.lit(1))),
         "timing": sum(_trait_surprise(name, bank[name]) for name in traits),
     }
-    columns = [F.col(f"{respect}_surprise") for respect in _RESPECTS]
-    greatest = F.greatest(*(F.struct(column.alias("surprise"), F.lit(respect).alias("respect")) for respect, column in zip(_RESPECTS, columns)))
     scored = judged.select(
-        *POSTINGS.columns, "amount_rub", *(F.round(surprises[respect], 4).alias(f"{respect}_surprise") for respect in _RESPECTS)
-    ).withColumn("score", F.round(sum(columns), 4))
+        *POSTINGS.columns,
+        "amount_rub",
+        *(_settled(surprise).alias(f"{respect}_surprise") for respect, surprise in surprises.items()),
+    ).withColumn("score", _settled(sum(F.col(f"{respect}_surprise") for respect in surprises)))
+    greatest = F.greatest(*(F.expr(f"({respect}_surprise AS surprise, '{respect}' AS respect)") for respect in surprises))
     ranked = running_totals(scored, [], [F.desc("score"), *POSTINGS.columns])
     return ranked.select(F.col("place").alias("rank"), *scored.columns, greatest["respect"].alias("main_reason"))
 
 
+def _settled(value: Column) -> Column:
+    """``value`` to four places, beyond which the order of Spark's additions would show."""
+    return F.rint(value * 10_000) / 10_000
+
+
 def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
     size = F.col("size")
     weight = F.col("sizes") - 1 + PRIOR_DEBITS

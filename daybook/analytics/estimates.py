@@ -11,7 +11,6 @@ from daybook.operators.skew import BusyKeys
 from daybook.operators.versions import join_in_force
 from daybook.periods import Period, months_of
 from daybook.schemas import ACCOUNT_HISTORY, AMOUNT
-from daybook.scratch import observed
 
 # A theta sketch counts exactly up to 2**14 distinct values and with a standard error of 0.8% beyond.
 # Its result depends on the set of values alone, not on their order or their repeats.
@@ -92,9 +91,8 @@ def busiest_accounts(postings: DataFrame, min_share: float = 0.005) -> DataFrame
     A first pass keeps a frequent-items summary, which is sure to hold those accounts and has about
     1 / ``min_share`` entries. A second pass counts these few exactly. No pass shuffles the postings.
     """
-    counted, seen = observed(postings, postings=F.count("*"))
-    credited, debited = counted.freqItems(["credit_account_rk", "debet_account_rk"], min_share).first()
-    everything = F.lit(seen.get["postings"]).cast("bigint")
+    credited, debited = postings.freqItems(["credit_account_rk", "debet_account_rk"], min_share).first()
+    everything = F.lit(postings.count()).cast("bigint")
     return (
         posting_legs(postings)
         .where(F.col("account_rk").isin(sorted({*credited, *debited})))

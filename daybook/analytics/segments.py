@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.marts.legs import posting_legs
+from daybook.operators.merge import union_all
 from daybook.scratch import stage
 
 USAGE = ["credit_legs", "debit_legs", "counterparties", "active_days"]
@@ -19,17 +20,25 @@ _ACCOUNTS_PER_PARTITION = 2_000_000
 
 def account_usage(postings: DataFrame) -> DataFrame:
     """Per account, its legs on each side and its exact numbers of counterparties and active days."""
-    other = F.when(F.col("counter_account_rk") != F.col("account_rk"), F.col("counter_account_rk"))
-    return (
+    # Each pair of accounts is counted once, and only then seen from both its ends.
+    pairs = postings.groupBy(
+        F.least("credit_account_rk", "debet_account_rk").alias("low"),
+        F.greatest("credit_account_rk", "debet_account_rk").alias("high"),
+    ).agg(
+        F.expr("count_if(credit_account_rk <= debet_account_rk) AS to_low"),
+        F.expr("count_if(credit_account_rk > debet_account_rk) AS to_high"),
+    )
+    ends = pairs.selectExpr(
+        "stack(2, low, to_low, to_high, high, to_high, to_low) AS (account_rk, credit_legs, debit_legs)",
+        "int(low != high) AS counterparties",
+    )
+    # The days are the bits of a number, 64 to a row.
+    days = (
         posting_legs(postings)
-        .groupBy("account_rk")
-        .agg(
-            F.count_if("is_credit").alias("credit_legs"),
-            F.count_if(~F.col("is_credit")).alias("debit_legs"),
-            F.count_distinct(other).alias("counterparties"),
-            F.count_distinct("oper_date").alias("active_days"),
-        )
+        .groupBy("account_rk", F.expr("shiftright(unix_date(oper_date), 6) AS block"))
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, unix_date(oper_date) & 63))) AS active_days"))
     )
+    return union_all(ends, days).groupBy("account_rk").agg(*(F.sum(name).alias(name) for name in USAGE))
 
 
 def usage_segments(postings: DataFrame, segments: int = 5) -> DataFrame:
@@ -54,5 +63,5 @@ def usage_segments(postings: DataFrame, segments: int = 5) -> DataFrame:
         .sortWithinPartitions(*USAGE)
         .withColumn("features", point)
     )
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=0).fit(distinct_points)
-    return model.transform(usage.rows.withColumn("features", point)).drop("features")
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=0)
+    return k_means.fit(distinct_points).transform(usage.rows.withColumn("features", point)).drop("features")

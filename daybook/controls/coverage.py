@@ -18,8 +18,10 @@ from daybook.schemas import ACCOUNT_HISTORY, AMOUNT_TOTAL, CURRENCY_HISTORY
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, the legs that were booked while it was "not_in_force" or altogether "unknown"."""
     months = months_of(postings, "oper_date")
+    # Spark would move an anti-join below the daily sums, where a busy account is still millions of rows.
     orphans = (
-        join_in_force(account_days(postings), accounts, ACCOUNT_HISTORY, months, [], how="left_anti")
+        join_in_force(account_days(postings), accounts, ACCOUNT_HISTORY, months, ["currency_rk"], how="left")
+        .where("currency_rk IS NULL")
         .groupBy("account_rk")
         .agg(
             F.sum("credit_legs").alias("credit_legs"),
@@ -39,9 +41,9 @@ def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def defaulted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day and foreign currency, the turnover that is valued at 1, and the last rate that was known."""
     months = months_of(postings, "oper_date")
-    in_force = join_in_force(account_days(postings), accounts, ACCOUNT_HISTORY, months, ["currency_rk", "currency_code"])
     exposed = (
-        in_force.where(~is_rouble())
+        join_in_force(account_days(postings), accounts, ACCOUNT_HISTORY, months, ["currency_rk", "currency_code"])
+        .where(~is_rouble())
         .groupBy(*CURRENCY_DAY)
         .agg(
             F.sum(F.col("credit_legs") + F.col("debit_legs")).alias("legs"),

@@ -40,14 +40,16 @@ def reversals(postings: DataFrame, max_days_apart: int = 5) -> DataFrame:
     """
     group = Window.partitionBy(*_MIRROR_GROUP).orderBy(F.unix_date("oper_date"))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_both_directions = F.least(F.max("low_debits").over(whole_group), F.max("high_debits").over(whole_group)) > 0
 
     def numbers(count: str) -> Column:
         last = F.sum(count).over(group)
-        return F.when(F.col(count) > 0, F.struct("oper_date", (last - F.col(count) + 1).alias("first"), last.alias("last")))
+        first = last - F.col(count) + 1
+        return F.when(F.col(count) > 0, F.struct("oper_date", first.alias("first"), last.alias("last")))
 
     ranges = (
         _counts_by_direction(postings)
-        .withColumn("mirrored", F.least(F.max("low_debits").over(whole_group), F.max("high_debits").over(whole_group)) > 0)
+        .withColumn("mirrored", has_both_directions)
         .where("mirrored")
         .withColumns({"low": numbers("low_debits"), "high": numbers("high_debits")})
         .withColumn("nearby", F.collect_list("high").over(group.rangeBetween(-max_days_apart, max_days_apart)))
@@ -62,7 +64,8 @@ def reversals(postings: DataFrame, max_days_apart: int = 5) -> DataFrame:
         )
         .where(F.col("first") <= F.col("last"))
     )
-    return each_number(ranges, "first", "last", "pair_no").select(*_MIRROR_GROUP, "pair_no", "low_debited_on", "high_debited_on")
+    pairs = each_number(ranges, "first", "last", "pair_no")
+    return pairs.select(*_MIRROR_GROUP, "pair_no", "low_debited_on", "high_debited_on")
 
 
 def _counts_by_direction(postings: DataFrame) -> DataFrame:
@@ -111,11 +114,18 @@ def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFr
         .select(*order, in_roubles("debet_amount", "debet_rate").alias("amount_rub"))
         .where("amount_rub > 0")
     )
+    # Whole roubles hold the same multiples, and divide far faster than decimals.
+    hits = f"bigint(cumulative_rub) div {interval:d} - bigint(cumulative_rub - amount_rub) div {interval:d}"
     return (
         running_totals(debits, [], order, {"cumulative_rub": F.col("amount_rub")})
-        .withColumn("hits", F.expr(f"cumulative_rub div {interval:d} - (cumulative_rub - amount_rub) div {interval:d}"))
+        .selectExpr(
+            "place AS sequence_no",
+            *order[:-1],
+            "amount_rub",
+            f"CAST(cumulative_rub AS {MART_TOTAL})",
+            f"{hits} AS hits",
+        )
         .where("hits > 0")
-        .select(F.col("place").alias("sequence_no"), *order[:-1], "amount_rub", F.col("cumulative_rub").cast(MART_TOTAL), "hits")
     )
 
 

@@ -69,7 +69,7 @@ def balance_breaks(source_balances: DataFrame, postings: DataFrame, accounts: Da
     )
     return (
         sums.join(in_force_on(accounts, ACCOUNT_HISTORY, period.last), "account_rk", "left")
-        .withColumn("expected", F.col("opening") + balance_change(F.col("debit") - F.col("credit")))
+        .withColumn("expected", F.col("opening") + balance_change("debit - credit"))
         .withColumn("difference", F.col("closing") - F.col("expected"))
         .select("account_rk", status.alias("status"), "opening", "debit", "credit", "expected", "closing", "difference")
         .dropna(subset="status")

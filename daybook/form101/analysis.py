@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.form101.report import LINE, account_figures, accounts_of_period, chart_by_text, closing_chart
-from daybook.functions.accounting import UNKNOWN, balance_change, total
+from daybook.form101.report import LINE, account_figures, chart_by_text, closing_chart
+from daybook.functions.accounting import UNKNOWN, balance_change, ledger_account, total
+from daybook.marts.views import Marts
 from daybook.operators.joins import lookup
+from daybook.operators.versions import latest_covering
 from daybook.periods import Period
-from daybook.schemas import FORM101_AMOUNTS, MART_AMOUNT, MART_TOTAL
-from daybook.sources.warehouse import Tables
+from daybook.schemas import ACCOUNT_HISTORY, FORM101_AMOUNTS, MART_AMOUNT, MART_TOTAL
 
 EVERY = "*"
 
 
-def account_detail(tables: Tables, period: Period) -> DataFrame:
+def account_detail(marts: Marts, period: Period) -> DataFrame:
     """The report's accounts, each with the part of its closing balance that the other figures leave ``unexplained``.
 
     That part is not 0 where the balance restarted or the type changed within the period.
     """
-    expected = F.col("balance_in") + balance_change(F.col("turn_deb") - F.col("turn_cre"), "characteristic")
-    return account_figures(tables, period).withColumn("unexplained", (F.col("balance_out") - expected).cast(MART_AMOUNT))
+    expected = F.col("balance_in") + balance_change("turn_deb - turn_cre", "characteristic")
+    unexplained = (F.col("balance_out") - expected).cast(MART_AMOUNT)
+    return account_figures(marts, period).withColumn("unexplained", unexplained)
 
 
 def chart_mapping(accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
@@ -34,7 +36,8 @@ def chart_mapping(accounts: DataFrame, chart: DataFrame, period: Period) -> Data
         .otherwise("mapped")
     )
     return (
-        accounts_of_period(accounts, period)
+        latest_covering(accounts, ACCOUNT_HISTORY, period)
+        .withColumn("ledger_account", ledger_account())
         .join(lookup(known), "ledger_account", "left")
         .join(lookup(closing_chart(chart, period)), "ledger_account", "left")
         .select(

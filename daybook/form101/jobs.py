@@ -12,12 +12,13 @@ from daybook.ingest.layouts import FORM101_FILES
 from daybook.ingest.loads import file_log, record_verdicts
 from daybook.ingest.parsing import Delivery
 from daybook.marts.turnover import Rules
+from daybook.marts.views import Marts, StoredMarts
 from daybook.paths import StoragePath
 from daybook.periods import Period
 from daybook.runs import Outcome, Run, StepError, step
 from daybook.schemas import FORM101, FORM101_FULL_COPY
 from daybook.sources.lines import LineSource
-from daybook.sources.warehouse import Tables, Warehouse
+from daybook.sources.warehouse import Warehouse
 
 
 def sheet_path(warehouse: Warehouse, name: str = FORM101.name) -> StoragePath:
@@ -25,10 +26,10 @@ def sheet_path(warehouse: Warehouse, name: str = FORM101.name) -> StoragePath:
 
 
 @step("fill_f101")
-def fill_form101(run: Run, report_date: date, rules: Rules = Rules.WRITTEN, source: Tables | None = None) -> int:
+def fill_form101(run: Run, report_date: date, rules: Rules = Rules.WRITTEN, source: Marts | None = None) -> int:
     """Replace the month before ``report_date`` in the report table, from ``source`` or else the stored marts."""
     period = Period.reported_on(report_date)
-    report = build_form101(source or run.warehouse, period, rules)
+    report = build_form101(source or StoredMarts(run.warehouse), period, rules)
     return run.warehouse.table(FORM101).replace(report, [period.first], gather=False)
 
 

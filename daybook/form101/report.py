@@ -2,36 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import is_rouble, ledger_account, or_zero, total
+from daybook.functions.accounting import is_rouble, ledger_account
 from daybook.marts.turnover import Rules
+from daybook.marts.views import Marts
 from daybook.operators.joins import lookup
-from daybook.operators.merge import union_all
-from daybook.operators.versions import in_force_on, latest_covering
+from daybook.operators.versions import in_force_on
 from daybook.periods import Period
-from daybook.schemas import (
-    ACCOUNT_HISTORY,
-    ACCOUNTS,
-    BALANCE_MART,
-    CHART,
-    CHART_HISTORY,
-    FORM101,
-    FORM101_AMOUNTS,
-    FORM101_FIGURES,
-    MART_AMOUNT,
-    TURNOVER_MART,
-)
-from daybook.sources.warehouse import Tables
+from daybook.schemas import ACCOUNTS, CHART, CHART_HISTORY, FORM101_AMOUNTS, FORM101_FIGURES, MART_AMOUNT
 
 LINE = ["chapter", "ledger_account", "characteristic"]
 
 
-def build_form101(tables: Tables, period: Period, rules: Rules = Rules.WRITTEN) -> DataFrame:
+def build_form101(marts: Marts, period: Period, rules: Rules = Rules.WRITTEN) -> DataFrame:
     """The report's rows for ``period``, from the accounts, the chart and both marts."""
-    lines = _written_lines(tables, period) if rules is Rules.WRITTEN else _legacy_lines(tables, period)
-    return lines.withColumns({"from_date": F.lit(period.first), "to_date": F.lit(period.last)}).select(*FORM101.columns)
+    lines = _written_lines(marts, period) if rules is Rules.WRITTEN else _legacy_lines(marts, period)
+    return lines.selectExpr(f"DATE'{period.first}' AS from_date", f"DATE'{period.last}' AS to_date", "*")
 
 
 def chart_by_text(chart: DataFrame) -> DataFrame:
@@ -44,61 +32,31 @@ def closing_chart(chart: DataFrame, period: Period) -> DataFrame:
     return chart_by_text(in_force_on(chart, CHART_HISTORY, period.last))
 
 
-def accounts_of_period(accounts: DataFrame, period: Period) -> DataFrame:
-    """Each account that is in force on any day of ``period``, as its latest such version describes it."""
-    return latest_covering(accounts, ACCOUNT_HISTORY, period).withColumn("ledger_account", ledger_account())
-
-
-def account_figures(tables: Tables, period: Period) -> DataFrame:
+def account_figures(marts: Marts, period: Period) -> DataFrame:
     """The reported accounts, each with its report line, ``is_rub`` and its four figures in roubles.
 
-    An account is reported if the chart gives its ledger account a chapter. Missing figures count 0.
+    An account is reported if the chart gives its ledger account a chapter.
     """
-    chapters = closing_chart(tables.read(CHART), period).select("ledger_account", "chapter").dropna()
-    reported = (
-        accounts_of_period(tables.read(ACCOUNTS), period)
+    chapters = closing_chart(marts.tables.read(CHART), period).selectExpr("ledger_account", "chapter").dropna()
+    return (
+        marts.account_totals(period)
+        .withColumns({"ledger_account": ledger_account(), "characteristic": F.col("char_type"), "is_rub": is_rouble()})
         .join(lookup(chapters), "ledger_account")
-        .select("account_rk", "chapter", "ledger_account", F.col("char_type").alias("characteristic"), is_rouble().alias("is_rub"))
-    )
-    figures = (
-        _mart_figures(tables, period, period)
-        .groupBy("account_rk")
-        .agg(*(F.sum(f"{figure}_rub").alias(figure) for figure in FORM101_FIGURES))
+        .selectExpr("account_rk", *LINE, "is_rub", *FORM101_FIGURES)
     )
-    return reported.join(figures, "account_rk", "left").withColumns(
-        {figure: or_zero(figure).cast(MART_AMOUNT) for figure in FORM101_FIGURES}
-    )
-
-
-def _mart_figures(tables: Tables, period: Period, turnover_days: Period | None) -> DataFrame:
-    """The mart rows that a report draws on, with each figure in roubles (``_rub``) and as booked (``_val``)."""
 
-    def named(rows: DataFrame, **figures: str) -> DataFrame:
-        return rows.select(
-            "account_rk",
-            *(F.col(f"{column}_rub").alias(f"{figure}_rub") for figure, column in figures.items()),
-            *(F.col(column).alias(f"{figure}_val") for figure, column in figures.items()),
-        )
 
-    return union_all(
-        named(tables.read(BALANCE_MART, Period.of_day(period.opening_day)), balance_in="balance_out"),
-        named(tables.read(TURNOVER_MART, turnover_days), turn_deb="debet_amount", turn_cre="credit_amount"),
-        named(tables.read(BALANCE_MART, Period.of_day(period.last)), balance_out="balance_out"),
-    )
-
-
-def _written_lines(tables: Tables, period: Period) -> DataFrame:
+def _written_lines(marts: Marts, period: Period) -> DataFrame:
     """All amounts are in roubles: ``_rub`` is that of the rouble accounts, ``_val`` that of the others."""
-    parts = {"rub": F.col("is_rub"), "val": ~F.col("is_rub"), "total": F.lit(True)}
-    amounts = (
-        total(F.when(belongs, F.col(figure))).alias(f"{figure}_{part}")
-        for figure in FORM101_FIGURES
-        for part, belongs in parts.items()
-    )
-    return account_figures(tables, period).groupBy(*LINE).agg(*amounts)
+    amounts = []
+    for figure in FORM101_FIGURES:
+        rub, val = (f"coalesce(sum({figure}) FILTER (WHERE {accounts}), 0)" for accounts in ("is_rub", "NOT is_rub"))
+        parts = {"rub": rub, "val": val, "total": f"{rub} + {val}"}
+        amounts += [F.expr(f"CAST({amount} AS {MART_AMOUNT}) AS {figure}_{part}") for part, amount in parts.items()]
+    return account_figures(marts, period).groupBy(*LINE).agg(*amounts)
 
 
-def _legacy_lines(tables: Tables, period: Period) -> DataFrame:
+def _legacy_lines(marts: Marts, period: Period) -> DataFrame:
     """The report with the legacy system's departures from the written rules.
 
     ``_val`` is the amount as booked, and ``_total`` adds that to the roubles. Only accounts with an
@@ -106,28 +64,29 @@ def _legacy_lines(tables: Tables, period: Period) -> DataFrame:
     balances count once per turnover row. Everything counts again for each version of the account and
     of its chart row.
     """
-    opened = tables.read(BALANCE_MART, Period.of_day(period.opening_day))
-    turnover_rows = F.count("turn_deb_rub").cast("int")
-
-    def per_account(figure: str, part: str) -> Column:
-        rub, val = F.col(f"{figure}_rub"), F.col(f"{figure}_val")
-        amount = {"rub": rub, "val": val, "total": rub + val}[part]
-        return F.sum(amount) if figure.startswith("turn") else F.max(amount) * turnover_rows
-
-    accounts = (
-        _mart_figures(tables, period, None)
-        .groupBy("account_rk")
-        .agg(turnover_rows.alias("turnover_rows"), *(per_account(*name.rsplit("_", 1)).alias(name) for name in FORM101_AMOUNTS))
-        .where("turnover_rows > 0")
-        .join(opened.select("account_rk"), "account_rk")
-    )
-    sums = [F.sum(name).cast(MART_AMOUNT).alias(name) for name in FORM101_AMOUNTS]
-    chapters = chart_by_text(tables.read(CHART)).select("ledger_account", "chapter").dropna()
+
+    def parts(figure: str, column: str, template: str = "{}") -> list[str]:
+        rub, val = template.format(f"{column}_rub"), template.format(column)
+        return [f"{rub} AS {figure}_rub", f"{val} AS {figure}_val"]
+
+    turnover_sums = [*parts("turn_deb", "debet_amount", "sum({})"), *parts("turn_cre", "credit_amount", "sum({})")]
+    turnover = marts.turnover.groupBy("account_rk").agg(*map(F.expr, ["int(count(*)) AS days", *turnover_sums]))
+    opening = marts.balances_on(period.opening_day).selectExpr("account_rk", *parts("balance_in", "balance_out"))
+    closing = marts.balances_on(period.last).selectExpr("account_rk", *parts("balance_out", "balance_out"))
+    chapters = chart_by_text(marts.tables.read(CHART)).selectExpr("ledger_account", "chapter").dropna()
+
+    amounts = []
+    for figure in FORM101_FIGURES:
+        # A mart row has both its amounts or neither, so the sum of their totals is the total of their sums.
+        times = " * days" if figure.startswith("balance") else ""
+        rub, val = f"sum({figure}_rub{times})", f"sum({figure}_val{times})"
+        amounts += [rub, val, f"CAST({rub} AS {MART_AMOUNT}) + CAST({val} AS {MART_AMOUNT})"]
     return (
-        accounts.join(tables.read(ACCOUNTS), "account_rk")
-        .groupBy(ledger_account().alias("ledger_account"), F.col("char_type").alias("characteristic"))
-        .agg(*sums)
+        turnover.join(opening.hint("merge"), "account_rk")
+        .join(closing.hint("merge"), "account_rk", "left")
+        .join(marts.tables.read(ACCOUNTS), "account_rk")
+        .withColumns({"ledger_account": ledger_account(), "characteristic": F.col("char_type")})
         .join(lookup(chapters), "ledger_account")
         .groupBy(*LINE)
-        .agg(*sums)
+        .agg(*(F.expr(f"CAST({amount} AS {MART_AMOUNT}) AS {name}") for name, amount in zip(FORM101_AMOUNTS, amounts)))
     )

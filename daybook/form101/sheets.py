@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.fields import ISO_DATE, SEPARATOR, broken_rule, parse_field
+from daybook.functions.fields import ISO_DATE, SEPARATOR, broken_rule, to_value
 from daybook.ingest.parsing import first_lines
 from daybook.operators.merge import keep_greatest
 from daybook.paths import StoragePath, TemporaryFolder
@@ -49,10 +49,12 @@ def read_sheet(path: StoragePath) -> DataFrame:
     reader = path.spark.read.schema(as_text).options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
     def checked(field: Field) -> Column:
-        text = F.coalesce(field.name, F.lit("")) if field.type == "string" else F.col(field.name)
-        value = parse_field(text, field, [ISO_DATE])
-        error = F.raise_error(F.concat_ws(" ", F.lit(f"{path} has a bad {field.name}:"), text))
-        return F.when(broken_rule(text, value, field).isNull(), value).otherwise(error).alias(field.name)
+        text = F.coalesce(field.name, F.lit(""))
+        is_text = field.type == "string"
+        # The report may hold an empty text, which is written like a null.
+        is_fine = F.length(text) <= field.max_length if is_text else F.isnull(broken_rule(text, field, [ISO_DATE]))
+        error = F.raise_error(F.concat(F.lit(f"the sheet has a bad {field.name}: "), text))
+        return F.when(is_fine, text if is_text else to_value(text, field)).otherwise(error).alias(field.name)
 
     return reader.csv(str(path)).select(*map(checked, FORM101.fields))
 

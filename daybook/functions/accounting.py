@@ -1,9 +1,12 @@
-"""Bookkeeping rules: account types, rouble accounts and currency conversion."""
+"""Bookkeeping rules: account types, rouble accounts and currency conversion.
+
+An argument that is given as text is a column name or any other SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.schemas import MART_AMOUNT, RATE
+from daybook.schemas import AMOUNT, MART_AMOUNT, RATE
 
 # Account types. Both letters are Cyrillic; their Latin look-alikes are not types.
 ACTIVE = "А"
@@ -18,55 +21,60 @@ LEDGER_ACCOUNT_LENGTH = 5
 # Stands in for a ledger account, currency or chart level that is not known.
 UNKNOWN = "?"
 
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+# The rate that applies where none is known, which also covers the rouble itself.
+DEFAULT_RATE = f"CAST(1 AS {RATE})"
 
 
-def balance_change(net_debit: Column, char_type: str = "char_type") -> Column:
+def balance_change(net_debit: str, char_type: str = "char_type") -> Column:
     """What debit minus credit does to a balance: it raises an active one and lowers a passive one.
 
     For any other type the change is null.
     """
-    account_type = F.col(char_type)
-    return F.when(account_type == ACTIVE, net_debit).when(account_type == PASSIVE, -net_debit)
+    return F.expr(f"CASE {char_type} WHEN '{ACTIVE}' THEN {net_debit} WHEN '{PASSIVE}' THEN -({net_debit}) END")
 
 
-def is_typed(char_type: Column | str = "char_type") -> Column:
-    return _column(char_type).isin(ACTIVE, PASSIVE)
+def is_typed(char_type: str = "char_type") -> Column:
+    return F.expr(f"{char_type} IN ('{ACTIVE}', '{PASSIVE}')")
 
 
 def is_rouble(currency_code: str = "currency_code") -> Column:
-    return F.col(currency_code).isin(*ROUBLE_CODES)
+    return F.expr(f"{currency_code} IN {ROUBLE_CODES}")
 
 
 def ledger_account(account_number: str = "account_number") -> Column:
-    return F.substring(account_number, 1, LEDGER_ACCOUNT_LENGTH)
-
+    return F.expr(f"left({account_number}, {LEDGER_ACCOUNT_LENGTH})")
 
-def rate_or_one(rate: Column | str) -> Column:
-    """The rate to apply: 1 where it is missing, which also covers the rouble itself."""
-    return F.coalesce(rate, F.lit(1).cast(RATE))
 
-
-def exact_roubles(amount: Column | str, rate: Column | str = "rate") -> Column:
+def exact_roubles(amount: str, rate: str = "rate") -> Column:
     """``amount`` times ``rate`` with all ten decimals.
 
     Spark drops decimals from a product of more than 38 digits, so the amount, which is in whole
     kopecks or cents, is narrowed first.
     """
-    return _column(amount).cast("decimal(19,2)") * _column(rate)
+    return F.expr(f"CAST({amount} AS decimal(19,2)) * CAST({rate} AS {RATE})")
 
 
-def in_roubles(amount: Column | str, rate: Column | str = "rate") -> Column:
+def in_roubles(amount: str, rate: str = "rate") -> Column:
     """``amount`` times ``rate``, rounded once to the marts' eight places; halves go away from zero."""
     return exact_roubles(amount, rate).cast(MART_AMOUNT)
 
 
 def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0))
+    return F.coalesce(_expression(amount), F.lit(0))
 
 
 def total(amount: Column | str, result_type: str = MART_AMOUNT) -> Column:
     """Aggregate: the sum of ``amount``, 0 where there is nothing to add."""
-    return or_zero(F.sum(amount)).cast(result_type)
+    return or_zero(F.sum(_expression(amount))).cast(result_type)
+
+
+def cent_total(amount: str) -> Column:
+    """Aggregate: :func:`total` of an amount in whole cents, for sums that must fit a mart anyway.
+
+    Spark adds 64-bit integers much faster than decimals of more than 18 digits.
+    """
+    return F.expr(f"CAST(coalesce(sum(bigint(({amount}) * 100)), 0) * 0.01 AS {AMOUNT})")
+
+
+def _expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value

@@ -5,6 +5,7 @@ must not guess, so a value counts only if its text has the exact form.
 """
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -24,75 +25,102 @@ NOT_NULL = "not_null"
 TYPE = "type"
 LENGTH = "length"
 
-_DATE_PARTS = {"YYYY": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "DD": "[0-9]{2}"}
+_YEAR = "(?!0000)[0-9]{4}"
 
-# One field and its separator. Possessive repeats keep long junk lines from backtracking.
-_FIELD = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}"]*+){SEPARATOR}'
+# The days that every year has, as patterns of day and month.
+_SURE_DAYS = [
+    ("(?:0[1-9]|1[0-9]|2[0-8])", "(?:0[1-9]|1[0-2])"),
+    ("(?:29|30)", "(?:0[13-9]|1[0-2])"),
+    ("31", "(?:0[13578]|1[02])"),
+]
+
+# A separator and the quoted or bare field after it. Possessive repeats keep long junk lines from backtracking.
+_FIELD = rf'{SEPARATOR}(?:"([^"]*+(?:""[^"]*+)*+)"|([^{SEPARATOR}"]*+))'
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def split_line(text: Column) -> Column:
     """The fields of a line as an array, without their quotes.
 
     A line whose quotes are not well-formed splits at every separator and keeps them as text.
     """
-    closed = F.concat(text, F.lit(SEPARATOR))
-    well_quoted = text.contains('"') & _matches(closed, f"(?:{_FIELD})++")
-    quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD)), _unquoted)
-    return F.when(well_quoted, quoted_fields).otherwise(F.split(text, SEPARATOR))
+    fields = F.concat(F.lit(SEPARATOR), text)
+    well_quoted = text.contains('"') & _matches(fields, f"(?:{_FIELD})++")
+    # No field holds a line break, so one can keep the fields apart once their quotes are off.
+    unquoted = F.replace(F.regexp_replace(fields, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
+    return F.when(well_quoted, F.split(F.substr(unquoted, F.lit(2)), "\n")).otherwise(F.split(text, SEPARATOR))
+
+
+def fold_case(text: Column) -> Column:
+    """``text`` with its ASCII letters in lower case, to compare it with a column name or a status."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def to_date(text: Column) -> Column:
+    """The date of a text in any of the three formats; null if there is no such day."""
+    day_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.substr(5, 1) == "-", text).otherwise(day_first).try_cast("date")
+
+
 def parse_date(text: Column, *formats: str) -> Column:
     """The real, zero-padded date that ``text`` spells in one of ``formats``, else null."""
-    readings = []
-    for date_format in formats:
-        pattern = re.sub("YYYY|MM|DD", lambda part: _DATE_PARTS[part.group()], re.escape(date_format))
-        parts = (text.substr(date_format.index(part) + 1, len(part)) for part in _DATE_PARTS)
-        iso = text if date_format == ISO_DATE else F.concat_ws("-", *parts)
-        readings.append(F.when(_matches(text, pattern), iso))
-    return F.coalesce(*readings).try_cast("date")
+    return F.when(_matches(text, _date_pattern(formats, [("[0-9]{2}", "[0-9]{2}")])), to_date(text))
 
 
-def parse_integer(text: Column) -> Column:
-    """The 64-bit integer that ``text`` spells in ASCII digits, else null."""
-    return F.when(_matches(text, "-?[0-9]+"), text).try_cast("bigint")
+def _date_pattern(formats: Sequence[str], days: Sequence[tuple[str, str]]) -> str:
+    return "|".join(
+        re.escape(date_format).replace("YYYY", _YEAR).replace("MM", month).replace("DD", day)
+        for date_format in formats
+        for day, month in days
+    )
 
 
-def parse_decimal(text: Column, decimal_type: str) -> Column:
-    """The number that ``text`` spells if it fits ``decimal_type`` exactly, else null."""
-    precision, scale = map(int, re.findall("[0-9]+", decimal_type))
-    pattern = rf"-?0*[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}}0*+)?"
-    return F.when(_matches(text, pattern), text).try_cast(decimal_type)
+def to_value(text: Column, field: Field) -> Column:
+    """The value of a text that breaks none of the field's rules; null if the text is empty."""
+    return F.when(text != "", to_date(text) if field.type == "date" else text.try_cast(field.type))
 
 
-def parse_field(text: Column, field: Field, date_formats: Sequence[str]) -> Column:
-    """``text`` as a value of the field's type; null if it is malformed."""
+def broken_rule(text: Column, field: Field, date_formats: Sequence[str]) -> Column:
+    """The rule that ``text`` breaks as a value of ``field``; null if it is fine."""
+    rule = F.when(F.isnull(text), None).when(text == "", NOT_NULL if field.required else None)
     if field.type == "string":
-        return text
+        return rule.when(F.length(text) > field.max_length, LENGTH) if field.max_length else rule
     if field.type == "date":
-        return parse_date(text, *date_formats)
+        return rule.when(F.isnull(parse_date(text, *date_formats)), TYPE)
     if field.type == "bigint":
-        return parse_integer(text)
-    if field.type.startswith("decimal"):
-        return parse_decimal(text, field.type)
-    raise ValueError(f"column {field.name}: files cannot hold values of type {field.type}")
-
-
-def broken_rule(text: Column, value: Column, field: Field) -> Column:
-    """The rule that a field breaks, given its text and its parsed value; null if it is fine."""
-    rule = F.when(text.isNull(), NOT_NULL if field.required else None)
-    if field.max_length:
-        return rule.when(F.length(text) > field.max_length, LENGTH)
-    return rule.when(value.isNull(), TYPE)
+        return rule.when(~_matches(text, "-?[0-9]++") | F.isnull(text.try_cast("bigint")), TYPE)
+    whole, decimals = _decimal_digits(field)
+    return rule.when(~_matches(text, rf"-?0*[0-9]{{1,{whole}}}+(?:\.[0-9]{{1,{decimals}}}+0*+)?"), TYPE)
+
+
+def plain_pattern(field: Field, date_formats: Sequence[str]) -> str:
+    """A regular expression for the usual ways to write a value of ``field``, with or without quotes.
+
+    What it matches breaks no rule. It leaves rare good values, such as 29 February, to :func:`broken_rule`.
+    """
+    if field.type == "string":
+        value = rf'[^{SEPARATOR}"\x{{FFFD}}]{{1,{field.max_length or ""}}}+'
+    elif field.type == "date":
+        value = _date_pattern(date_formats, _SURE_DAYS)
+    elif field.type == "bigint":
+        value = "-?[0-9]{1,18}+"
+    else:
+        whole, decimals = _decimal_digits(field)
+        value = rf"-?[0-9]{{1,{whole}}}+(?:\.[0-9]{{1,{decimals}}}+)?+"
+    return f'(?:{value}|"(?:{value})"' + (")" if field.required else '|""|)')
+
+
+def _decimal_digits(field: Field) -> tuple[int, int]:
+    """How many digits a decimal field takes before and after the point."""
+    digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", field.type)
+    if not digits:
+        raise ValueError(f"column {field.name}: files cannot hold values of type {field.type}")
+    precision, scale = map(int, digits.groups())
+    return precision - scale, scale

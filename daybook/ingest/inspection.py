@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import total
 from daybook.functions.fields import DASHED_DATE, DOTTED_DATE, ISO_DATE, null_if_empty, parse_date
-from daybook.ingest.parsing import (
-    FIELD_COUNT,
-    Delivery,
-    first_lines,
-    header_names,
-    is_data_line,
-    is_header_line,
-    text_of,
-)
+from daybook.ingest.parsing import FIELD_COUNT, Delivery, first_lines, rule_of, text_of
 from daybook.operators.merge import union_all
 from daybook.schemas import AMOUNT_TOTAL, POSTING_COLUMNS
 
@@ -28,20 +20,20 @@ KNOWN_DATE_FORMATS = (DOTTED_DATE, DASHED_DATE, ISO_DATE)
 def precheck(delivery: Delivery) -> DataFrame:
     """Per file, whether its load would accept it, and what is wrong with its header."""
     expected = F.lit(delivery.layout.columns)
-    headers = delivery.split.where(is_header_line()).select("file_name", header_names().alias("header"))
     header = F.coalesce("header", F.array())
     unknown = F.filter(header, lambda name: (name != "") & ~F.array_contains(expected, name))
     return (
         delivery.verdicts()
-        .join(headers, "file_name", "left")
+        .drop("header")
+        .join(delivery.headers, "file_name", "left")
         .select(
             "file_name",
             "header_ok",
             F.array_join(F.array_except(expected, header), ",").alias("missing_columns"),
-            F.array_join(unknown, ",").alias("unknown_columns"),
+            F.array_join(F.transform(unknown, lambda name: F.lower(name)), ",").alias("unknown_columns"),
             "data_lines",
             F.when(F.col("header_ok"), F.col("bad_lines")).alias("bad_lines"),
-            F.col("reason").isNull().alias("accepted"),
+            F.isnull("reason").alias("accepted"),
         )
     )
 
@@ -52,16 +44,23 @@ def violations(delivery: Delivery) -> DataFrame:
     def violation(column: str, rule: Column, value: Column) -> Column:
         return F.struct(F.lit(column).alias("column_name"), rule.alias("rule"), value.alias("value"))
 
-    of_line = violation("*", F.lit(FIELD_COUNT), F.lit(None).cast("string"))
-    of_fields = (violation(name, rule, F.col(text_of(name))) for name, rule in delivery.broken_rules.items())
-    found = F.when(F.col("fault") == FIELD_COUNT, F.array(of_line)).when(F.col("fault").isNotNull(), F.array(*of_fields))
-    return delivery.parsed.where(is_data_line()).select("file_name", "line_no", F.inline(found)).dropna(subset="rule")
+    of_line = F.array(violation("*", F.lit(FIELD_COUNT), F.lit("")))
+    of_fields = F.array(
+        *(violation(name, F.col(rule_of(name)), F.col(text_of(name))) for name in delivery.layout.columns)
+    )
+    found = F.when(F.col("fault") == FIELD_COUNT, of_line).otherwise(of_fields)
+    return (
+        delivery.faulty_lines()
+        .select("file_name", "line_no", F.inline(found))
+        .dropna(subset="rule")
+        .withColumn("value", null_if_empty(F.col("value")))
+    )
 
 
 def typed_lines(delivery: Delivery) -> DataFrame:
     """Every data line with the right number of fields, typed as far as possible, and whether it is ``loadable``."""
     columns = delivery.layout.columns
-    return delivery.parsed.where(is_data_line() & (F.size("fields") == len(columns))).select(
+    return delivery.parsed.where(F.size("fields") == len(columns)).select(
         "file_name", "line_no", *columns, F.col("fault").isNull().alias("loadable")
     )
 
@@ -74,7 +73,7 @@ def repeated_keys(delivery: Delivery) -> DataFrame:
         return ~F.min(name).eqNullSafe(F.max(name)) | ~F.count(name).isin(F.lit(0), F.count("*"))
 
     return (
-        delivery.parsed.where(is_data_line() & F.col("fault").isNull())
+        delivery.parsed.where("fault IS NULL")
         .groupBy("file_name", *spec.key)
         .agg(
             F.min("line_no").alias("line_no"),
@@ -91,12 +90,13 @@ def convert_date_columns(delivery: Delivery) -> DataFrame:
 
     That is all or nothing: one value of another form leaves its whole column of that file unchanged.
     """
-    fields = delivery.split.where(is_data_line()).select("file_name", "line_no", F.posexplode("fields"))
+    fields = delivery.split.select("file_name", "line_no", F.posexplode("fields"))
     fields = fields.select(
         "file_name", "line_no", (F.col("pos") + 1).alias("position"), null_if_empty(F.col("col")).alias("value")
     )
     as_date = parse_date(F.col("value"), DOTTED_DATE)
-    columns = fields.dropna(subset="value").groupBy("file_name", "position").agg(F.every(as_date.isNotNull()).alias("converted"))
+    all_dates = F.every(F.when(F.isnotnull("value"), F.isnotnull(as_date)))
+    columns = fields.groupBy("file_name", "position").agg(all_dates.alias("converted")).where("converted")
     converted = F.coalesce("converted", F.lit(False))
     return delivery.join_files(fields, columns, "left", "position").select(
         "file_name",
@@ -109,17 +109,19 @@ def convert_date_columns(delivery: Delivery) -> DataFrame:
 
 def date_formats(delivery: Delivery, column: str) -> DataFrame:
     """Per file that has ``column``, the formats in which it is written, with their line counts and date ranges."""
-    places = (
-        delivery.split.where(is_header_line())
-        .select("file_name", (F.array_position(header_names(), column).cast("int") - 1).alias("place"))
-        .where("place >= 0")
-    )
+    place = F.array_position("header", column).cast("int") - 1
+    places = delivery.headers.select("file_name", place.alias("place")).where("place >= 0")
     value, day = F.col("value"), F.col("day")
     # The formats differ in their third character, so a parsed date needs no second look.
-    by_third_character = F.when(value.substr(3, 1) == ".", DOTTED_DATE).when(value.substr(3, 1) == "-", DASHED_DATE)
-    date_format = F.when(value == "", "empty").when(day.isNull(), "invalid").otherwise(by_third_character.otherwise(ISO_DATE))
+    date_format = (
+        F.when(value == "", "empty")
+        .when(day.isNull(), "invalid")
+        .when(value.substr(3, 1) == ".", DOTTED_DATE)
+        .when(value.substr(3, 1) == "-", DASHED_DATE)
+        .otherwise(ISO_DATE)
+    )
     return (
-        delivery.join_files(delivery.split.where(is_data_line()), places, "inner")
+        delivery.join_files(delivery.split, places, "inner")
         .withColumn("value", F.coalesce(F.get("fields", "place"), F.lit("")))
         .withColumn("day", parse_date(value, *KNOWN_DATE_FORMATS))
         .groupBy("file_name", date_format.alias("format"))
@@ -133,7 +135,7 @@ def change_set(delivery: Delivery, stored: DataFrame) -> DataFrame:
     key = list(spec.key)
     before = stored.select(*key, F.struct(*spec.value_columns).alias("stored"))
     is_stored = F.col("stored").isNotNull()
-    differing = (F.when(is_stored & ~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in spec.value_columns)
+    differing = (F.when(is_stored & F.expr(f"NOT {name} <=> stored.{name}"), name) for name in spec.value_columns)
     action = F.when(~is_stored, "insert").when(F.col("changed_columns") != "", "update").otherwise("unchanged")
     return (
         first_lines(delivery.accepted_lines(), key)

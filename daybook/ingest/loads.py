@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import total
 from daybook.ingest.layouts import DETAIL_LAYOUTS, POSTING_FILES, Header, Layout
-from daybook.ingest.parsing import Delivery, first_lines, is_data_line
+from daybook.ingest.parsing import Delivery, first_lines
 from daybook.operators.merge import overlay, union_all
 from daybook.runs import Run, StepError, step
 from daybook.schemas import POSTING_COLUMNS, TRACED_POSTINGS, Field, TableSpec
 from daybook.scratch import observed, stage
 from daybook.sources.lines import LineSource
 from daybook.sources.table import Table
+from daybook.sources.warehouse import Warehouse
 
 QUARANTINE = TableSpec(
     "ds",
@@ -41,6 +42,8 @@ def file_log(name: str) -> TableSpec:
     fields = (
         Field("load_id", "bigint"),
         Field("file_name", "string"),
+        Field("encoding", "string"),
+        Field("header", "array<string>"),
         Field("data_lines", "bigint"),
         Field("bad_lines", "bigint"),
         Field("reason", "string"),
@@ -91,8 +94,8 @@ def _apply(table: Table, lines: DataFrame, layout: Layout) -> int:
     if layout.header is not Header.KEY_AND_ANY_OTHERS:
         return table.upsert(first_lines(lines, list(spec.key)))
     # The stored rows act as a file that came before all others and gives every column.
-    stored = table.read().withColumns({"file_name": F.lit(""), "given": F.lit(spec.columns)})
-    return table.overwrite(overlay(union_all(stored, lines), spec.key, spec.value_columns, "file_name", "given"))
+    stored = table.read().withColumns({"file_name": F.lit(""), "header": F.lit(spec.columns)})
+    return table.overwrite(overlay(union_all(stored, lines), spec.key, spec.value_columns, "file_name", "header"))
 
 
 def with_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,20 +112,16 @@ def load_detail_tables(run: Run, source: LineSource, strict: bool = False) -> No
         finished.result()
 
 
-def logged_load_figures(run: Run) -> DataFrame:
-    """Per table, the figures that its load logged in this run."""
-    details = F.col("details")
-    return (
-        run.warehouse.log.read(run.run_id)
-        .select(details["table_name"].alias("table_name"), *(details[name].cast("bigint").alias(name) for name in LOAD_FIGURES))
-        .dropna(subset="table_name")
-    )
+def logged_load_figures(warehouse: Warehouse, run_id: int) -> DataFrame:
+    """Per table, the figures that its load logged in a run."""
+    figures = (f"bigint(details.{name}) AS {name}" for name in LOAD_FIGURES)
+    return warehouse.log.read(run_id).selectExpr("details.table_name", *figures).dropna(subset="table_name")
 
 
 @step(POSTING_FILES.step)
 def load_good_postings(run: Run, source: LineSource) -> dict[str, int]:
     """Replace the postings with every good line, and put the bad lines into quarantine."""
-    parsed = Delivery(source.lines(POSTING_FILES.file_prefix), POSTING_FILES).parsed.where(is_data_line())
+    parsed = Delivery(source.lines(POSTING_FILES.file_prefix), POSTING_FILES).parsed
     is_bad = F.col("fault").isNotNull()
     raw_text = F.when(is_bad, F.make_valid_utf8("text")).alias("line")
     with stage(parsed.select("file_name", "line_no", "fault", raw_text, *POSTING_COLUMNS)) as lines:

@@ -1,7 +1,8 @@
-"""From the lines of delivered files to typed rows, and to a verdict on each file.
+"""From the lines of delivered files to a verdict on each file, and to the typed rows of those accepted.
 
 Lines are never grouped by file, since one file can be most of a delivery. What a line needs to know
 about its file (encoding, column order, verdict) is aggregated into one row per file and joined back.
+A load reads the lines once to check them and once to type them, and shuffles them for neither.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.encoding import UTF_8, WINDOWS_1252, from_utf8, from_windows_1252, is_utf8
-from daybook.functions.fields import broken_rule, null_if_empty, parse_field, split_line
+from daybook.functions.fields import SEPARATOR, broken_rule, fold_case, plain_pattern, split_line, to_value
 from daybook.ingest.layouts import Header, Layout
-from daybook.operators.joins import join_skewed, measured
+from daybook.operators.joins import is_small, join_on, join_skewed, measured
 from daybook.operators.merge import keep_greatest
 from daybook.operators.skew import BusyKeys
 
@@ -25,15 +26,11 @@ FIELD_COUNT = "field_count"
 
 
 def is_header_line() -> Column:
-    return F.col("line_no") == 1
+    return F.expr("line_no = 1")
 
 
 def is_data_line() -> Column:
-    return (F.col("line_no") > 1) & (F.octet_length("line") > 0)
-
-
-def header_names() -> Column:
-    return F.transform("fields", lambda name: F.lower(name))
+    return F.expr("line_no > 1 AND octet_length(line) > 0")
 
 
 def text_of(column: str) -> str:
@@ -41,9 +38,14 @@ def text_of(column: str) -> str:
     return f"{column}_text"
 
 
+def rule_of(column: str) -> str:
+    """The name under which parsed lines hold the rule that a column's field breaks."""
+    return f"{column}_rule"
+
+
 def first_lines(lines: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the first line in the latest file that has it."""
-    return keep_greatest(lines, key, "file_name", -F.col("line_no"))
+    return keep_greatest(lines, key, "file_name", F.negative("line_no"))
 
 
 class Delivery:
@@ -53,86 +55,158 @@ class Delivery:
         self.lines = lines
         self.layout = layout
         self._large_files = BusyKeys(lines, "file_name")
+        self._by_name = layout.header is not Header.ALL_IN_ORDER
 
     def join_files(self, lines: DataFrame, files: DataFrame, how: str, *more_keys: str) -> DataFrame:
-        """Join lines to facts about their files."""
-        return join_skewed(lines, measured(files), ["file_name", *more_keys], how, busy=self._large_files)
+        """Join lines to facts about their files, which are small if the whole delivery is."""
+        keys = ["file_name", *more_keys]
+        if is_small(self.lines):
+            return join_on(lines, F.broadcast(files), keys, how)
+        return join_skewed(lines, measured(files), keys, how, busy=self._large_files)
 
     @cached_property
     def decoded(self) -> DataFrame:
         """All lines with their file's ``encoding`` and their ``text``."""
-        line = F.col("line")
-        as_utf8 = from_utf8(line, is_header_line())
         if not self.layout.encoding_fallback:
-            return self.lines.withColumns({"encoding": F.lit(UTF_8), "text": as_utf8})
-        legacy_files = self.lines.where(~is_utf8(line)).groupBy("file_name").agg(F.lit(True).alias("_legacy"))
-        is_legacy = F.col("_legacy")
-        return self.join_files(self.lines, legacy_files, "left").select(
-            *self.lines.columns,
-            F.when(is_legacy, WINDOWS_1252).otherwise(UTF_8).alias("encoding"),
-            F.when(is_legacy, from_windows_1252(line)).otherwise(as_utf8).alias("text"),
-        )
+            return self.lines.withColumns({"encoding": F.lit(UTF_8), "text": self._text})
+        invalid = self.lines.where(~is_utf8(F.col("line")))
+        legacy_files = invalid.groupBy("file_name").agg(F.lit(WINDOWS_1252).alias("encoding"))
+        marked = self.join_files(self.lines, legacy_files, "left").fillna(UTF_8, subset="encoding")
+        return marked.withColumn("text", self._text)
 
     @cached_property
     def split(self) -> DataFrame:
-        """All decoded lines with their ``fields``."""
-        # Spark would copy a plain column's expression into every later filter, and split each line many times.
-        return self.decoded.withColumn("fields", F.explode(F.array(split_line(F.col("text")))))
+        """The decoded data lines with their ``fields``."""
+        return self.decoded.where(is_data_line()).withColumn("fields", self._fields)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Each file that has a first line, with the names in it as ``header``, in lower case."""
+        headers = self.decoded.where(is_header_line()).select("file_name", self._names.alias("header"))
+        return headers if is_small(self.lines) else measured(headers)
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """All lines with the layout's columns, typed and as written, and their first ``fault``, if any.
+        """The data lines with each column's text, broken rule and value, and their first ``fault``, if any.
 
-        A malformed value is null. These columns mean something for data lines only.
+        A value that breaks a rule is null.
         """
-        layout = self.layout
-        lines, width, places = self._with_places()
-        texts = {text_of(name): null_if_empty(F.get("fields", place)) for name, place in zip(layout.columns, places)}
-        values = {
-            field.name: parse_field(F.col(text_of(field.name)), field, layout.date_formats) for field in layout.fields
-        }
-        fault = F.when(width.isNull(), HEADER).when(~is_utf8(F.col("text")), ENCODING)
-        fault = fault.when(F.size("fields") != width, FIELD_COUNT)
-        for name, rule in self.broken_rules.items():
-            fault = fault.when(rule.isNotNull(), name)
-        return lines.withColumns(texts).withColumns(values).withColumn("fault", fault)
+        values = {name: F.when(F.isnull(rule_of(name)), value) for name, value in self._values.items()}
+        return self._checked(self._screened.where(is_data_line())).withColumns(values)
 
-    @cached_property
-    def broken_rules(self) -> dict[str, Column]:
-        """For each column, the rule that a parsed line breaks in it."""
-        return {
-            field.name: broken_rule(F.col(text_of(field.name)), F.col(field.name), field) for field in self.layout.fields
-        }
+    def faulty_lines(self) -> DataFrame:
+        """The data lines that have a ``fault``, with each column's text and broken rule."""
+        return self._checked(self._screened.where(is_data_line() & ~F.col("is_plain"))).where("fault IS NOT NULL")
 
     def verdicts(self) -> DataFrame:
-        """Per file: ``header_ok``, its ``data_lines`` and ``bad_lines``, and the ``reason`` to refuse it, if any."""
-        header_ok = F.when(is_header_line(), self._accepts(header_names())).otherwise(False)
-        # A valid header line is the one line whose fault is no fault, so this groups a file into few rows.
-        faults = self.parsed.groupBy("file_name", F.when(is_data_line(), F.col("fault")).alias("fault")).agg(
-            F.bool_or(header_ok).alias("header_ok"),
-            F.count_if(is_data_line()).alias("lines"),
-            F.min("line_no").alias("line_no"),
-            self._repeats().alias("repeats"),
-        )
-        is_bad = F.col("fault").isNotNull()
-        first_fault = F.min_by(F.format_string("line %d: bad %s", "line_no", "fault"), F.when(is_bad, F.col("line_no")))
-        repeated_key = F.when(F.sum("repeats") > 0, "repeated key")
-        return faults.groupBy("file_name").agg(
-            F.bool_or("header_ok").alias("header_ok"),
-            F.sum("lines").alias("data_lines"),
-            F.sum(F.when(is_bad, F.col("lines")).otherwise(0)).alias("bad_lines"),
-            F.when(F.bool_or("header_ok"), F.coalesce(first_fault, repeated_key)).otherwise("bad header").alias("reason"),
+        """Per file: ``header_ok``, its ``data_lines`` and ``bad_lines``, and the ``reason`` to refuse it, if any.
+
+        Beside them stands what it takes to read the file: its ``encoding``, and its ``header`` if
+        columns are matched by name.
+        """
+        header_ok = F.when(is_header_line(), self._accepts(self._names)).otherwise(False)
+        to_split = F.expr("text" if self.layout.unique_keys else "if(is_plain, NULL, text)")
+        lines = self._screened.withColumns({"is_data": is_data_line(), "header_ok": header_ok, "text": to_split})
+        faults = f"array{(HEADER, ENCODING, FIELD_COUNT, *self.layout.columns)}"
+        # Numbers aggregate by hashing; a fault's name would make Spark sort all lines first.
+        files = (
+            self._checked(lines)
+            .withColumn("bad_line", F.expr("if(is_data AND fault IS NOT NULL, line_no, NULL)"))
+            .groupBy("file_name", "encoding")
+            .agg(
+                F.expr("bool_or(header_ok) AS header_ok"),
+                F.expr("count_if(is_data) AS data_lines"),
+                F.expr("count(bad_line) AS bad_lines"),
+                F.expr("min(bad_line) AS bad_line"),
+                F.expr(f"min_by(array_position({faults}, fault) - 1, bad_line) AS fault_no"),
+                self._repeats_key().alias("repeats_key"),
+            )
         )
+        reason = f"""CASE
+            WHEN NOT header_ok THEN 'bad header'
+            WHEN bad_lines > 0 THEN concat('line ', bad_line, ': bad ', {faults}[fault_no])
+            WHEN repeats_key THEN 'repeated key'
+        END AS reason"""
+        verdicts = files.selectExpr("file_name", "encoding", "header_ok", "data_lines", "bad_lines", reason)
+        if self._by_name:
+            return verdicts.join(self.headers, "file_name", "left")
+        return verdicts.withColumn("header", F.lit(None).cast("array<string>"))
 
     def accepted_lines(self, verdicts: DataFrame | None = None) -> DataFrame:
         """The typed data lines of the files that are not refused, with ``file_name`` and ``line_no``.
 
-        Where files may leave columns out, ``given`` lists those that a line's file has.
+        Where files may leave columns out, ``header`` lists those that a line's file has.
         """
-        accepted = (verdicts or self.verdicts()).where(F.col("reason").isNull()).select("file_name")
-        given = ["given"] if self.layout.header is Header.KEY_AND_ANY_OTHERS else []
-        lines = self.parsed.where(is_data_line()).select("file_name", "line_no", *self.layout.columns, *given)
-        return self.join_files(lines, accepted, "left_semi")
+        files = (verdicts or self.verdicts()).where("reason IS NULL").select("file_name", "encoding", "header")
+        if self._by_name:
+            files = files.withColumn("places", self._places)
+        lines = self.join_files(self.lines.where(is_data_line()), files, "inner")
+        typed = self._with_texts(lines.withColumn("text", self._text))
+        header = ["header"] if self.layout.header is Header.KEY_AND_ANY_OTHERS else []
+        return typed.withColumns(self._values).selectExpr("file_name", "line_no", *self.layout.columns, *header)
+
+    @cached_property
+    def _screened(self) -> DataFrame:
+        """All decoded lines. Nearly all are ``is_plain``: one pattern shows them to be good without splitting them."""
+        patterns = {field.name: plain_pattern(field, self.layout.date_formats) for field in self.layout.fields}
+        lines, pattern = self.decoded, F.lit(rf"\A{SEPARATOR.join(patterns.values())}\z")
+        if self._by_name:
+            pattern_of = F.map_from_arrays(F.lit(list(patterns)), F.lit(list(patterns.values())))
+            in_file_order = F.array_join(F.transform("header", lambda name: pattern_of[name]), SEPARATOR)
+            files = self.headers.where(self._accepts(F.col("header"))).withColumns(
+                {"places": self._places, "pattern": F.format_string(r"\A%s\z", in_file_order)}
+            )
+            lines, pattern = self.join_files(lines, files, "left"), F.col("pattern")
+        return lines.withColumn("is_plain", F.regexp_instr("text", pattern).eqNullSafe(1))
+
+    def _checked(self, screened: DataFrame) -> DataFrame:
+        layout, doubtful = self.layout, ~F.col("is_plain")
+        rules = {
+            rule_of(field.name): F.when(doubtful, broken_rule(F.col(text_of(field.name)), field, layout.date_formats))
+            for field in layout.fields
+        }
+        width = "array_size(header)" if self._by_name else len(layout.fields)
+        broken_columns = " ".join(f"WHEN {rule_of(name)} IS NOT NULL THEN '{name}'" for name in layout.columns)
+        fault = f"""CASE
+            WHEN is_plain THEN NULL
+            WHEN {width} IS NULL THEN '{HEADER}'
+            WHEN NOT is_valid_utf8(text) THEN '{ENCODING}'
+            WHEN size(fields) != {width} THEN '{FIELD_COUNT}'
+            {broken_columns}
+        END"""
+        return self._with_texts(screened).withColumns(rules).withColumn("fault", F.expr(fault))
+
+    @cached_property
+    def _names(self) -> Column:
+        return split_line(fold_case(F.col("text")))
+
+    @cached_property
+    def _text(self) -> Column:
+        line = F.col("line")
+        as_utf8 = from_utf8(line, is_header_line())
+        if not self.layout.encoding_fallback:
+            return as_utf8
+        return F.when(F.col("encoding") == WINDOWS_1252, from_windows_1252(line)).otherwise(as_utf8)
+
+    @cached_property
+    def _fields(self) -> Column:
+        # Spark would copy a plain column's expression into every later filter, and split each line many times.
+        return F.explode(F.array(split_line(F.col("text"))))
+
+    @cached_property
+    def _places(self) -> Column:
+        """Where each of the layout's columns stands in ``header``, counted from 0; -1 if it is left out."""
+        places = (f"int(array_position(header, '{name}')) - 1" for name in self.layout.columns)
+        return F.expr(f"array({', '.join(places)})")
+
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        return {field.name: to_value(F.col(text_of(field.name)), field) for field in self.layout.fields}
+
+    def _with_texts(self, lines: DataFrame) -> DataFrame:
+        place = "places[{}]" if self._by_name else "{}"
+        texts = (f"get(fields, {place.format(n)}) AS {text_of(name)}" for n, name in enumerate(self.layout.columns))
+        return lines.withColumn("fields", self._fields).selectExpr("*", *texts)
 
     def _accepts(self, header: Column) -> Column:
         columns = F.lit(self.layout.columns)
@@ -142,27 +216,9 @@ class Delivery:
         needed = columns if self.layout.header is Header.ALL_IN_ANY_ORDER else F.lit(list(self.layout.table.key))
         return known_once_each & (F.size(F.array_except(needed, header)) == 0)
 
-    def _with_places(self) -> tuple[DataFrame, Column, list[Column]]:
-        """The split lines, the number of fields that each should have, and where each column stands in it.
-
-        Where the header decides that, both are null for the lines of a file without a valid header.
-        """
-        columns = self.layout.columns
-        if self.layout.header is Header.ALL_IN_ORDER:
-            return self.split, F.lit(len(columns)), [F.lit(place) for place in range(len(columns))]
-        given = F.col("given")
-        headers = (
-            self.split.where(is_header_line())
-            .select("file_name", header_names().alias("given"))
-            .where(self._accepts(given))
-            .withColumn("_width", F.size(given))
-            .withColumn("_places", F.transform(F.lit(columns), lambda name: F.array_position(given, name).cast("int") - 1))
-        )
-        places = [F.col("_places")[index] for index in range(len(columns))]
-        return self.join_files(self.split, headers, "left"), F.col("_width"), places
-
-    def _repeats(self) -> Column:
-        """Aggregate: how many data lines repeat a key that they must not repeat."""
+    def _repeats_key(self) -> Column:
+        """Aggregate: whether data lines repeat a key that they must not repeat."""
         if not self.layout.unique_keys:
-            return F.lit(0)
-        return F.count_if(is_data_line()) - F.count_distinct(F.when(is_data_line(), F.struct(*self.layout.table.key)))
+            return F.lit(False)
+        key = F.struct(*(self._values[name] for name in self.layout.table.key))
+        return F.count_if("is_data") > F.count_distinct(F.when(F.col("is_data"), key))

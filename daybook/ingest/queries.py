@@ -84,7 +84,7 @@ def load_detail_layer(spark: SparkSession, folder: str) -> DataFrame:
     with data.run("load") as run:
         prepare_tables(run, *DETAIL_TABLES)
         load_detail_tables(run, data)
-    return logged_load_figures(run)
+    return logged_load_figures(run.warehouse, run.run_id)
 
 
 def load_postings_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,88 +6,93 @@ it was not in force or had no usable type.
 
 That recurrence is a running sum between such restarts, so any number of days takes one pass. The sum
 runs over the days on which something happens; the quiet days are filled in after the last shuffle.
+Everything is partitioned by account once, and an account brings at most two rows per day.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import ACTIVE, balance_change, in_roubles, is_typed, or_zero
+from daybook.functions.accounting import balance_change, in_roubles, is_typed, or_zero
 from daybook.marts.valuation import daily_rates, with_rate
-from daybook.operators.merge import union_all
+from daybook.operators.joins import join_on
 from daybook.operators.versions import each_day, monthly_timeline, previous, with_run_start
 from daybook.periods import Period
-from daybook.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_HISTORY, BALANCE_MART, MART_AMOUNT, TURNOVER_AMOUNTS
-
-# Each balance and the turnover that moves it.
-_MOVED_BY = {
-    "balance_out": ("debet_amount", "credit_amount"),
-    "balance_out_rub": ("debet_amount_rub", "credit_amount_rub"),
-}
+from daybook.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_HISTORY, AMOUNT, BALANCE_MART, MART_AMOUNT, TURNOVER_AMOUNTS
 
 
 def opening_balances(source_balances: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The source system's balances of ``day`` as mart rows, each valued in the currency that its own row names."""
-    balances = source_balances.where(F.col("on_date") == day)
-    return with_rate(balances, daily_rates(rates, [Period.of_day(day)])).select(
+    period = Period.of_day(day)
+    return with_rate(source_balances.where(period.holds("on_date")), daily_rates(rates, [period])).select(
         *BALANCE_MART.key, F.col("balance_out").cast(MART_AMOUNT), in_roubles("balance_out").alias("balance_out_rub")
     )
 
 
-def balance_runs(accounts: DataFrame, period: Period) -> DataFrame:
-    """The stretches of ``period`` in which each account version is in force.
+def balance_runs(accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
+    """The stretches of ``period`` in which each account version is in force, with the account's opening balances.
 
-    ``run_start`` is the day from which the balance has been carried without a restart. Only a run that
-    starts on the period's first day builds on the opening balance.
+    ``opening`` holds the mart's rows of the day before the period. ``run_start`` is the day from which
+    the balance has been carried without a restart. Only a run that starts on the period's first day
+    builds on ``opening`` and ``opening_rub``.
     """
     stretches = monthly_timeline(accounts, ACCOUNT_HISTORY, period.months())
     runs = with_run_start(stretches, "account_rk", is_typed(previous("char_type", "account_rk")))
-    return runs.select("account_rk", "valid_from", "valid_to", "run_start", *ACCOUNT_ATTRIBUTES)
+    eve = opening.selectExpr("account_rk", f"CAST(balance_out AS {AMOUNT}) AS opening", "balance_out_rub AS opening_rub")
+    return runs.join(eve.hint("merge"), "account_rk", "left")
+
+
+def balance_events(runs: DataFrame, turnover: DataFrame) -> DataFrame:
+    """What can change a balance ``on_date``: the start of a stretch (``is_start``), and each turnover row in it."""
+    within = F.expr("NOT is_start AND on_date BETWEEN valid_from AND valid_to")
+    kinds = runs.selectExpr("*", "explode(array(true, false)) AS is_start")
+    return (
+        join_on(kinds, turnover.hint("merge"), ["account_rk"], "left", within)
+        .where("is_start OR on_date IS NOT NULL")
+        .withColumn("on_date", F.coalesce("on_date", "valid_from"))
+    )
+
 
+def change(period: Period, suffix: str = "") -> Column:
+    """What an event of ``period`` adds to the balance in the account's currency, or with "_rub" in roubles."""
+    is_carried_in = F.expr(f"is_start AND on_date = DATE'{period.first}'")
+    net_debit = f"debet_amount{suffix} - credit_amount{suffix}"
+    return F.when(is_carried_in, F.col(f"opening{suffix}")).otherwise(balance_change(net_debit))
 
-def balance_stretches(accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+
+def balance_stretches(events: DataFrame, period: Period) -> DataFrame:
     """The balances of ``period`` as stretches of days over which they do not change.
 
-    ``opening`` holds the balances of the day before the period. A stretch also carries the attributes
-    of the version in force and the turnover of its first day, if any; its other days have none.
+    A stretch also carries the attributes of the version in force and the turnover of its first day,
+    if any; its other days have none.
     """
-    in_force = ["valid_to", "run_start", *ACCOUNT_ATTRIBUTES]
-    # The opening balance enters as the debit of an active account on the eve of the first run.
-    carried_in = opening.select(
-        "account_rk",
-        F.col("on_date").alias("valid_from"),
-        F.col("on_date").alias("valid_to"),
-        F.lit(period.first).alias("run_start"),
-        F.lit(ACTIVE).alias("char_type"),
-        *(F.col(balance).alias(debit) for balance, (debit, _) in _MOVED_BY.items()),
-    )
-    moves = turnover.select("account_rk", F.col("on_date").alias("valid_from"), *TURNOVER_AMOUNTS)
-    events = union_all(balance_runs(accounts, period), carried_in, moves).withColumn("_is_move", F.isnull("run_start"))
-
-    in_order = ["valid_from", "_is_move"]
-    account_so_far = Window.partitionBy("account_rk").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)
-    events = events.withColumns({name: F.last(name, ignorenulls=True).over(account_so_far) for name in in_force})
-
-    run = Window.partitionBy("account_rk", "run_start").orderBy(*in_order)
-    run_so_far = run.rowsBetween(Window.unboundedPreceding, 0)
-    columns = {"valid_to": F.least("valid_to", F.date_sub(F.lead("valid_from").over(run), 1))}
-    for balance, (debit, credit) in _MOVED_BY.items():
-        running_sum = F.sum(balance_change(or_zero(debit) - or_zero(credit))).over(run_so_far)
-        columns[balance] = F.when(is_typed(), running_sum).cast(MART_AMOUNT)
+    run = Window.partitionBy("account_rk", "run_start").orderBy("on_date", F.desc("is_start"))
+    so_far = run.rowsBetween(Window.unboundedPreceding, 0)
+    changes = {"balance_out": change(period).cast(AMOUNT), "balance_out_rub": change(period, "_rub")}
+    balances = {
+        name: F.when(is_typed(), or_zero(F.sum(added).over(so_far))).cast(MART_AMOUNT)
+        for name, added in changes.items()
+    }
+    until_next_event = F.least("valid_to", F.date_sub(F.lead("on_date").over(run), 1))
     return (
-        events.where("valid_from <= valid_to")
-        .withColumns(columns)
-        .where(period.holds("valid_from") & F.expr("valid_from <= valid_to"))
-        .select("account_rk", "valid_from", "valid_to", *_MOVED_BY, *ACCOUNT_ATTRIBUTES, *TURNOVER_AMOUNTS)
+        events.withColumns(balances | {"valid_to": until_next_event})
+        .where("on_date <= valid_to")
+        .selectExpr("account_rk", "on_date AS valid_from", "valid_to", *balances, *ACCOUNT_ATTRIBUTES, *TURNOVER_AMOUNTS)
     )
 
 
+def roll_forward(accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+    """:func:`balance_stretches` from the balance mart's rows of the day before and the turnover mart's rows."""
+    return balance_stretches(balance_events(balance_runs(accounts, opening, period), turnover), period)
+
+
 def daily_balances(stretches: DataFrame, period: Period) -> DataFrame:
     """The balance mart's rows for those days of the stretches that lie in ``period``."""
-    clipped = stretches.withColumns(
-        {"valid_from": F.greatest("valid_from", F.lit(period.first)), "valid_to": F.least("valid_to", F.lit(period.last))}
-    )
-    return each_day(clipped.where("valid_from <= valid_to")).select(*BALANCE_MART.columns)
+    clipped = {
+        "valid_from": F.greatest("valid_from", F.lit(period.first)),
+        "valid_to": F.least("valid_to", F.lit(period.last)),
+    }
+    return each_day(stretches.withColumns(clipped).where("valid_from <= valid_to")).selectExpr(*BALANCE_MART.columns)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from daybook.marts.balances import daily_balances, opening_balances
+from daybook.marts.balances import opening_balances
 from daybook.marts.turnover import Rules
-from daybook.marts.views import MartViews, read_balance_stretches
+from daybook.marts.views import Marts, MartViews, StoredMarts
 from daybook.periods import ONE_DAY, Period
 from daybook.runs import Run, step
 from daybook.schemas import BALANCE_MART, RATES, SOURCE_BALANCES, TURNOVER_MART
-from daybook.sources.warehouse import Tables, Warehouse
+from daybook.sources.warehouse import Warehouse
 
 DAYS_PER_COMMIT = 92
 
@@ -19,7 +19,7 @@ DAYS_PER_COMMIT = 92
 def fill_turnover(run: Run, period: Period, rules: Rules = Rules.WRITTEN) -> int:
     """Replace the days of ``period`` in the turnover mart. A day without postings ends up empty."""
     turnover = MartViews(run.warehouse, period, rules).turnover
-    return run.warehouse.table(TURNOVER_MART).replace(turnover, period.days())
+    return run.warehouse.table(TURNOVER_MART).replace(turnover, period.days(), gather=False)
 
 
 @step("open_balances")
@@ -32,7 +32,7 @@ def open_balances(run: Run, day: date) -> int:
 
 
 @step("fill_balances")
-def fill_balances(run: Run, period: Period, source: Tables | None = None, days_per_commit: int = DAYS_PER_COMMIT) -> int:
+def fill_balances(run: Run, period: Period, source: Marts | None = None, days_per_commit: int = DAYS_PER_COMMIT) -> int:
     """Replace the days of ``period`` in the balance mart, building on the day before it.
 
     That day and the turnover are read from ``source``, by default the stored marts. A long period is
@@ -47,7 +47,7 @@ def fill_balances(run: Run, period: Period, source: Tables | None = None, days_p
     written = 0
     for piece in Period(date.fromisoformat(next_day), period.last).split(days_per_commit):
         run.stop_if_asked()
-        balances = daily_balances(read_balance_stretches(source or run.warehouse, piece), piece)
+        balances = (source or StoredMarts(run.warehouse)).new_balances(piece)
         unfinished = {task: str(piece.last + ONE_DAY)} if piece.last < period.last else {}
         written += mart.replace(balances, piece.days(), {"next_day": unfinished}, gather=False)
     return written

@@ -1,12 +1,12 @@
-"""Postings seen from their accounts. Each posting has a credit leg and a debit leg."""
+"""Postings seen from their accounts. Each posting has a credit leg and a debit leg.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+The sums here shrink the busiest account to one row per day before anything is shuffled or joined.
+"""
 
-from daybook.functions.accounting import or_zero
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-CREDIT = "credit"
-DEBIT = "debit"
+from daybook.functions.accounting import cent_total
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -14,35 +14,33 @@ def posting_legs(postings: DataFrame) -> DataFrame:
 
     Joining accounts to legs is an equi-join; joining them to "either side" of postings would not be.
     """
-    is_credit = F.col("is_credit")
-
-    def by_side(if_credit: str, if_debit: str) -> Column:
-        return F.when(is_credit, F.col(if_credit)).otherwise(F.col(if_debit))
-
-    return postings.withColumn("is_credit", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "side": F.when(is_credit, CREDIT).otherwise(DEBIT),
-            "account_rk": by_side("credit_account_rk", "debet_account_rk"),
-            "counter_account_rk": by_side("debet_account_rk", "credit_account_rk"),
-            "amount": by_side("credit_amount", "debet_amount"),
-        }
+    return postings.selectExpr("*", "explode(array(true, false)) AS is_credit").selectExpr(
+        "*",
+        "if(is_credit, 'credit', 'debit') AS side",
+        "if(is_credit, credit_account_rk, debet_account_rk) AS account_rk",
+        "if(is_credit, debet_account_rk, credit_account_rk) AS counter_account_rk",
+        "if(is_credit, credit_amount, debet_amount) AS amount",
     )
 
 
-def account_days(postings: DataFrame) -> DataFrame:
-    """Per ``account_rk`` and ``on_date`` with postings: the number and the sum of its legs on each side.
+def by_account_day(legs: DataFrame) -> GroupedData:
+    return legs.groupBy("account_rk", F.col("oper_date").alias("on_date"))
 
-    The busiest account shrinks to one row per day before anything is shuffled or joined.
-    """
-    is_credit, amount = F.col("is_credit"), F.col("amount")
-    return (
-        posting_legs(postings)
-        .groupBy("account_rk", F.col("oper_date").alias("on_date"))
-        .agg(
-            F.count_if(is_credit).alias("credit_legs"),
-            F.count_if(~is_credit).alias("debit_legs"),
-            or_zero(F.sum(F.when(is_credit, amount))).alias("credit_amount"),
-            or_zero(F.sum(F.when(~is_credit, amount))).alias("debet_amount"),
-            or_zero(F.sum(F.abs(amount))).alias("absolute_amount"),
-        )
+
+def daily_sums(postings: DataFrame) -> DataFrame:
+    """Per ``account_rk`` and ``on_date`` with postings, the sum of its legs on each side."""
+    return by_account_day(posting_legs(postings)).agg(
+        cent_total("if(is_credit, credit_amount, NULL)").alias("credit_amount"),
+        cent_total("if(is_credit, NULL, debet_amount)").alias("debet_amount"),
+    )
+
+
+def account_days(postings: DataFrame) -> DataFrame:
+    """:func:`daily_sums` with the numbers of legs, and without a limit to the amounts."""
+    return by_account_day(posting_legs(postings)).agg(
+        F.expr("count_if(is_credit) AS credit_legs"),
+        F.expr("count_if(NOT is_credit) AS debit_legs"),
+        F.expr("coalesce(sum(amount) FILTER (WHERE is_credit), 0) AS credit_amount"),
+        F.expr("coalesce(sum(amount) FILTER (WHERE NOT is_credit), 0) AS debet_amount"),
+        F.expr("coalesce(sum(abs(amount)), 0) AS absolute_amount"),
     )

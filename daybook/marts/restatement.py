@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import in_roubles
-from daybook.marts.balances import balance_stretches, daily_balances
-from daybook.marts.legs import account_days
+from daybook.marts.balances import daily_balances, roll_forward
+from daybook.marts.legs import daily_sums
 from daybook.marts.turnover import value_turnover
 from daybook.marts.valuation import daily_rates, with_rate
 from daybook.operators.joins import measured
@@ -70,15 +70,15 @@ def restate_late_postings(run: Run, period: Period, closed_at: datetime) -> int:
     """Bring the postings that arrived after the close into both marts, and record the changed balances."""
     warehouse = run.warehouse
     postings, accounts = warehouse.read(POSTINGS, period), warehouse.read(ACCOUNTS)
-    touched = measured(account_days(postings.where(is_late(closed_at))).select(*ACCOUNT_DAY))
+    touched = measured(daily_sums(postings.where(is_late(closed_at))).select(*ACCOUNT_DAY))
 
-    sums = account_days(postings).join(touched, ACCOUNT_DAY, "left_semi")
+    sums = daily_sums(postings).join(touched, ACCOUNT_DAY, "left_semi")
     warehouse.table(TURNOVER_MART).upsert(value_turnover(sums, accounts, warehouse.read(RATES), period.months()))
 
     def of_touched_accounts(rows: DataFrame) -> DataFrame:
         return rows.join(touched, "account_rk", "left_semi")
 
-    stretches = balance_stretches(
+    stretches = roll_forward(
         of_touched_accounts(accounts),
         of_touched_accounts(warehouse.read(BALANCE_MART, Period.of_day(period.opening_day))),
         of_touched_accounts(warehouse.read(TURNOVER_MART, period)),

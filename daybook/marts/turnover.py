@@ -7,12 +7,12 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import exact_roubles, in_roubles, rate_or_one, total
-from daybook.marts.legs import account_days, posting_legs
+from daybook.functions.accounting import DEFAULT_RATE, cent_total, exact_roubles, in_roubles, total
+from daybook.marts.legs import by_account_day, daily_sums, posting_legs
 from daybook.marts.valuation import CURRENCY_DAY, daily_rates, with_rate
 from daybook.operators.versions import join_in_force
 from daybook.periods import Period, months_of
-from daybook.schemas import ACCOUNT_HISTORY, MART_AMOUNT, RATE, TURNOVER_MART
+from daybook.schemas import ACCOUNT_HISTORY, MART_AMOUNT, TURNOVER_MART
 
 SIDE_AMOUNTS = ("credit_amount", "debet_amount")
 
@@ -34,15 +34,15 @@ def daily_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, p
     if period:
         postings = postings.where(period.holds("oper_date"))
     months = period.months() if period else months_of(postings, "oper_date")
-    return value_turnover(account_days(postings), accounts, rates, months)
+    return value_turnover(daily_sums(postings), accounts, rates, months)
 
 
 def value_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, months: list[Period]) -> DataFrame:
     """Value daily credit and debit sums in roubles, dropping those of accounts that are not in force."""
-    sums = sums.select(*TURNOVER_MART.key, *SIDE_AMOUNTS)
+    sums = sums.selectExpr(*TURNOVER_MART.key, *SIDE_AMOUNTS)
     in_force = join_in_force(sums, accounts, ACCOUNT_HISTORY, months, ["account_number", "currency_rk"])
     valued = with_roubles(with_rate(in_force, daily_rates(rates, months)))
-    return valued.select(*TURNOVER_MART.columns, "account_number", "currency_rk", "rate")
+    return valued.selectExpr(*TURNOVER_MART.columns, "account_number", "currency_rk", "rate")
 
 
 def with_roubles(sums: DataFrame) -> DataFrame:
@@ -58,19 +58,18 @@ def legacy_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     counts them again, whatever its dates, and so does every rate that covers the day. Those copies are
     applied here as factors; they are never produced as rows.
     """
-    touches = posting_legs(postings.where(period.holds("oper_date"))).where("is_credit OR account_rk != counter_account_rk")
-    sums = touches.groupBy("account_rk", F.col("oper_date").alias("on_date")).agg(
-        *(F.sum(name).alias(name) for name in SIDE_AMOUNTS)
-    )
+    legs = posting_legs(postings.where(period.holds("oper_date")))
+    touches = legs.where("is_credit OR account_rk != counter_account_rk")
+    sums = by_account_day(touches).agg(*(cent_total(name).alias(name) for name in SIDE_AMOUNTS))
     versions = accounts.groupBy("account_rk", "currency_rk").agg(F.count("*").cast("int").alias("versions"))
-    copies = F.col("versions") * F.coalesce("covering_rows", F.lit(1))
-    summed_rates = (F.col("versions") * rate_or_one("rate_sum")).cast(RATE)
+    copies = "int(versions * coalesce(covering_rows, 1))"
+    summed_rates = f"versions * coalesce(rate_sum, {DEFAULT_RATE})"
     return (
         sums.join(versions, "account_rk")
         .join(daily_rates(rates, period.months()), CURRENCY_DAY, "left")
         .groupBy(*TURNOVER_MART.key)
         .agg(
-            *(total(F.col(name) * copies).alias(name) for name in SIDE_AMOUNTS),
+            *(cent_total(f"{name} * {copies}").cast(MART_AMOUNT).alias(name) for name in SIDE_AMOUNTS),
             *(total(exact_roubles(name, summed_rates)).alias(f"{name}_rub") for name in SIDE_AMOUNTS),
         )
         .select(*TURNOVER_MART.columns)

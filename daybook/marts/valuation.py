@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import in_roubles, ledger_account, rate_or_one
+from daybook.functions.accounting import DEFAULT_RATE, in_roubles, ledger_account
 from daybook.marts.legs import posting_legs
 from daybook.operators.joins import estimated_bytes, lookup
 from daybook.operators.skew import BusyKeys
@@ -34,10 +34,10 @@ def daily_rates(rates: DataFrame, months: Sequence[Period]) -> DataFrame:
         each_day(clip_to_months(rates, CURRENCY_HISTORY, months))
         .groupBy(*CURRENCY_DAY)
         .agg(
-            F.max_by("reduced_cource", "data_actual_date").alias("reduced_cource"),
-            F.max("data_actual_date").alias("rate_date"),
-            F.count("*").alias("covering_rows"),
-            F.sum(rate_or_one("reduced_cource")).cast(RATE).alias("rate_sum"),
+            F.expr("max_by(reduced_cource, data_actual_date) AS reduced_cource"),
+            F.expr("max(data_actual_date) AS rate_date"),
+            F.expr("count(*) AS covering_rows"),
+            F.expr(f"CAST(sum(coalesce(reduced_cource, {DEFAULT_RATE})) AS {RATE}) AS rate_sum"),
         )
     )
     return _daily_lookup(days, rates, months)
@@ -47,8 +47,9 @@ def with_rate(
     facts: DataFrame, rate_days: DataFrame, currency: str = "currency_rk", day: str = "on_date", name: str = "rate"
 ) -> DataFrame:
     """Add the rate to apply from :func:`daily_rates`: 1 where none is in force. An ended rate is not carried on."""
-    in_force = rate_days.select(F.col("currency_rk").alias(currency), F.col("on_date").alias(day), "reduced_cource")
-    return facts.join(in_force, [currency, day], "left").withColumn(name, rate_or_one("reduced_cource")).drop("reduced_cource")
+    in_force = rate_days.selectExpr(f"currency_rk AS {currency}", f"on_date AS {day}", "reduced_cource AS _rate")
+    rated = facts.join(in_force, [currency, day], "left")
+    return rated.selectExpr("* EXCEPT (_rate)", f"coalesce(_rate, {DEFAULT_RATE}) AS {name}")
 
 
 def with_currency_column(facts: DataFrame, versions: DataFrame, months: Sequence[Period], column: str) -> DataFrame:
@@ -82,7 +83,9 @@ def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
     months = months_of(postings, "oper_date")
     legs = posting_legs(postings)
     busy = BusyKeys(legs, "account_rk")
-    legs = join_in_force(legs, accounts, ACCOUNT_HISTORY, months, ["currency_rk"], day="oper_date", how="left", busy=busy)
+    legs = join_in_force(
+        legs, accounts, ACCOUNT_HISTORY, months, ["currency_rk"], day="oper_date", how="left", busy=busy
+    )
     return (
         with_rate(legs, daily_rates(rates, months), day="oper_date")
         .withColumn("rate", F.when(F.col("currency_rk").isNotNull(), F.col("rate")))
@@ -109,11 +112,11 @@ def rate_calendar(rates: DataFrame, accounts: DataFrame, period: Period) -> Data
     return (
         currencies.withColumn("on_date", period.each_day())
         .join(daily_rates(rates, period.months()), CURRENCY_DAY, "left")
-        .select(
+        .selectExpr(
             *CURRENCY_DAY,
-            F.coalesce("covering_rows", F.lit(0)).alias("covering_rows"),
+            "coalesce(covering_rows, 0) AS covering_rows",
             "rate_date",
-            rate_or_one("reduced_cource").alias("rate"),
-            F.col("reduced_cource").isNull().alias("defaulted"),
+            f"coalesce(reduced_cource, {DEFAULT_RATE}) AS rate",
+            "reduced_cource IS NULL AS defaulted",
         )
     )

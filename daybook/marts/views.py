@@ -1,56 +1,156 @@
-"""The marts as views, for one-off questions that do not need them stored."""
+"""Two ways to get at the marts: as stored, and computed from the detail layer for one-off questions."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from daybook.marts.balances import balance_stretches, daily_balances, opening_balances
-from daybook.marts.turnover import Rules, daily_turnover, legacy_turnover
+from daybook.functions.accounting import is_typed, or_zero, total
+from daybook.marts.balances import (
+    balance_events,
+    balance_runs,
+    balance_stretches,
+    change,
+    daily_balances,
+    opening_balances,
+    roll_forward,
+)
+from daybook.marts.legs import daily_sums
+from daybook.marts.turnover import Rules, daily_turnover, legacy_turnover, with_roubles
+from daybook.marts.valuation import daily_rates, with_rate
+from daybook.operators.merge import union_all
+from daybook.operators.versions import latest_covering
 from daybook.periods import Period
-from daybook.schemas import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART, TableSpec
+from daybook.schemas import (
+    ACCOUNT_ATTRIBUTES,
+    ACCOUNT_HISTORY,
+    ACCOUNTS,
+    BALANCE_MART,
+    FORM101_FIGURES,
+    MART_AMOUNT,
+    POSTINGS,
+    RATES,
+    SOURCE_BALANCES,
+    TURNOVER_MART,
+)
 from daybook.sources.warehouse import Tables
 
 
-def read_balance_stretches(tables: Tables, period: Period) -> DataFrame:
-    """The balances of ``period`` as stretches, from the balance mart's day before it and the turnover mart."""
-    opening = tables.read(BALANCE_MART, Period.of_day(period.opening_day))
-    return balance_stretches(tables.read(ACCOUNTS), opening, tables.read(TURNOVER_MART, period), period)
+class StoredMarts:
+    """The marts as they stand among ``tables``."""
+
+    def __init__(self, tables: Tables) -> None:
+        self.tables = tables
+
+    @property
+    def turnover(self) -> DataFrame:
+        return self.tables.read(TURNOVER_MART)
+
+    def balances_on(self, day: date) -> DataFrame:
+        return self.tables.read(BALANCE_MART, Period.of_day(day))
+
+    def new_balances(self, period: Period) -> DataFrame:
+        """The balances of ``period`` as they follow from the day before it and the turnover."""
+        opening, turnover = self.balances_on(period.opening_day), self.tables.read(TURNOVER_MART, period)
+        return daily_balances(roll_forward(self.tables.read(ACCOUNTS), opening, turnover, period), period)
+
+    def account_totals(self, month: Period) -> DataFrame:
+        """Each account in force on any day of ``month``, as its latest such version describes it.
+
+        ``balance_in``, ``turn_deb``, ``turn_cre`` and ``balance_out`` are its figures in roubles; missing ones are 0.
+        """
+        turnover = self.tables.read(TURNOVER_MART, month)
+        figures = union_all(
+            self.balances_on(month.opening_day).selectExpr("account_rk", "balance_out_rub AS balance_in"),
+            turnover.selectExpr("account_rk", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"),
+            self.balances_on(month.last).selectExpr("account_rk", "balance_out_rub AS balance_out"),
+        )
+        sums = figures.groupBy("account_rk").agg(*(F.sum(name).alias(name) for name in FORM101_FIGURES))
+        return (
+            latest_covering(self.tables.read(ACCOUNTS), ACCOUNT_HISTORY, month)
+            .selectExpr("account_rk", *ACCOUNT_ATTRIBUTES)
+            .join(sums.hint("merge"), "account_rk", "left")
+            .withColumns({name: or_zero(name).cast(MART_AMOUNT) for name in FORM101_FIGURES})
+        )
 
 
 class MartViews:
-    """The detail tables, and both marts as they would be if opened before ``period`` and filled for it."""
+    """The marts as they would be if opened before ``period`` and filled for it from the detail ``tables``."""
 
-    def __init__(self, detail: Tables, period: Period, rules: Rules = Rules.WRITTEN) -> None:
-        self._detail = detail
+    def __init__(self, tables: Tables, period: Period, rules: Rules = Rules.WRITTEN) -> None:
+        self.tables = tables
         self._period = period
         self._rules = rules
 
     @cached_property
     def turnover(self) -> DataFrame:
         compute = daily_turnover if self._rules is Rules.WRITTEN else legacy_turnover
-        read = self._detail.read
+        read = self.tables.read
         return compute(read(POSTINGS, self._period), read(ACCOUNTS), read(RATES), self._period)
 
     @cached_property
     def opening(self) -> DataFrame:
         day = self._period.opening_day
-        return opening_balances(self._detail.read(SOURCE_BALANCES, Period.of_day(day)), self._detail.read(RATES), day)
+        return opening_balances(self.tables.read(SOURCE_BALANCES, Period.of_day(day)), self.tables.read(RATES), day)
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return balance_runs(self.tables.read(ACCOUNTS), self.opening, self._period)
 
     @cached_property
     def stretches(self) -> DataFrame:
-        return read_balance_stretches(self, self._period)
-
-    def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
-        if spec == TURNOVER_MART:
-            return self.turnover.where((period or self._period).holds("on_date")).select(*spec.columns)
-        if spec == BALANCE_MART:
-            return self._balances(period or Period(self._period.opening_day, self._period.last))
-        return self._detail.read(spec, period)
-
-    def _balances(self, days: Period) -> DataFrame:
-        if days.first >= self._period.first:
-            return daily_balances(self.stretches, days)
-        opening = self.opening.where(days.holds("on_date"))
-        return opening if days.last < self._period.first else opening.union(daily_balances(self.stretches, days))
+        return balance_stretches(self._events(self.runs), self._period)
+
+    def balances_on(self, day: date) -> DataFrame:
+        return self.opening if day == self._period.opening_day else self.new_balances(Period.of_day(day))
+
+    def new_balances(self, period: Period) -> DataFrame:
+        self._require(period)
+        return daily_balances(self.stretches, period)
+
+    def account_totals(self, month: Period) -> DataFrame:
+        """See :meth:`StoredMarts.account_totals`. One day's balance is a plain sum over the run that the day is in."""
+        self._require(month)
+        account = Window.partitionBy("account_rk")
+        ends = {"balance_in": month.opening_day, "balance_out": month.last}
+
+        def run_on(day: date) -> Column:
+            has_balance = F.expr(f"DATE'{day}' BETWEEN valid_from AND valid_to") & is_typed()
+            return F.max(F.when(has_balance, F.col("run_start"))).over(account)
+
+        start_if_in_month = F.when(month.holds("valid_from"), F.col(ACCOUNT_HISTORY.start))
+        runs = self.runs.withColumns(
+            {f"{figure}_run": run_on(day) for figure, day in ends.items()}
+            | {f"latest_{name}": F.max_by(name, start_if_in_month).over(account) for name in ACCOUNT_ATTRIBUTES}
+        )
+        added = change(self._period, "_rub")
+        figures = {
+            figure: total(F.when(F.expr(f"run_start = {figure}_run AND on_date <= DATE'{day}'"), added))
+            for figure, day in ends.items()
+        }
+        if month.first == self._period.first:
+            figures["balance_in"] = or_zero(F.first("opening_rub")).cast(MART_AMOUNT)
+        for figure, amount in (("turn_deb", "debet_amount_rub"), ("turn_cre", "credit_amount_rub")):
+            figures[figure] = total(F.when(month.holds("on_date"), F.col(amount)))
+        return (
+            self._events(runs.where("latest_char_type IS NOT NULL"))
+            .groupBy("account_rk", *(F.col(f"latest_{name}").alias(name) for name in ACCOUNT_ATTRIBUTES))
+            .agg(*(figures[name].alias(name) for name in FORM101_FIGURES))
+        )
+
+    def _events(self, runs: DataFrame) -> DataFrame:
+        if self._rules is Rules.LEGACY:
+            return balance_events(runs, self.turnover)
+        # The runs know each day's currency, so the sums are valued here and meet the accounts only once.
+        events = balance_events(runs, daily_sums(self.tables.read(POSTINGS, self._period)))
+        return with_roubles(with_rate(events, daily_rates(self.tables.read(RATES), self._period.months())))
+
+    def _require(self, days: Period) -> None:
+        if days.first < self._period.first or days.last > self._period.last:
+            raise ValueError(f"the marts are computed for {self._period}, which does not hold {days}")
+
+
+Marts = StoredMarts | MartViews

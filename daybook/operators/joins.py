@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +56,7 @@ def join_on(
     if where is None:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = reduce(operator.and_, (F.col(key) == F.col(other) for key, other in renamed.items()))
+    equal = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal & where, how).drop(*renamed.values())
 
 

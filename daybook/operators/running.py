@@ -1,7 +1,7 @@
 """Row numbers, running totals and exact quantiles over groups of any size.
 
 A window sorts each group in one task. Here a group that is too large for that is cut into ordered
-slices. Each slice gets its own window, and the totals of the slices before it are added.
+slices. Each slice is counted and summed by itself, and the totals of the slices before it are added.
 """
 
 from __future__ import annotations
@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import is_small, lookup
-from daybook.operators.skew import BusyKeys
+from daybook.operators.skew import BusyKeys, shuffle_partitions
 from daybook.scratch import stage
 
-_UNCUT = -1
 _NUMBERS_PER_TASK = 100_000
 
 
@@ -31,70 +30,95 @@ def running_totals(
 ) -> DataFrame:
     """Add each row's ``place`` in its group, the ``group_size``, and the running sum of each of ``totals``.
 
-    Without ``keys`` all rows are one group. The sums, but not the places, start afresh for each value
-    of the ``restart_on`` columns. Neither these nor the keys may be null. ``busy`` gives the large
-    values of the first key where cheaper rows than ``rows`` tell them.
+    Without ``keys`` all rows are one group. The sums, but not the places, start afresh with each value
+    of the ``restart_on`` columns, whose rows must follow one another. Neither these nor the keys may
+    be null. A sum of nothing but nulls is 0. ``busy`` gives the large values of the first key where
+    cheaper rows than ``rows`` tell them.
     """
-    totals = totals or {}
-    uncut, large = _set_large_groups_apart(rows, keys, busy)
-    slices = _cut(large, [*keys, *order]) if large else None
-    parts = [part for part in (uncut and uncut.withColumn("_slice", F.lit(_UNCUT)), slices) if part]
-    sliced = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
-
-    # Rows that tie must come in the same sequence for places and sums.
-    in_order = [*order, "_tie"]
-    piece = Window.partitionBy(*keys, "_slice").orderBy(*in_order)
-    summed = Window.partitionBy(*keys, "_slice", *restart_on).orderBy(*in_order)
-    result = sliced.withColumn("_tie", F.monotonically_increasing_id() if restart_on else F.lit(0)).select(
-        *sliced.columns,
-        F.count("*").over(piece.rowsBetween(Window.unboundedPreceding, 0)).alias("place"),
-        F.count("*").over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_size"),
-        *(F.sum(value).over(summed.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name, value in totals.items()),
-    )
-    if slices:
-        result = _add_earlier_slices(result, slices, keys, "place", F.lit(1))
-        result = result.withColumn("group_size", F.coalesce("_all_slices", "group_size"))
-        for name, value in totals.items():
-            result = _add_earlier_slices(result.drop("_all_slices"), slices, [*keys, *restart_on], name, value)
-    return result.select(*rows.columns, "place", "group_size", *totals)
-
-
-def _set_large_groups_apart(
-    rows: DataFrame, keys: Sequence[str], busy: BusyKeys | None
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of the groups that fit into a task and those of the others; None where there are none."""
+    arguments = (keys, order, totals or {}, restart_on)
     if not keys:
-        return None, rows
+        return _in_slices(rows, *arguments)
     busy = busy or BusyKeys(rows, keys[0])
     if is_small(busy.rows) or not busy.keys:
-        return rows, None
-    return rows.where(~busy.is_busy), rows.where(busy.is_busy)
+        return _in_windows(rows, *arguments)
+    return _in_windows(rows.where(~busy.is_busy), *arguments).union(_in_slices(rows.where(busy.is_busy), *arguments))
 
 
-def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort ``rows`` into even slices, numbered in ``_slice``.
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    The source partition breaks ties, so that a pile of equal rows is cut as well. The slices are
-    staged because another evaluation would sample other cuts.
-    """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return stage(ranged.select(*rows.columns, F.spark_partition_id().alias("_slice"))).rows
+
+def _throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _running_sums(totals: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: F.coalesce(F.sum(value).over(_so_far(window)), F.lit(0)) for name, value in totals.items()}
+
+
+def _in_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    restart_on: Sequence[str],
+) -> DataFrame:
+    group, count = Window.partitionBy(*keys).orderBy(*order), F.count("*")
+    placed = rows.withColumns({"place": count.over(_so_far(group)), "group_size": count.over(_throughout(group))})
+    return placed.withColumns(_running_sums(totals, Window.partitionBy(*keys, *restart_on).orderBy("place")))
 
 
-def _add_earlier_slices(rows: DataFrame, slices: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Raise the running sum ``name`` by the group's earlier slices, and add its sum over ``_all_slices``."""
-    piece = [*group, "_slice"]
-    by_slice = Window.partitionBy(*group).orderBy("_slice")
-    earlier = F.sum("_sum").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
-    everything = F.sum("_sum").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    restart_on: Sequence[str],
+) -> DataFrame:
+    slices, slice_count = _cut(rows, [*keys, *order])
+    piece = ["_slice", *keys, *restart_on]
+    group = Window.partitionBy(*keys).orderBy("_first_row")
+    earlier = Window.partitionBy(*keys, *restart_on).orderBy("_first_row").rowsBetween(Window.unboundedPreceding, -1)
+    summed = slices
+    if totals:
+        in_piece = Window.partitionBy(*piece).orderBy("_row")
+        summed = slices.repartitionById(slice_count, "_slice").withColumns(_running_sums(totals, in_piece))
+
     # One row per slice and large group: this grows with the number of partitions, not with the data.
     offsets = (
         slices.groupBy(*piece)
-        .agg(F.sum(value).alias("_sum"))
-        .select(*piece, earlier.cast(rows.schema[name].dataType).alias("_earlier"), everything.alias("_all_slices"))
+        .agg(
+            F.expr("min(_row) AS _first_row"),
+            F.expr("count(*) AS _rows"),
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+        )
+        .select(
+            *piece,
+            (F.sum("_rows").over(_so_far(group)) - F.expr("_rows + _first_row - 1")).alias("_shift"),
+            F.sum("_rows").over(_throughout(group)).alias("group_size"),
+            *(F.sum(name).over(earlier).cast(summed.schema[name].dataType).alias(f"_{name}") for name in totals),
+        )
+    )
+    return summed.join(lookup(offsets), piece).selectExpr(
+        *rows.columns,
+        "_row + _shift AS place",
+        "group_size",
+        *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in totals),
+    )
+
+
+def _cut(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Sort ``rows`` into even slices, numbered in ``_slice``, within which ``_row`` counts up. Also gives their number.
+
+    The source partition breaks ties, so that a pile of equal rows is cut as well. The slices are
+    staged because another evaluation would sample other cuts.
+    """
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    numbered = ranged.sortWithinPartitions(*order).selectExpr(
+        *rows.columns, "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
     )
-    raised = F.col(name) + F.coalesce("_earlier", F.lit(0))
-    return rows.join(lookup(offsets), piece, "left").withColumn(name, raised).drop("_earlier")
+    slices = stage(numbered, last=F.max("_slice"))
+    return slices.rows, (slices.figures["last"] or 0) + 1
 
 
 def exact_quantiles(
@@ -105,17 +129,16 @@ def exact_quantiles(
     Null values are left out.
     """
     placed = running_totals(rows.select(*keys, value).dropna(subset=value), keys, [value], busy=busy)
-    place, size = F.col("place"), F.col("group_size")
     quantiles = (
-        F.min(F.when(place * share.denominator >= size * share.numerator, F.col(value))).alias(name)
+        F.expr(f"min({value}) FILTER (WHERE place * {share.denominator} >= group_size * {share.numerator}) AS {name}")
         for name, share in shares.items()
     )
-    return placed.groupBy(*keys).agg(F.max(size).alias("group_size"), *quantiles)
+    return placed.groupBy(*keys).agg(F.max("group_size").alias("group_size"), *quantiles)
 
 
 def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``. A long range is shared out among tasks."""
     starts = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_TASK))))
     numbers = F.sequence("_start", F.least(F.col(last), F.col("_start") + (_NUMBERS_PER_TASK - 1)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return starts.repartition(tasks, *starts.columns).withColumn(name, F.explode(numbers)).drop("_start")
+    shared_out = starts.repartition(shuffle_partitions(rows.sparkSession), *starts.columns)
+    return shared_out.withColumn(name, F.explode(numbers)).drop("_start")

@@ -4,7 +4,7 @@ import math
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.scratch import observed
@@ -12,6 +12,10 @@ from daybook.scratch import observed
 SAMPLED_SHARE = 0.02
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class BusyKeys:
     """The values of ``column`` that would overfill a shuffle partition of ``rows``.
 
@@ -27,7 +31,7 @@ class BusyKeys:
     @cached_property
     def _shares(self) -> dict[Any, int]:
         """Each busy key, and how many half partitions it would fill."""
-        halves = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        halves = 2 * shuffle_partitions(self.rows.sparkSession)
         counts = self.rows.select(self.column).sample(SAMPLED_SHARE, seed=0).groupBy(self.column).count()
         counts, sample = observed(counts, size=F.sum("count"))
         largest = counts.orderBy(F.desc("count")).take(halves)

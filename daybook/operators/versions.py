@@ -25,14 +25,15 @@ _DAY_BITS = 22
 
 def covers(history: History, period: Period) -> Column:
     """Whether a version covers at least one day of ``period``."""
-    start, end = F.col(history.start), F.col(history.end)
-    return (start <= day_literal(period.last)) & (end.isNull() | ((end >= day_literal(period.first)) & (end >= start)))
+    start, end = history.start, history.end
+    ends_late_enough = f"{end} IS NULL OR {end} >= DATE'{period.first}' AND {end} >= {start}"
+    return F.expr(f"{start} <= DATE'{period.last}' AND ({ends_late_enough})")
 
 
 def latest_covering(versions: DataFrame, history: History, period: Period) -> DataFrame:
     """Per entity, the latest-starting version that covers a day of ``period``."""
-    recency = F.row_number().over(Window.partitionBy(history.entity).orderBy(F.desc(history.start)))
-    return versions.where(covers(history, period)).withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+    recency = f"row_number() OVER (PARTITION BY {history.entity} ORDER BY {history.start} DESC) AS _recency"
+    return versions.where(covers(history, period)).selectExpr("*", recency).where("_recency = 1").drop("_recency")
 
 
 def in_force_on(versions: DataFrame, history: History, day: date) -> DataFrame:
@@ -48,18 +49,22 @@ def earlier_reach(history: History) -> Column:
 
 def each_day(stretches: DataFrame) -> DataFrame:
     """Repeat each stretch for each of its days, as ``on_date``."""
-    numbered = stretches.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.datediff("valid_to", "valid_from"))))
-    return numbered.withColumn("on_date", F.date_add("valid_from", "_offset")).drop("_offset")
+    numbered = stretches.selectExpr("*", "explode(sequence(0, datediff(valid_to, valid_from))) AS _offset")
+    return numbered.selectExpr("* EXCEPT (_offset)", "valid_from + _offset AS on_date")
 
 
 def clip_to_months(versions: DataFrame, history: History, months: Sequence[Period]) -> DataFrame:
     """One stretch per version and month: the days that they share."""
     if months:
         versions = versions.where(covers(history, Period(min(months).first, max(months).last)))
-    listed = F.array(*(F.struct(day_literal(month.first), day_literal(month.last)) for month in months))
+    listed = ", ".join(f"(DATE'{month.first}', DATE'{month.last}')" for month in months)
     return (
-        versions.select("*", F.inline(listed.cast("array<struct<valid_from: date, valid_to: date>>")))
-        .withColumns({"valid_from": F.greatest(history.start, "valid_from"), "valid_to": F.least(history.end, "valid_to")})
+        versions.selectExpr("*", f"inline(CAST(array({listed}) AS array<struct<_first: date, _last: date>>))")
+        .selectExpr(
+            "* EXCEPT (_first, _last)",
+            f"greatest({history.start}, _first) AS valid_from",
+            f"least({history.end}, _last) AS valid_to",
+        )
         .where("valid_from <= valid_to")
     )
 
@@ -71,25 +76,23 @@ def monthly_timeline(versions: DataFrame, history: History, months: Sequence[Per
     A month's days are the bits of a number: a version wins the bits that it covers and no later
     version does, and each unbroken series of those bits is a stretch.
     """
-    latest_first = Window.partitionBy(history.entity, "_month").orderBy(F.desc(history.start))
-    covered_later = F.bit_or("_covered").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    later_versions = f"""PARTITION BY {history.entity}, _month ORDER BY {history.start} DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     return (
         clip_to_months(versions.repartition(history.entity), history, months)
         .selectExpr(
             *versions.columns,
             "trunc(valid_from, 'month') AS _month",
-            "shiftleft(1L, day(valid_to)) - shiftleft(1L, day(valid_from) - 1) AS _covered",
+            "shiftleft(2L, datediff(valid_to, _month)) - shiftleft(1L, datediff(valid_from, _month)) AS _covered",
         )
-        .withColumn("_lost", covered_later)
-        .selectExpr("*", "_covered & ~coalesce(_lost, 0) AS _won")
-        .selectExpr("*", "_won & ~shiftleft(_won, 1) AS _series_starts")
+        .selectExpr("*", f"_covered & ~coalesce(bit_or(_covered) OVER ({later_versions}), 0) AS _won")
         .selectExpr("*", "explode(sequence(0, 30)) AS _bit")
-        .where("getbit(_series_starts, _bit) = 1")
-        .selectExpr("*", "bit_count(_won & ~(_won + shiftleft(1L, _bit))) AS _series_length")
+        .where("getbit(_won & ~shiftleft(_won, 1), _bit) = 1")
         .selectExpr(
             *versions.columns,
-            "date_add(_month, _bit) AS valid_from",
-            "date_add(_month, _bit + _series_length - 1) AS valid_to",
+            "_month + _bit AS valid_from",
+            # Adding a series' lowest bit clears exactly that series.
+            "_month + _bit + bit_count(_won & ~(_won + shiftleft(1L, _bit))) - 1 AS valid_to",
         )
     )
 
@@ -113,15 +116,14 @@ def join_in_force(
     for others, ``busy`` names the entities to split.
     """
     keys = [entity or history.entity]
-    timeline = monthly_timeline(versions, history, months).select(
-        F.col(history.entity).alias(keys[0]), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *columns
-    )
+    bounds = [f"{history.entity} AS {keys[0]}", "valid_from AS _from", "valid_to AS _to"]
+    timeline = monthly_timeline(versions, history, months).select(*map(F.expr, bounds), *columns)
     if len(months) > 1:
         keys.append("_month")
-        timeline = timeline.withColumn("_month", F.trunc("_from", "month"))
-        facts = facts.withColumn("_month", F.trunc(day, "month"))
+        timeline = timeline.selectExpr("*", "trunc(_from, 'month') AS _month")
+        facts = facts.selectExpr("*", f"trunc({day}, 'month') AS _month")
 
-    in_force = F.col(day).between(F.col("_from"), F.col("_to"))
+    in_force = F.expr(f"{day} BETWEEN _from AND _to")
     size = estimated_bytes(versions) * len(months)
     if busy:
         joined = join_skewed(facts, timeline, keys, how, in_force, size=size, busy=busy)
@@ -130,6 +132,29 @@ def join_in_force(
     return joined.drop("_month", "_from", "_to")
 
 
+def join_stretches(facts: DataFrame, stretches: DataFrame, day: str, usual: Period, busy: BusyKeys) -> DataFrame:
+    """Add to each fact the stretch that holds on its ``day``, if any. Both have the entity column of ``busy``.
+
+    This is :func:`join_in_force` for a stream, whose days are not known beforehand. The join is by month
+    within the ``usual`` days; a day outside them counts to the nearest such month.
+    """
+
+    def month(column: str) -> str:
+        nearest = f"least(greatest({column}, DATE'{usual.first}'), DATE'{usual.last}')"
+        return f"12 * year({nearest}) + month({nearest})"
+
+    by_month = stretches.selectExpr("*", f"explode(sequence({month('valid_from')}, {month('valid_to')})) AS _month")
+    return join_skewed(
+        facts.selectExpr("*", f"{month(day)} AS _month"),
+        by_month,
+        [busy.column, "_month"],
+        "left",
+        F.expr(f"{day} BETWEEN valid_from AND valid_to"),
+        size=estimated_bytes(stretches) * len(usual.months()),
+        busy=busy,
+    ).drop("_month")
+
+
 def full_timeline(versions: DataFrame, history: History) -> DataFrame:
     """The stretches during which each version is in force, over all time; an open end is 9999-12-31.
 
@@ -184,24 +209,25 @@ def with_run_start(stretches: DataFrame, entity: str, continues: Column | None =
     A series breaks at a gap, and where the condition ``continues`` fails. The stretches of an entity
     must not overlap.
     """
-    joins_previous = F.datediff("valid_from", previous("valid_to", entity)) == 1
+    joins_previous = F.expr(f"datediff(valid_from, {previous('valid_to', entity)}) = 1")
     if continues is not None:
         joins_previous &= continues
-    so_far = Window.partitionBy(entity).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
-    marked = stretches.withColumn("run_start", F.when(joins_previous, None).otherwise(F.col("valid_from")))
-    return marked.withColumn("run_start", F.max("run_start").over(so_far))
+    so_far = f"PARTITION BY {entity} ORDER BY valid_from ROWS UNBOUNDED PRECEDING"
+    return stretches.withColumn("_joins", joins_previous).selectExpr(
+        "* EXCEPT (_joins)", f"max(if(_joins, NULL, valid_from)) OVER ({so_far}) AS run_start"
+    )
 
 
-def previous(value: Column | str, entity: str) -> Column:
-    """``value`` in the entity's stretch before this one."""
-    return F.lag(value).over(Window.partitionBy(entity).orderBy("valid_from"))
+def previous(value: str, entity: str) -> str:
+    """SQL for ``value`` in the entity's stretch before this one."""
+    return f"lag({value}) OVER (PARTITION BY {entity} ORDER BY valid_from)"
 
 
 def merge_neighbours(stretches: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
     """Join an entity's stretches that touch and agree in ``attributes``."""
-    values = F.struct(*attributes)
+    values = f"struct({', '.join(attributes)})"
     return (
-        with_run_start(stretches, entity, previous(values, entity) == values)
+        with_run_start(stretches, entity, F.expr(f"{previous(values, entity)} = {values}"))
         .groupBy(entity, *attributes, F.col("run_start").alias("valid_from"))
         .agg(F.max("valid_to").alias("valid_to"))
     )

@@ -71,7 +71,7 @@ class Period:
 
     def holds(self, column: str) -> Column:
         """Whether the date in ``column`` lies in the period."""
-        return F.col(column).between(day_literal(self.first), day_literal(self.last))
+        return F.expr(f"{column} >= DATE'{self.first}' AND {column} <= DATE'{self.last}'")
 
     def each_day(self) -> Column:
         """Generator of one row per day."""

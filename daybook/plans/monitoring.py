@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import or_zero, total
 from daybook.functions.clock import seconds_between
+from daybook.functions.fields import fold_case
 from daybook.operators.running import exact_quantiles
 from daybook.operators.skew import BusyKeys
 from daybook.plans.daily import STAGES
@@ -21,8 +22,9 @@ from daybook.sources.steplog import FAILED, SUCCESS, UP_FOR_RETRY
 
 
 def _attempts(log: DataFrame) -> DataFrame:
-    status = F.lower("event_status")
-    return log.distinct().withColumns(
+    status = F.col("status")
+    attempts = log.distinct().withColumn("status", fold_case(F.col("event_status")))
+    return attempts.withColumns(
         {
             "succeeded": status.eqNullSafe(SUCCESS),
             "gave_up": status.eqNullSafe(FAILED),
@@ -67,7 +69,8 @@ def step_summaries(log: DataFrame) -> DataFrame:
     )
     counts = attempts.groupBy(*keys).agg(F.count("*").alias("attempts"), F.count_if("went_wrong").alias("failures"))
     shares = {"median_seconds": Fraction(1, 2), "p95_seconds": Fraction(95, 100)}
-    durations = exact_quantiles(attempts.where("succeeded AND seconds >= 0"), keys, "seconds", shares, BusyKeys(log, keys[0]))
+    timed = attempts.where("succeeded AND seconds >= 0")
+    durations = exact_quantiles(timed, keys, "seconds", shares, BusyKeys(log, keys[0]))
     errors = (
         attempts.where("went_wrong AND error IS NOT NULL")
         .groupBy(*keys, F.regexp_replace(F.substring_index("error", "\n", 1), "[0-9]+", "#").alias("kind"))

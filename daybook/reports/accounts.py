@@ -25,11 +25,9 @@ def statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, per
     legs = posting_legs(postings.where(period.holds("oper_date"))).select(
         "account_rk", "oper_date", "received_at", "side", "counter_account_rk", or_zero("amount").alias("amount"), "is_credit"
     )
-    carried_in = F.when(F.col("run_start") == period.first, F.col("balance_out"))
-    runs = (
-        balance_runs(accounts, period)
-        .join(opening.select("account_rk", "balance_out"), "account_rk", "left")
-        .select("account_rk", "valid_from", "valid_to", "run_start", "char_type", or_zero(carried_in).alias("carried_in"))
+    carried_in = F.when(F.col("run_start") == period.first, F.col("opening"))
+    runs = balance_runs(accounts, opening, period).select(
+        "account_rk", "valid_from", "valid_to", "run_start", "char_type", or_zero(carried_in).alias("carried_in")
     )
     busy = BusyKeys(legs, "account_rk")
     in_force = F.col("oper_date").between(F.col("valid_from"), F.col("valid_to"))
@@ -37,7 +35,7 @@ def statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, per
     entries = join_skewed(legs, runs, ["account_rk"], where=in_force, size=size, busy=busy).drop("valid_from", "valid_to")
 
     order = ["oper_date", F.asc_nulls_last("received_at"), "side", "counter_account_rk", "amount"]
-    change = balance_change(F.when(F.col("is_credit"), -F.col("amount")).otherwise(F.col("amount")))
+    change = balance_change("if(is_credit, -amount, amount)")
     numbered = running_totals(entries, ["account_rk"], order, {"moved": change}, restart_on=["run_start"], busy=busy)
     return numbered.select(
         "account_rk",

@@ -152,6 +152,9 @@ class Table:
         if replaced and not self.spec.partition:
             raise ValueError(f"table {self.spec.name} has no partitions to replace")
         typed = rows.selectExpr(*(f"CAST({column.name} AS {column.type})" for column in self.spec.fields))
+        if self.spec.partition:
+            # The writer needs this order. Sorting before counting saves unpacking every row once more.
+            typed = typed.sortWithinPartitions(self.spec.partition)
         typed, observation = observed(typed, row_count=F.count("*"))
         write = f"write=w{uuid4().hex}"
         typed.write.parquet(str(self._data / write), partitionBy=self.spec.partition)

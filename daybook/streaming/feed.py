@@ -5,7 +5,7 @@ Both jobs expect postings in the order of ``received_at``, give or take ``latene
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,14 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.accounting import UNKNOWN, total
 from daybook.functions.clock import as_instant, as_wall_clock, epoch_seconds
-from daybook.operators.joins import by_size, join_on
-from daybook.operators.versions import full_timeline, merge_neighbours
+from daybook.operators.skew import BusyKeys
+from daybook.operators.versions import full_timeline, join_stretches, merge_neighbours
+from daybook.periods import Period
 from daybook.schemas import (
     ACCOUNT_HISTORY,
     ACCOUNTS,
     AMOUNT_TOTAL,
     POSTING_COLUMNS,
     POSTING_FIELDS,
+    POSTINGS,
     Field,
     TableSpec,
 )
@@ -31,6 +33,9 @@ from daybook.streaming.batches import Batch, start
 LATENESS = timedelta(hours=1)
 RESEND_GAP = timedelta(hours=2)
 
+# Nearly all arriving postings are booked within so many days of the latest one.
+USUAL_DAYS = 90
+
 OPEN = "open"
 CLOSED = "closed"
 
@@ -66,14 +71,17 @@ def monitor_intake(
 ) -> StreamingQuery:
     """Count postings per hour of arrival and currency of the debited account, and upsert the changed hours.
 
-    The accounts are read once, at the start. The watermark lets Spark forget the hours that are over.
+    The accounts are read once, at the start, and the stored postings tell which accounts and days will
+    be busy. The watermark lets Spark forget the hours that are over.
     """
-    history = warehouse.read(ACCOUNTS).select("account_rk", ACCOUNT_HISTORY.start, ACCOUNT_HISTORY.end, "currency_code")
-    currencies = merge_neighbours(full_timeline(history, ACCOUNT_HISTORY), "account_rk", ["currency_code"])
-    debited = by_size(stage(currencies.withColumnRenamed("account_rk", "debet_account_rk")).rows)
-    in_force = F.col("oper_date").between(F.col("valid_from"), F.col("valid_to"))
+    accounts, stored = warehouse.read(ACCOUNTS), warehouse.read(POSTINGS)
+    currencies = merge_neighbours(full_timeline(accounts, ACCOUNT_HISTORY), "account_rk", ["currency_code"])
+    debited = stage(currencies.withColumnRenamed("account_rk", "debet_account_rk")).rows
+    last_day = stored.agg(F.max("oper_date")).first()[0] or date.today()
+    usual_days = Period.ending_on(last_day, USUAL_DAYS)
+    timed = postings.dropna(subset="received_at")
     hours = (
-        join_on(postings.dropna(subset="received_at"), debited, ["debet_account_rk"], "left", in_force)
+        join_stretches(timed, debited, "oper_date", usual_days, BusyKeys(stored, "debet_account_rk"))
         .withColumn("arrival", as_instant(F.col("received_at")))
         .withWatermark("arrival", f"{lateness.total_seconds()} seconds")
         .groupBy(F.window("arrival", "1 hour"), F.coalesce("currency_code", F.lit(UNKNOWN)).alias("currency_code"))
@@ -84,9 +92,12 @@ def monitor_intake(
         )
         .withColumn("window_start", as_wall_clock(F.col("window.start")))
     )
-    # A batch holds totals, not increments, so applying it again is harmless.
-    table = warehouse.table(HOURLY_INTAKE)
-    return start(hours, warehouse, "hourly_intake", lambda batch: table.upsert(batch.rows, batch.marks), interval, "update")
+
+    def apply(batch: Batch) -> None:
+        # A batch holds totals, not increments, so applying it again is harmless.
+        warehouse.table(HOURLY_INTAKE).upsert(batch.rows, batch.marks)
+
+    return start(hours, warehouse, "hourly_intake", apply, interval, "update")
 
 
 def collapse_resent(
@@ -126,7 +137,9 @@ def extend_bursts(bursts: DataFrame, postings: DataFrame, gap: timedelta) -> Dat
     """
     slot = F.floor(epoch_seconds(F.col("received_at")) / int(gap.total_seconds()))
     pieces = postings.groupBy(*POSTING_COLUMNS, slot.alias("slot")).agg(
-        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"), F.count("*").alias("copies")
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("copies"),
     )
     in_order = Window.partitionBy(*POSTING_COLUMNS).orderBy("first_received")
     reach = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap

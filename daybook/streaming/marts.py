@@ -80,7 +80,7 @@ def maintain_balances(postings: DataFrame, warehouse: Warehouse, opening_day: da
         days = join_in_force(account_days(batch.rows), warehouse.read(ACCOUNTS), ACCOUNT_HISTORY, months, ["char_type"])
         changes = days.where(is_typed()).select(
             "account_rk",
-            balance_change(F.col("debet_amount") - F.col("credit_amount")).alias("balance"),
+            balance_change("debet_amount - credit_amount").alias("balance"),
             (F.col("credit_legs") + F.col("debit_legs")).alias("legs"),
             F.col("on_date").alias("last_oper_date"),
         )

@@ -25,7 +25,8 @@ def in_time_order(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> C
     first, last = rows.agg(epoch_seconds(F.min(time)), epoch_seconds(F.max(time))).first()
     if first is None:
         return F.lit(0)
-    return F.coalesce(F.floor((seconds - float(first)) * deliveries / float(last - first + 1)), F.lit(0))
+    number = F.floor((seconds - float(first)) * deliveries / float(last - first + 1))
+    return F.least(F.greatest(number, F.lit(0)), F.lit(deliveries - 1))
 
 
 def replay(rows: DataFrame, delivery: Column, job: Callable[[DataFrame], StreamingQuery]) -> None:

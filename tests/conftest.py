@@ -6,13 +6,20 @@ from pathlib import Path
 import pytest
 
 from daybook.session import start_session
+from daybook.sources.lines import CsvFolder
 from daybook.sources.warehouse import Warehouse
 from tests.awkward_bank import awkward_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Many tiny jobs gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = start_session("daybook-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -54,3 +61,16 @@ def empty_folder(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """A function that adds a file to a source folder and returns that folder."""
+    folder = tmp_path / "source"
+    folder.mkdir()
+
+    def add(name: str, *lines: str, encoding: str = "utf-8") -> CsvFolder:
+        (folder / name).write_bytes("\n".join(lines).encode(encoding))
+        return CsvFolder(spark, folder)
+
+    return add

@@ -1,13 +1,16 @@
 """Building small inputs, and comparing results with DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.ingest.layouts import Layout
 from daybook.schemas import TableSpec
 
 
@@ -23,6 +26,16 @@ def table(spark: SparkSession, spec: TableSpec, *rows: tuple) -> DataFrame:
     return frame.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in spec.fields))
 
 
+def header(layout: Layout) -> str:
+    return ";".join(layout.columns).upper()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows without their order, but with their repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
