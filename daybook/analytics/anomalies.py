@@ -77,7 +77,8 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         "amount_rub",
         *(_settled(surprise).alias(f"{respect}_surprise") for respect, surprise in surprises.items()),
     ).withColumn("score", _settled(sum(F.col(f"{respect}_surprise") for respect in surprises)))
-    greatest = F.greatest(*(F.expr(f"({respect}_surprise AS surprise, '{respect}' AS respect)") for respect in surprises))
+    named = (F.expr(f"({respect}_surprise AS surprise, '{respect}' AS respect)") for respect in surprises)
+    greatest = F.greatest(*named)
     ranked = running_totals(scored, [], [F.desc("score"), *POSTINGS.columns])
     return ranked.select(F.col("place").alias("rank"), *scored.columns, greatest["respect"].alias("main_reason"))
 

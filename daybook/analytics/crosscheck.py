@@ -33,7 +33,8 @@ _RANK_STEPS = "".join(
 FLOW_RANKS_SQL = f"""
 WITH edges AS MATERIALIZED (FROM ft_posting_f WHERE debet_account_rk <> credit_account_rk), scores_0 AS MATERIALIZED (
     SELECT account_rk, count(*) FILTER (account_rk = debet_account_rk) AS out_postings,
-           count(*) FILTER (account_rk = credit_account_rk) AS in_postings, (count(*) OVER ())::DOUBLE AS n, 1 / n AS score
+           count(*) FILTER (account_rk = credit_account_rk) AS in_postings,
+           (count(*) OVER ())::DOUBLE AS n, 1 / n AS score
     FROM (SELECT *, unnest([debet_account_rk, credit_account_rk]) AS account_rk FROM edges) GROUP BY account_rk
 ){_RANK_STEPS}
 SELECT account_rk, out_postings, in_postings, score FROM scores_20"""

@@ -27,7 +27,8 @@ def counterparty_counts(postings: DataFrame) -> DataFrame:
     """Per account, its exact number of ``legs`` and an estimate of how many other accounts it deals with."""
     other = F.when(F.col("counter_account_rk") != F.col("account_rk"), F.col("counter_account_rk"))
     distinct = F.theta_sketch_estimate(F.theta_sketch_agg(other, THETA_LOG_SIZE))
-    return posting_legs(postings).groupBy("account_rk").agg(F.count("*").alias("legs"), distinct.alias("counterparties"))
+    accounts = posting_legs(postings).groupBy("account_rk")
+    return accounts.agg(F.count("*").alias("legs"), distinct.alias("counterparties"))
 
 
 def active_account_counts(postings: DataFrame, period: Period) -> DataFrame:
@@ -44,7 +45,10 @@ def active_account_counts(postings: DataFrame, period: Period) -> DataFrame:
     counts = (
         posting_legs(postings.where(relevant.holds("oper_date")))
         .groupBy("oper_date")
-        .agg(F.count_if("is_credit").alias("postings"), F.theta_sketch_agg("account_rk", THETA_LOG_SIZE).alias("accounts"))
+        .agg(
+            F.count_if("is_credit").alias("postings"),
+            F.theta_sketch_agg("account_rk", THETA_LOG_SIZE).alias("accounts"),
+        )
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
         .groupBy(F.date_add("oper_date", age).alias("on_date"))
         .agg(

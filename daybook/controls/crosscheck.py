@@ -29,7 +29,8 @@ def _version_faults(table: str, entity: str) -> str:
     SELECT {entity}, first_day AS data_actual_date,
            CASE WHEN last_day < first_day THEN 'inverted' WHEN first_day <= reach THEN 'overlap'
                 WHEN first_day > reach + 1 THEN 'gap' END AS issue,
-           CASE issue WHEN 'inverted' THEN first_day - last_day WHEN 'overlap' THEN least(last_day, reach) - first_day + 1
+           CASE issue WHEN 'inverted' THEN first_day - last_day
+               WHEN 'overlap' THEN least(last_day, reach) - first_day + 1
                 ELSE first_day - reach - 1 END::INTEGER AS days
     FROM reached WHERE issue IS NOT NULL"""
 
@@ -73,7 +74,8 @@ SELECT account_rk, if(account_rk IN (SELECT account_rk FROM md_account_d), 'not_
        min(oper_date) AS first_date, max(oper_date) AS last_date
 FROM {LEGS} l
 WHERE NOT EXISTS (
-    FROM md_account_d a WHERE a.account_rk = l.account_rk AND oper_date BETWEEN data_actual_date AND data_actual_end_date
+    FROM md_account_d a WHERE a.account_rk = l.account_rk AND oper_date BETWEEN data_actual_date
+        AND data_actual_end_date
 )
 GROUP BY account_rk"""
 
@@ -130,7 +132,8 @@ DOUBLE_ENTRY_SQL = f"""
 WITH valued AS (
     SELECT oper_date, debet_amount, credit_amount, d.currency_rk = c.currency_rk AS one_currency,
            one_currency IS NOT NULL AND debet_amount IS NOT NULL AND credit_amount IS NOT NULL AS complete,
-           {roubles("debet_amount", "dr.reduced_cource")} AS debit, {roubles("credit_amount", "cr.reduced_cource")} AS credit
+           {roubles("debet_amount", "dr.reduced_cource")} AS debit,
+           {roubles("credit_amount", "cr.reduced_cource")} AS credit
     FROM {VALUED_POSTINGS}
 )
 SELECT oper_date, count(*) AS postings, count(*) FILTER (NOT complete) AS incomplete,
@@ -180,7 +183,8 @@ WITH debits AS (
 )
 SELECT sequence_no, oper_date, debet_account_rk, credit_account_rk, amount_rub,
        sum(amount_rub) OVER (ORDER BY sequence_no) AS cumulative_rub,
-       (floor(cumulative_rub)::HUGEINT // 1000000 - floor(cumulative_rub - amount_rub)::HUGEINT // 1000000)::BIGINT AS hits
+       (floor(cumulative_rub)::HUGEINT // 1000000 - floor(cumulative_rub - amount_rub)::HUGEINT // 1000000)::BIGINT
+           AS hits
 FROM numbered QUALIFY hits > 0"""
 
 ARRIVAL_LAGS_SQL = """

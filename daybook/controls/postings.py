@@ -102,7 +102,9 @@ def outsized_debits(postings: DataFrame, times_median: int = 20, min_debits: int
     )
 
 
-def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFrame, interval: int = 1_000_000) -> DataFrame:
+def monetary_unit_sample(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, interval: int = 1_000_000
+) -> DataFrame:
     """The postings in which the running total of all debits in roubles reaches a multiple of ``interval``.
 
     The postings are taken in a fixed order, so the sample can be repeated, and each one of at least

@@ -60,13 +60,15 @@ def rate_fallback_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def opening_balance_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """The opening balances that the balance mart loses on its first day or carries in the wrong currency."""
     data = Dataset(spark, folder)
-    return coverage.opening_exceptions(data.read(SOURCE_BALANCES), data.read(ACCOUNTS), data.read(RATES), MONTH.opening_day)
+    balances = data.read(SOURCE_BALANCES)
+    return coverage.opening_exceptions(balances, data.read(ACCOUNTS), data.read(RATES), MONTH.opening_day)
 
 
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts whose source balances of two month ends are not explained by the postings between them."""
     data = Dataset(spark, folder)
-    return reconciliation.balance_breaks(data.read(SOURCE_BALANCES), data.read(POSTINGS), data.read(ACCOUNTS), PREVIOUS_MONTH)
+    balances = data.read(SOURCE_BALANCES)
+    return reconciliation.balance_breaks(balances, data.read(POSTINGS), data.read(ACCOUNTS), PREVIOUS_MONTH)
 
 
 def double_entry_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,10 @@ def rule_differences(written: DataFrame, legacy: DataFrame) -> DataFrame:
     return (
         both.unpivot([*LINE, "is_legacy"], FORM101_AMOUNTS, "measure", "value")
         .groupBy(*LINE, "measure")
-        .agg(total(F.when(~is_legacy, value)).alias("written_value"), total(F.when(is_legacy, value)).alias("coded_value"))
+        .agg(
+            total(F.when(~is_legacy, value)).alias("written_value"),
+            total(F.when(is_legacy, value)).alias("coded_value"),
+        )
         .withColumn("difference", (F.col("coded_value") - F.col("written_value")).cast(MART_TOTAL))
         .where("difference != 0")
     )

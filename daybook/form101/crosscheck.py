@@ -62,7 +62,8 @@ def _legacy_amounts(figure: str, column: str) -> str:
 
 
 def _csv_field(name: str) -> str:
-    return f"""if(regexp_matches({name}::VARCHAR, '[;"\\r\\n]'), '"' || replace({name}::VARCHAR, '"', '""') || '"', {name}::VARCHAR)"""
+    text = f"{name}::VARCHAR"
+    return f"""if(regexp_matches({text}, '[;"\\r\\n]'), '"' || replace({text}, '"', '""') || '"', {text})"""
 
 
 REPORT_SQL = _report("2018-01-01", "2018-01-31")
@@ -113,7 +114,8 @@ QUALIFY file_name = max(file_name) OVER (PARTITION BY ledger_account, characteri
 
 ACCOUNT_DETAIL_SQL = f"""
 SELECT *, (balance_out - CASE characteristic WHEN 'А' THEN balance_in + turn_deb - turn_cre
-                                             WHEN 'П' THEN balance_in - turn_deb + turn_cre END)::DECIMAL(23,8) AS unexplained
+                                             WHEN 'П' THEN balance_in - turn_deb + turn_cre END)::DECIMAL(23,8)
+                                                 AS unexplained
 FROM {_figures()}"""
 
 SUBTOTALS_SQL = f"""
@@ -139,14 +141,16 @@ SELECT ledger_account, characteristic,
        (coalesce(f.turn_cre_total, 0) - coalesce(j.turn_cre_total, 0))::DECIMAL(23,8) AS credit_change
 FROM ({REPORT_SQL}) j FULL JOIN ({_NEXT_REPORT}) f USING (ledger_account, characteristic)"""
 
-_MEASURES = f"""chapter, ledger_account, characteristic, unnest({FORM101_AMOUNTS}) AS measure, unnest([{_each_amount("{amount}")}])"""
+_MEASURES = f"""chapter, ledger_account, characteristic,
+    unnest({FORM101_AMOUNTS}) AS measure, unnest([{_each_amount("{amount}")}])"""
 
 RULE_DIFFERENCES_SQL = f"""
 SELECT chapter, ledger_account, characteristic, measure,
        coalesce(written, 0) AS written_value, coalesce(coded, 0) AS coded_value,
        (coded_value - written_value)::DECIMAL(38,8) AS difference
 FROM (SELECT {_MEASURES} AS written FROM ({REPORT_SQL}))
-FULL JOIN (SELECT {_MEASURES} AS coded FROM ({LEGACY_REPORT_SQL})) USING (chapter, ledger_account, characteristic, measure)
+FULL JOIN (SELECT {_MEASURES} AS coded FROM ({LEGACY_REPORT_SQL}))
+    USING (chapter, ledger_account, characteristic, measure)
 WHERE difference <> 0"""
 
 CHART_MAPPING_SQL = f"""

@@ -24,7 +24,8 @@ def _report(data: Dataset, rules: Rules = Rules.WRITTEN) -> DataFrame:
 
 
 def _store_report(run: Run, data: Dataset, report_date: date = REPORT_DATE, rules: Rules = Rules.WRITTEN) -> None:
-    fill_form101(run, report_date, rules, MartViews(data, Period(MONTH.first, Period.reported_on(report_date).last), rules))
+    days = Period(MONTH.first, Period.reported_on(report_date).last)
+    fill_form101(run, report_date, rules, MartViews(data, days, rules))
 
 
 def f101_month(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -113,7 +114,8 @@ def f101_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def f101_period_change(spark: SparkSession, folder: str) -> DataFrame:
     """The next month's report against this month's, showing the lines that do not open where they closed."""
     marts = MartViews(Dataset(spark, folder), BOTH_MONTHS)
-    return analysis.period_change(build_form101(marts, MONTH).union(build_form101(marts, NEXT_MONTH)), MONTH, NEXT_MONTH)
+    reports = build_form101(marts, MONTH).union(build_form101(marts, NEXT_MONTH))
+    return analysis.period_change(reports, MONTH, NEXT_MONTH)
 
 
 def f101_rules_compared(spark: SparkSession, folder: str) -> DataFrame:

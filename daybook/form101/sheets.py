@@ -78,7 +78,7 @@ def corrections(lines: DataFrame) -> DataFrame:
 
 def corrected(report: DataFrame, edits: DataFrame) -> DataFrame:
     """The report with :func:`corrections` applied. Totals are not recomputed."""
-    by_row = edits.groupBy(*_KEY).agg(F.map_from_entries(F.collect_list(F.struct("measure", "copy_value"))).alias("edits"))
+    by_row = edits.groupBy(*_KEY).agg(F.expr("map_from_entries(collect_list((measure, copy_value))) AS edits"))
     return report.join(by_row, _KEY, "left").select(
         *_KEY, *(F.coalesce(F.col("edits")[name], name).alias(name) for name in FORM101_AMOUNTS)
     )
@@ -86,9 +86,10 @@ def corrected(report: DataFrame, edits: DataFrame) -> DataFrame:
 
 def effective_corrections(report: DataFrame, edits: DataFrame) -> DataFrame:
     """The :func:`corrections` that change a figure of the report, with both values."""
+    amounts = F.map_from_arrays(F.lit(FORM101_AMOUNTS), F.array(*FORM101_AMOUNTS))
     return (
         report.join(edits, _KEY)
-        .withColumn("report_value", F.map_from_arrays(F.lit(FORM101_AMOUNTS), F.array(*FORM101_AMOUNTS))[F.col("measure")])
+        .withColumn("report_value", amounts[F.col("measure")])
         .where("copy_value != report_value")
         .withColumn("difference", (F.col("copy_value") - F.col("report_value")).cast(MART_TOTAL))
         .select(*_KEY, "measure", "report_value", "copy_value", "difference", "file_name", "line_no")

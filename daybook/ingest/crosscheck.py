@@ -59,15 +59,19 @@ def delivery(name: str, source: str, layout: Layout) -> str:
     """CTEs ``<name>_lines``, ``_typed`` (data lines), ``_files`` (verdicts) and ``_accepted`` (their lines)."""
     columns, key = layout.columns, list(layout.table.key)
     by_name = layout.header is not Header.ALL_IN_ORDER
-    texts = [f"fields[list_position(header, '{column}')]" if by_name else f"fields[{n}]" for n, column in enumerate(columns, 1)]
+    places = [f"list_position(header, '{name}')" if by_name else n for n, name in enumerate(columns, 1)]
+    texts = [f"fields[{place}]" for place in places]
     values = ", ".join(f"{_value(text, field, layout)} AS {field.name}" for text, field in zip(texts, layout.fields))
     valid = " AND ".join(
-        f"({field.name} IS NOT NULL OR {text} IS NULL AND {not field.required})" for text, field in zip(texts, layout.fields)
+        f"({field.name} IS NOT NULL OR {text} IS NULL AND {not field.required})"
+        for text, field in zip(texts, layout.fields)
     )
     header_ok = {
         Header.ALL_IN_ORDER: f"header = {columns}",
         Header.ALL_IN_ANY_ORDER: f"list_sort(header) = {sorted(columns)}",
-        Header.KEY_AND_ANY_OTHERS: f"len(list_intersect(header, {columns})) = len(header) AND list_has_all(header, {key})",
+        Header.KEY_AND_ANY_OTHERS: (
+            f"len(list_intersect(header, {columns})) = len(header) AND list_has_all(header, {key})"
+        ),
     }[layout.header]
     repeats = f"count(*) - count(DISTINCT ({', '.join(key)}))" if layout.unique_keys else "0"
     return f"""{_lines(f"{name}_lines", source, layout.encoding_fallback)},
@@ -81,7 +85,8 @@ def delivery(name: str, source: str, layout: Layout) -> str:
     ), {name}_files AS (
         SELECT file_name, header, coalesce({header_ok}, false) AS header_ok,
                coalesce(total, 0) AS data_lines, coalesce(bad, 0) AS bad_lines,
-               header_ok AND bad_lines = 0 AND coalesce(repeats, 0) = 0 AND (utf8 OR {layout.encoding_fallback}) AS accepted
+               header_ok AND bad_lines = 0 AND coalesce(repeats, 0) = 0 AND (utf8 OR {layout.encoding_fallback})
+                   AS accepted
         FROM (SELECT DISTINCT file_name, utf8 FROM {name}_lines)
         LEFT JOIN {name}_headers USING (file_name)
         LEFT JOIN (SELECT file_name, count(*) AS total, count(*) FILTER (NOT good) AS bad, {repeats} AS repeats
@@ -112,8 +117,7 @@ def _upserted(source: str, layout: Layout) -> str:
 def _overlaid(layout: Layout) -> str:
     spec = layout.table
     latest = ", ".join(
-        name if name in spec.key else f"last({name} ORDER BY file_name) FILTER (list_contains(header, '{name}')) AS {name}"
-        for name in spec.columns
+        f"last({name} ORDER BY file_name) FILTER (list_contains(header, '{name}')) AS {name}" for name in spec.columns
     )
     return f"""
     WITH {delivery("new", _lookup_files(layout), layout)}
@@ -207,7 +211,8 @@ SELECT file_name, line_no, reason FROM judged WHERE reason IS NOT NULL"""
 
 DECODED_LINES_SQL = " UNION ALL ".join(
     f"""(WITH {_lines("decoded", source, fallback=True)}
-    SELECT '{source}' AS source, file_name, line_no, if(utf8, 'utf-8', 'windows-1252') AS encoding, text FROM decoded)"""
+    SELECT '{source}' AS source, file_name, line_no, if(utf8, 'utf-8', 'windows-1252') AS encoding, text
+    FROM decoded)"""
     for source in ("account_lines", "lookup_lines")
 )
 
@@ -217,12 +222,15 @@ WITH {_lines("split", "balance_lines")}, cells AS (
     FROM split WHERE is_data
 ), judged AS (
     SELECT *, {_date("written", "DD.MM.YYYY")} AS day,
-           count(written) OVER file_column > 0 AND count(day) OVER file_column = count(written) OVER file_column AS converted
+           count(written) OVER file_column > 0 AND count(day) OVER file_column = count(written) OVER file_column
+               AS converted
     FROM cells WINDOW file_column AS (PARTITION BY file_name, position)
 )
-SELECT file_name, line_no, position, if(converted, strftime(day, '%Y-%m-%d'), written) AS value, converted FROM judged"""
+SELECT file_name, line_no, position, if(converted, strftime(day, '%Y-%m-%d'), written) AS value, converted
+FROM judged"""
 
-DATE_FORMATS_SQL = f"{_date_formats('posting_lines', 'oper_date')} UNION ALL {_date_formats('balance_lines', 'on_date')}"
+DATE_FORMATS_SQL = f"""
+{_date_formats("posting_lines", "oper_date")} UNION ALL {_date_formats("balance_lines", "on_date")}"""
 
 PRECHECK_SQL = " UNION ALL ".join(_precheck(source, layout) for source, layout, _ in DETAIL_LOADS[:3])
 

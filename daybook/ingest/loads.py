@@ -15,7 +15,7 @@ from daybook.ingest.parsing import Delivery, first_lines
 from daybook.operators.merge import overlay, union_all
 from daybook.runs import Run, StepError, step
 from daybook.schemas import POSTING_COLUMNS, TRACED_POSTINGS, Field, TableSpec
-from daybook.scratch import observed, stage
+from daybook.scratch import observed, stage, staging_scope
 from daybook.sources.lines import LineSource
 from daybook.sources.table import Table
 from daybook.sources.warehouse import Warehouse
@@ -71,9 +71,11 @@ def load_files(run: Run, source: LineSource, layout: Layout, strict: bool = Fals
     A file with any fault is refused whole and changes nothing. If ``strict``, it also fails the load.
     """
 
+    @staging_scope()
     def attempt() -> dict[str, Any]:
         delivery = Delivery(source.lines(layout.file_prefix), layout)
-        verdicts, figures = record_verdicts(run.warehouse.table(file_log(layout.step)), run.run_id, delivery.verdicts())
+        log = run.warehouse.table(file_log(layout.step))
+        verdicts, figures = record_verdicts(log, run.run_id, delivery.verdicts())
         if strict and figures["files_refused"]:
             message = f"{figures['files_refused']} file(s) refused, the first of them {figures['refused_file']}"
             raise StepError(message, refused_file=figures["refused_file"])
@@ -119,15 +121,15 @@ def logged_load_figures(warehouse: Warehouse, run_id: int) -> DataFrame:
 
 
 @step(POSTING_FILES.step)
+@staging_scope()
 def load_good_postings(run: Run, source: LineSource) -> dict[str, int]:
     """Replace the postings with every good line, and put the bad lines into quarantine."""
     parsed = Delivery(source.lines(POSTING_FILES.file_prefix), POSTING_FILES).parsed
-    is_bad = F.col("fault").isNotNull()
-    raw_text = F.when(is_bad, F.make_valid_utf8("text")).alias("line")
-    with stage(parsed.select("file_name", "line_no", "fault", raw_text, *POSTING_COLUMNS)) as lines:
-        bad = lines.rows.where(is_bad).withColumnRenamed("fault", "reason").replace(_QUARANTINE_REASONS, subset="reason")
-        good = with_missing_columns(lines.rows.where(~is_bad), TRACED_POSTINGS)
-        return {
-            "quarantined": run.warehouse.table(QUARANTINE).overwrite(bad),
-            "row_count": run.warehouse.table(TRACED_POSTINGS).overwrite(good),
-        }
+    raw_text = "if(fault IS NULL, NULL, make_valid_utf8(text)) AS line"
+    lines = stage(parsed.selectExpr("file_name", "line_no", "fault AS reason", raw_text, *POSTING_COLUMNS)).rows
+    bad = lines.where("reason IS NOT NULL").replace(_QUARANTINE_REASONS, subset="reason")
+    good = with_missing_columns(lines.where("reason IS NULL"), TRACED_POSTINGS)
+    return {
+        "quarantined": run.warehouse.table(QUARANTINE).overwrite(bad),
+        "row_count": run.warehouse.table(TRACED_POSTINGS).overwrite(good),
+    }

@@ -141,7 +141,11 @@ class Delivery:
         if self._by_name:
             files = files.withColumn("places", self._places)
         lines = self.join_files(self.lines.where(is_data_line()), files, "inner")
-        typed = self._with_texts(lines.withColumn("text", self._text))
+        text = self._text
+        if all(field.type != "string" for field in self.layout.fields):
+            # In good dates and numbers, a quote can only be one that encloses them.
+            text = F.replace(text, F.lit('"'))
+        typed = self._with_texts(lines.withColumn("text", text))
         header = ["header"] if self.layout.header is Header.KEY_AND_ANY_OTHERS else []
         return typed.withColumns(self._values).selectExpr("file_name", "line_no", *self.layout.columns, *header)
 

@@ -41,7 +41,7 @@ def balance_runs(accounts: DataFrame, opening: DataFrame, period: Period) -> Dat
     """
     stretches = monthly_timeline(accounts, ACCOUNT_HISTORY, period.months())
     runs = with_run_start(stretches, "account_rk", is_typed(previous("char_type", "account_rk")))
-    eve = opening.selectExpr("account_rk", f"CAST(balance_out AS {AMOUNT}) AS opening", "balance_out_rub AS opening_rub")
+    eve = opening.selectExpr("account_rk", f"CAST(balance_out AS {AMOUNT}) opening", "balance_out_rub opening_rub")
     return runs.join(eve.hint("merge"), "account_rk", "left")
 
 
@@ -77,10 +77,11 @@ def balance_stretches(events: DataFrame, period: Period) -> DataFrame:
         for name, added in changes.items()
     }
     until_next_event = F.least("valid_to", F.date_sub(F.lead("on_date").over(run), 1))
+    stretch = ["account_rk", "on_date AS valid_from", "valid_to"]
     return (
         events.withColumns(balances | {"valid_to": until_next_event})
         .where("on_date <= valid_to")
-        .selectExpr("account_rk", "on_date AS valid_from", "valid_to", *balances, *ACCOUNT_ATTRIBUTES, *TURNOVER_AMOUNTS)
+        .selectExpr(*stretch, *balances, *ACCOUNT_ATTRIBUTES, *TURNOVER_AMOUNTS)
     )
 
 

@@ -92,7 +92,8 @@ def restate_late_postings(run: Run, period: Period, closed_at: datetime) -> int:
         "NOT (balance_before <=> balance_after AND balance_rub_before <=> balance_rub_after)"
     )
     recorded = _record(run, RESTATED_BALANCES, changes)
-    return warehouse.table(BALANCE_MART).upsert(recorded.withColumns({name: F.col(new) for name, new in restated.items()}))
+    after = recorded.withColumnsRenamed({new: name for name, new in restated.items()})
+    return warehouse.table(BALANCE_MART).upsert(after)
 
 
 @step("revalue_turnover")

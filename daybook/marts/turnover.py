@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import DEFAULT_RATE, cent_total, exact_roubles, in_roubles, total
+from daybook.functions.accounting import DEFAULT_RATE, cent_total, in_roubles
 from daybook.marts.legs import by_account_day, daily_sums, posting_legs
 from daybook.marts.valuation import CURRENCY_DAY, daily_rates, with_rate
 from daybook.operators.versions import join_in_force
@@ -24,7 +24,9 @@ class Rules(Enum):
     LEGACY = "legacy"
 
 
-def daily_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period | None = None) -> DataFrame:
+def daily_turnover(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period | None = None
+) -> DataFrame:
     """The turnover mart's rows for ``period``, or for all booked days.
 
     An account has a row on the days on which it has postings and is in force. Each side sums the
@@ -62,15 +64,15 @@ def legacy_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     touches = legs.where("is_credit OR account_rk != counter_account_rk")
     sums = by_account_day(touches).agg(*(cent_total(name).alias(name) for name in SIDE_AMOUNTS))
     versions = accounts.groupBy("account_rk", "currency_rk").agg(F.count("*").cast("int").alias("versions"))
-    copies = "int(versions * coalesce(covering_rows, 1))"
-    summed_rates = f"versions * coalesce(rate_sum, {DEFAULT_RATE})"
-    return (
+    factors = (
         sums.join(versions, "account_rk")
         .join(daily_rates(rates, period.months()), CURRENCY_DAY, "left")
-        .groupBy(*TURNOVER_MART.key)
+        .groupBy(*sums.columns)
         .agg(
-            *(cent_total(f"{name} * {copies}").cast(MART_AMOUNT).alias(name) for name in SIDE_AMOUNTS),
-            *(total(exact_roubles(name, summed_rates)).alias(f"{name}_rub") for name in SIDE_AMOUNTS),
+            F.expr("int(sum(versions * coalesce(covering_rows, 1))) AS copies"),
+            F.expr(f"sum(versions * coalesce(rate_sum, {DEFAULT_RATE})) AS rate"),
         )
-        .select(*TURNOVER_MART.columns)
     )
+    as_booked = {name: F.expr(f"CAST({name} * copies AS {MART_AMOUNT})") for name in SIDE_AMOUNTS}
+    valued = {f"{name}_rub": in_roubles(name) for name in SIDE_AMOUNTS}
+    return factors.withColumns(as_booked | valued).selectExpr(*TURNOVER_MART.columns)

@@ -87,7 +87,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         )
         even = 1 / max(nodes.figures["count"], 1)
         pool = F.lit(nodes.figures["pool"])
-        lumps = nodes.rows.select(F.col("node").alias("target"), F.when(is_sink, pool).otherwise(F.col("node")).alias("lump"))
+        lump = F.when(is_sink, pool).otherwise(F.col("node"))
+        lumps = nodes.rows.select(F.col("node").alias("target"), lump.alias("lump"))
         from_pool = lumps.withColumns(
             {"source": pool, "share": F.lit(even if nodes.figures["sinks"] else 0.0), "jump": F.lit(even)}
         )
@@ -132,6 +133,7 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     busy_sources, busy_targets = BusyKeys(edges, "source"), BusyKeys(edges, "target")
     figures = {"reached": F.count("*"), "improved": F.count_if("improved")}
     time, arrival = F.col("time"), F.col("arrival")
+    no_earlier = time >= arrival
 
     state = stage(starts.withColumn("improved", F.lit(True)), **figures)
     for iteration in count(1):
@@ -142,11 +144,11 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 # Most edges soon arrive no earlier than their target is known to be reached.
                 known = state.rows.select(F.col("node").alias("target"), arrival)
                 size = state.figures["reached"] * _NODE_BYTES
-                useful = join_skewed(edges, known, ["target"], "left_anti", time >= arrival, size=size, busy=busy_targets)
+                useful = join_skewed(edges, known, ["target"], "left_anti", no_earlier, size=size, busy=busy_targets)
                 edges = stage(useful).rows
             frontier = state.rows.where("improved").select(F.col("node").alias("source"), arrival)
             size = state.figures["improved"] * _NODE_BYTES
-            taken = join_skewed(edges, frontier, ["source"], "left_semi", time >= arrival, size=size, busy=busy_sources)
+            taken = join_skewed(edges, frontier, ["source"], "left_semi", no_earlier, size=size, busy=busy_sources)
             earliest = F.least(F.min(arrival), F.min(time))
             updated = (
                 union_all(state.rows, taken.select(F.col("target").alias("node"), time))

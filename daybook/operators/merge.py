@@ -18,7 +18,9 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return changes.select(*stored.columns).unionByName(untouched)
 
 
-def fold_in(stored: DataFrame, changes: DataFrame, key: Sequence[str], fold: Callable[[GroupedData], DataFrame]) -> DataFrame:
+def fold_in(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], fold: Callable[[GroupedData], DataFrame]
+) -> DataFrame:
     """``stored`` with ``changes`` worked in: ``fold`` aggregates a changed key's old and new row into one."""
     touched = stored.join(changes, list(key), "left_semi")
     untouched = stored.join(changes, list(key), "left_anti")

@@ -1,4 +1,4 @@
-"""The daily job's results and the log reports stated in plain DuckDB SQL. The tests compare the Spark jobs with these."""
+"""The daily job's results and the log reports in plain DuckDB SQL. The tests compare the Spark jobs with these."""
 
 from daybook.form101.crosscheck import REPORT_SQL
 from daybook.ingest.crosscheck import DETAIL_LOADS
@@ -37,7 +37,8 @@ CONTROL_TOTALS_SQL = _after_loading(
 )
 
 _ATTEMPTS = """attempts AS (
-    SELECT *, lower(event_status) AS status, nullif(error_message, 'None') AS error FROM (SELECT DISTINCT * FROM etl_log)
+    SELECT *, lower(event_status) AS status, nullif(error_message, 'None') AS error
+    FROM (SELECT DISTINCT * FROM etl_log)
 )"""
 
 RUN_SUMMARIES_SQL = f"""

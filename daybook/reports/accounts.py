@@ -22,9 +22,8 @@ def statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, per
     ``opening`` holds the balances of the day before. Each day's last ``running_balance`` is that of the
     balance mart. The statement of a very busy account is computed in slices, side by side.
     """
-    legs = posting_legs(postings.where(period.holds("oper_date"))).select(
-        "account_rk", "oper_date", "received_at", "side", "counter_account_rk", or_zero("amount").alias("amount"), "is_credit"
-    )
+    legs = posting_legs(postings.where(period.holds("oper_date"))).withColumn("amount", or_zero("amount"))
+    legs = legs.selectExpr("account_rk", "oper_date", "received_at", "side", "counter_account_rk", "amount")
     carried_in = F.when(F.col("run_start") == period.first, F.col("opening"))
     runs = balance_runs(accounts, opening, period).select(
         "account_rk", "valid_from", "valid_to", "run_start", "char_type", or_zero(carried_in).alias("carried_in")
@@ -32,10 +31,11 @@ def statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, per
     busy = BusyKeys(legs, "account_rk")
     in_force = F.col("oper_date").between(F.col("valid_from"), F.col("valid_to"))
     size = estimated_bytes(accounts) * len(period.months())
-    entries = join_skewed(legs, runs, ["account_rk"], where=in_force, size=size, busy=busy).drop("valid_from", "valid_to")
+    entries = join_skewed(legs, runs, ["account_rk"], where=in_force, size=size, busy=busy)
+    entries = entries.drop("valid_from", "valid_to")
 
     order = ["oper_date", F.asc_nulls_last("received_at"), "side", "counter_account_rk", "amount"]
-    change = balance_change("if(is_credit, -amount, amount)")
+    change = balance_change("if(side = 'credit', -amount, amount)")
     numbered = running_totals(entries, ["account_rk"], order, {"moved": change}, restart_on=["run_start"], busy=busy)
     return numbered.select(
         "account_rk",

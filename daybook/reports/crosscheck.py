@@ -29,7 +29,8 @@ WITH positions AS (
            coalesce(sum(balance_out) FILTER (char_type = 'П'), 0)::DECIMAL(23,8) AS liabilities
     FROM {_MONTH_BALANCES} WHERE balance_out IS NOT NULL GROUP BY ALL
 )
-SELECT on_date, p.currency_rk, code_iso_char, assets, liabilities, (assets - liabilities)::DECIMAL(23,8) AS net_position,
+SELECT on_date, p.currency_rk, code_iso_char, assets, liabilities,
+       (assets - liabilities)::DECIMAL(23,8) AS net_position,
        ({roubles("assets - liabilities")})::DECIMAL(23,8) AS net_position_rub
 FROM positions p
 LEFT JOIN {in_force("md_currency_d", "currency_rk", "p.currency_rk", "p.on_date")} c ON true
@@ -68,7 +69,8 @@ FROM {turnover("IS NOT NULL")} GROUP BY ALL"""
 TURNOVER_RULES_SQL = f"""
 SELECT account_rk, count(w.credit_amount) AS written_days, count(c.credit_amount) AS coded_days,
        count(*) FILTER ((w.credit_amount, w.credit_amount_rub, w.debet_amount, w.debet_amount_rub)
-           IS DISTINCT FROM (c.credit_amount, c.credit_amount_rub, c.debet_amount, c.debet_amount_rub)) AS differing_days,
+           IS DISTINCT FROM (c.credit_amount, c.credit_amount_rub, c.debet_amount, c.debet_amount_rub)
+       ) AS differing_days,
        coalesce(sum(w.credit_amount_rub), 0)::DECIMAL(23,8) AS written_credit_rub,
        coalesce(sum(c.credit_amount_rub), 0)::DECIMAL(23,8) AS coded_credit_rub,
        coalesce(sum(w.debet_amount_rub), 0)::DECIMAL(23,8) AS written_debit_rub,
@@ -83,17 +85,19 @@ WITH sums AS (
 )
 SELECT ledger_account,
        (row_number() OVER (PARTITION BY ledger_account ORDER BY turnover_rub DESC, account_rk))::INTEGER AS place,
-       account_rk, turnover_rub, turnover_rub::DOUBLE / (sum(turnover_rub) OVER (PARTITION BY ledger_account))::DOUBLE AS share
+       account_rk, turnover_rub,
+       turnover_rub::DOUBLE / (sum(turnover_rub) OVER (PARTITION BY ledger_account))::DOUBLE AS share
 FROM sums QUALIFY place <= 10"""
 
 CORRESPONDENCE_SQL = f"""
 SELECT date_trunc('month', oper_date)::DATE AS from_date,
-       coalesce(left(d.account_number, 5), '?') AS debit_ledger, coalesce(left(c.account_number, 5), '?') AS credit_ledger,
+       coalesce(left(d.account_number, 5), '?') AS debit_ledger,
+       coalesce(left(c.account_number, 5), '?') AS credit_ledger,
        count(*) AS postings,
-       coalesce(sum({roubles("debet_amount", "dr.reduced_cource")}) FILTER (d.account_rk IS NOT NULL), 0)::DECIMAL(23,8)
-           AS debit_rub,
-       coalesce(sum({roubles("credit_amount", "cr.reduced_cource")}) FILTER (c.account_rk IS NOT NULL), 0)::DECIMAL(23,8)
-           AS credit_rub
+       coalesce(sum({roubles("debet_amount", "dr.reduced_cource")}) FILTER (d.account_rk IS NOT NULL), 0)
+           ::DECIMAL(23,8) AS debit_rub,
+       coalesce(sum({roubles("credit_amount", "cr.reduced_cource")}) FILTER (c.account_rk IS NOT NULL), 0)
+           ::DECIMAL(23,8) AS credit_rub
 FROM {VALUED_POSTINGS} GROUP BY ALL"""
 
 STATEMENTS_SQL = f"""
@@ -124,4 +128,6 @@ SELECT a.account_rk, account_number, currency_code,
        (SELECT balance_out FROM ft_balance_f b WHERE b.account_rk = a.account_rk AND on_date <= day
         ORDER BY on_date DESC LIMIT 1) AS last_balance
 FROM established a JOIN {version("a.account_rk", "a.day")} v ON true
-WHERE a.account_rk NOT IN (SELECT account_rk FROM legs WHERE oper_date BETWEEN DATE '2017-12-31' AND DATE '2018-02-28')"""
+WHERE a.account_rk NOT IN (
+    SELECT account_rk FROM legs WHERE oper_date BETWEEN DATE '2017-12-31' AND DATE '2018-02-28'
+)"""

@@ -22,7 +22,8 @@ def trial_balance_daily(spark: SparkSession, folder: str, period: Period = MONTH
 def currency_position(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The bank's position in each currency on each day, and its value in roubles."""
     data = Dataset(spark, folder)
-    return balances.currency_positions(MartViews(data, period).stretches, data.read(CURRENCIES), data.read(RATES), period)
+    stretches = MartViews(data, period).stretches
+    return balances.currency_positions(stretches, data.read(CURRENCIES), data.read(RATES), period)
 
 
 def fx_revaluation(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:

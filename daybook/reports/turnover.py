@@ -62,7 +62,8 @@ def top_accounts(turnover: DataFrame, places: int = 10) -> DataFrame:
         .agg(total(F.col("credit_amount_rub") + F.col("debet_amount_rub")).alias("turnover_rub"))
         .where(amount > 0)
         .withColumn("_part", F.spark_partition_id())
-        .withColumns({"place": F.row_number().over(in_task.orderBy(*order)), "_part_total": F.sum(amount).over(in_task)})
+        .withColumn("_part_total", F.sum(amount).over(in_task))
+        .withColumn("place", F.row_number().over(in_task.orderBy(*order)))
         .where(F.col("place") <= places)
     )
     ledger_total = F.sum(F.when(F.col("place") == 1, F.col("_part_total"))).over(in_ledger)

@@ -22,6 +22,7 @@ RUN_FINISHED = "run_finished"
 # A step reports the rows it handled, or a mapping of figures with "row_count" among them.
 Outcome = int | Mapping[str, Any] | None
 Arguments = ParamSpec("Arguments")
+Step = Callable[Concatenate["Run", Arguments], Outcome]
 
 
 class StepError(Exception):
@@ -90,7 +91,9 @@ class Run:
         self._attempts[name] += 1
         return Attempt(name, self._attempts[name], datetime.now().isoformat())
 
-    def _end(self, attempt: Attempt, seconds: float, status: str, outcome: Outcome = None, error: str | None = None) -> None:
+    def _end(
+        self, attempt: Attempt, seconds: float, status: str, outcome: Outcome = None, error: str | None = None
+    ) -> None:
         # The end follows from a monotonic clock, so it is never before the start.
         ended = datetime.fromisoformat(attempt.execution_datetime) + timedelta(seconds=seconds)
         details = dict(outcome) if isinstance(outcome, Mapping) else {"row_count": outcome}
@@ -142,10 +145,10 @@ def _unfinished_run_id(warehouse: Warehouse, identity: dict[str, str]) -> int |
     return None if any(attempt.event_name == RUN_FINISHED for attempt in log.attempts(last)) else last
 
 
-def step(name: str) -> Callable[[Callable[Concatenate[Run, Arguments], Outcome]], Callable[Concatenate[Run, Arguments], None]]:
-    """Make a function whose first argument is a run a step of that run."""
+def step(name: str) -> Callable[[Step[Arguments]], Step[Arguments]]:
+    """Make a function whose first argument is a run a step of that run. Its outcome goes to the log."""
 
-    def decorate(action: Callable[Concatenate[Run, Arguments], Outcome]) -> Callable[Concatenate[Run, Arguments], None]:
+    def decorate(action: Step[Arguments]) -> Step[Arguments]:
         @wraps(action)
         def as_step(run: Run, *args: Arguments.args, **kwargs: Arguments.kwargs) -> None:
             run.step(name, lambda: action(run, *args, **kwargs))

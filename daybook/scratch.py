@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +15,8 @@ from daybook.paths import StoragePath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -52,10 +57,21 @@ class Staged:
 def stage(rows: DataFrame, **aggregates: Column) -> Staged:
     """Compute ``rows`` once and read them back from storage.
 
-    This cuts their lineage and gives Spark their true size to plan joins with.
+    This cuts their lineage and gives Spark their true size to plan joins with. The files stay until they
+    are discarded, the enclosing :func:`staging_scope` ends, or the application does.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
+    if scope := _scope.get():
+        scope.push(folder)
     rows, observation = observed(rows, **aggregates) if aggregates else (rows, None)
     rows.write.mode("append").parquet(str(folder))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
     return Staged(stored, observation.get if observation else {}, folder)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """At the end of the block, discard what this thread has staged in it. No result may still depend on that."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from daybook.operators.joins import measured
+from daybook.schemas import POSTINGS
 from daybook.scratch import stage
 
 
@@ -31,7 +32,11 @@ class CsvFolder:
         return self._folder
 
     def lines(self, table_name: str) -> DataFrame:
-        return numbered_lines(self._scan(self._spark.read, table_name))
+        """The lines of a table's files. Postings must have a file, since loading none would empty their table."""
+        scan = self._scan(self._spark.read, table_name)
+        if table_name == POSTINGS.name and scan.isEmpty():
+            raise FileNotFoundError(f"{self._folder} has no {table_name}*.csv with at least a header")
+        return numbered_lines(scan)
 
     def stream(self, table_name: str, files_per_batch: int = 1000) -> DataFrame:
         """The lines of a table's files as they land. :func:`numbered_lines` completes each batch."""

@@ -77,7 +77,8 @@ class StepLog:
     def add(self, run_id: int, attempt: Attempt) -> None:
         """Record that an attempt has begun or, if it has a status, how it has ended."""
         prefix = "" if attempt.event_status else _BEGUN
-        (self._run_folder(run_id) / f"{prefix}{attempt.event_name}-{attempt.attempt}.json").publish_json(asdict(attempt))
+        name = f"{prefix}{attempt.event_name}-{attempt.attempt}.json"
+        (self._run_folder(run_id) / name).publish_json(asdict(attempt))
 
     def attempts(self, run_id: int) -> list[Attempt]:
         """The attempts of a run, those that began and never ended included."""

@@ -13,6 +13,7 @@ removed, so a reader that started on the old state can finish. A table takes one
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -61,8 +62,12 @@ class Table:
         self._attached = attached
 
     def last_commit(self) -> Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**(self._commits / names[-1]).read_json()) if names else Commit()
+        # Versions have no gaps, so a few probes find the last one. A stream leaves too many to list.
+        limit = 1
+        while self._commit_path(limit).exists():
+            limit *= 2
+        missing = bisect_left(range(limit), True, limit // 2 + 1, key=lambda n: not self._commit_path(n).exists())
+        return Commit(**self._commit_path(missing - 1).read_json()) if missing > 1 else Commit()
 
     def create_if_missing(self) -> None:
         if not self._attached and not self.last_commit().version:
@@ -84,7 +89,9 @@ class Table:
         """Replace everything."""
         return self._change(self.last_commit(), self._gathered(rows), None, marks)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Any], marks: Marks | None = None, gather: bool = True) -> int:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Any], marks: Marks | None = None, gather: bool = True
+    ) -> int:
         """Replace these partitions, clearing those without new rows. Rows of other partitions are added.
 
         Turn ``gather`` off to save a shuffle where every task holds a large part of every partition.
@@ -175,7 +182,10 @@ class Table:
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
     def _publish(self, commit: Commit) -> None:
-        (self._commits / f"{commit.version:012d}.json").publish_json(asdict(commit))
+        self._commit_path(commit.version).publish_json(asdict(commit))
+
+    def _commit_path(self, version: int) -> StoragePath:
+        return self._commits / f"{version:012d}.json"
 
 
 def _names(partitions: Iterable[Any] | None) -> list[str] | None:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.scratch import staging_scope
 from daybook.sources.table import Marks, Table
 from daybook.sources.warehouse import Warehouse
 
@@ -50,9 +51,14 @@ def start(
     With an ``interval`` such as "1 minute" the query runs until it is stopped. Without one it takes
     what has arrived and ends.
     """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        with staging_scope():
+            apply(Batch(name, batch_id, rows))
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.root / "checkpoints" / name))
-        .foreachBatch(lambda rows, batch_id: apply(Batch(name, batch_id, rows)))
+        .foreachBatch(on_batch)
     )
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

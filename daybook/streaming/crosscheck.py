@@ -20,15 +20,18 @@ FROM (
 
 BURSTS_SQL = f"""
 WITH arrivals AS (
-    SELECT {POSTING_VALUES}, received_at, count(*) AS copies FROM ft_posting_f WHERE received_at IS NOT NULL GROUP BY ALL
+    SELECT {POSTING_VALUES}, received_at, count(*) AS copies FROM ft_posting_f
+    WHERE received_at IS NOT NULL GROUP BY ALL
 ), marked AS (
     SELECT *, received_at > lag(received_at) OVER (PARTITION BY {POSTING_VALUES} ORDER BY received_at) + INTERVAL 2 HOUR
         AS after_pause
     FROM arrivals
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY {POSTING_VALUES} ORDER BY received_at) AS burst FROM marked
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY {POSTING_VALUES} ORDER BY received_at) AS burst
+    FROM marked
 )
-SELECT {POSTING_VALUES}, min(received_at) AS first_received, max(received_at) AS last_received, sum(copies)::BIGINT AS copies
+SELECT {POSTING_VALUES}, min(received_at) AS first_received, max(received_at) AS last_received,
+       sum(copies)::BIGINT AS copies
 FROM numbered GROUP BY {POSTING_VALUES}, burst"""
 
 HOURLY_INTAKE_SQL = f"""

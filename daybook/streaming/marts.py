@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.accounting import balance_change, is_typed, or_zero
+from daybook.functions.accounting import balance_change, is_typed
 from daybook.marts.legs import account_days
 from daybook.marts.turnover import SIDE_AMOUNTS, daily_turnover, with_roubles
 from daybook.operators.merge import fold_in
@@ -34,7 +34,12 @@ from daybook.streaming.batches import Batch, start
 LIVE_BALANCES = TableSpec(
     "dm",
     "dm_account_balance_live",
-    (Field("account_rk", "bigint"), Field("balance", AMOUNT_TOTAL), Field("legs", "bigint"), Field("last_oper_date", "date")),
+    (
+        Field("account_rk", "bigint"),
+        Field("balance", AMOUNT_TOTAL),
+        Field("legs", "bigint"),
+        Field("last_oper_date", "date"),
+    ),
     key=("account_rk",),
 )
 
@@ -47,8 +52,8 @@ def maintain_turnover(postings: DataFrame, warehouse: Warehouse, interval: str |
     mart = warehouse.table(TURNOVER_MART)
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in SIDE_AMOUNTS]
-        return fold_in(stored, changes, mart.spec.key, lambda rows: with_roubles(rows.agg(*sums, F.max("rate").alias("rate"))))
+        sums = [*(F.sum(name).alias(name) for name in SIDE_AMOUNTS), F.max("rate").alias("rate")]
+        return fold_in(stored, changes, mart.spec.key, lambda rows: with_roubles(rows.agg(*sums)))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(mart):
@@ -58,7 +63,9 @@ def maintain_turnover(postings: DataFrame, warehouse: Warehouse, interval: str |
     return start(postings, warehouse, "turnover", apply, interval)
 
 
-def maintain_balances(postings: DataFrame, warehouse: Warehouse, opening_day: date, interval: str | None = None) -> StreamingQuery:
+def maintain_balances(
+    postings: DataFrame, warehouse: Warehouse, opening_day: date, interval: str | None = None
+) -> StreamingQuery:
     """Keep each account's current balance, starting from the source balances of ``opening_day``.
 
     A later posting's leg applies if its account is in force and has a type on the booking day. Unlike
@@ -67,8 +74,12 @@ def maintain_balances(postings: DataFrame, warehouse: Warehouse, opening_day: da
     balances = warehouse.table(LIVE_BALANCES)
     if not balances.last_commit().version:
         opening = warehouse.read(SOURCE_BALANCES, Period.of_day(opening_day))
-        balances.overwrite(opening.withColumns({"balance": or_zero("balance_out"), "legs": F.lit(0), "last_oper_date": F.lit(None)}))
-    totals = [F.sum("balance").alias("balance"), F.sum("legs").alias("legs"), F.max("last_oper_date").alias("last_oper_date")]
+        balances.overwrite(opening.selectExpr("*", "coalesce(balance_out, 0) balance", "0 legs", "NULL last_oper_date"))
+    totals = [
+        F.sum("balance").alias("balance"),
+        F.sum("legs").alias("legs"),
+        F.max("last_oper_date").alias("last_oper_date"),
+    ]
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return fold_in(stored, changes, balances.spec.key, lambda rows: rows.agg(*totals))

@@ -45,7 +45,8 @@ def stream_live_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's current balance after all postings since the opening day have streamed in."""
     data = Dataset(spark, folder)
     warehouse, postings = data.warehouse(), data.read(POSTINGS)
-    replay(postings, in_any_order(*postings.columns), lambda stream: maintain_balances(stream, warehouse, MONTH.opening_day))
+    delivery = in_any_order(*postings.columns)
+    replay(postings, delivery, lambda stream: maintain_balances(stream, warehouse, MONTH.opening_day))
     return warehouse.read(LIVE_BALANCES)
 
 

@@ -38,7 +38,7 @@ def replay(rows: DataFrame, delivery: Column, job: Callable[[DataFrame], Streami
     with scratch_folder(spark, "replay") as folder:
         waiting, landing = folder / "waiting", folder / "landing"
         rows.withColumn("delivery", delivery).write.parquet(str(waiting), partitionBy="delivery")
-        numbers = sorted(int(name.removeprefix("delivery=")) for name in waiting.names() if name.startswith("delivery="))
+        numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("delivery="))
         landing.make_folder()
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(str(landing))
         for number in numbers or [None]:

@@ -53,9 +53,9 @@ def maintain_step_board(log: DataFrame, warehouse: Warehouse, interval: str | No
         started = F.col("execution_datetime")
         attempts = (
             batch.rows.groupBy(*attempt)
-            .agg(F.max(F.struct(F.col("event_datetime").alias("last_ended"), F.lower("event_status").alias("status"))).alias("end"))
+            .agg(F.expr("max((event_datetime AS last_ended, lower(event_status) AS status)) AS latest"))
             .join(counted.read().withColumn("attempts", F.lit(0)), attempt, "left")
-            .select(*attempt, F.coalesce("attempts", F.lit(1)).alias("attempts"), "end.*")
+            .select(*attempt, F.coalesce("attempts", F.lit(1)).alias("attempts"), "latest.*")
             .withColumns({"first_started": started, "last_started": started})
         )
         with stage(attempts) as seen:

@@ -208,7 +208,7 @@ def _sheets(random: Random) -> list[tuple]:
 def _log(random: Random) -> list[tuple]:
     steps = [name for stage in STAGES for name in stage]
     statuses = ["success"] * 12 + ["SUCCESS", "failed", "Failed", "up_for_retry", "success ", None]
-    errors = [None, "None", "", "timeout after 30 s", "timeout after 5 s\nat line 2", "диск 1", "\U0001f4a5", "￮"]
+    errors = [None, "None", "", "timeout after 30 s", "timeout after 5 s\nat line 2", "диск 1", "\U0001f4a5", "\uffee"]
     rows = [(99, datetime(2018, 1, 1), datetime(2018, 1, 1), "Run_Started", "success", None, None)]
     for run in [*range(1, 41), *[7] * 20]:
         for name in steps[: random.randint(1, len(steps) + 5)]:
@@ -258,7 +258,7 @@ def _file(random: Random, spec: schemas.TableSpec, rows: list[tuple], damaged: b
         _damage(random, records[0] if random.random() < 0.15 else random.choice(records))
     texts = [";".join(record) for record in records]
     texts.insert(random.randint(1, len(texts)), "")
-    return [random.choice(["", "﻿"]) + texts[0], *texts[1:]]
+    return [random.choice(["", "\ufeff"]) + texts[0], *texts[1:]]
 
 
 def _damage(random: Random, record: list[str]) -> None:

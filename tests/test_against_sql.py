@@ -1,5 +1,6 @@
 """Every query with an exact result, compared with DuckDB SQL that states its rules in the plainest way."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -112,14 +113,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(query, spark, shuffling_spark, samples, awkward_folder, empty_folder):
-    """On sample data, on empty tables, and on awkward data both with and without broadcasts."""
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling_spark, samples, awkward_folder, empty_folder):
+    """The comparisons of all selected tests. They run side by side, since each alone would leave most cores idle."""
+    settings = {
+        "sample": (spark, str(samples / "sf0.001")),
+        "awkward": (shuffling_spark, awkward_folder),
+        "empty": (spark, empty_folder),
+    }
 
-    def compare(session, folder):
+    def compare(query, data):
+        session, folder = settings[data]
         assert_equals_sql(query(session, folder), folder, STATEMENTS[query])
 
-    sessions = [spark, spark, spark, shuffling_spark]
-    folders = [str(samples / "sf0.001"), empty_folder, awkward_folder, awkward_folder]
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, sessions, folders))
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+    yield {(case["query"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query, data):
+    comparisons[query, data].result()

@@ -139,7 +139,7 @@ def test_segments_do_not_depend_on_how_the_postings_are_stored(spark, awkward_fo
 
 def test_five_distinct_points_get_five_segments(spark):
     rows = [(jan(1), account, account) for account in range(200) for _ in range(max(1, account - 194))]
-    assert sorted(Counter(row.segment for row in usage_segments(table(spark, POSTINGS, *rows)).collect())) == [*range(5)]
+    assert {row.segment for row in usage_segments(table(spark, POSTINGS, *rows)).collect()} == set(range(5))
 
 
 def test_suggested_types_beat_the_commoner_type(spark, sample):

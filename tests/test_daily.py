@@ -33,10 +33,12 @@ class PowerCut(BaseException):
 def source(deliver):
     accounts = ["1;30102810000000000001;А;34;643", "2;40702810000000000002;П;34;810", "3;40702840000000000003;П;35;840"]
     deliver("md_account_d.csv", header(ACCOUNT_FILES), *(f"2018-01-01;2018-01-31;{row}" for row in accounts))
-    deliver("ft_balance_f.csv", header(BALANCE_FILES), "31.12.2017;1;34;1000", "31.12.2017;2;34;900", "31.12.2017;3;35;2")
+    balances = ["1;34;1000", "2;34;900", "3;35;2"]
+    deliver("ft_balance_f.csv", header(BALANCE_FILES), *(f"31.12.2017;{row}" for row in balances))
     deliver("ft_posting_f.csv", header(POSTING_FILES), "09-01-2018;2;1;1200;1200", "25-01-2018;3;2;10;600")
     deliver("md_exchange_rate_d.csv", header(RATE_FILES), "2017-12-01;2017-12-31;35;50;840", "2018-01-01;;35;60;840")
-    return deliver("md_ledger_account_s.csv", "CHAPTER;LEDGER_ACCOUNT;START_DATE", "А;30102;2014-01-01", "А;40702;2014-01-01")
+    chart = ["CHAPTER;LEDGER_ACCOUNT;START_DATE", "А;30102;2014-01-01", "А;40702;2014-01-01"]
+    return deliver("md_ledger_account_s.csv", *chart)
 
 
 def exported(warehouse) -> list[str]:

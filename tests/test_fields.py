@@ -101,5 +101,5 @@ def test_every_byte_decodes_as_windows_1252(spark):
 
 
 def test_overlong_cut_and_surrogate_sequences_are_not_utf8(spark):
-    verdicts = {b"": True, "П�".encode(): True, b"\xc0\x80": False, b"\xd0": False, b"\xed\xa0\x80": False}
+    verdicts = {b"": True, "П\ufffd".encode(): True, b"\xc0\x80": False, b"\xd0": False, b"\xed\xa0\x80": False}
     assert evaluated(spark, verdicts, is_utf8(F.col("text"))) == verdicts

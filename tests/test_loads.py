@@ -37,7 +37,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
 def test_the_first_line_of_the_latest_file_wins_and_a_second_load_changes_nothing(spark, warehouse, deliver):
     warehouse.table(SOURCE_BALANCES).overwrite(table(spark, SOURCE_BALANCES, (EVE, 1, 5, 10), (EVE, 4, 5, 40)))
     deliver("ft_balance_f_1.csv", header(BALANCE_FILES), "31.12.2017;1;5;11", "31.12.2017;2;5;21", "2017-12-31;02;5;22")
-    source = deliver("ft_balance_f_2.csv", "﻿" + header(BALANCE_FILES), "", '"2017-12-31";1;"";', "30.11.2017;3;;")
+    source = deliver("ft_balance_f_2.csv", "\ufeff" + header(BALANCE_FILES), "", '"2017-12-31";1;"";', "30.11.2017;3;;")
     expected = bag([(EVE, 1, None, None), (EVE, 2, 5, 21), (date(2017, 11, 30), 3, None, None), (EVE, 4, 5, 40)])
 
     for rows_before in (2, 4):
@@ -111,3 +111,10 @@ def test_quarantine_keeps_the_raw_text_of_bad_lines(warehouse, deliver):
         load_good_postings(run, source)
     assert bag(warehouse.read(POSTINGS)) == bag([(EVE, 1, 2, 3, 4, None)])
     assert dict(warehouse.read(QUARANTINE).select("line", "reason").collect()) == bad
+
+
+def test_a_missing_extract_fails_instead_of_emptying_the_postings(spark, warehouse, deliver):
+    warehouse.table(POSTINGS).overwrite(table(spark, POSTINGS, (EVE, 8, 9, 1, 1)))
+    with pytest.raises(FileNotFoundError):
+        load(warehouse, deliver("ft_posting_f.csv"), POSTING_FILES)
+    assert warehouse.read(POSTINGS).count() == 1

@@ -35,7 +35,8 @@ def bank(spark, awkward_folder):
 
 
 def test_the_legacy_rules_count_both_sides_and_every_version_and_rate(spark):
-    accounts = table(spark, ACCOUNTS, version(1, 1, 31), version(1, 20, 31), version(2, 1, 31, currency=2), version(3, 1, 2))
+    versions = [version(1, 1, 31), version(1, 20, 31), version(2, 1, 31, currency=2), version(3, 1, 2)]
+    accounts = table(spark, ACCOUNTS, *versions)
     rates = table(spark, RATES, (jan(1), jan(9), 2, 10), (jan(9), None, 2, 20))
     postings = table(spark, POSTINGS, (jan(9), 1, 2, 100, 5), (jan(9), 1, 1, 7, None), (jan(9), 3, 4, 1, 1))
 

@@ -37,7 +37,8 @@ def test_the_third_failure_ends_the_run(warehouse):
     with pytest.raises(OSError), logged_run(warehouse, "job") as run:
         run.step("work", failing(3))
         run.step("later", failing(0))
-    assert logged(warehouse) == [(1, "run_started", "success"), *[(1, "work", "up_for_retry")] * 2, (1, "work", "failed")]
+    attempts = [(1, "work", status) for status in ("up_for_retry", "up_for_retry", "failed")]
+    assert logged(warehouse) == [(1, "run_started", "success"), *attempts]
 
 
 def test_a_stopped_run_resumes_after_its_finished_steps(warehouse):

@@ -76,7 +76,8 @@ def test_exact_quantiles_equal_sorting(facts):
     for key, value in facts.collect():
         groups.setdefault(key, []).append(value)
     expected = [(key, len(rows), sorted(rows)[(len(rows) - 1) // 2], max(rows)) for key, rows in groups.items()]
-    assert bag(exact_quantiles(facts, ["key"], "value", {"median": Fraction(1, 2), "top": Fraction(1)})) == bag(expected)
+    shares = {"median": Fraction(1, 2), "top": Fraction(1)}
+    assert bag(exact_quantiles(facts, ["key"], "value", shares)) == bag(expected)
 
 
 def test_a_long_range_of_numbers_is_whole_and_shared_out(spark):

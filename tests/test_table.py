@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.paths import StoragePath
 from daybook.schemas import Field, TableSpec
-from daybook.scratch import SHARED_FOLDER_SETTING, stage
+from daybook.scratch import SHARED_FOLDER_SETTING, stage, staging_scope
+from daybook.sources.table import Commit
 from tests.support import bag, jan, table
 
 DAILY = TableSpec(
@@ -90,3 +91,18 @@ def test_staged_rows_lie_in_the_shared_folder_until_they_are_discarded(spark):
         assert str(staged.folder.parent) == str(StoragePath(spark, shared))
         assert (staged.figures, staged.rows.count()) == ({"total": 45}, 10)
     assert not staged.folder.exists()
+
+
+def test_a_staging_scope_discards_only_what_was_staged_in_it(spark):
+    before = stage(spark.range(1))
+    with staging_scope():
+        within = stage(before.rows)
+    after = stage(before.rows)
+    assert [staged.folder.exists() for staged in (before, within, after)] == [True, False, True]
+
+
+def test_the_last_of_many_commits_is_found(warehouse):
+    stored = warehouse.table(DAILY)
+    for version in range(20):
+        assert stored.last_commit().version == version
+        stored._publish(Commit(version + 1))
