@@ -47,7 +47,10 @@ TABLE_PROFILES_SQL = " UNION ALL ".join(
 )
 
 ACCOUNT_VERSION_FAULTS_SQL = _version_faults("md_account_d", "account_rk")
-RATE_VERSION_FAULTS_SQL = _version_faults("md_exchange_rate_d", "currency_rk")
+
+RATE_VERSION_FAULTS_SQL = f"""
+SELECT *, (SELECT count(DISTINCT account_rk) FROM md_account_d a WHERE a.currency_rk = f.currency_rk) AS accounts
+FROM ({_version_faults("md_exchange_rate_d", "currency_rk")}) f"""
 
 COMPACTED_HISTORY_SQL = f"""
 WITH cuts AS (

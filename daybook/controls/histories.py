@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.versions import earlier_reach, full_timeline, merge_neighbours
 from daybook.periods import day_literal
-from daybook.schemas import History
+from daybook.schemas import CURRENCY_HISTORY, History
 
 
 def version_faults(versions: DataFrame, history: History) -> DataFrame:
@@ -34,6 +34,12 @@ def version_faults(versions: DataFrame, history: History) -> DataFrame:
     )
 
 
+def rate_faults(rates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The :func:`version_faults` of the rates, each with the number of ``accounts`` ever kept in its currency."""
+    kept = accounts.groupBy("currency_rk").agg(F.count_distinct("account_rk").alias("accounts"))
+    return version_faults(rates, CURRENCY_HISTORY).join(kept, "currency_rk", "left").fillna(0, subset="accounts")
+
+
 def compacted_history(versions: DataFrame, history: History, attributes: Sequence[str]) -> DataFrame:
     """The shortest history that gives each entity the same ``attributes`` on every day. It has no overlaps."""
     merged = merge_neighbours(full_timeline(versions, history), history.entity, attributes)

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.controls import coverage, histories, postings, reconciliation
 from daybook.controls.statistics import TABLE_STATISTICS, profile_detail_tables
-from daybook.schemas import (
-    ACCOUNT_ATTRIBUTES,
-    ACCOUNT_HISTORY,
-    ACCOUNTS,
-    CURRENCY_HISTORY,
-    POSTINGS,
-    RATES,
-    SOURCE_BALANCES,
-)
+from daybook.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_HISTORY, ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES
 from daybook.sources.dataset import MONTH, PREVIOUS_MONTH, Dataset
 
 COMPACTED_ACCOUNTS = replace(ACCOUNTS, name="md_account_d_compacted")
@@ -33,8 +25,9 @@ def account_version_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_version_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The gaps, overlaps and inverted intervals in the exchange rates. In a gap a currency is valued at 1."""
-    return histories.version_faults(Dataset(spark, folder).read(RATES), CURRENCY_HISTORY)
+    """The gaps, overlaps and inverted intervals in the exchange rates, with how many accounts each can affect."""
+    data = Dataset(spark, folder)
+    return histories.rate_faults(data.read(RATES), data.read(ACCOUNTS))
 
 
 def account_history_compaction(spark: SparkSession, folder: str) -> DataFrame:

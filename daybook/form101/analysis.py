@@ -11,7 +11,7 @@ from daybook.marts.views import Marts
 from daybook.operators.joins import lookup
 from daybook.operators.versions import latest_covering
 from daybook.periods import Period
-from daybook.schemas import ACCOUNT_HISTORY, FORM101_AMOUNTS, MART_AMOUNT, MART_TOTAL
+from daybook.schemas import ACCOUNT_HISTORY, FORM101_AMOUNTS, FORM101_FIGURES, MART_AMOUNT, MART_TOTAL
 
 EVERY = "*"
 
@@ -103,6 +103,17 @@ def period_change(reports: DataFrame, earlier: Period, later: Period) -> DataFra
     )
 
 
+def unbalanced_totals(report: DataFrame) -> DataFrame:
+    """Each ``figure`` whose total is not its rouble part plus its foreign part. Only editing a report causes that."""
+    parts = ", ".join(f"'{figure}', {figure}_rub, {figure}_val, {figure}_total" for figure in FORM101_FIGURES)
+    gap = "coalesce(total, 0) - coalesce(rub, 0) - coalesce(val, 0)"
+    return (
+        report.selectExpr("from_date", *LINE, f"stack({len(FORM101_FIGURES)}, {parts}) AS (figure, rub, val, total)")
+        .selectExpr("*", f"CAST({gap} AS {MART_TOTAL}) AS gap")
+        .where("gap != 0")
+    )
+
+
 def rule_differences(written: DataFrame, legacy: DataFrame) -> DataFrame:
     """Each amount in which the legacy report departs from the written rules. A missing amount counts 0."""
     both = written.withColumn("is_legacy", F.lit(False)).union(legacy.withColumn("is_legacy", F.lit(True)))

@@ -102,6 +102,16 @@ WITH {_EDITS}
 SELECT {_KEY}, {_each_amount("coalesce(arg_max(e.{amount}, file_name), any_value(r.{amount})) AS {amount}")}
 FROM report r LEFT JOIN counting e USING ({_KEY}) GROUP BY {_KEY}"""
 
+_PARTS = " UNION ALL ".join(
+    f"""SELECT from_date, chapter, ledger_account, characteristic, '{figure}' AS figure,
+               {figure}_rub AS rub, {figure}_val AS val, {figure}_total AS total FROM edited"""
+    for figure in FORM101_FIGURES
+)
+
+UNBALANCED_TOTALS_SQL = f"""
+WITH edited AS MATERIALIZED ({CORRECTED_REPORT_SQL})
+SELECT *, (total - rub - val)::DECIMAL(38,8) AS gap FROM ({_PARTS}) WHERE rub + val <> total"""
+
 _OFFERED = f"""
     SELECT ledger_account, characteristic, '{{amount}}' AS measure, r.{{amount}} AS report_value,
            e.{{amount}} AS copy_value, (copy_value - report_value)::DECIMAL(38,8) AS difference, file_name, line_no

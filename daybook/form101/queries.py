@@ -23,6 +23,10 @@ def _report(data: Dataset, rules: Rules = Rules.WRITTEN) -> DataFrame:
     return build_form101(MartViews(data, MONTH, rules), MONTH, rules)
 
 
+def _corrections(data: Dataset) -> DataFrame:
+    return sheets.corrections(Delivery(data.lines(FORM101.name), FORM101_FILES).accepted_lines())
+
+
 def _store_report(run: Run, data: Dataset, report_date: date = REPORT_DATE, rules: Rules = Rules.WRITTEN) -> None:
     days = Period(MONTH.first, Period.reported_on(report_date).last)
     fill_form101(run, report_date, rules, MartViews(data, days, rules))
@@ -96,8 +100,13 @@ def f101_v2_edited(spark: SparkSession, folder: str) -> DataFrame:
 def f101_v2_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Each figure of the month's report that the offices' corrections change, with the line that does."""
     data = Dataset(spark, folder)
-    edits = sheets.corrections(Delivery(data.lines(FORM101.name), FORM101_FILES).accepted_lines())
-    return sheets.effective_corrections(_report(data), edits).drop("from_date", "to_date", "chapter")
+    return sheets.effective_corrections(_report(data), _corrections(data)).drop("from_date", "to_date", "chapter")
+
+
+def f101_v2_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals of the month's report that no longer add up once the offices' corrections are applied."""
+    data = Dataset(spark, folder)
+    return analysis.unbalanced_totals(sheets.corrected(_report(data), _corrections(data)))
 
 
 def f101_account_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.fields import ISO_DATE, SEPARATOR, broken_rule, to_value
+from daybook.functions.fields import ISO_DATE, SEPARATOR, parse_field
 from daybook.ingest.parsing import first_lines
 from daybook.operators.merge import keep_greatest
 from daybook.paths import StoragePath, TemporaryFolder
@@ -49,14 +49,15 @@ def read_sheet(path: StoragePath) -> DataFrame:
     reader = path.spark.read.schema(as_text).options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
     def checked(field: Field) -> Column:
-        text = F.coalesce(field.name, F.lit(""))
-        is_text = field.type == "string"
-        # The report may hold an empty text, which is written like a null.
-        is_fine = F.length(text) <= field.max_length if is_text else F.isnull(broken_rule(text, field, [ISO_DATE]))
-        error = F.raise_error(F.concat(F.lit(f"the sheet has a bad {field.name}: "), text))
-        return F.when(is_fine, text if is_text else to_value(text, field)).otherwise(error).alias(field.name)
-
-    return reader.csv(str(path)).select(*map(checked, FORM101.fields))
+        is_empty = F.isnull(field.name)
+        error = F.expr(f"raise_error(concat_ws(' ', 'the sheet has a bad {field.name}:', {field.name}))")
+        value = F.coalesce(parse_field(field.name, field, [ISO_DATE]), error)
+        if field.type == "string":
+            # The report's texts are never null, but an empty one is written like a null.
+            return F.when(is_empty, "").otherwise(value)
+        return value if field.required else F.when(~is_empty, value)
+
+    return reader.csv(str(path)).withColumns({field.name: checked(field) for field in FORM101.fields})
 
 
 def sheet_lines(path: StoragePath) -> DataFrame:

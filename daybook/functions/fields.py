@@ -2,6 +2,8 @@
 
 Spark's own casts are forgiving: they trim, drop surplus decimals and accept exponents. A ledger
 must not guess, so a value counts only if its text has the exact form.
+
+An argument ``text`` that is a string is a column name or any other SQL expression.
 """
 
 import re
@@ -20,14 +22,9 @@ ISO_DATE = "YYYY-MM-DD"
 DOTTED_DATE = "DD.MM.YYYY"
 DASHED_DATE = "DD-MM-YYYY"
 
-# The rules that a field can break.
-NOT_NULL = "not_null"
-TYPE = "type"
-LENGTH = "length"
-
+# Patterns of a year, and of a day with its month: any two numbers, and the days that every year has.
 _YEAR = "(?!0000)[0-9]{4}"
-
-# The days that every year has, as patterns of day and month.
+_ANY_DAYS = [("[0-9]{2}", "[0-9]{2}")]
 _SURE_DAYS = [
     ("(?:0[1-9]|1[0-9]|2[0-8])", "(?:0[1-9]|1[0-2])"),
     ("(?:29|30)", "(?:0[13-9]|1[0-2])"),
@@ -38,72 +35,45 @@ _SURE_DAYS = [
 _FIELD = rf'{SEPARATOR}(?:"([^"]*+(?:""[^"]*+)*+)"|([^{SEPARATOR}"]*+))'
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def split_line(text: Column) -> Column:
     """The fields of a line as an array, without their quotes.
 
     A line whose quotes are not well-formed splits at every separator and keeps them as text.
     """
     fields = F.concat(F.lit(SEPARATOR), text)
-    well_quoted = text.contains('"') & _matches(fields, f"(?:{_FIELD})++")
+    well_quoted = text.contains('"') & fields.rlike(rf"\A(?:{_FIELD})++\z")
     # No field holds a line break, so one can keep the fields apart once their quotes are off.
     unquoted = F.replace(F.regexp_replace(fields, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
     return F.when(well_quoted, F.split(F.substr(unquoted, F.lit(2)), "\n")).otherwise(F.split(text, SEPARATOR))
 
 
-def fold_case(text: Column) -> Column:
+def fold_case(text: str) -> Column:
     """``text`` with its ASCII letters in lower case, to compare it with a column name or a status."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.translate(F.expr(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def null_if_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+def parse_field(text: str, field: Field, date_formats: Sequence[str], known_good: str = "false") -> Column:
+    """``text`` as a value of ``field``; null if it is empty, malformed or too long.
 
-
-def to_date(text: Column) -> Column:
-    """The date of a text in any of the three formats; null if there is no such day."""
-    day_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.substr(5, 1) == "-", text).otherwise(day_first).try_cast("date")
+    Its form is not checked again where the condition ``known_good`` holds.
+    """
+    if field.type == "string":
+        fits = f"length({text}) <= {field.max_length}" if field.max_length else "true"
+    else:
+        fits = rf"{text} RLIKE r'\A(?:{_exact_pattern(field, date_formats)})\z'"
+    value = _as_iso_date(text) if field.type == "date" else text
+    return F.expr(f"CASE WHEN {text} != '' AND ({known_good} OR {fits}) THEN try_cast({value} AS {field.type}) END")
 
 
-def parse_date(text: Column, *formats: str) -> Column:
+def parse_date(text: str, *formats: str) -> Column:
     """The real, zero-padded date that ``text`` spells in one of ``formats``, else null."""
-    return F.when(_matches(text, _date_pattern(formats, [("[0-9]{2}", "[0-9]{2}")])), to_date(text))
-
-
-def _date_pattern(formats: Sequence[str], days: Sequence[tuple[str, str]]) -> str:
-    return "|".join(
-        re.escape(date_format).replace("YYYY", _YEAR).replace("MM", month).replace("DD", day)
-        for date_format in formats
-        for day, month in days
-    )
-
-
-def to_value(text: Column, field: Field) -> Column:
-    """The value of a text that breaks none of the field's rules; null if the text is empty."""
-    return F.when(text != "", to_date(text) if field.type == "date" else text.try_cast(field.type))
-
-
-def broken_rule(text: Column, field: Field, date_formats: Sequence[str]) -> Column:
-    """The rule that ``text`` breaks as a value of ``field``; null if it is fine."""
-    rule = F.when(F.isnull(text), None).when(text == "", NOT_NULL if field.required else None)
-    if field.type == "string":
-        return rule.when(F.length(text) > field.max_length, LENGTH) if field.max_length else rule
-    if field.type == "date":
-        return rule.when(F.isnull(parse_date(text, *date_formats)), TYPE)
-    if field.type == "bigint":
-        return rule.when(~_matches(text, "-?[0-9]++") | F.isnull(text.try_cast("bigint")), TYPE)
-    whole, decimals = _decimal_digits(field)
-    return rule.when(~_matches(text, rf"-?0*[0-9]{{1,{whole}}}+(?:\.[0-9]{{1,{decimals}}}+0*+)?"), TYPE)
+    return parse_field(text, Field("day", "date"), formats)
 
 
 def plain_pattern(field: Field, date_formats: Sequence[str]) -> str:
     """A regular expression for the usual ways to write a value of ``field``, with or without quotes.
 
-    What it matches breaks no rule. It leaves rare good values, such as 29 February, to :func:`broken_rule`.
+    Whatever it matches is good. It leaves rare good values, such as 29 February, to :func:`parse_field`.
     """
     if field.type == "string":
         value = rf'[^{SEPARATOR}"\x{{FFFD}}]{{1,{field.max_length or ""}}}+'
@@ -117,6 +87,29 @@ def plain_pattern(field: Field, date_formats: Sequence[str]) -> str:
     return f'(?:{value}|"(?:{value})"' + (")" if field.required else '|""|)')
 
 
+def _exact_pattern(field: Field, date_formats: Sequence[str]) -> str:
+    """The texts that a cast either turns into exactly their value or refuses."""
+    if field.type == "date":
+        return _date_pattern(date_formats, _ANY_DAYS)
+    if field.type == "bigint":
+        return "-?[0-9]++"
+    whole, decimals = _decimal_digits(field)
+    return rf"-?0*[0-9]{{1,{whole}}}+(?:\.[0-9]{{1,{decimals}}}+0*+)?"
+
+
+def _date_pattern(formats: Sequence[str], days: Sequence[tuple[str, str]]) -> str:
+    return "|".join(
+        re.escape(date_format).replace("YYYY", _YEAR).replace("MM", month).replace("DD", day)
+        for date_format in formats
+        for day, month in days
+    )
+
+
+def _as_iso_date(text: str) -> str:
+    year_first = f"concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2))"
+    return f"if(substr({text}, 5, 1) = '-', {text}, {year_first})"
+
+
 def _decimal_digits(field: Field) -> tuple[int, int]:
     """How many digits a decimal field takes before and after the point."""
     digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", field.type)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import total
-from daybook.functions.fields import DASHED_DATE, DOTTED_DATE, ISO_DATE, null_if_empty, parse_date
-from daybook.ingest.parsing import FIELD_COUNT, Delivery, first_lines, rule_of, text_of
+from daybook.functions.fields import DASHED_DATE, DOTTED_DATE, ISO_DATE, parse_date
+from daybook.ingest.parsing import FIELD_COUNT, Delivery, first_lines, text_of
 from daybook.operators.merge import union_all
-from daybook.schemas import AMOUNT_TOTAL, POSTING_COLUMNS
+from daybook.schemas import AMOUNT_TOTAL, POSTING_COLUMNS, Field
 
 KNOWN_DATE_FORMATS = (DOTTED_DATE, DASHED_DATE, ISO_DATE)
 
@@ -39,21 +39,24 @@ def precheck(delivery: Delivery) -> DataFrame:
 
 
 def violations(delivery: Delivery) -> DataFrame:
-    """Every field that breaks a rule. A line with the wrong number of fields counts once, under column ``*``."""
+    """Every field that breaks the ``rule`` "not_null", "type" or "length".
 
-    def violation(column: str, rule: Column, value: Column) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), rule.alias("rule"), value.alias("value"))
+    A line with the wrong number of fields counts once, under column ``*``.
+    """
 
-    of_line = F.array(violation("*", F.lit(FIELD_COUNT), F.lit("")))
-    of_fields = F.array(
-        *(violation(name, F.col(rule_of(name)), F.col(text_of(name))) for name in delivery.layout.columns)
-    )
-    found = F.when(F.col("fault") == FIELD_COUNT, of_line).otherwise(of_fields)
+    def violation(field: Field) -> str:
+        text, if_empty = text_of(field.name), "'not_null'" if field.required else "NULL"
+        if_bad = "'length'" if field.type == "string" else "'type'"
+        rule = f"CASE WHEN {text} = '' THEN {if_empty} WHEN {field.name} IS NULL THEN {if_bad} END"
+        return f"'{field.name}', {rule}, {text}"
+
+    candidates = [f"'*', '{FIELD_COUNT}', ''", *map(violation, delivery.layout.fields)]
+    stacked = f"stack({len(candidates)}, {', '.join(candidates)}) AS (column_name, rule, value)"
     return (
-        delivery.faulty_lines()
-        .select("file_name", "line_no", F.inline(found))
-        .dropna(subset="rule")
-        .withColumn("value", null_if_empty(F.col("value")))
+        delivery.doubtful_lines()
+        .selectExpr("file_name", "line_no", f"size(fields) = {len(delivery.layout.fields)} AS is_complete", stacked)
+        .where("rule IS NOT NULL AND is_complete = (column_name != '*')")
+        .selectExpr("file_name", "line_no", "column_name", "rule", "nullif(value, '') AS value")
     )
 
 
@@ -91,10 +94,8 @@ def convert_date_columns(delivery: Delivery) -> DataFrame:
     That is all or nothing: one value of another form leaves its whole column of that file unchanged.
     """
     fields = delivery.split.select("file_name", "line_no", F.posexplode("fields"))
-    fields = fields.select(
-        "file_name", "line_no", (F.col("pos") + 1).alias("position"), null_if_empty(F.col("col")).alias("value")
-    )
-    as_date = parse_date(F.col("value"), DOTTED_DATE)
+    fields = fields.selectExpr("file_name", "line_no", "pos + 1 AS position", "nullif(col, '') AS value")
+    as_date = parse_date("value", DOTTED_DATE)
     all_dates = F.every(F.when(F.isnotnull("value"), F.isnotnull(as_date)))
     columns = fields.groupBy("file_name", "position").agg(all_dates.alias("converted")).where("converted")
     converted = F.coalesce("converted", F.lit(False))
@@ -123,7 +124,7 @@ def date_formats(delivery: Delivery, column: str) -> DataFrame:
     return (
         delivery.join_files(delivery.split, places, "inner")
         .withColumn("value", F.coalesce(F.get("fields", "place"), F.lit("")))
-        .withColumn("day", parse_date(value, *KNOWN_DATE_FORMATS))
+        .withColumn("day", parse_date("value", *KNOWN_DATE_FORMATS))
         .groupBy("file_name", date_format.alias("format"))
         .agg(F.count("*").alias("line_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
     )

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.encoding import UTF_8, WINDOWS_1252, from_utf8, from_windows_1252, is_utf8
-from daybook.functions.fields import SEPARATOR, broken_rule, fold_case, plain_pattern, split_line, to_value
+from daybook.functions.fields import SEPARATOR, fold_case, parse_field, plain_pattern, split_line
 from daybook.ingest.layouts import Header, Layout
-from daybook.operators.joins import is_small, join_on, join_skewed, measured
+from daybook.operators.joins import is_small, join_skewed, measured
 from daybook.operators.merge import keep_greatest
 from daybook.operators.skew import BusyKeys
 
@@ -24,13 +24,8 @@ HEADER = "header"
 ENCODING = "encoding"
 FIELD_COUNT = "field_count"
 
-
-def is_header_line() -> Column:
-    return F.expr("line_no = 1")
-
-
-def is_data_line() -> Column:
-    return F.expr("line_no > 1 AND octet_length(line) > 0")
+_IS_HEADER_LINE = "line_no = 1"
+_IS_DATA_LINE = "line_no > 1 AND octet_length(line) > 0"
 
 
 def text_of(column: str) -> str:
@@ -38,30 +33,31 @@ def text_of(column: str) -> str:
     return f"{column}_text"
 
 
-def rule_of(column: str) -> str:
-    """The name under which parsed lines hold the rule that a column's field breaks."""
-    return f"{column}_rule"
-
-
 def first_lines(lines: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the first line in the latest file that has it."""
     return keep_greatest(lines, key, "file_name", F.negative("line_no"))
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generator of one row. Spark would copy a plain expression into every later filter on it."""
+    return F.explode(F.array(value))
+
+
 class Delivery:
     """The files that were delivered for one table, given as ``file_name``, ``line_no`` and ``line``."""
 
     def __init__(self, lines: DataFrame, layout: Layout) -> None:
         self.lines = lines
         self.layout = layout
+        self._is_small = is_small(lines)
         self._large_files = BusyKeys(lines, "file_name")
         self._by_name = layout.header is not Header.ALL_IN_ORDER
 
     def join_files(self, lines: DataFrame, files: DataFrame, how: str, *more_keys: str) -> DataFrame:
         """Join lines to facts about their files, which are small if the whole delivery is."""
         keys = ["file_name", *more_keys]
-        if is_small(self.lines):
-            return join_on(lines, F.broadcast(files), keys, how)
+        if self._is_small:
+            return lines.join(F.broadcast(files), keys, how)
         return join_skewed(lines, measured(files), keys, how, busy=self._large_files)
 
     @cached_property
@@ -74,29 +70,25 @@ class Delivery:
         marked = self.join_files(self.lines, legacy_files, "left").fillna(UTF_8, subset="encoding")
         return marked.withColumn("text", self._text)
 
-    @cached_property
-    def split(self) -> DataFrame:
-        """The decoded data lines with their ``fields``."""
-        return self.decoded.where(is_data_line()).withColumn("fields", self._fields)
-
     @cached_property
     def headers(self) -> DataFrame:
         """Each file that has a first line, with the names in it as ``header``, in lower case."""
-        headers = self.decoded.where(is_header_line()).select("file_name", self._names.alias("header"))
-        return headers if is_small(self.lines) else measured(headers)
+        headers = self.decoded.where(_IS_HEADER_LINE).select("file_name", _once(self._names).alias("header"))
+        return headers if self._is_small else measured(headers)
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """The data lines with each column's text, broken rule and value, and their first ``fault``, if any.
+    def split(self) -> DataFrame:
+        """The decoded data lines with their ``fields``."""
+        return self.decoded.where(_IS_DATA_LINE).withColumn("fields", self._fields)
 
-        A value that breaks a rule is null.
-        """
-        values = {name: F.when(F.isnull(rule_of(name)), value) for name, value in self._values.items()}
-        return self._checked(self._screened.where(is_data_line())).withColumns(values)
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The data lines with each column's text and value, and their first ``fault``, if any. A bad value is null."""
+        return self._judged(self._screened.where(_IS_DATA_LINE))
 
-    def faulty_lines(self) -> DataFrame:
-        """The data lines that have a ``fault``, with each column's text and broken rule."""
-        return self._checked(self._screened.where(is_data_line() & ~F.col("is_plain"))).where("fault IS NOT NULL")
+    def doubtful_lines(self) -> DataFrame:
+        """Those of the parsed lines that may have a ``fault``, found without parsing the others."""
+        return self._judged(self._screened.where(f"{_IS_DATA_LINE} AND NOT is_plain"))
 
     def verdicts(self) -> DataFrame:
         """Per file: ``header_ok``, its ``data_lines`` and ``bad_lines``, and the ``reason`` to refuse it, if any.
@@ -104,50 +96,49 @@ class Delivery:
         Beside them stands what it takes to read the file: its ``encoding``, and its ``header`` if
         columns are matched by name.
         """
-        header_ok = F.when(is_header_line(), self._accepts(self._names)).otherwise(False)
-        to_split = F.expr("text" if self.layout.unique_keys else "if(is_plain, NULL, text)")
-        lines = self._screened.withColumns({"is_data": is_data_line(), "header_ok": header_ok, "text": to_split})
+        names = F.when(F.expr(_IS_HEADER_LINE), self._names)
+        to_parse = F.expr("text" if self.layout.unique_keys else "if(is_plain, NULL, text)")
         faults = f"array{(HEADER, ENCODING, FIELD_COUNT, *self.layout.columns)}"
         # Numbers aggregate by hashing; a fault's name would make Spark sort all lines first.
-        files = (
-            self._checked(lines)
-            .withColumn("bad_line", F.expr("if(is_data AND fault IS NOT NULL, line_no, NULL)"))
-            .groupBy("file_name", "encoding")
-            .agg(
-                F.expr("bool_or(header_ok) AS header_ok"),
-                F.expr("count_if(is_data) AS data_lines"),
-                F.expr("count(bad_line) AS bad_lines"),
-                F.expr("min(bad_line) AS bad_line"),
-                F.expr(f"min_by(array_position({faults}, fault) - 1, bad_line) AS fault_no"),
-                self._repeats_key().alias("repeats_key"),
-            )
-        )
+        figures = [
+            f"bool_or(names IS NOT NULL AND {self._accepts('names')}) AS header_ok",
+            "count_if(is_data) AS data_lines",
+            "count(bad_line) AS bad_lines",
+            "min(bad_line) AS first_bad_line",
+            f"min_by(array_position({faults}, fault) - 1, bad_line) AS fault_no",
+            f"{self._repeats_key()} AS repeats_key",
+        ]
         reason = f"""CASE
             WHEN NOT header_ok THEN 'bad header'
-            WHEN bad_lines > 0 THEN concat('line ', bad_line, ': bad ', {faults}[fault_no])
+            WHEN bad_lines > 0 THEN concat('line ', first_bad_line, ': bad ', {faults}[fault_no])
             WHEN repeats_key THEN 'repeated key'
         END AS reason"""
-        verdicts = files.selectExpr("file_name", "encoding", "header_ok", "data_lines", "bad_lines", reason)
+        verdicts = (
+            self._judged(self._screened.withColumns({"names": names, "text": to_parse}))
+            .selectExpr("*", f"{_IS_DATA_LINE} AS is_data", "if(is_data AND isnotnull(fault), line_no, NULL) bad_line")
+            .groupBy("file_name", "encoding")
+            .agg(*map(F.expr, figures))
+            .selectExpr("file_name", "encoding", "header_ok", "data_lines", "bad_lines", reason)
+        )
         if self._by_name:
             return verdicts.join(self.headers, "file_name", "left")
-        return verdicts.withColumn("header", F.lit(None).cast("array<string>"))
+        return verdicts.selectExpr("*", "CAST(NULL AS array<string>) AS header")
 
     def accepted_lines(self, verdicts: DataFrame | None = None) -> DataFrame:
         """The typed data lines of the files that are not refused, with ``file_name`` and ``line_no``.
 
         Where files may leave columns out, ``header`` lists those that a line's file has.
         """
-        files = (verdicts or self.verdicts()).where("reason IS NULL").select("file_name", "encoding", "header")
-        if self._by_name:
-            files = files.withColumn("places", self._places)
-        lines = self.join_files(self.lines.where(is_data_line()), files, "inner")
+        accepted = (verdicts or self.verdicts()).where("reason IS NULL")
+        files = accepted.selectExpr("file_name", "encoding", "header", self._places)
         text = self._text
         if all(field.type != "string" for field in self.layout.fields):
             # In good dates and numbers, a quote can only be one that encloses them.
             text = F.replace(text, F.lit('"'))
-        typed = self._with_texts(lines.withColumn("text", text))
+        lines = self.join_files(self.lines.where(_IS_DATA_LINE), files, "inner")
+        typed = self._typed(lines.withColumns({"text": text, "is_plain": F.lit(True)}))
         header = ["header"] if self.layout.header is Header.KEY_AND_ANY_OTHERS else []
-        return typed.withColumns(self._values).selectExpr("file_name", "line_no", *self.layout.columns, *header)
+        return typed.selectExpr("file_name", "line_no", *self.layout.columns, *header)
 
     @cached_property
     def _screened(self) -> DataFrame:
@@ -155,74 +146,76 @@ class Delivery:
         patterns = {field.name: plain_pattern(field, self.layout.date_formats) for field in self.layout.fields}
         lines, pattern = self.decoded, F.lit(rf"\A{SEPARATOR.join(patterns.values())}\z")
         if self._by_name:
-            pattern_of = F.map_from_arrays(F.lit(list(patterns)), F.lit(list(patterns.values())))
-            in_file_order = F.array_join(F.transform("header", lambda name: pattern_of[name]), SEPARATOR)
-            files = self.headers.where(self._accepts(F.col("header"))).withColumns(
-                {"places": self._places, "pattern": F.format_string(r"\A%s\z", in_file_order)}
+            by_name = ", ".join(f"'{name}', r'{field_pattern}'" for name, field_pattern in patterns.items())
+            in_file_order = f"array_join(transform(header, name -> map({by_name})[name]), '{SEPARATOR}')"
+            files = self.headers.where(self._accepts("header")).selectExpr(
+                "*", self._places, rf"concat(r'\A', {in_file_order}, r'\z') AS pattern"
             )
             lines, pattern = self.join_files(lines, files, "left"), F.col("pattern")
         return lines.withColumn("is_plain", F.regexp_instr("text", pattern).eqNullSafe(1))
 
-    def _checked(self, screened: DataFrame) -> DataFrame:
-        layout, doubtful = self.layout, ~F.col("is_plain")
-        rules = {
-            rule_of(field.name): F.when(doubtful, broken_rule(F.col(text_of(field.name)), field, layout.date_formats))
-            for field in layout.fields
-        }
-        width = "array_size(header)" if self._by_name else len(layout.fields)
-        broken_columns = " ".join(f"WHEN {rule_of(name)} IS NOT NULL THEN '{name}'" for name in layout.columns)
+    def _typed(self, lines: DataFrame) -> DataFrame:
+        """Add ``fields``, and each column's text and value."""
+        place = "places[{}]" if self._by_name else "{}"
+        texts = (f"get(fields, {place.format(n)}) AS {text_of(name)}" for n, name in enumerate(self.layout.columns))
+        return lines.withColumn("fields", self._fields).selectExpr("*", *texts).withColumns(self._values)
+
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        """Type screened lines and add their ``fault``."""
+        width = "array_size(header)" if self._by_name else len(self.layout.fields)
+        bad_values = " ".join(
+            f"WHEN {field.name} IS NULL AND ({field.required} OR {text_of(field.name)} != '') THEN '{field.name}'"
+            for field in self.layout.fields
+        )
         fault = f"""CASE
             WHEN is_plain THEN NULL
             WHEN {width} IS NULL THEN '{HEADER}'
             WHEN NOT is_valid_utf8(text) THEN '{ENCODING}'
             WHEN size(fields) != {width} THEN '{FIELD_COUNT}'
-            {broken_columns}
-        END"""
-        return self._with_texts(screened).withColumns(rules).withColumn("fault", F.expr(fault))
-
-    @cached_property
-    def _names(self) -> Column:
-        return split_line(fold_case(F.col("text")))
+            {bad_values}
+        END AS fault"""
+        return self._typed(lines).selectExpr("*", fault)
 
     @cached_property
     def _text(self) -> Column:
         line = F.col("line")
-        as_utf8 = from_utf8(line, is_header_line())
+        as_utf8 = from_utf8(line, F.expr(_IS_HEADER_LINE))
         if not self.layout.encoding_fallback:
             return as_utf8
         return F.when(F.col("encoding") == WINDOWS_1252, from_windows_1252(line)).otherwise(as_utf8)
 
     @cached_property
-    def _fields(self) -> Column:
-        # Spark would copy a plain column's expression into every later filter, and split each line many times.
-        return F.explode(F.array(split_line(F.col("text"))))
+    def _names(self) -> Column:
+        return split_line(fold_case("text"))
 
     @cached_property
-    def _places(self) -> Column:
-        """Where each of the layout's columns stands in ``header``, counted from 0; -1 if it is left out."""
-        places = (f"int(array_position(header, '{name}')) - 1" for name in self.layout.columns)
-        return F.expr(f"array({', '.join(places)})")
+    def _fields(self) -> Column:
+        return _once(split_line(F.col("text")))
 
     @cached_property
     def _values(self) -> dict[str, Column]:
-        return {field.name: to_value(F.col(text_of(field.name)), field) for field in self.layout.fields}
+        return {
+            field.name: parse_field(text_of(field.name), field, self.layout.date_formats, known_good="is_plain")
+            for field in self.layout.fields
+        }
 
-    def _with_texts(self, lines: DataFrame) -> DataFrame:
-        place = "places[{}]" if self._by_name else "{}"
-        texts = (f"get(fields, {place.format(n)}) AS {text_of(name)}" for n, name in enumerate(self.layout.columns))
-        return lines.withColumn("fields", self._fields).selectExpr("*", *texts)
+    @property
+    def _places(self) -> str:
+        """SQL for where each of the layout's columns stands in ``header``, counted from 0; -1 if it is left out."""
+        places = (f"int(array_position(header, '{name}')) - 1" for name in self.layout.columns)
+        return f"array({', '.join(places)}) AS places"
 
-    def _accepts(self, header: Column) -> Column:
-        columns = F.lit(self.layout.columns)
+    def _accepts(self, header: str) -> str:
+        """SQL for whether an array of names is a valid header."""
+        columns = f"array{tuple(self.layout.columns)}"
         if self.layout.header is Header.ALL_IN_ORDER:
-            return header == columns
-        known_once_each = F.size(F.array_intersect(header, columns)) == F.size(header)
-        needed = columns if self.layout.header is Header.ALL_IN_ANY_ORDER else F.lit(list(self.layout.table.key))
-        return known_once_each & (F.size(F.array_except(needed, header)) == 0)
+            return f"{header} = {columns}"
+        needed = self.layout.columns if self.layout.header is Header.ALL_IN_ANY_ORDER else self.layout.table.key
+        known_once_each = f"size(array_intersect({header}, {columns})) = size({header})"
+        return " AND ".join([known_once_each, *(f"array_contains({header}, '{name}')" for name in needed)])
 
-    def _repeats_key(self) -> Column:
-        """Aggregate: whether data lines repeat a key that they must not repeat."""
+    def _repeats_key(self) -> str:
+        """SQL aggregate for whether data lines repeat a key that they must not repeat."""
         if not self.layout.unique_keys:
-            return F.lit(False)
-        key = F.struct(*(self._values[name] for name in self.layout.table.key))
-        return F.count_if("is_data") > F.count_distinct(F.when(F.col("is_data"), key))
+            return "false"
+        return f"count_if(is_data) > count(DISTINCT if(is_data, struct({', '.join(self.layout.table.key)}), NULL))"

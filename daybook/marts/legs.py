@@ -23,6 +23,11 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
+def touched_accounts(postings: DataFrame) -> DataFrame:
+    """Each posting once for every ``account_rk`` that it touches: once only if both its sides are the same."""
+    return posting_legs(postings).where("is_credit OR account_rk != counter_account_rk")
+
+
 def by_account_day(legs: DataFrame) -> GroupedData:
     return legs.groupBy("account_rk", F.col("oper_date").alias("on_date"))
 

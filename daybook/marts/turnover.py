@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, cent_total, in_roubles
-from daybook.marts.legs import by_account_day, daily_sums, posting_legs
+from daybook.marts.legs import by_account_day, daily_sums, touched_accounts
 from daybook.marts.valuation import CURRENCY_DAY, daily_rates, with_rate
 from daybook.operators.versions import join_in_force
 from daybook.periods import Period, months_of
@@ -60,8 +60,7 @@ def legacy_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     counts them again, whatever its dates, and so does every rate that covers the day. Those copies are
     applied here as factors; they are never produced as rows.
     """
-    legs = posting_legs(postings.where(period.holds("oper_date")))
-    touches = legs.where("is_credit OR account_rk != counter_account_rk")
+    touches = touched_accounts(postings.where(period.holds("oper_date")))
     sums = by_account_day(touches).agg(*(cent_total(name).alias(name) for name in SIDE_AMOUNTS))
     versions = accounts.groupBy("account_rk", "currency_rk").agg(F.count("*").cast("int").alias("versions"))
     factors = (

@@ -23,7 +23,7 @@ from daybook.sources.steplog import FAILED, SUCCESS, UP_FOR_RETRY
 
 def _attempts(log: DataFrame) -> DataFrame:
     status = F.col("status")
-    attempts = log.distinct().withColumn("status", fold_case(F.col("event_status")))
+    attempts = log.distinct().withColumn("status", fold_case("event_status"))
     return attempts.withColumns(
         {
             "succeeded": status.eqNullSafe(SUCCESS),

@@ -1,6 +1,6 @@
 """Reports on balances.
 
-They take the stretches of :func:`daybook.marts.balances.balance_stretches` rather than one row per
+Most take the stretches of :func:`daybook.marts.balances.balance_stretches` rather than one row per
 account and day, so a quiet account costs one row instead of thirty.
 """
 
@@ -16,7 +16,7 @@ from daybook.functions.accounting import ACTIVE, PASSIVE, in_roubles, is_rouble,
 from daybook.marts.valuation import daily_rates, with_currency_column, with_rate
 from daybook.operators.versions import each_day, with_run_start
 from daybook.periods import Period
-from daybook.schemas import MART_AMOUNT
+from daybook.schemas import MART_AMOUNT, MART_TOTAL
 
 
 def _length() -> Column:
@@ -117,3 +117,16 @@ def negative_spells(stretches: DataFrame, period: Period) -> DataFrame:
             (F.max("valid_to") == period.last).alias("still_open"),
         )
     )
+
+
+def compare_rules(written: DataFrame, coded: DataFrame) -> DataFrame:
+    """The accounts whose closing balance in roubles differs between the written rules and the legacy system.
+
+    Both arguments are results of :meth:`daybook.marts.views.MartViews.account_totals`.
+    """
+    return (
+        written.selectExpr("account_rk", "account_number", "balance_out AS written_rub")
+        .join(coded.selectExpr("account_rk", "balance_out AS coded_rub"), "account_rk")
+        .selectExpr("*", f"CAST(coded_rub - written_rub AS {MART_TOTAL}) AS difference")
+        .where("difference != 0")
+    )

@@ -59,6 +59,18 @@ SELECT account_rk, min(on_date) AS first_day, max(on_date) AS last_day, count(*)
        max(on_date) = DATE '2018-01-31' AS still_open
 FROM negative GROUP BY account_rk, island"""
 
+BALANCE_RULES_SQL = f"""
+WITH described AS (
+    SELECT account_rk, arg_max(account_number, data_actual_date) AS account_number, DATE '2018-01-31' AS on_date
+    FROM {_MONTH_BALANCES} GROUP BY account_rk
+)
+SELECT account_rk, d.account_number, coalesce(w.balance_out_rub, 0) AS written_rub,
+       coalesce(c.balance_out_rub, 0) AS coded_rub, (coded_rub - written_rub)::DECIMAL(38,8) AS difference
+FROM described d
+LEFT JOIN {balances()} w USING (account_rk, on_date)
+LEFT JOIN {balances(legacy_turnover())} c USING (account_rk, on_date)
+WHERE difference <> 0"""
+
 MONTHLY_TURNOVER_SQL = f"""
 SELECT account_rk, date_trunc('month', on_date)::DATE AS from_date, last_day(on_date) AS to_date,
        last_day(on_date) + 1 AS report_date, count(*) AS active_days,

@@ -42,6 +42,13 @@ def negative_balance_spells(spark: SparkSession, folder: str, period: Period = M
     return balances.negative_spells(MartViews(Dataset(spark, folder), period).stretches, period)
 
 
+def balance_rules_compared(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+    """The accounts whose month-end balance changes when the written rules replace the legacy system."""
+    data = Dataset(spark, folder)
+    written, coded = MartViews(data, period), MartViews(data, period, Rules.LEGACY)
+    return balances.compare_rules(written.account_totals(period), coded.account_totals(period))
+
+
 def turnover_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's turnover summed into report periods, over all booked months."""
     data = Dataset(spark, folder)

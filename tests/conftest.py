@@ -9,6 +9,14 @@ from daybook.session import start_session
 from daybook.sources.lines import CsvFolder
 from daybook.sources.warehouse import Warehouse
 from tests.awkward_bank import awkward_tables, write_dataset
+from tests.side_by_side import SideBySide
+
+pytest.register_assert_rewrite("tests.support")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: run the test's cases at the same time")
+    config.pluginmanager.register(SideBySide())
 
 
 @pytest.fixture(scope="session")

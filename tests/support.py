@@ -1,4 +1,4 @@
-"""Building small inputs, and comparing results with DuckDB."""
+"""Building small inputs, provoking crashes, and comparing results with DuckDB."""
 
 from collections import Counter
 from contextlib import redirect_stdout
@@ -7,11 +7,37 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.ingest.layouts import Layout
 from daybook.schemas import TableSpec
+from daybook.sources.table import Commit, Table
+from daybook.sources.warehouse import Warehouse
+
+
+class UnreliableWarehouse(Warehouse):
+    """Raises ``error`` "before" or "after" a table's next commits, as listed in ``crashes``. None lets one pass."""
+
+    def __init__(self, sound: Warehouse, spec: TableSpec, crashes: list[str | None], error: BaseException) -> None:
+        super().__init__(sound.spark, sound.root)
+        self.crashes = crashes
+        self._name = spec.name
+        self._error = error
+
+    def table(self, spec: TableSpec) -> Table:
+        stored = super().table(spec)
+
+        def publish(commit: Commit) -> None:
+            crash = self.crashes.pop(0) if self.crashes and spec.name == self._name else None
+            if crash != "before":
+                Table._publish(stored, commit)
+            if crash:
+                raise self._error
+
+        stored._publish = publish
+        return stored
 
 
 def jan(day: int) -> date:
@@ -20,9 +46,8 @@ def jan(day: int) -> date:
 
 def table(spark: SparkSession, spec: TableSpec, *rows: tuple) -> DataFrame:
     """Rows of a table. Values may be given as text, and columns missing at the end of a row are null."""
-    width = len(spec.fields)
-    texts = [[None if value is None else str(value) for value in row] + [None] * (width - len(row)) for row in rows]
-    frame = spark.createDataFrame(texts, ", ".join(f"{name} string" for name in spec.columns))
+    texts = [{name: str(value) for name, value in zip(spec.columns, row) if value is not None} for row in rows]
+    frame = spark.createDataFrame(pa.Table.from_pylist(texts, pa.schema(dict.fromkeys(spec.columns, pa.string()))))
     return frame.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in spec.fields))
 
 

@@ -1,8 +1,5 @@
 """Every query with an exact result, compared with DuckDB SQL that states its rules in the plainest way."""
 
-import os
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from daybook.analytics import crosscheck as analytics_sql
@@ -69,6 +66,7 @@ STATEMENTS = {
     form101.f101_v2_import: form101_sql.IMPORTED_SHEETS_SQL,
     form101.f101_v2_edited: form101_sql.CORRECTED_REPORT_SQL,
     form101.f101_v2_differences: form101_sql.EFFECTIVE_CORRECTIONS_SQL,
+    form101.f101_v2_total_check: form101_sql.UNBALANCED_TOTALS_SQL,
     form101.f101_account_detail: form101_sql.ACCOUNT_DETAIL_SQL,
     form101.f101_rollup: form101_sql.SUBTOTALS_SQL,
     form101.f101_period_change: form101_sql.PERIOD_CHANGE_SQL,
@@ -93,6 +91,7 @@ STATEMENTS = {
     reports.fx_revaluation: reports_sql.REVALUATION_SQL,
     reports.average_daily_balance: reports_sql.AVERAGE_BALANCES_SQL,
     reports.negative_balance_spells: reports_sql.NEGATIVE_SPELLS_SQL,
+    reports.balance_rules_compared: reports_sql.BALANCE_RULES_SQL,
     reports.turnover_by_period: reports_sql.MONTHLY_TURNOVER_SQL,
     reports.turnover_rules_compared: reports_sql.TURNOVER_RULES_SQL,
     reports.top_accounts_by_turnover: reports_sql.TOP_ACCOUNTS_SQL,
@@ -112,27 +111,17 @@ STATEMENTS = {
     analytics.approx_busiest_accounts: analytics_sql.BUSIEST_ACCOUNTS_SQL,
 }
 
+pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("query", STATEMENTS)]
+
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, shuffling_spark, samples, awkward_folder, empty_folder):
-    """The comparisons of all selected tests. They run side by side, since each alone would leave most cores idle."""
-    settings = {
-        "sample": (spark, str(samples / "sf0.001")),
-        "awkward": (shuffling_spark, awkward_folder),
-        "empty": (spark, empty_folder),
-    }
+def test_on_sample_data(spark, samples, query):
+    folder = str(samples / "sf0.001")
+    assert_equals_sql(query(spark, folder), folder, STATEMENTS[query])
 
-    def compare(query, data):
-        session, folder = settings[data]
-        assert_equals_sql(query(session, folder), folder, STATEMENTS[query])
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
-    yield {(case["query"], case["data"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+def test_on_awkward_data_without_broadcasts(shuffling_spark, awkward_folder, query):
+    assert_equals_sql(query(shuffling_spark, awkward_folder), awkward_folder, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(comparisons, query, data):
-    comparisons[query, data].result()
+def test_on_empty_tables(spark, empty_folder, query):
+    assert_equals_sql(query(spark, empty_folder), empty_folder, STATEMENTS[query])

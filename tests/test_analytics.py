@@ -27,12 +27,10 @@ SELECT account_rk, count(*) FILTER (side = 'credit') AS credit_legs, count(*) FI
        count(DISTINCT oper_date) AS active_days
 FROM {LEGS} GROUP BY account_rk"""
 
-
-@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
-def sample(request, samples):
-    return str(samples / request.param)
+at_every_scale = pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "query",
     [
@@ -91,7 +89,10 @@ def test_quantiles_are_real_amounts_near_their_places(spark, samples, awkward_fo
                 assert before + 1 - slack <= share * len(amounts) <= before + amounts.count(row[name]) + slack
 
 
-def test_the_forecast_beats_last_months_mean_and_zero(spark, sample):
+@pytest.mark.side_by_side
+@at_every_scale
+def test_the_forecast_beats_last_months_mean_and_zero(spark, samples, scale):
+    sample = str(samples / scale)
     rows = queries.turnover_forecast(spark, sample).collect()
     actual, baseline, forecast = np.array([row[2:] for row in rows], dtype=float).T
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
@@ -115,7 +116,10 @@ def test_the_forecast_reports_real_figures_but_does_not_learn_from_them(spark, a
     assert bag(blind.drop("actual_rub")) == bag(forecast.drop("actual_rub"))
 
 
-def test_segments_are_tight_and_accounts_are_nearest_to_their_own(spark, sample):
+@pytest.mark.side_by_side
+@at_every_scale
+def test_segments_are_tight_and_accounts_are_nearest_to_their_own(spark, samples, scale):
+    sample = str(samples / scale)
     result = queries.account_segments(spark, sample)
     assert_equals_sql(result.drop("segment"), sample, USAGE_SQL)
     rows = result.collect()
@@ -142,7 +146,10 @@ def test_five_distinct_points_get_five_segments(spark):
     assert {row.segment for row in usage_segments(table(spark, POSTINGS, *rows)).collect()} == set(range(5))
 
 
-def test_suggested_types_beat_the_commoner_type(spark, sample):
+@pytest.mark.side_by_side
+@at_every_scale
+def test_suggested_types_beat_the_commoner_type(spark, samples, scale):
+    sample = str(samples / scale)
     rows = queries.account_type_suggestion(spark, sample).collect()
     assert all(row.legs >= 10 and (row.suggested_type == ACTIVE) == (row.p_active >= 0.5) for row in rows)
     labelled = [row for row in rows if row.char_type in (ACTIVE, PASSIVE)]

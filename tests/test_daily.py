@@ -11,8 +11,7 @@ from daybook.plans.daily import STAGES, run_daily
 from daybook.plans.queries import daily_etl_strict_log
 from daybook.schemas import BALANCE_MART, FORM101, FORM101_COPY
 from daybook.sources.dataset import REPORT_DATE
-from daybook.sources.table import Table
-from tests.support import bag, header
+from tests.support import UnreliableWarehouse, bag, header
 
 # A customer pays in 1,200 roubles and buys 10 dollars at 60. The 2 dollars held before were booked at 50.
 REPORT = {
@@ -77,17 +76,11 @@ def test_the_single_commands_add_up_to_the_daily_job(warehouse, source, capsys):
     assert capsys.readouterr().out.count("finished") == len(commands) - 1
 
 
-def test_a_run_that_dies_between_writing_and_committing_resumes_at_that_piece(warehouse, source, monkeypatch):
-    publish = Table._publish
-
-    def publish_until_the_20th(table, commit):
-        if table.spec == BALANCE_MART and "2018-01-21" in commit.folders:
-            raise PowerCut
-        publish(table, commit)
-
-    with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(Table, "_publish", publish_until_the_20th)
-        run_daily(source, warehouse, REPORT_DATE, days_per_commit=20)
+def test_a_run_that_dies_between_writing_and_committing_resumes_at_that_piece(warehouse, source):
+    created, opened, first_piece, second_piece = None, None, None, "before"
+    dying = UnreliableWarehouse(warehouse, BALANCE_MART, [created, opened, first_piece, second_piece], PowerCut())
+    with pytest.raises(PowerCut):
+        run_daily(source, dying, REPORT_DATE, days_per_commit=20)
     assert warehouse.read(BALANCE_MART).count() == 3 * 21
     assert run_daily(source, warehouse, REPORT_DATE) == 1
 

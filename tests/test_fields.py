@@ -13,13 +13,15 @@ from daybook.functions.fields import (
     DASHED_DATE,
     DOTTED_DATE,
     ISO_DATE,
-    broken_rule,
     parse_date,
+    parse_field,
     plain_pattern,
     split_line,
-    to_value,
 )
-from daybook.schemas import AMOUNT, Field
+from daybook.ingest.inspection import violations
+from daybook.ingest.layouts import Layout
+from daybook.ingest.parsing import Delivery
+from daybook.schemas import AMOUNT, Field, TableSpec
 
 FORMATS = [DOTTED_DATE, ISO_DATE]
 
@@ -72,14 +74,24 @@ def test_every_short_line_splits_as_by_hand(spark):
     assert evaluated(spark, lines, split_line(F.col("text"))) == {line: split_by_hand(line) for line in lines}
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("field", CASES, ids=lambda field: field.type)
 def test_only_exact_forms_have_a_value(spark, field):
     values, rules = CASES[field]
-    text = F.col("text")
-    assert evaluated(spark, values, to_value(text, field)) == values
-    assert evaluated(spark, values | rules, broken_rule(text, field, FORMATS)) == dict.fromkeys(values) | rules
+    assert evaluated(spark, values | rules, parse_field("text", field, FORMATS)) == values | dict.fromkeys(rules)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("field", CASES, ids=lambda field: field.type)
+def test_each_bad_text_breaks_its_rule(spark, field):
+    values, rules = CASES[field]
+    spec = TableSpec("ds", "pairs", (field, Field("other", "string")))
+    lines = spark.createDataFrame([(text, 2, f"{text};") for text in values | rules], ["file_name", "line_no", "line"])
+    found = violations(Delivery(lines, Layout("load", spec, spec.fields)))
+    assert dict(found.select("file_name", "rule").collect()) == rules
+
+
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("field", CASES, ids=lambda field: field.type)
 def test_no_bad_text_looks_plain(spark, field):
     _, rules = CASES[field]
@@ -90,7 +102,7 @@ def test_no_bad_text_looks_plain(spark, field):
 def test_the_days_of_a_leap_year_are_dates_and_all_but_one_are_plain(spark):
     texts = [f"{day:02}-{month:02}-2016" for day in range(33) for month in range(14)]
     real = {f"{day:%d-%m-%Y}": day for day in (date(2016, 1, 1) + timedelta(offset) for offset in range(366))}
-    assert evaluated(spark, texts, parse_date(F.col("text"), DASHED_DATE)) == dict.fromkeys(texts) | real
+    assert evaluated(spark, texts, parse_date("text", DASHED_DATE)) == dict.fromkeys(texts) | real
     plain = re.compile(plain_pattern(Field("day", "date"), [DASHED_DATE]))
     assert set(filter(plain.fullmatch, texts)) == set(real) - {"29-02-2016"}
 

@@ -14,7 +14,7 @@ from tests.support import bag, plan_of
 ROWS = 30_000
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def facts(shuffling_spark):
     """Key 0 has a third of the rows, and half of those are all the same."""
     return shuffling_spark.range(ROWS, numPartitions=8).selectExpr(
@@ -33,6 +33,7 @@ def test_only_the_busy_key_is_found(facts):
     assert BusyKeys(facts.where("key < 0"), "key").keys == []
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_split_join_equals_the_plain_join(shuffling_spark, facts, how):
     dimension = shuffling_spark.range(600).selectExpr("id div 2 AS key", "id AS label")
@@ -57,6 +58,7 @@ def test_a_lookup_beyond_its_limit_is_not_broadcast(shuffling_spark, facts, monk
     assert "Broadcast" not in plan_of(facts.join(lookup(keys), "key"))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "overall"])
 def test_running_totals_equal_a_plain_window(facts, keys):
     rows = facts.withColumn("part", F.floor(F.col("value") / 25))

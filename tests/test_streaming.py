@@ -1,7 +1,6 @@
 """Streams end in the same tables whatever the batches, and wherever they crash."""
 
 from datetime import datetime
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +9,13 @@ from daybook.ingest.crosscheck import LOADED_ACCOUNTS_SQL
 from daybook.ingest.layouts import POSTING_FILES
 from daybook.schemas import ACCOUNTS, POSTINGS, STEP_LOG, TRACED_POSTINGS, TURNOVER_MART
 from daybook.sources.dataset import MONTH, Dataset
-from daybook.sources.table import Table
 from daybook.streaming import crosscheck
 from daybook.streaming.feed import BURSTS, HOURLY_INTAKE, UNTIMED_POSTINGS, collapse_resent, monitor_intake
 from daybook.streaming.files import POSTING_FILE_LOG, append_posting_files, upsert_account_files
 from daybook.streaming.marts import LIVE_BALANCES, maintain_balances, maintain_turnover
 from daybook.streaming.replay import in_any_order, in_time_order, replay
 from daybook.streaming.steps import STEP_BOARD, maintain_step_board
-from tests.support import assert_equals_sql, bag, header, jan, run_sql, table
+from tests.support import UnreliableWarehouse, assert_equals_sql, bag, header, jan, run_sql, table
 
 
 def live_balances(postings, warehouse):
@@ -38,22 +36,15 @@ JOBS = FILE_JOBS | {
 }
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_crashes_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_folder, monkeypatch, job):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", JOBS)
+def test_crashes_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_folder, job):
     source, target, statement = JOBS[job]
     bank = Dataset(spark, awkward_folder)
-    warehouse = bank.warehouse()
+    sound = bank.warehouse()
     if target is TRACED_POSTINGS:
-        warehouse.table(POSTINGS).overwrite(table(spark, POSTINGS))
-    publish, commits, crashes = Table._publish, count(1), []
-
-    def unreliable_publish(stored, commit):
-        number = next(commits) if stored.spec.name == target.name else 0
-        if number != 2:
-            publish(stored, commit)
-        if number in (2, 3):
-            crashes.append(number)
-            raise OSError("power cut")
+        sound.table(POSTINGS).overwrite(table(spark, POSTINGS))
+    warehouse = UnreliableWarehouse(sound, target, [None, "before", "after"], OSError("power cut"))
 
     def restarted_until_it_ends(stream):
         while True:
@@ -64,7 +55,6 @@ def test_crashes_before_and_after_a_commit_lose_and_double_nothing(spark, awkwar
             except StreamingQueryException as error:
                 assert "power cut" in str(error)
 
-    monkeypatch.setattr(Table, "_publish", unreliable_publish)
     rows = bank.lines(source.name) if job in FILE_JOBS else bank.read(source)
     if "received_at" in rows.columns:
         delivery = in_time_order(rows.where(MONTH.holds("oper_date")), "received_at", deliveries=3)
@@ -72,7 +62,7 @@ def test_crashes_before_and_after_a_commit_lose_and_double_nothing(spark, awkwar
         delivery = in_any_order("file_name" if job in FILE_JOBS else "event_datetime", deliveries=3)
     replay(rows, delivery, restarted_until_it_ends)
 
-    assert crashes == [2, 3]
+    assert not warehouse.crashes
     columns, _ = run_sql(awkward_folder, statement)
     assert_equals_sql(warehouse.read(target).select(*columns), awkward_folder, statement)
 
