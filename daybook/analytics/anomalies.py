@@ -15,6 +15,7 @@ from daybook.functions.accounting import DEFAULT_RATE, exact_roubles
 from daybook.marts.valuation import valued_postings
 from daybook.operators.joins import join_skewed
 from daybook.operators.running import running_totals
+from daybook.operators.sizes import measured
 from daybook.operators.skew import BusyKeys
 from daybook.schemas import MART_TOTAL, POSTINGS
 from daybook.scratch import stage
@@ -62,10 +63,11 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         F.sum(F.col("size") ** 2).alias("size_squares"),
         *(F.count_if(name).alias(f"debits_{name}") for name in traits),
     )
-    partners = debits.groupBy(_ACCOUNT, _PARTNER).agg(F.count("*").alias("debits_to_partner"))
-    busy = BusyKeys(debits, _ACCOUNT)
-    judged = join_skewed(debits, partners.where("debits_to_partner > 1"), [_ACCOUNT, _PARTNER], "left", busy=busy)
-    judged = join_skewed(judged, habits, [_ACCOUNT], busy=busy)
+    # A busy account has countless partners, so it is the busy pairs that this join has to split.
+    paired, pair = debits.withColumn("pair", F.hash(_ACCOUNT, _PARTNER)), ["pair", _ACCOUNT, _PARTNER]
+    partners = paired.groupBy(*pair).agg(F.count("*").alias("debits_to_partner")).where("debits_to_partner > 1")
+    judged = join_skewed(paired, partners, pair, "left")
+    judged = join_skewed(judged, measured(habits), [_ACCOUNT], busy=BusyKeys(debits, _ACCOUNT))
 
     surprises = {
         "amount": _amount_surprise(bank["mean"], bank["variance"]),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.graphs import connected_components, earliest_arrivals, page_rank
-from daybook.operators.joins import join_skewed, measured
+from daybook.operators.joins import join_skewed
+from daybook.operators.sizes import measured
 from daybook.periods import Period
 from daybook.scratch import stage
 

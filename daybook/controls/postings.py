@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import in_roubles
 from daybook.marts.valuation import valued_postings
-from daybook.operators.joins import join_skewed, measured
+from daybook.operators.joins import join_skewed
 from daybook.operators.running import each_number, exact_quantiles, running_totals
+from daybook.operators.sizes import measured
 from daybook.operators.skew import BusyKeys
 from daybook.schemas import MART_TOTAL, POSTING_COLUMNS
 

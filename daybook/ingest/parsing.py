@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from daybook.functions.encoding import UTF_8, WINDOWS_1252, from_utf8, from_windows_1252, is_utf8
 from daybook.functions.fields import SEPARATOR, fold_case, parse_field, plain_pattern, split_line
 from daybook.ingest.layouts import Header, Layout
-from daybook.operators.joins import is_small, join_skewed, measured
+from daybook.operators.joins import join_skewed
 from daybook.operators.merge import keep_greatest
+from daybook.operators.sizes import is_small, measured
 from daybook.operators.skew import BusyKeys
 
 # Faults of a whole line. Any other fault is the name of the first column with a bad value.

@@ -12,7 +12,7 @@ from daybook.marts.balances import daily_balances, roll_forward
 from daybook.marts.legs import daily_sums
 from daybook.marts.turnover import value_turnover
 from daybook.marts.valuation import daily_rates, with_rate
-from daybook.operators.joins import measured
+from daybook.operators.sizes import measured
 from daybook.periods import Period
 from daybook.runs import Run, step
 from daybook.schemas import (

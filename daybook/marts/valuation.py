@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, in_roubles, ledger_account
 from daybook.marts.legs import posting_legs
-from daybook.operators.joins import estimated_bytes, lookup
+from daybook.operators.joins import lookup
+from daybook.operators.sizes import estimated_bytes
 from daybook.operators.skew import BusyKeys
 from daybook.operators.versions import clip_to_months, covers, each_day, in_force_on, join_in_force, monthly_timeline
 from daybook.periods import Period, months_of

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.sizes import estimated_bytes, is_small
 from daybook.operators.skew import BusyKeys
 from daybook.scratch import stage
 
@@ -15,26 +16,6 @@ from daybook.scratch import stage
 LOOKUP_LIMIT_BYTES = 32 * 1024**2
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size of ``rows``: the file sizes for a scan, a generous guess after a join or an aggregate.
-
-    Spark does not count the rows that an explode adds. Callers that explode multiply the size of
-    their input and pass the product on as ``size``.
-    """
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame, size: int | None = None) -> bool:
-    """Whether ``rows`` may be broadcast. Such rows also fit into any one task."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (estimated_bytes(rows) if size is None else size) <= limit
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size to rely on: an aggregate of large input is written out, and often proves small."""
-    return rows if is_small(rows) else stage(rows).rows
-
-
 def lookup(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Mark a lookup table for broadcast if its size allows; otherwise the join shuffles."""
     if (estimated_bytes(rows) if size is None else size) > LOOKUP_LIMIT_BYTES:
@@ -70,7 +51,7 @@ def join_skewed(
     size: int | None = None,
     busy: BusyKeys | None = None,
 ) -> DataFrame:
-    """Join facts, of which one key may hold a large share, to a dimension with few rows per key.
+    """Join facts, of which one value of the first key may hold a large share, to a dimension with few rows for each.
 
     A small dimension is broadcast. A larger one is joined by shuffle: the facts of a busy key are
     dealt into lanes, and its dimension rows copied into each. ``busy`` saves looking for those keys
@@ -81,8 +62,7 @@ def join_skewed(
     busy = busy or BusyKeys(facts, keys[0])
     if not busy.keys:
         return join_on(facts, dimension.hint("merge"), keys, how, where)
-    lanes = F.when(busy.is_busy, busy.lanes).otherwise(1)
     # A row's partition separates even identical rows, and is the same when a lost task runs again.
-    dealt = facts.withColumn("_lane", F.spark_partition_id() % lanes)
-    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = facts.withColumn("_lane", F.spark_partition_id() % busy.lanes)
+    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), busy.lanes - 1)))
     return join_on(dealt, copied.hint("merge"), [*keys, "_lane"], how, where).drop("_lane")

@@ -12,8 +12,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import is_small, lookup
-from daybook.operators.skew import BusyKeys, shuffle_partitions
+from daybook.operators.joins import lookup
+from daybook.operators.sizes import shuffle_partitions
+from daybook.operators.skew import BusyKeys
 from daybook.scratch import stage
 
 _NUMBERS_PER_TASK = 100_000
@@ -37,11 +38,13 @@ def running_totals(
     """
     arguments = (keys, order, totals or {}, restart_on)
     if not keys:
-        return _in_slices(rows, *arguments)
+        return totals_in_slices(rows, *arguments)
     busy = busy or BusyKeys(rows, keys[0])
-    if is_small(busy.rows) or not busy.keys:
-        return _in_windows(rows, *arguments)
-    return _in_windows(rows.where(~busy.is_busy), *arguments).union(_in_slices(rows.where(busy.is_busy), *arguments))
+    if not busy.overfill_a_task:
+        return totals_in_windows(rows, *arguments)
+    return totals_in_windows(rows.where(~busy.is_busy), *arguments).union(
+        totals_in_slices(rows.where(busy.is_busy), *arguments)
+    )
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -56,25 +59,27 @@ def _running_sums(totals: Mapping[str, Column], window: WindowSpec) -> dict[str,
     return {name: F.coalesce(F.sum(value).over(_so_far(window)), F.lit(0)) for name, value in totals.items()}
 
 
-def _in_windows(
+def totals_in_windows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     totals: Mapping[str, Column],
     restart_on: Sequence[str],
 ) -> DataFrame:
+    """:func:`running_totals` for groups that each fit into a task."""
     group, count = Window.partitionBy(*keys).orderBy(*order), F.count("*")
     placed = rows.withColumns({"place": count.over(_so_far(group)), "group_size": count.over(_throughout(group))})
     return placed.withColumns(_running_sums(totals, Window.partitionBy(*keys, *restart_on).orderBy("place")))
 
 
-def _in_slices(
+def totals_in_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     totals: Mapping[str, Column],
     restart_on: Sequence[str],
 ) -> DataFrame:
+    """:func:`running_totals` for a few groups of any size."""
     slices, slice_count = _cut(rows, [*keys, *order])
     piece = ["_slice", *keys, *restart_on]
     group = Window.partitionBy(*keys).orderBy("_first_row")

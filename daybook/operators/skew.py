@@ -4,20 +4,19 @@ import math
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 from daybook.scratch import observed
 
+# The sample is this share of the rows, or less once that gives every partition so many bytes.
 SAMPLED_SHARE = 0.02
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+SAMPLED_BYTES_PER_PARTITION = 1024**2
 
 
 class BusyKeys:
-    """The values of ``column`` that would overfill a shuffle partition of ``rows``.
+    """The values of ``column`` that would overfill a shuffle partition of ``rows``, which should be cheap to read.
 
     A key is busy above half a partition's share of the rows, so there are at most twice as many as
     there are partitions, however large the data. They are measured on first use, on a sample. The
@@ -25,28 +24,37 @@ class BusyKeys:
     """
 
     def __init__(self, rows: DataFrame, column: str) -> None:
-        self.rows = rows
         self.column = column
+        self._rows = rows
 
     @cached_property
-    def _shares(self) -> dict[Any, int]:
-        """Each busy key, and how many half partitions it would fill."""
-        halves = 2 * shuffle_partitions(self.rows.sparkSession)
-        counts = self.rows.select(self.column).sample(SAMPLED_SHARE, seed=0).groupBy(self.column).count()
-        counts, sample = observed(counts, size=F.sum("count"))
-        largest = counts.orderBy(F.desc("count")).take(halves)
-        size = sample.get["size"] if largest else 0
-        return {key: math.ceil(count * halves / size) for key, count in largest if count * halves > size}
+    def _parts(self) -> dict[Any, int]:
+        """Each busy key, and into how many parts it has to be split, as a power of two."""
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        keys = self._rows.select(self.column)
+        share = min(SAMPLED_SHARE, partitions * SAMPLED_BYTES_PER_PARTITION / (estimated_bytes(keys) + 1))
+        counts, sample = observed(keys.sample(share, seed=0).groupBy(self.column).count(), size=F.sum("count"))
+        largest = counts.orderBy(F.desc("count")).take(2 * partitions)
+        limit = sample.get["size"] / (2 * partitions) if largest else 0
+        return {key: 2 ** math.ceil(math.log2(count / limit)) for key, count in largest if count > limit}
 
     @property
     def keys(self) -> list[Any]:
-        return list(self._shares)
+        return list(self._parts)
 
     @property
-    def lanes(self) -> int:
-        """Into how many parts the busiest key has to be split."""
-        return max(self._shares.values(), default=1)
+    def overfill_a_task(self) -> bool:
+        return not is_small(self._rows) and bool(self._parts)
 
     @cached_property
     def is_busy(self) -> Column:
         return F.coalesce(F.col(self.column).isin(self.keys), F.lit(False))
+
+    @cached_property
+    def lanes(self) -> Column:
+        """Into how many parts a row's key has to be split; 1 unless it is busy."""
+        lanes = F.when(~self.is_busy, 1)
+        for number in sorted(set(self._parts.values()), reverse=True):
+            keys = [key for key, parts in self._parts.items() if parts == number]
+            lanes = lanes.when(F.col(self.column).isin(keys), number)
+        return lanes

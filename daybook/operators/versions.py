@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import by_size, estimated_bytes, join_on, join_skewed
+from daybook.operators.joins import by_size, join_on, join_skewed
 from daybook.operators.merge import union_all
+from daybook.operators.sizes import estimated_bytes
 from daybook.operators.skew import BusyKeys
 from daybook.periods import Period, day_literal
 from daybook.schemas import History

@@ -6,37 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import balance_change, is_typed, or_zero
-from daybook.marts.balances import balance_runs
 from daybook.marts.legs import posting_legs
-from daybook.operators.joins import estimated_bytes, join_skewed
-from daybook.operators.running import running_totals
+from daybook.operators.joins import join_on, lookup
+from daybook.operators.running import totals_in_slices, totals_in_windows
 from daybook.operators.skew import BusyKeys
 from daybook.operators.versions import covers
 from daybook.periods import Period
 from daybook.schemas import ACCOUNT_HISTORY, MART_AMOUNT
 
+_RUN_BYTES = 64
 
-def statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
+
+def statements(postings: DataFrame, runs: DataFrame, period: Period) -> DataFrame:
     """Each account's legs of ``period`` in the order of booking and arrival, with the balance after each.
 
-    ``opening`` holds the balances of the day before. Each day's last ``running_balance`` is that of the
-    balance mart. The statement of a very busy account is computed in slices, side by side.
+    ``runs`` are those of :func:`daybook.marts.balances.balance_runs`, so each day's last ``running_balance``
+    is that of the balance mart. The statement of a very busy account is computed in slices, side by side.
     """
     legs = posting_legs(postings.where(period.holds("oper_date"))).withColumn("amount", or_zero("amount"))
     legs = legs.selectExpr("account_rk", "oper_date", "received_at", "side", "counter_account_rk", "amount")
-    carried_in = F.when(F.col("run_start") == period.first, F.col("opening"))
-    runs = balance_runs(accounts, opening, period).select(
-        "account_rk", "valid_from", "valid_to", "run_start", "char_type", or_zero(carried_in).alias("carried_in")
-    )
-    busy = BusyKeys(legs, "account_rk")
-    in_force = F.col("oper_date").between(F.col("valid_from"), F.col("valid_to"))
-    size = estimated_bytes(accounts) * len(period.months())
-    entries = join_skewed(legs, runs, ["account_rk"], where=in_force, size=size, busy=busy)
-    entries = entries.drop("valid_from", "valid_to")
+    carried_in = f"if(run_start = DATE'{period.first}', coalesce(opening, 0), 0) AS carried_in"
+    runs = runs.selectExpr("account_rk", "valid_from", "valid_to", "run_start", "char_type", carried_in)
 
-    order = ["oper_date", F.asc_nulls_last("received_at"), "side", "counter_account_rk", "amount"]
-    change = balance_change("if(side = 'credit', -amount, amount)")
-    numbered = running_totals(entries, ["account_rk"], order, {"moved": change}, restart_on=["run_start"], busy=busy)
+    def entries(some_legs: DataFrame, their_runs: DataFrame) -> DataFrame:
+        in_force = F.expr("oper_date BETWEEN valid_from AND valid_to")
+        return join_on(some_legs, their_runs, ["account_rk"], where=in_force).drop("valid_from", "valid_to")
+
+    numbering = {
+        "keys": ["account_rk"],
+        "order": ["oper_date", F.asc_nulls_last("received_at"), "side", "counter_account_rk", "amount"],
+        "totals": {"moved": balance_change("if(side = 'credit', -amount, amount)")},
+        "restart_on": ["run_start"],
+    }
+    busy = BusyKeys(legs, "account_rk")
+    quiet_legs = legs.where(~busy.is_busy) if busy.overfill_a_task else legs
+    numbered = totals_in_windows(entries(quiet_legs, runs.hint("merge")), **numbering)
+    if busy.overfill_a_task:
+        busy_runs = lookup(runs.where(busy.is_busy), size=len(busy.keys) * len(period) * _RUN_BYTES)
+        numbered = numbered.union(totals_in_slices(entries(legs.where(busy.is_busy), busy_runs), **numbering))
     return numbered.select(
         "account_rk",
         F.col("place").alias("entry_no"),
@@ -44,7 +51,7 @@ def statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, per
         "side",
         "counter_account_rk",
         "amount",
-        F.when(is_typed(), F.col("carried_in") + F.col("moved")).cast(MART_AMOUNT).alias("running_balance"),
+        F.when(is_typed(), F.expr("carried_in + moved")).cast(MART_AMOUNT).alias("running_balance"),
     )
 
 

@@ -75,7 +75,7 @@ def ledger_correspondence(spark: SparkSession, folder: str) -> DataFrame:
 def account_statement(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Every account's statement for the month, with a running balance after each entry."""
     data = Dataset(spark, folder)
-    return accounts.statements(data.read(POSTINGS), data.read(ACCOUNTS), MartViews(data, period).opening, period)
+    return accounts.statements(data.read(POSTINGS), MartViews(data, period).runs, period)
 
 
 def dormant_accounts(spark: SparkSession, folder: str, day: date = NEXT_MONTH.last) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from daybook.operators.joins import measured
+from daybook.operators.sizes import measured
 from daybook.schemas import POSTINGS
 from daybook.scratch import stage
 
