@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import is_rouble, ledger_account
@@ -11,7 +14,7 @@ from daybook.marts.views import Marts
 from daybook.operators.joins import lookup
 from daybook.operators.versions import in_force_on
 from daybook.periods import Period
-from daybook.schemas import ACCOUNTS, CHART, CHART_HISTORY, FORM101_AMOUNTS, FORM101_FIGURES, MART_AMOUNT
+from daybook.schemas import ACCOUNTS, CHART, CHART_HISTORY, FORM101_FIGURES, MART_AMOUNT
 
 LINE = ["chapter", "ledger_account", "characteristic"]
 
@@ -46,14 +49,22 @@ def account_figures(marts: Marts, period: Period) -> DataFrame:
     )
 
 
+def _amounts(aggregate: Callable[[str, str], str]) -> Iterator[Column]:
+    """The twelve amounts, given the SQL ``aggregate`` for a figure and its part "rub" or "val"."""
+    for figure in FORM101_FIGURES:
+        rub, val = (f"CAST({aggregate(figure, part)} AS {MART_AMOUNT})" for part in ("rub", "val"))
+        yield F.expr(f"{rub} AS {figure}_rub")
+        yield F.expr(f"{val} AS {figure}_val")
+        yield F.expr(f"CAST({rub} + {val} AS {MART_AMOUNT}) AS {figure}_total")
+
+
 def _written_lines(marts: Marts, period: Period) -> DataFrame:
     """All amounts are in roubles: ``_rub`` is that of the rouble accounts, ``_val`` that of the others."""
-    amounts = []
-    for figure in FORM101_FIGURES:
-        rub, val = (f"coalesce(sum({figure}) FILTER (WHERE {accounts}), 0)" for accounts in ("is_rub", "NOT is_rub"))
-        parts = {"rub": rub, "val": val, "total": f"{rub} + {val}"}
-        amounts += [F.expr(f"CAST({amount} AS {MART_AMOUNT}) AS {figure}_{part}") for part, amount in parts.items()]
-    return account_figures(marts, period).groupBy(*LINE).agg(*amounts)
+
+    def aggregate(figure: str, part: str) -> str:
+        return f"coalesce(sum({figure}) FILTER (WHERE is_rub = {part == 'rub'}), 0)"
+
+    return account_figures(marts, period).groupBy(*LINE).agg(*_amounts(aggregate))
 
 
 def _legacy_lines(marts: Marts, period: Period) -> DataFrame:
@@ -65,28 +76,28 @@ def _legacy_lines(marts: Marts, period: Period) -> DataFrame:
     of its chart row.
     """
 
-    def parts(figure: str, column: str, template: str = "{}") -> list[str]:
-        rub, val = template.format(f"{column}_rub"), template.format(column)
-        return [f"{rub} AS {figure}_rub", f"{val} AS {figure}_val"]
+    def balances(figure: str, day: date) -> DataFrame:
+        parts = [f"balance_out_rub AS {figure}_rub", f"balance_out AS {figure}_val"]
+        return marts.balances_on(day).selectExpr("account_rk", *parts).hint("merge")
 
-    turnover_sums = [*parts("turn_deb", "debet_amount", "sum({})"), *parts("turn_cre", "credit_amount", "sum({})")]
-    turnover = marts.turnover.groupBy("account_rk").agg(*map(F.expr, ["int(count(*)) AS days", *turnover_sums]))
-    opening = marts.balances_on(period.opening_day).selectExpr("account_rk", *parts("balance_in", "balance_out"))
-    closing = marts.balances_on(period.last).selectExpr("account_rk", *parts("balance_out", "balance_out"))
-    chapters = chart_by_text(marts.tables.read(CHART)).selectExpr("ledger_account", "chapter").dropna()
+    def aggregate(figure: str, part: str) -> str:
+        return f"sum({figure}_{part} * turnover_rows)" if figure.startswith("balance") else f"sum({figure}_{part})"
 
-    amounts = []
-    for figure in FORM101_FIGURES:
-        # A mart row has both its amounts or neither, so the sum of their totals is the total of their sums.
-        times = " * days" if figure.startswith("balance") else ""
-        rub, val = f"sum({figure}_rub{times})", f"sum({figure}_val{times})"
-        amounts += [rub, val, f"CAST({rub} AS {MART_AMOUNT}) + CAST({val} AS {MART_AMOUNT})"]
+    chapters = chart_by_text(marts.tables.read(CHART)).selectExpr("ledger_account", "chapter").dropna()
     return (
-        turnover.join(opening.hint("merge"), "account_rk")
-        .join(closing.hint("merge"), "account_rk", "left")
+        marts.turnover.groupBy("account_rk")
+        .agg(
+            F.count("*").cast("int").alias("turnover_rows"),
+            F.sum("debet_amount_rub").alias("turn_deb_rub"),
+            F.sum("debet_amount").alias("turn_deb_val"),
+            F.sum("credit_amount_rub").alias("turn_cre_rub"),
+            F.sum("credit_amount").alias("turn_cre_val"),
+        )
+        .join(balances("balance_in", period.opening_day), "account_rk")
+        .join(balances("balance_out", period.last), "account_rk", "left")
         .join(marts.tables.read(ACCOUNTS), "account_rk")
         .withColumns({"ledger_account": ledger_account(), "characteristic": F.col("char_type")})
         .join(lookup(chapters), "ledger_account")
         .groupBy(*LINE)
-        .agg(*(F.expr(f"CAST({amount} AS {MART_AMOUNT}) AS {name}") for name, amount in zip(FORM101_AMOUNTS, amounts)))
+        .agg(*_amounts(aggregate))
     )

@@ -10,7 +10,6 @@ from daybook.marts.views import Marts, MartViews, StoredMarts
 from daybook.periods import ONE_DAY, Period
 from daybook.runs import Run, step
 from daybook.schemas import BALANCE_MART, RATES, SOURCE_BALANCES, TURNOVER_MART
-from daybook.sources.warehouse import Warehouse
 
 DAYS_PER_COMMIT = 92
 
@@ -39,8 +38,6 @@ def fill_balances(run: Run, period: Period, source: Marts | None = None, days_pe
     committed in pieces, and a run that is retried or resumed goes on after its last committed piece.
     """
     mart = run.warehouse.table(BALANCE_MART)
-    if source is None and str(period.opening_day) not in mart.filled_partitions():
-        raise ValueError(f"the balance mart has no {period.opening_day} to build on: open or fill that day first")
     task = f"run {run.run_id}: {period}"
     next_day = mart.last_commit().marks.get("next_day", {}).get(task, str(period.first))
 
@@ -53,17 +50,12 @@ def fill_balances(run: Run, period: Period, source: Marts | None = None, days_pe
     return written
 
 
-def last_complete_day(warehouse: Warehouse) -> date:
-    """The last day up to which the balance mart has been filled without a gap."""
-    days = [date.fromisoformat(name) for name in warehouse.table(BALANCE_MART).filled_partitions()]
-    if not days:
-        raise ValueError("the balance mart has not been opened")
-    return min(set(days) - {day - ONE_DAY for day in days})
-
-
 def catch_up(run: Run, through: date) -> None:
     """Extend both marts from their last complete day to ``through``. Earlier days are neither read nor written."""
-    first = last_complete_day(run.warehouse) + ONE_DAY
-    if first <= through:
-        fill_turnover(run, Period(first, through))
-        fill_balances(run, Period(first, through))
+    last = StoredMarts(run.warehouse).last_complete_day()
+    if last is None:
+        raise ValueError("the balance mart has not been opened")
+    if last < through:
+        missing = Period(last + ONE_DAY, through)
+        fill_turnover(run, missing)
+        fill_balances(run, missing)

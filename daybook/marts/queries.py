@@ -114,7 +114,7 @@ def late_posting_restatement(spark: SparkSession, folder: str) -> DataFrame:
         fill_balances(run, MONTH)
     with logged_run(run.warehouse, "restatement") as run:
         restatement.restate_late_postings(run, MONTH, MONTH_CLOSED_AT)
-    return run.warehouse.read(restatement.RESTATED_BALANCES).drop("run_id")
+    return run.warehouse.read(restatement.RESTATED_BALANCES).drop(*restatement.ORIGIN)
 
 
 def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
         earlier_rates = run.warehouse.read(RATES)
         load_files(run, data, RATE_FILES)
         restatement.revalue_turnover(run, MONTH, earlier_rates)
-    return run.warehouse.read(restatement.REVALUED_TURNOVER).drop("run_id", *SIDE_AMOUNTS)
+    return run.warehouse.read(restatement.REVALUED_TURNOVER).drop(*restatement.ORIGIN, *SIDE_AMOUNTS)
 
 
 def accounts_valid_on(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import in_roubles
-from daybook.marts.balances import daily_balances, roll_forward
 from daybook.marts.legs import daily_sums
 from daybook.marts.turnover import value_turnover
 from daybook.marts.valuation import daily_rates, with_rate
+from daybook.marts.views import StoredMarts
 from daybook.operators.sizes import measured
 from daybook.periods import Period
 from daybook.runs import Run, step
@@ -26,13 +26,16 @@ from daybook.schemas import (
     Field,
     TableSpec,
 )
+from daybook.scratch import staging_scope
 
 ACCOUNT_DAY = list(TURNOVER_MART.key)
+ORIGIN = ["run_id", "mart_version"]
 
 
-def _change_log(name: str, *fields: Field) -> TableSpec:
-    key = (Field("run_id", "bigint"), Field("on_date", "date"), Field("account_rk", "bigint"))
-    return TableSpec("logs", name, (*key, *fields), key=tuple(field.name for field in key), partition="run_id")
+def _change_log(table_name: str, *fields: Field) -> TableSpec:
+    origin = [Field(name, "bigint") for name in ORIGIN]
+    row = [Field("on_date", "date"), Field("account_rk", "bigint")]
+    return TableSpec("logs", table_name, (*origin, *row, *fields), partition="mart_version")
 
 
 def _amounts(*names: str) -> list[Field]:
@@ -51,57 +54,41 @@ REVALUED_TURNOVER = _change_log(
     *_amounts("credit_amount", "debet_amount"),
 )
 
+# The names under which those two logs hold the new values of mart columns.
+_LOGGED_AS = {
+    "balance_out": "balance_after",
+    "balance_out_rub": "balance_rub_after",
+    "rate": "rate_after",
+    "credit_amount_rub": "credit_rub_after",
+    "debet_amount_rub": "debit_rub_after",
+}
+
 
 def is_late(closed_at: datetime) -> Column:
     """Whether a posting arrived at or after the close. One without an arrival time counts as on time."""
     return F.coalesce(F.col("received_at") >= F.lit(closed_at.isoformat()).cast("timestamp_ntz"), F.lit(False))
 
 
-def _record(run: Run, spec: TableSpec, changes: DataFrame) -> DataFrame:
-    """Store a run's changes before they are applied. A repeated attempt goes on with those that it stored."""
-    log = run.warehouse.table(spec)
-    if str(run.run_id) not in log.filled_partitions():
-        log.replace(changes.withColumn("run_id", F.lit(run.run_id)), [run.run_id], gather=False)
-    return log.read([run.run_id])
-
-
 @step("restate_late_postings")
-def restate_late_postings(run: Run, period: Period, closed_at: datetime) -> int:
-    """Bring the postings that arrived after the close into both marts, and record the changed balances."""
+@staging_scope()
+def restate_late_postings(run: Run, period: Period, closed_at: datetime) -> dict[str, int]:
+    """Bring the postings of ``period`` that arrived after its close into both marts."""
     warehouse = run.warehouse
-    postings, accounts = warehouse.read(POSTINGS, period), warehouse.read(ACCOUNTS)
+    postings = warehouse.read(POSTINGS, period)
     touched = measured(daily_sums(postings.where(is_late(closed_at))).select(*ACCOUNT_DAY))
-
     sums = daily_sums(postings).join(touched, ACCOUNT_DAY, "left_semi")
-    warehouse.table(TURNOVER_MART).upsert(value_turnover(sums, accounts, warehouse.read(RATES), period.months()))
-
-    def of_touched_accounts(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "account_rk", "left_semi")
-
-    stretches = roll_forward(
-        of_touched_accounts(accounts),
-        of_touched_accounts(warehouse.read(BALANCE_MART, Period.of_day(period.opening_day))),
-        of_touched_accounts(warehouse.read(TURNOVER_MART, period)),
-        period,
-    )
-    before = of_touched_accounts(warehouse.read(BALANCE_MART, period)).withColumnsRenamed(
-        {"balance_out": "balance_before", "balance_out_rub": "balance_rub_before"}
-    )
-    restated = {"balance_out": "balance_after", "balance_out_rub": "balance_rub_after"}
-    changes = before.join(daily_balances(stretches, period).withColumnsRenamed(restated), ACCOUNT_DAY).where(
-        "NOT (balance_before <=> balance_after AND balance_rub_before <=> balance_rub_after)"
-    )
-    recorded = _record(run, RESTATED_BALANCES, changes)
-    after = recorded.withColumnsRenamed({new: name for name, new in restated.items()})
-    return warehouse.table(BALANCE_MART).upsert(after)
+    turnover = value_turnover(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), period.months())
+    return {
+        "row_count": warehouse.table(TURNOVER_MART).upsert(turnover),
+        "restated_balances": _restate_balances(run, touched, period.first),
+    }
 
 
 @step("revalue_turnover")
-def revalue_turnover(run: Run, period: Period, earlier_rates: DataFrame) -> int:
-    """Value the stored turnover at the rates as they are now, and record the changed rows.
+def revalue_turnover(run: Run, period: Period, earlier_rates: DataFrame) -> dict[str, int]:
+    """Value the stored turnover of ``period`` at the rates as they are now, and let the balances follow.
 
-    ``earlier_rates`` are those that the mart was filled with. The postings are not read again. Fill the
-    balances afterwards if they are to follow.
+    ``earlier_rates`` are those that the mart was filled with. The postings are not read again.
     """
     warehouse, months = run.warehouse, period.months()
     stored = warehouse.read(TURNOVER_MART, period)
@@ -109,17 +96,41 @@ def revalue_turnover(run: Run, period: Period, earlier_rates: DataFrame) -> int:
     changes = (
         with_rate(revalued, daily_rates(earlier_rates, months), name="rate_before")
         .where("rate != rate_before")
-        .withColumns(
-            {
-                "rate_after": F.col("rate"),
-                "credit_rub_before": in_roubles("credit_amount", "rate_before"),
-                "credit_rub_after": F.col("credit_amount_rub"),
-                "debit_rub_before": in_roubles("debet_amount", "rate_before"),
-                "debit_rub_after": F.col("debet_amount_rub"),
-            }
-        )
-        .where("credit_rub_before != credit_rub_after OR debit_rub_before != debit_rub_after")
+        .withColumn("credit_rub_before", in_roubles("credit_amount", "rate_before"))
+        .withColumn("debit_rub_before", in_roubles("debet_amount", "rate_before"))
+        .where("credit_rub_before != credit_amount_rub OR debit_rub_before != debet_amount_rub")
     )
-    recorded = _record(run, REVALUED_TURNOVER, changes)
-    after = {"credit_amount_rub": F.col("credit_rub_after"), "debet_amount_rub": F.col("debit_rub_after")}
-    return warehouse.table(TURNOVER_MART).upsert(recorded.withColumns(after))
+    logged, row_count = _apply(run, TURNOVER_MART, REVALUED_TURNOVER, changes)
+    return {"row_count": row_count, "restated_balances": _restate_balances(run, logged, period.first)}
+
+
+def _restate_balances(run: Run, touched: DataFrame, first: date) -> int:
+    """Recompute the balances of the ``touched`` accounts from the ``first`` day on, as far as the mart is filled."""
+    marts = StoredMarts(run.warehouse)
+    last = marts.last_complete_day(since=first)
+    if last is None:
+        return 0
+    days = Period(first, last)
+    changes = (
+        marts.read(BALANCE_MART, days)
+        .join(touched, "account_rk", "left_semi")
+        .selectExpr(*ACCOUNT_DAY, "balance_out AS balance_before", "balance_out_rub AS balance_rub_before")
+        .join(marts.new_balances(days, only=touched), ACCOUNT_DAY)
+        .where("NOT (balance_before <=> balance_out AND balance_rub_before <=> balance_out_rub)")
+    )
+    _, restated = _apply(run, BALANCE_MART, RESTATED_BALANCES, changes)
+    return restated
+
+
+def _apply(run: Run, mart: TableSpec, log: TableSpec, changes: DataFrame) -> tuple[DataFrame, int]:
+    """Log changed mart rows and then upsert them. Returns them as logged, and their number.
+
+    They are logged under the version that they give the mart, so an attempt that fails in between
+    is replaced by the next one.
+    """
+    table, entries = run.warehouse.table(mart), run.warehouse.table(log)
+    version = table.last_commit().version + 1
+    origin = {"run_id": F.lit(run.run_id), "mart_version": F.lit(version)}
+    entries.replace(changes.withColumnsRenamed(_LOGGED_AS).withColumns(origin), [version], gather=False)
+    logged = entries.read([version]).withColumnsRenamed({after: name for name, after in _LOGGED_AS.items()})
+    return logged, table.upsert(logged)

@@ -23,7 +23,7 @@ from daybook.marts.turnover import Rules, daily_turnover, legacy_turnover, with_
 from daybook.marts.valuation import daily_rates, with_rate
 from daybook.operators.merge import union_all
 from daybook.operators.versions import latest_covering
-from daybook.periods import Period
+from daybook.periods import ONE_DAY, Period
 from daybook.schemas import (
     ACCOUNT_ATTRIBUTES,
     ACCOUNT_HISTORY,
@@ -35,34 +35,52 @@ from daybook.schemas import (
     RATES,
     SOURCE_BALANCES,
     TURNOVER_MART,
+    TableSpec,
 )
-from daybook.sources.warehouse import Tables
+from daybook.sources.warehouse import Tables, Warehouse
 
 
 class StoredMarts:
-    """The marts as they stand among ``tables``."""
+    """The marts as they stand in a warehouse. Asking for a day that was never filled is an error, not a zero."""
 
-    def __init__(self, tables: Tables) -> None:
-        self.tables = tables
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.tables = warehouse
 
     @property
     def turnover(self) -> DataFrame:
         return self.tables.read(TURNOVER_MART)
 
+    def read(self, mart: TableSpec, period: Period) -> DataFrame:
+        filled = set(self.tables.table(mart).filled_partitions())
+        if missing := [day for day in period.days() if str(day) not in filled]:
+            raise ValueError(f"{mart.name} has not been filled for {missing[0]}")
+        return self.tables.read(mart, period)
+
+    def last_complete_day(self, since: date | None = None) -> date | None:
+        """The last day up to which the balance mart is filled without a gap, from its first day or ``since``."""
+        days = {date.fromisoformat(name) for name in self.tables.table(BALANCE_MART).filled_partitions()}
+        first = since or min(days, default=None)
+        return min(day for day in days if day >= first and day + ONE_DAY not in days) if first in days else None
+
     def balances_on(self, day: date) -> DataFrame:
-        return self.tables.read(BALANCE_MART, Period.of_day(day))
+        return self.read(BALANCE_MART, Period.of_day(day))
 
-    def new_balances(self, period: Period) -> DataFrame:
-        """The balances of ``period`` as they follow from the day before it and the turnover."""
-        opening, turnover = self.balances_on(period.opening_day), self.tables.read(TURNOVER_MART, period)
-        return daily_balances(roll_forward(self.tables.read(ACCOUNTS), opening, turnover, period), period)
+    def new_balances(self, period: Period, only: DataFrame | None = None) -> DataFrame:
+        """The balances of ``period`` as they follow from the day before it and the turnover.
+
+        ``only`` limits them to the accounts in its ``account_rk``.
+        """
+        inputs = [self.tables.read(ACCOUNTS), self.balances_on(period.opening_day), self.read(TURNOVER_MART, period)]
+        if only:
+            inputs = [rows.join(only, "account_rk", "left_semi") for rows in inputs]
+        return daily_balances(roll_forward(*inputs, period), period)
 
     def account_totals(self, month: Period) -> DataFrame:
         """Each account in force on any day of ``month``, as its latest such version describes it.
 
         ``balance_in``, ``turn_deb``, ``turn_cre`` and ``balance_out`` are its figures in roubles; missing ones are 0.
         """
-        turnover = self.tables.read(TURNOVER_MART, month)
+        turnover = self.read(TURNOVER_MART, month)
         figures = union_all(
             self.balances_on(month.opening_day).selectExpr("account_rk", "balance_out_rub AS balance_in"),
             turnover.selectExpr("account_rk", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"),
@@ -115,30 +133,33 @@ class MartViews:
         """See :meth:`StoredMarts.account_totals`. One day's balance is a plain sum over the run that the day is in."""
         self._require(month)
         account = Window.partitionBy("account_rk")
-        ends = {"balance_in": month.opening_day, "balance_out": month.last}
+        start_if_in_month = F.when(month.holds("valid_from"), F.col(ACCOUNT_HISTORY.start))
+        latest = {f"latest_{name}": F.max_by(name, start_if_in_month).over(account) for name in ACCOUNT_ATTRIBUTES}
 
         def run_on(day: date) -> Column:
             has_balance = F.expr(f"DATE'{day}' BETWEEN valid_from AND valid_to") & is_typed()
             return F.max(F.when(has_balance, F.col("run_start"))).over(account)
 
-        start_if_in_month = F.when(month.holds("valid_from"), F.col(ACCOUNT_HISTORY.start))
-        runs = self.runs.withColumns(
-            {f"{figure}_run": run_on(day) for figure, day in ends.items()}
-            | {f"latest_{name}": F.max_by(name, start_if_in_month).over(account) for name in ACCOUNT_ATTRIBUTES}
-        )
-        added = change(self._period, "_rub")
-        figures = {
-            figure: total(F.when(F.expr(f"run_start = {figure}_run AND on_date <= DATE'{day}'"), added))
-            for figure, day in ends.items()
-        }
+        def balance(day: date, run: str) -> Column:
+            return total(F.when(F.expr(f"run_start = {run} AND on_date <= DATE'{day}'"), change(self._period, "_rub")))
+
+        def turnover(amount: str) -> Column:
+            return total(F.when(month.holds("on_date"), F.col(amount)))
+
         if month.first == self._period.first:
-            figures["balance_in"] = or_zero(F.first("opening_rub")).cast(MART_AMOUNT)
-        for figure, amount in (("turn_deb", "debet_amount_rub"), ("turn_cre", "credit_amount_rub")):
-            figures[figure] = total(F.when(month.holds("on_date"), F.col(amount)))
+            balance_in = or_zero(F.first("opening_rub")).cast(MART_AMOUNT)
+        else:
+            balance_in = balance(month.opening_day, "eve_run")
+        runs = self.runs.withColumns(latest | {"eve_run": run_on(month.opening_day), "last_run": run_on(month.last)})
         return (
             self._events(runs.where("latest_char_type IS NOT NULL"))
             .groupBy("account_rk", *(F.col(f"latest_{name}").alias(name) for name in ACCOUNT_ATTRIBUTES))
-            .agg(*(figures[name].alias(name) for name in FORM101_FIGURES))
+            .agg(
+                balance_in.alias("balance_in"),
+                turnover("debet_amount_rub").alias("turn_deb"),
+                turnover("credit_amount_rub").alias("turn_cre"),
+                balance(month.last, "last_run").alias("balance_out"),
+            )
         )
 
     def _events(self, runs: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ from decimal import Decimal
 
 import pytest
 
+from daybook.form101.jobs import fill_form101
 from daybook.ingest.layouts import RATE_FILES
 from daybook.ingest.loads import load_files
 from daybook.marts.balances import daily_balances, roll_forward
-from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, last_complete_day, open_balances
+from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, open_balances
 from daybook.marts.restatement import is_late, restate_late_postings, revalue_turnover
 from daybook.marts.turnover import daily_turnover, legacy_turnover
 from daybook.marts.views import MartViews, StoredMarts
 from daybook.periods import Period
 from daybook.runs import logged_run
 from daybook.schemas import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, TURNOVER_AMOUNTS, TURNOVER_MART
-from daybook.sources.dataset import BOTH_MONTHS, MONTH, NEXT_MONTH, Dataset
+from daybook.sources.dataset import BOTH_MONTHS, MONTH, NEXT_MONTH, REPORT_DATE, Dataset
 from tests.support import bag, jan, table
 
 EVE = MONTH.opening_day
@@ -99,9 +100,16 @@ def test_filling_day_by_day_equals_filling_in_one_pass(bank):
     assert bag(run.warehouse.read(BALANCE_MART, days)) == bag(MartViews(bank, days).new_balances(days))
 
 
-def test_balances_need_the_day_before(warehouse):
-    with pytest.raises(ValueError, match="no 2017-12-31 to build on"), logged_run(warehouse, "marts") as run:
-        fill_balances(run, MONTH)
+def test_a_step_fails_on_days_that_were_never_filled(warehouse):
+    with logged_run(warehouse, "marts") as run:
+        with pytest.raises(ValueError, match="balance_f has not been filled for 2017-12-31"):
+            fill_balances(run, MONTH)
+        open_balances(run, EVE)
+        fill_turnover(run, MONTH)
+        with pytest.raises(ValueError, match="turnover_f has not been filled for 2018-02-01"):
+            fill_balances(run, BOTH_MONTHS)
+        with pytest.raises(ValueError, match="balance_f has not been filled for 2018-01-31"):
+            fill_form101(run, REPORT_DATE)
 
 
 def test_catching_up_keeps_the_stored_days_and_agrees_with_the_views(bank):
@@ -114,7 +122,7 @@ def test_catching_up_keeps_the_stored_days_and_agrees_with_the_views(bank):
         with logged_run(run.warehouse, "marts") as run:
             catch_up(run, NEXT_MONTH.last)
 
-    assert last_complete_day(run.warehouse) == date(2018, 2, 28)
+    assert StoredMarts(run.warehouse).last_complete_day() == date(2018, 2, 28)
     assert sorted(mart.read(stored_days).inputFiles()) == files
     stored, computed = StoredMarts(run.warehouse), MartViews(bank, BOTH_MONTHS)
     assert bag(stored.account_totals(NEXT_MONTH)) == bag(computed.account_totals(NEXT_MONTH))
@@ -133,17 +141,20 @@ def test_restated_marts_equal_a_full_recalculation(bank):
         catch_up(run, MONTH.last)
     with logged_run(warehouse, "restatement") as run:
         warehouse.table(POSTINGS).append(bank.read(POSTINGS, MONTH).where(is_late(closed_at)))
-        restate_late_postings(run, MONTH, closed_at)
+        for days in reversed(MONTH.split(16)):
+            restate_late_postings(run, days, closed_at)
 
     full = MartViews(bank, MONTH)
     assert bag(warehouse.read(TURNOVER_MART)) == bag(full.turnover.select(*TURNOVER_MART.columns))
     assert bag(warehouse.read(BALANCE_MART, MONTH)) == bag(full.new_balances(MONTH))
 
 
-def test_revalued_turnover_equals_a_full_recalculation(bank):
+def test_revalued_marts_equal_a_full_recalculation(bank):
     with bank.run("revaluation") as run:
-        fill_turnover(run, MONTH)
+        open_balances(run, EVE)
+        catch_up(run, MONTH.last)
         load_files(run, bank, RATE_FILES)
         revalue_turnover(run, MONTH, bank.read(RATES))
     full = MartViews(run.warehouse, MONTH).turnover.select(*TURNOVER_MART.columns)
     assert bag(run.warehouse.read(TURNOVER_MART)) == bag(full)
+    assert bag(run.warehouse.read(BALANCE_MART, MONTH)) == bag(StoredMarts(run.warehouse).new_balances(MONTH))
