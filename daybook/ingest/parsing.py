@@ -130,7 +130,7 @@ class Delivery:
 
         Where files may leave columns out, ``header`` lists those that a line's file has.
         """
-        accepted = (verdicts or self.verdicts()).where("reason IS NULL")
+        accepted = (self.verdicts() if verdicts is None else verdicts).where("reason IS NULL")
         files = accepted.selectExpr("file_name", "encoding", "header", self._places)
         text = self._text
         if all(field.type != "string" for field in self.layout.fields):

@@ -71,7 +71,7 @@ class StoredMarts:
         ``only`` limits them to the accounts in its ``account_rk``.
         """
         inputs = [self.tables.read(ACCOUNTS), self.balances_on(period.opening_day), self.read(TURNOVER_MART, period)]
-        if only:
+        if only is not None:
             inputs = [rows.join(only, "account_rk", "left_semi") for rows in inputs]
         return daily_balances(roll_forward(*inputs, period), period)
 

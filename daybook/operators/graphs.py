@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_skewed
-from daybook.operators.merge import union_all
+from daybook.operators.merge import keep_greatest, union_all
 from daybook.operators.skew import BusyKeys
-from daybook.scratch import stage
+from daybook.scratch import Staged, stage
 
 # Two 64-bit values per node: turns a counted number of nodes into a size for the broadcast check.
 _NODE_BYTES = 16
@@ -23,6 +23,9 @@ _NODE_BYTES = 16
 # Iterations that share one plan also share one shuffle of the edges.
 _ITERATIONS_PER_PLAN = 5
 
+# Shortcuts grow to about a million edges; a longer chain takes several of them.
+_DOUBLINGS = 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` on a link between ``low`` and ``high`` (low < high), the least node of its ``component``.
@@ -122,37 +125,57 @@ def _moves_along_edges(edges: DataFrame, nodes: DataFrame, lumps: DataFrame) ->
     )
 
 
-def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_iterations: int = 24) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, and the earliest ``arrival`` there.
 
     ``starts`` has the same two columns. An edge leads from ``source`` to ``target`` at its ``time``, for
     whoever is at the source by then. Each iteration follows only the edges of the nodes that improved
     in the one before, until none does.
+
+    A search that outlasts ``plain_iterations`` is on a long chain. The next iterations then add shortcuts
+    of 2, 4, 8... edges. They are real paths, so they change how soon the search ends but not its result.
     """
-    edges = edges.select("source", "target", "time")
-    busy_sources, busy_targets = BusyKeys(edges, "source"), BusyKeys(edges, "target")
+    paths = edges.selectExpr("source", "target", "time AS departs", "time AS arrives")
+    busy_sources, busy_targets = BusyKeys(paths, "source"), BusyKeys(paths, "target")
     figures = {"reached": F.count("*"), "improved": F.count_if("improved")}
-    time, arrival = F.col("time"), F.col("arrival")
-    no_earlier = time >= arrival
 
-    state = stage(starts.withColumn("improved", F.lit(True)), **figures)
+    state, shortcuts = stage(starts.withColumn("improved", F.lit(True)), **figures), None
     for iteration in count(1):
         if not state.figures["improved"]:
             return state.rows.drop("improved")
         with state:
             if iteration >= 4 and iteration.bit_count() == 1:
-                # Most edges soon arrive no earlier than their target is known to be reached.
-                known = state.rows.select(F.col("node").alias("target"), arrival)
-                size = state.figures["reached"] * _NODE_BYTES
-                useful = join_skewed(edges, known, ["target"], "left_anti", no_earlier, size=size, busy=busy_targets)
-                edges = stage(useful).rows
-            frontier = state.rows.where("improved").select(F.col("node").alias("source"), arrival)
-            size = state.figures["improved"] * _NODE_BYTES
-            taken = join_skewed(edges, frontier, ["source"], "left_semi", no_earlier, size=size, busy=busy_sources)
-            earliest = F.least(F.min(arrival), F.min(time))
-            updated = (
-                union_all(state.rows, taken.select(F.col("target").alias("node"), time))
-                .groupBy("node")
-                .agg(earliest.alias("arrival"), (~earliest.eqNullSafe(F.min(arrival))).alias("improved"))
-            )
-            state = stage(updated, **figures)
+                paths = stage(_still_useful(paths, state, busy_targets)).rows
+            if plain_iterations < iteration <= plain_iterations + _DOUBLINGS:
+                shortcuts = stage(_doubled(paths if shortcuts is None else shortcuts)).rows
+                paths = paths.unionByName(shortcuts)
+            state = stage(_advanced(state, paths, busy_sources), **figures)
+
+
+def _advanced(state: Staged, paths: DataFrame, busy: BusyKeys) -> DataFrame:
+    """The arrivals after taking every path that leaves an improved node in time."""
+    frontier = state.rows.where("improved").selectExpr("node AS source", "arrival")
+    size = state.figures["improved"] * _NODE_BYTES
+    taken = join_skewed(paths, frontier, ["source"], "left_semi", F.expr("departs >= arrival"), size=size, busy=busy)
+    earliest = F.least(F.min("arrival"), F.min("arrives"))
+    return (
+        union_all(state.rows, taken.selectExpr("target AS node", "arrives"))
+        .groupBy("node")
+        .agg(earliest.alias("arrival"), (~earliest.eqNullSafe(F.min("arrival"))).alias("improved"))
+    )
+
+
+def _still_useful(paths: DataFrame, state: Staged, busy: BusyKeys) -> DataFrame:
+    """The paths that arrive earlier than their target is known to be reached. Most soon do not."""
+    known = state.rows.selectExpr("node AS target", "arrival")
+    size = state.figures["reached"] * _NODE_BYTES
+    return join_skewed(paths, known, ["target"], "left_anti", F.expr("arrives >= arrival"), size=size, busy=busy)
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Each path continued by the last one to leave its target, if that leaves in time. Their number cannot grow."""
+    onward = keep_greatest(paths, ["source"], "departs", "target", "arrives").selectExpr(
+        "source AS target", "target AS next_target", "departs AS next_departs", "arrives AS next_arrives"
+    )
+    joined = join_skewed(paths, onward, ["target"], where=F.expr("next_departs >= arrives"))
+    return joined.selectExpr("source", "next_target AS target", "departs", "next_arrives AS arrives")

@@ -2,8 +2,10 @@
 
 from collections import Counter
 from itertools import pairwise
+from math import inf
 from random import Random
 
+import pandas as pd
 import pytest
 
 from daybook.operators.graphs import connected_components, earliest_arrivals, page_rank
@@ -51,3 +53,18 @@ def test_arrivals_follow_edges_forward_in_time_only(either_spark):
     edges = either_spark.createDataFrame(slow_direct + quick_detour + too_early_or_back, ["source", "target", "time"])
     arrivals = earliest_arrivals(edges, either_spark.createDataFrame([(1, 3)], ["node", "arrival"]))
     assert sorted(arrivals.collect()) == [(1, 3), (2, 3), (3, 3), (4, 3), (5, 4), (6, 4), (7, 5), (8, 4)]
+
+
+def test_shortcuts_cross_a_long_chain_and_change_no_arrival(spark):
+    random = Random(8)
+    chain = [(node, node + 1, node // 50) for node in range(500)]
+    edges = chain + [(random.randrange(520), random.randrange(500, 520), random.randrange(12)) for _ in range(30)]
+    arrivals = {0: 0}
+    while improved := {
+        target: time for source, target, time in edges if arrivals.get(source, inf) <= time < arrivals.get(target, inf)
+    }:
+        arrivals |= improved
+
+    graph = spark.createDataFrame(pd.DataFrame(edges, columns=["source", "target", "time"]))
+    found = earliest_arrivals(graph, spark.sql("SELECT 0L AS node, 0L AS arrival"), plain_iterations=1)
+    assert dict(found.collect()) == arrivals
