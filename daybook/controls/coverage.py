@@ -8,28 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import in_roubles, is_rouble, is_typed, total
-from daybook.marts.legs import account_days
-from daybook.marts.valuation import CURRENCY_DAY, daily_rates, with_currency_column, with_rate
-from daybook.operators.versions import covers, join_in_force
+from daybook.marts.valuation import CURRENCY_DAY, daily_rates, legs_with_currency, with_currency_column, with_rate
+from daybook.operators.versions import covers
 from daybook.periods import ONE_DAY, Period, months_of
 from daybook.schemas import ACCOUNT_HISTORY, AMOUNT_TOTAL, CURRENCY_HISTORY
 
 
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, the legs that were booked while it was "not_in_force" or altogether "unknown"."""
-    months = months_of(postings, "oper_date")
-    # Spark would move an anti-join below the daily sums, where a busy account is still millions of rows.
     orphans = (
-        join_in_force(account_days(postings), accounts, ACCOUNT_HISTORY, months, ["currency_rk"], how="left")
+        legs_with_currency(postings, accounts, months_of(postings, "oper_date"))
         .where("currency_rk IS NULL")
         .groupBy("account_rk")
         .agg(
-            F.sum("credit_legs").alias("credit_legs"),
-            F.sum("debit_legs").alias("debit_legs"),
-            total("credit_amount", AMOUNT_TOTAL).alias("credit_amount"),
-            total("debet_amount", AMOUNT_TOTAL).alias("debet_amount"),
-            F.min("on_date").alias("first_date"),
-            F.max("on_date").alias("last_date"),
+            F.count_if("is_credit").alias("credit_legs"),
+            F.count_if(~F.col("is_credit")).alias("debit_legs"),
+            total("if(is_credit, amount, NULL)", AMOUNT_TOTAL).alias("credit_amount"),
+            total("if(is_credit, NULL, amount)", AMOUNT_TOTAL).alias("debet_amount"),
+            F.min("oper_date").alias("first_date"),
+            F.max("oper_date").alias("last_date"),
         )
     )
     known = accounts.groupBy("account_rk").agg(F.lit("not_in_force").alias("reason"))
@@ -42,17 +39,17 @@ def defaulted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFram
     """Per day and foreign currency, the turnover that is valued at 1, and the last rate that was known."""
     months = months_of(postings, "oper_date")
     exposed = (
-        join_in_force(account_days(postings), accounts, ACCOUNT_HISTORY, months, ["currency_rk", "currency_code"])
+        legs_with_currency(postings, accounts, months)
         .where(~is_rouble())
-        .groupBy(*CURRENCY_DAY)
+        .withColumnRenamed("oper_date", "on_date")
+        .join(daily_rates(rates, months), CURRENCY_DAY, "left")
+        .where("reduced_cource IS NULL")
+        .groupBy(*CURRENCY_DAY, F.when(F.isnull("rate_date"), "missing").otherwise("null_rate").alias("reason"))
         .agg(
-            F.sum(F.col("credit_legs") + F.col("debit_legs")).alias("legs"),
-            F.count("*").alias("accounts"),
-            total("absolute_amount", AMOUNT_TOTAL).alias("amount"),
+            F.count("*").alias("legs"),
+            F.count_distinct("account_rk").alias("accounts"),
+            total("abs(amount)", AMOUNT_TOTAL).alias("amount"),
         )
-        .join(daily_rates(rates, months), CURRENCY_DAY, "left")
-        .where(F.isnull("reduced_cource"))
-        .withColumn("reason", F.when(F.isnull("rate_date"), "missing").otherwise("null_rate"))
     )
     never_ending = rates.dropna(subset="reduced_cource").withColumns(
         {CURRENCY_HISTORY.end: F.lit(None).cast("date"), "last_known_rate": F.col("reduced_cource")}

@@ -1,6 +1,6 @@
 """Postings seen from their accounts. Each posting has a credit leg and a debit leg.
 
-The sums here shrink the busiest account to one row per day before anything is shuffled or joined.
+Summing by day shrinks the busiest account to one row per day before anything is shuffled or joined.
 """
 
 from pyspark.sql import DataFrame, GroupedData
@@ -38,14 +38,3 @@ def daily_sums(postings: DataFrame) -> DataFrame:
         cent_total("if(is_credit, credit_amount, NULL)").alias("credit_amount"),
         cent_total("if(is_credit, NULL, debet_amount)").alias("debet_amount"),
     )
-
-
-def account_days(postings: DataFrame) -> DataFrame:
-    """:func:`daily_sums` with the numbers of legs, and without a limit to the amounts."""
-    return by_account_day(posting_legs(postings)).agg(
-        F.expr("count_if(is_credit) AS credit_legs"),
-        F.expr("count_if(NOT is_credit) AS debit_legs"),
-        F.expr("coalesce(sum(amount) FILTER (WHERE is_credit), 0) AS credit_amount"),
-        F.expr("coalesce(sum(amount) FILTER (WHERE NOT is_credit), 0) AS debet_amount"),
-        F.expr("coalesce(sum(abs(amount)), 0) AS absolute_amount"),
-    )

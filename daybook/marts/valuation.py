@@ -79,16 +79,18 @@ def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     return valued
 
 
+def legs_with_currency(postings: DataFrame, accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """Every leg with its account's ``currency_rk`` and ``currency_code``; null where the account is not in force."""
+    legs, columns = posting_legs(postings), ["currency_rk", "currency_code"]
+    busy = BusyKeys(legs, "account_rk")
+    return join_in_force(legs, accounts, ACCOUNT_HISTORY, months, columns, day="oper_date", how="left", busy=busy)
+
+
 def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg with its currency, rate and rouble amount; these are null where the account is not in force."""
     months = months_of(postings, "oper_date")
-    legs = posting_legs(postings)
-    busy = BusyKeys(legs, "account_rk")
-    legs = join_in_force(
-        legs, accounts, ACCOUNT_HISTORY, months, ["currency_rk"], day="oper_date", how="left", busy=busy
-    )
     return (
-        with_rate(legs, daily_rates(rates, months), day="oper_date")
+        with_rate(legs_with_currency(postings, accounts, months), daily_rates(rates, months), day="oper_date")
         .withColumn("rate", F.when(F.col("currency_rk").isNotNull(), F.col("rate")))
         .select("oper_date", "side", "account_rk", "counter_account_rk", "amount", "currency_rk", "rate")
         .withColumn("amount_rub", in_roubles("amount"))

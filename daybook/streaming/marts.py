@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.accounting import balance_change, is_typed
-from daybook.marts.legs import account_days
+from daybook.marts.legs import by_account_day, posting_legs
 from daybook.marts.turnover import SIDE_AMOUNTS, daily_turnover, with_roubles
 from daybook.operators.merge import fold_in
 from daybook.operators.versions import join_in_force
@@ -88,12 +88,13 @@ def maintain_balances(
         if not batch.is_new_to(balances):
             return
         months = months_of(batch.rows, "oper_date")
-        days = join_in_force(account_days(batch.rows), warehouse.read(ACCOUNTS), ACCOUNT_HISTORY, months, ["char_type"])
-        changes = days.where(is_typed()).select(
-            "account_rk",
-            balance_change("debet_amount - credit_amount").alias("balance"),
-            (F.col("credit_legs") + F.col("debit_legs")).alias("legs"),
-            F.col("on_date").alias("last_oper_date"),
+        days = by_account_day(posting_legs(batch.rows)).agg(
+            F.expr("coalesce(sum(if(is_credit, -amount, amount)), 0) AS net_debit"), F.expr("count(*) AS legs")
+        )
+        changes = (
+            join_in_force(days, warehouse.read(ACCOUNTS), ACCOUNT_HISTORY, months, ["char_type"])
+            .where(is_typed())
+            .withColumns({"balance": balance_change("net_debit"), "last_oper_date": F.col("on_date")})
         )
         balances.merge(changes.groupBy("account_rk").agg(*totals), add, batch.marks)
 

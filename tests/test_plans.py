@@ -4,11 +4,10 @@ import re
 
 import pytest
 
-from daybook.controls.coverage import orphan_legs
+from daybook.controls.queries import double_entry_check, orphan_postings, rate_fallback_exposure
 from daybook.form101.report import build_form101
 from daybook.marts.turnover import Rules
 from daybook.marts.views import MartViews
-from daybook.schemas import ACCOUNTS, POSTINGS
 from daybook.sources.dataset import MONTH, Dataset
 from tests.support import plan_of
 
@@ -41,7 +40,13 @@ def test_balances_shuffle_each_input_by_account_once(bank):
     assert keys == ["account_rk"] * 3 + ["account_rk, oper_date"]
 
 
-def test_orphan_legs_are_summed_by_day_before_they_meet_the_accounts(either_spark, awkward_folder):
-    bank = Dataset(either_spark, awkward_folder)
-    plan = plan_of(orphan_legs(bank.read(POSTINGS), bank.read(ACCOUNTS)))
-    assert "Join" not in plan[plan.index("partial_count(if") : plan.index("FileScan parquet [oper_date")]
+@pytest.mark.parametrize("query", [orphan_postings, rate_fallback_exposure, double_entry_check])
+def test_single_postings_meet_their_accounts_in_lanes(shuffling_spark, awkward_folder, query):
+    joins_by_month = [keys for keys in shuffle_keys(query(shuffling_spark, awkward_folder)) if "_month" in keys]
+    assert joins_by_month
+    assert all(keys.endswith("_lane") for keys in joins_by_month)
+
+
+def test_turnover_is_summed_by_day_before_it_meets_the_accounts(either_spark, awkward_folder):
+    plan = plan_of(MartViews(Dataset(either_spark, awkward_folder), MONTH).turnover)
+    assert "Join" not in plan[plan.index("partial_sum(") : plan.index("FileScan parquet [oper_date")]
