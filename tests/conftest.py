@@ -15,7 +15,6 @@ pytest.register_assert_rewrite("tests.support")
 
 
 def pytest_configure(config):
-    config.addinivalue_line("markers", "side_by_side: run the test's cases at the same time")
     config.pluginmanager.register(SideBySide())
 
 
