@@ -6,7 +6,8 @@ Summing by day shrinks the busiest account to one row per day before anything is
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import cent_total
+from daybook.functions.accounting import total
+from daybook.schemas import DAILY_TOTAL
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -33,8 +34,11 @@ def by_account_day(legs: DataFrame) -> GroupedData:
 
 
 def daily_sums(postings: DataFrame) -> DataFrame:
-    """Per ``account_rk`` and ``on_date`` with postings, the sum of its legs on each side."""
+    """Per ``account_rk`` and ``on_date`` with postings, the sum of its legs on each side.
+
+    The sums are wider than a mart's amounts, since those of accounts that no mart takes must not fail the job.
+    """
     return by_account_day(posting_legs(postings)).agg(
-        cent_total("if(is_credit, credit_amount, NULL)").alias("credit_amount"),
-        cent_total("if(is_credit, NULL, debet_amount)").alias("debet_amount"),
+        total("if(is_credit, credit_amount, NULL)", DAILY_TOTAL).alias("credit_amount"),
+        total("if(is_credit, NULL, debet_amount)", DAILY_TOTAL).alias("debet_amount"),
     )

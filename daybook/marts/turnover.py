@@ -7,12 +7,12 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import DEFAULT_RATE, cent_total, in_roubles
+from daybook.functions.accounting import DEFAULT_RATE, in_roubles, total
 from daybook.marts.legs import by_account_day, daily_sums, touched_accounts
 from daybook.marts.valuation import CURRENCY_DAY, daily_rates, with_rate
 from daybook.operators.versions import join_in_force
 from daybook.periods import Period, months_of
-from daybook.schemas import ACCOUNT_HISTORY, MART_AMOUNT, TURNOVER_MART
+from daybook.schemas import ACCOUNT_HISTORY, DAILY_TOTAL, MART_AMOUNT, TURNOVER_MART
 
 SIDE_AMOUNTS = ("credit_amount", "debet_amount")
 
@@ -61,7 +61,7 @@ def legacy_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     applied here as factors; they are never produced as rows.
     """
     touches = touched_accounts(postings.where(period.holds("oper_date")))
-    sums = by_account_day(touches).agg(*(cent_total(name).alias(name) for name in SIDE_AMOUNTS))
+    sums = by_account_day(touches).agg(*(total(name, DAILY_TOTAL).alias(name) for name in SIDE_AMOUNTS))
     versions = accounts.groupBy("account_rk", "currency_rk").agg(F.count("*").cast("int").alias("versions"))
     factors = (
         sums.join(versions, "account_rk")

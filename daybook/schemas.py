@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 AMOUNT = "decimal(18,2)"
 RATE = "decimal(18,8)"
 MART_AMOUNT = "decimal(23,8)"
+DAILY_TOTAL = "decimal(28,2)"
 AMOUNT_TOTAL = "decimal(38,2)"
 MART_TOTAL = "decimal(38,8)"
 

@@ -17,6 +17,7 @@ from daybook.periods import Period
 from daybook.runs import logged_run
 from daybook.schemas import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, TURNOVER_AMOUNTS, TURNOVER_MART
 from daybook.sources.dataset import BOTH_MONTHS, MONTH, NEXT_MONTH, REPORT_DATE, Dataset
+from daybook.sources.warehouse import Warehouse
 from tests.support import bag, jan, table
 
 EVE = MONTH.opening_day
@@ -65,6 +66,20 @@ def test_a_sum_is_valued_exactly_and_rounded_once(spark, amounts, rate, roubles)
     assert daily_turnover(postings, accounts, rates, MONTH).first().credit_amount_rub == Decimal(roubles)
 
 
+def test_huge_amounts_fail_the_turnover_only_on_an_account_in_force(either_spark, tmp_path):
+    def turnover_and_balances(*huge_credits):
+        warehouse = Warehouse(either_spark, tmp_path / str(huge_credits[0]))
+        junk = [(jan(9), account, 8, "9000000000000000.00") for account in huge_credits] * 12
+        warehouse.table(POSTINGS).overwrite(table(either_spark, POSTINGS, (jan(9), 1, 8, 5), *junk))
+        warehouse.table(ACCOUNTS).overwrite(table(either_spark, ACCOUNTS, version(1, 1, 31), version(2, 1, 8)))
+        marts = MartViews(warehouse, MONTH)
+        return figures(marts.turnover), bag(marts.balances_on(jan(9)))
+
+    assert turnover_and_balances(2, 3) == ({1: (5, 5, 0, 0)}, bag([(jan(9), 1, -5, -5)]))
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        turnover_and_balances(1)
+
+
 def test_a_balance_restarts_after_a_gap_or_an_unusable_type_but_not_after_a_change_of_type(spark):
     days = Period(jan(1), jan(4))
     histories = [
