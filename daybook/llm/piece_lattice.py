@@ -19,6 +19,7 @@ from daybook.llm.suffix_arrays import Patterns
 
 # Ends each word in the indexed text. UTF-8 never uses this byte, so no piece spans it.
 _SEPARATOR = 0xFF
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _UNREACHED = -1
 _FEW_EDGES = 64
 _REMEMBERED_PAIRS = 500_000
@@ -78,6 +79,14 @@ class PieceLattice:
         self._patterns = Patterns([piece.encode() for piece in scores])
         self._neighbours = Neighbours(scores)
         self._ids, self._byte_ids = np.array(ids, np.int32), np.array(byte_ids, np.int32)
+        self._parts = np.ones((256, 256), bool)
+        self._parts[:, _CONTINUATION_BYTES] = False
+        spelled = np.frombuffer(bytes([_SEPARATOR]).join(piece.encode() for piece in scores), np.uint8)
+        self._parts[spelled[:-1], spelled[1:]] = False
+
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte starts a character and follows a byte that it follows in no piece."""
+        return self._parts.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
 
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each word. A character that is no piece is spelled in bytes."""

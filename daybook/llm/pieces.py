@@ -23,17 +23,16 @@ _ROWS_AT_ONCE = 512
 
 
 class Encoder:
-    """Cuts texts before each run of spaces, which no piece spans, and segments each distinct word once."""
+    """Cuts texts into words wherever no piece can span the cut, and segments each distinct word once."""
 
     def __init__(self, lattice: PieceLattice, prefix: str) -> None:
         self._words = ChunkMemo(lattice.segment, pa.list_(pa.int32()))
-        self._prefix = prefix
+        self._lattice, self._prefix = lattice, prefix
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         spaced = pc.binary_join_element_wise(self._prefix, pc.replace_substring(texts, _SPACE_MARK, " "), "")
         data = Ragged.of_bytes(pc.if_else(pc.equal(texts, ""), "", spaced))
-        space = data.values == 0x20
-        words, offsets = self._words.values(data, space & ~np.roll(space, 1))
+        words, offsets = self._words.values(data, self._lattice.safe_cuts(data.values))
         ids = Ragged.of_lists(words)
         return Ragged(ids.values, ids.offsets[offsets]).to_lists()
 
@@ -68,7 +67,7 @@ def _as_text(data: pa.BinaryArray) -> pa.Array:
 def load_model(path: str | Path) -> tuple[Encoder, Decoder]:
     """Read a model file, which executors need not see.
 
-    It must be BPE with byte fallback and without normalisation, and its pieces must not span words.
+    It must be BPE with byte fallback and without normalisation or user-defined pieces.
     """
     model, kinds = ModelProto.FromString(Path(path).read_bytes()), ModelProto.SentencePiece
     training, normalizing = model.trainer_spec, model.normalizer_spec
@@ -80,10 +79,10 @@ def load_model(path: str | Path) -> tuple[Encoder, Decoder]:
         or normalizing.precompiled_charsmap
         or normalizing.remove_extra_whitespaces
         or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
-        or any(" " in text.lstrip(" ") for text in scores)
+        or training.treat_whitespace_as_suffix
         or not set("".join(scores)) <= scores.keys()
     ):
-        raise ValueError(f"{path} is not a BPE model with byte fallback, no normalisation and pieces within words")
+        raise ValueError(f"{path} is not a plain BPE model with byte fallback and without normalisation")
 
     prefix = " " if normalizing.add_dummy_prefix else ""
     surfaces = [training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"" for piece in model.pieces]

@@ -15,9 +15,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from daybook.llm.batches import ChunkMemo, record, with_fields
 from daybook.llm.ragged import Ragged, offsets_of
+from daybook.llm.words import byte_class
 
 _NO_MERGE = np.iinfo(np.int32).max
 _SLICE_BYTES = 4 * 1024**2
+_BYTE_KINDS = (byte_class(rb"[!-~]"), byte_class(rb"[A-Za-z]"), byte_class(rb"[.,;:!?]"))
 _PROBE = "It's  here.\n\nOr é (x),\n   12 34\t !\nEnd "
 
 
@@ -68,9 +70,21 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
 
 
 def _between_words(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a visible ASCII character, and the spaces that precede one."""
-    visible, space = np.pad((data > 0x20) & (data < 0x7F), 1), data == 0x20
-    return (space | (data == 0x0A)) & visible[:-2] | space & visible[2:]
+    """The bytes before which a pre-token surely ends.
+
+    These are spaces and line feeds after a visible ASCII character, spaces before one, and punctuation
+    after an ASCII letter.
+    """
+    text = b"\0" + data.tobytes() + b"\0"
+    visible, letter, punctuation = (np.frombuffer(text.translate(kind), bool) for kind in _BYTE_KINDS)
+    space = data == 0x20
+    return (space | (data == 0x0A)) & visible[:-2] | space & visible[2:] | punctuation[1:-1] & letter[:-2]
+
+
+def _chunks(text: str) -> list[str]:
+    data = text.encode()
+    cuts = [0, *np.flatnonzero(_between_words(np.frombuffer(data, np.uint8))), len(data)]
+    return [data[start:end].decode() for start, end in pairwise(cuts)]
 
 
 class BytePairCounter:
@@ -92,7 +106,8 @@ class BytePairCounter:
             or "ByteLevel" not in json.dumps(settings["pre_tokenizer"])
             or any(model[option] for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
             or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-            or any(token["normalized"] and self._normalizer or re.search(r"\s", token["content"]) for token in added)
+            or any(token["normalized"] and self._normalizer is not None for token in added)
+            or any(len(_chunks(f"a{special}a")) > 1 for special in specials)
             or not self._splits_between_words()
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer that splits between words")
@@ -123,10 +138,7 @@ class BytePairCounter:
         return [token for token, _ in self._splitter.pre_tokenize_str(normalized)]
 
     def _splits_between_words(self) -> bool:
-        data = _PROBE.encode()
-        cuts = [0, *np.flatnonzero(_between_words(np.frombuffer(data, np.uint8))), len(data)]
-        apart = [token for start, end in pairwise(cuts) for token in self._pre_tokens(data[start:end].decode())]
-        return apart == self._pre_tokens(_PROBE)
+        return [token for chunk in _chunks(_PROBE) for token in self._pre_tokens(chunk)] == self._pre_tokens(_PROBE)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
