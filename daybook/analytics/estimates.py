@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import or_zero
 from daybook.marts.legs import posting_legs
-from daybook.operators.skew import BusyKeys
-from daybook.operators.versions import join_in_force
-from daybook.periods import Period, months_of
-from daybook.schemas import ACCOUNT_HISTORY, AMOUNT
+from daybook.marts.valuation import booked_timeline, legs_with_currency
+from daybook.periods import Period
+from daybook.schemas import AMOUNT
 
 # A theta sketch counts exactly up to 2**14 distinct values and with a standard error of 0.8% beyond.
 # Its result depends on the set of values alone, not on their order or their repeats.
@@ -65,17 +64,8 @@ def debit_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The sketch holds whole cents rather than doubles, so each estimate is an amount that really occurs.
     """
-    debits = postings.dropna(subset="debet_amount")
-    in_force = join_in_force(
-        debits,
-        accounts,
-        ACCOUNT_HISTORY,
-        months_of(postings, "oper_date"),
-        ["currency_rk"],
-        entity="debet_account_rk",
-        day="oper_date",
-        busy=BusyKeys(debits, "debet_account_rk"),
-    )
+    debits = postings.dropna(subset="debet_amount").withColumnRenamed("debet_account_rk", "account_rk")
+    in_force = legs_with_currency(debits, booked_timeline(debits, accounts)).where("currency_rk IS NOT NULL")
     sketched = in_force.groupBy("currency_rk", F.trunc("oper_date", "month").alias("from_date")).agg(
         F.count("*").alias("postings"),
         F.min("debet_amount").alias("least_amount"),

@@ -8,16 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import in_roubles, is_rouble, is_typed, total
-from daybook.marts.valuation import CURRENCY_DAY, daily_rates, legs_with_currency, with_currency_column, with_rate
+from daybook.marts.legs import posting_legs
+from daybook.marts.valuation import (
+    CURRENCY_DAY,
+    booked_timeline,
+    currency_days,
+    daily_rates,
+    legs_with_currency,
+    with_currency_column,
+    with_rate,
+)
 from daybook.operators.versions import covers
-from daybook.periods import ONE_DAY, Period, months_of
+from daybook.periods import ONE_DAY, Period
 from daybook.schemas import ACCOUNT_HISTORY, AMOUNT_TOTAL, CURRENCY_HISTORY
 
 
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, the legs that were booked while it was "not_in_force" or altogether "unknown"."""
+    legs = posting_legs(postings)
     orphans = (
-        legs_with_currency(postings, accounts, months_of(postings, "oper_date"))
+        legs_with_currency(legs, booked_timeline(legs, accounts))
         .where("currency_rk IS NULL")
         .groupBy("account_rk")
         .agg(
@@ -37,12 +47,14 @@ def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def defaulted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day and foreign currency, the turnover that is valued at 1, and the last rate that was known."""
-    months = months_of(postings, "oper_date")
+    legs = posting_legs(postings)
+    timeline = booked_timeline(legs, accounts)
+    days = currency_days(timeline)
     exposed = (
-        legs_with_currency(postings, accounts, months)
+        legs_with_currency(legs, timeline)
         .where(~is_rouble())
         .withColumnRenamed("oper_date", "on_date")
-        .join(daily_rates(rates, months), CURRENCY_DAY, "left")
+        .join(daily_rates(rates, days), CURRENCY_DAY, "left")
         .where("reduced_cource IS NULL")
         .groupBy(*CURRENCY_DAY, F.when(F.isnull("rate_date"), "missing").otherwise("null_rate").alias("reason"))
         .agg(
@@ -54,7 +66,7 @@ def defaulted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFram
     never_ending = rates.dropna(subset="reduced_cource").withColumns(
         {CURRENCY_HISTORY.end: F.lit(None).cast("date"), "last_known_rate": F.col("reduced_cource")}
     )
-    return with_currency_column(exposed, never_ending, months, "last_known_rate").select(
+    return with_currency_column(exposed, never_ending, days, "last_known_rate").select(
         "on_date", "currency_rk", "reason", "legs", "accounts", "amount", "last_known_rate"
     )
 
@@ -79,7 +91,7 @@ def opening_exceptions(source_balances: DataFrame, accounts: DataFrame, rates: D
     )
     balances = source_balances.where((F.col("on_date") == day) & (F.col("balance_out") != 0))
     return (
-        with_rate(balances.join(next_day, "account_rk", "left"), daily_rates(rates, [Period.of_day(day)]))
+        with_rate(balances.join(next_day, "account_rk", "left"), daily_rates(rates, Period.of_day(day)))
         .select("account_rk", reason.alias("reason"), "currency_rk", "account_currency_rk", "balance_out", "rate")
         .dropna(subset="reason")
         .withColumn("balance_out_rub", in_roubles("balance_out"))

@@ -13,13 +13,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_seconds(wall_clock: Column) -> Column:
     return seconds_between(F.expr(_EPOCH), wall_clock)
-
-
-def as_instant(wall_clock: Column) -> Column:
-    """A timestamp without zone read as UTC. Watermarks need this type."""
-    return F.timestamp_seconds(epoch_seconds(wall_clock))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

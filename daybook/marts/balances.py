@@ -39,7 +39,7 @@ def balance_runs(accounts: DataFrame, opening: DataFrame, period: Period) -> Dat
     the balance has been carried without a restart. Only a run that starts on the period's first day
     builds on ``opening`` and ``opening_rub``.
     """
-    stretches = monthly_timeline(accounts, ACCOUNT_HISTORY, period.months())
+    stretches = monthly_timeline(accounts, ACCOUNT_HISTORY, period)
     runs = with_run_start(stretches, "account_rk", is_typed(previous("char_type", "account_rk")))
     eve = opening.selectExpr("account_rk", f"CAST(balance_out AS {AMOUNT}) opening", "balance_out_rub opening_rub")
     return runs.join(eve.hint("merge"), "account_rk", "left")

@@ -77,7 +77,7 @@ def restate_late_postings(run: Run, period: Period, closed_at: datetime) -> dict
     postings = warehouse.read(POSTINGS, period)
     touched = measured(daily_sums(postings.where(is_late(closed_at))).select(*ACCOUNT_DAY))
     sums = daily_sums(postings).join(touched, ACCOUNT_DAY, "left_semi")
-    turnover = value_turnover(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), period.months())
+    turnover = value_turnover(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), period)
     return {
         "row_count": warehouse.table(TURNOVER_MART).upsert(turnover),
         "restated_balances": _restate_balances(run, touched, period.first),
@@ -90,11 +90,11 @@ def revalue_turnover(run: Run, period: Period, earlier_rates: DataFrame) -> dict
 
     ``earlier_rates`` are those that the mart was filled with. The postings are not read again.
     """
-    warehouse, months = run.warehouse, period.months()
+    warehouse = run.warehouse
     stored = warehouse.read(TURNOVER_MART, period)
-    revalued = value_turnover(stored, warehouse.read(ACCOUNTS), warehouse.read(RATES), months)
+    revalued = value_turnover(stored, warehouse.read(ACCOUNTS), warehouse.read(RATES), period)
     changes = (
-        with_rate(revalued, daily_rates(earlier_rates, months), name="rate_before")
+        with_rate(revalued, daily_rates(earlier_rates, period), name="rate_before")
         .where("rate != rate_before")
         .withColumn("credit_rub_before", in_roubles("credit_amount", "rate_before"))
         .withColumn("debit_rub_before", in_roubles("debet_amount", "rate_before"))

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, in_roubles, total
 from daybook.marts.legs import by_account_day, daily_sums, touched_accounts
-from daybook.marts.valuation import CURRENCY_DAY, daily_rates, with_rate
-from daybook.operators.versions import join_in_force
-from daybook.periods import Period, months_of
+from daybook.marts.valuation import CURRENCY_DAY, booked_timeline, currency_days, daily_rates, with_rate
+from daybook.operators.sizes import estimated_bytes
+from daybook.operators.versions import join_in_force, monthly_timeline
+from daybook.periods import Period
 from daybook.schemas import ACCOUNT_HISTORY, DAILY_TOTAL, MART_AMOUNT, TURNOVER_MART
 
 SIDE_AMOUNTS = ("credit_amount", "debet_amount")
 
+_VERSION_COLUMNS = ("account_number", "currency_rk")
+
 
 class Rules(Enum):
     """The legacy system departs from the written rules. Its figures serve to check a migration."""
@@ -34,17 +37,21 @@ def daily_turnover(
     ``account_number`` and ``currency_rk`` and the ``rate``.
     """
     if period:
-        postings = postings.where(period.holds("oper_date"))
-    months = period.months() if period else months_of(postings, "oper_date")
-    return value_turnover(daily_sums(postings), accounts, rates, months)
+        return value_turnover(daily_sums(postings.where(period.holds("oper_date"))), accounts, rates, period)
+    timeline = booked_timeline(posting_legs(postings), accounts)
+    in_force = join_in_force(daily_sums(postings), timeline, "account_rk", _VERSION_COLUMNS)
+    return _valued(in_force, daily_rates(rates, currency_days(timeline)))
+
+
+def value_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period) -> DataFrame:
+    """Value the daily credit and debit sums of ``period`` in roubles, dropping those of accounts not in force."""
+    sums, timeline = sums.select(*TURNOVER_MART.key, *SIDE_AMOUNTS), monthly_timeline(accounts, ACCOUNT_HISTORY, period)
+    size = estimated_bytes(accounts) * len(period.months())
+    return _valued(join_in_force(sums, timeline, "account_rk", _VERSION_COLUMNS, size=size), daily_rates(rates, period))
 
 
-def value_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, months: list[Period]) -> DataFrame:
-    """Value daily credit and debit sums in roubles, dropping those of accounts that are not in force."""
-    sums = sums.selectExpr(*TURNOVER_MART.key, *SIDE_AMOUNTS)
-    in_force = join_in_force(sums, accounts, ACCOUNT_HISTORY, months, ["account_number", "currency_rk"])
-    valued = with_roubles(with_rate(in_force, daily_rates(rates, months)))
-    return valued.selectExpr(*TURNOVER_MART.columns, "account_number", "currency_rk", "rate")
+def _valued(in_force: DataFrame, rate_days: DataFrame) -> DataFrame:
+    return with_roubles(with_rate(in_force, rate_days)).selectExpr(*TURNOVER_MART.columns, *_VERSION_COLUMNS, "rate")
 
 
 def with_roubles(sums: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def legacy_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     versions = accounts.groupBy("account_rk", "currency_rk").agg(F.count("*").cast("int").alias("versions"))
     factors = (
         sums.join(versions, "account_rk")
-        .join(daily_rates(rates, period.months()), CURRENCY_DAY, "left")
+        .join(daily_rates(rates, period), CURRENCY_DAY, "left")
         .groupBy(*sums.columns)
         .agg(
             F.expr("int(sum(versions * coalesce(covering_rows, 1))) AS copies"),

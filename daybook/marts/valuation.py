@@ -13,26 +13,39 @@ from daybook.marts.legs import posting_legs
 from daybook.operators.joins import lookup
 from daybook.operators.sizes import estimated_bytes
 from daybook.operators.skew import BusyKeys
-from daybook.operators.versions import clip_to_months, covers, each_day, in_force_on, join_in_force, monthly_timeline
-from daybook.periods import Period, months_of
+from daybook.operators.versions import (
+    Days,
+    clip_to_months,
+    covers,
+    each_day,
+    full_timeline,
+    in_force_on,
+    join_in_force,
+    monthly_timeline,
+    months_of,
+)
+from daybook.periods import Period
 from daybook.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_HISTORY, CURRENCY_HISTORY, RATE
+from daybook.scratch import stage
 
 CURRENCY_DAY = ["currency_rk", "on_date"]
 
 
-def _daily_lookup(days: DataFrame, versions: DataFrame, months: Sequence[Period]) -> DataFrame:
-    """A lookup by day, whose size is at most that of its versions times the number of days."""
-    return lookup(days, estimated_bytes(versions) * sum(map(len, months)))
+def _daily_lookup(rows: DataFrame, versions: DataFrame, days: Days) -> DataFrame:
+    """A lookup by day. For a period its size is at most that of its versions times the days; else it is measured."""
+    if isinstance(days, Period):
+        return lookup(rows, estimated_bytes(versions) * len(days))
+    return lookup(stage(rows).rows)
 
 
-def daily_rates(rates: DataFrame, months: Sequence[Period]) -> DataFrame:
+def daily_rates(rates: DataFrame, days: Days) -> DataFrame:
     """A lookup with one row per currency and day that any rate covers.
 
     ``reduced_cource`` and ``rate_date`` are those of the rate in force. ``covering_rows`` counts all
     covering rates, and ``rate_sum`` adds them up with nulls as 1.
     """
-    days = (
-        each_day(clip_to_months(rates, CURRENCY_HISTORY, months))
+    by_day = (
+        each_day(clip_to_months(rates, CURRENCY_HISTORY, days))
         .groupBy(*CURRENCY_DAY)
         .agg(
             F.expr("max_by(reduced_cource, data_actual_date) AS reduced_cource"),
@@ -41,7 +54,7 @@ def daily_rates(rates: DataFrame, months: Sequence[Period]) -> DataFrame:
             F.expr(f"CAST(sum(coalesce(reduced_cource, {DEFAULT_RATE})) AS {RATE}) AS rate_sum"),
         )
     )
-    return _daily_lookup(days, rates, months)
+    return _daily_lookup(by_day, rates, days)
 
 
 def with_rate(
@@ -53,10 +66,28 @@ def with_rate(
     return rated.selectExpr("* EXCEPT (_rate)", f"coalesce(_rate, {DEFAULT_RATE}) AS {name}")
 
 
-def with_currency_column(facts: DataFrame, versions: DataFrame, months: Sequence[Period], column: str) -> DataFrame:
+def with_currency_column(facts: DataFrame, versions: DataFrame, days: Days, column: str) -> DataFrame:
     """Add ``column`` of the row in force in a table that is versioned by currency; null without one."""
-    days = each_day(monthly_timeline(versions, CURRENCY_HISTORY, months)).select(*CURRENCY_DAY, column)
-    return facts.join(_daily_lookup(days, versions, months), CURRENCY_DAY, "left")
+    by_day = each_day(monthly_timeline(versions, CURRENCY_HISTORY, days)).select(*CURRENCY_DAY, column)
+    return facts.join(_daily_lookup(by_day, versions, days), CURRENCY_DAY, "left")
+
+
+def booked_timeline(bookings: DataFrame, accounts: DataFrame, day: str = "oper_date") -> DataFrame:
+    """The accounts' stretches, only for the months in which ``bookings`` name each ``account_rk``.
+
+    A posting with a stray date thus adds a month to its own accounts and not to all of them.
+    """
+    return stage(monthly_timeline(accounts, ACCOUNT_HISTORY, months_of(bookings, "account_rk", day))).rows
+
+
+def account_stretches(accounts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the version in force for each account and stretch of all time, staged for a stream to reuse."""
+    return stage(full_timeline(accounts, ACCOUNT_HISTORY).select("account_rk", "valid_from", "valid_to", *columns)).rows
+
+
+def currency_days(timeline: DataFrame) -> DataFrame:
+    """The days on which the accounts of a timeline need each currency."""
+    return months_of(timeline, "currency_rk", "valid_from", "valid_to")
 
 
 def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, sides: Sequence[str]) -> DataFrame:
@@ -64,33 +95,32 @@ def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
 
     ``sides`` holds "credit", "debet" or both. The columns are null where the side's account is not in force.
     """
-    months = months_of(postings, "oper_date")
-    rate_days = daily_rates(rates, months)
+    named = F.explode(F.array(*(f"{side}_account_rk" for side in sides))).alias("account_rk")
+    timeline = booked_timeline(postings.select("oper_date", named), accounts)
+    rate_days = daily_rates(rates, currency_days(timeline))
     valued = postings
     for side in sides:
         account, currency, rate = f"{side}_account_rk", f"{side}_currency_rk", f"{side}_rate"
         columns = [ledger_account().alias(f"{side}_ledger"), F.col("currency_rk").alias(currency)]
-        busy = BusyKeys(postings, account)
-        valued = join_in_force(
-            valued, accounts, ACCOUNT_HISTORY, months, columns, entity=account, day="oper_date", how="left", busy=busy
-        )
+        stretches, busy = timeline.withColumnRenamed("account_rk", account), BusyKeys(postings, account)
+        valued = join_in_force(valued, stretches, account, columns, day="oper_date", how="left", busy=busy)
         valued = with_rate(valued, rate_days, currency, "oper_date", rate)
         valued = valued.withColumn(rate, F.when(F.col(currency).isNotNull(), F.col(rate)))
     return valued
 
 
-def legs_with_currency(postings: DataFrame, accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
+def legs_with_currency(legs: DataFrame, timeline: DataFrame) -> DataFrame:
     """Every leg with its account's ``currency_rk`` and ``currency_code``; null where the account is not in force."""
-    legs, columns = posting_legs(postings), ["currency_rk", "currency_code"]
-    busy = BusyKeys(legs, "account_rk")
-    return join_in_force(legs, accounts, ACCOUNT_HISTORY, months, columns, day="oper_date", how="left", busy=busy)
+    columns, busy = ["currency_rk", "currency_code"], BusyKeys(legs, "account_rk")
+    return join_in_force(legs, timeline, "account_rk", columns, day="oper_date", how="left", busy=busy)
 
 
 def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg with its currency, rate and rouble amount; these are null where the account is not in force."""
-    months = months_of(postings, "oper_date")
+    legs = posting_legs(postings)
+    timeline = booked_timeline(legs, accounts)
     return (
-        with_rate(legs_with_currency(postings, accounts, months), daily_rates(rates, months), day="oper_date")
+        with_rate(legs_with_currency(legs, timeline), daily_rates(rates, currency_days(timeline)), day="oper_date")
         .withColumn("rate", F.when(F.col("currency_rk").isNotNull(), F.col("rate")))
         .select("oper_date", "side", "account_rk", "counter_account_rk", "amount", "currency_rk", "rate")
         .withColumn("amount_rub", in_roubles("amount"))
@@ -99,12 +129,12 @@ def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
 
 def account_snapshot(accounts: DataFrame, currencies: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The accounts in force on ``day``, each with its currency's letter code and rate of that day."""
-    months = [Period.of_day(day)]
-    covering = accounts.where(covers(ACCOUNT_HISTORY, months[0]))
+    period = Period.of_day(day)
+    covering = accounts.where(covers(ACCOUNT_HISTORY, period))
     counted = covering.withColumn("covering_versions", F.count("*").over(Window.partitionBy("account_rk")))
     in_force = in_force_on(counted, ACCOUNT_HISTORY, day).withColumn("on_date", F.lit(day))
-    named = with_currency_column(in_force, currencies, months, "code_iso_char")
-    return with_rate(named, daily_rates(rates, months)).select(
+    named = with_currency_column(in_force, currencies, period, "code_iso_char")
+    return with_rate(named, daily_rates(rates, period)).select(
         "account_rk", "data_actual_date", *ACCOUNT_ATTRIBUTES, "covering_versions", "code_iso_char", "rate"
     )
 
@@ -114,7 +144,7 @@ def rate_calendar(rates: DataFrame, accounts: DataFrame, period: Period) -> Data
     currencies = rates.select("currency_rk").union(accounts.select("currency_rk")).distinct()
     return (
         currencies.withColumn("on_date", period.each_day())
-        .join(daily_rates(rates, period.months()), CURRENCY_DAY, "left")
+        .join(daily_rates(rates, period), CURRENCY_DAY, "left")
         .selectExpr(
             *CURRENCY_DAY,
             "coalesce(covering_rows, 0) AS covering_rows",

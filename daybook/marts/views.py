@@ -167,7 +167,7 @@ class MartViews:
             return balance_events(runs, self.turnover)
         # The runs know each day's currency, so the sums are valued here and meet the accounts only once.
         events = balance_events(runs, daily_sums(self.tables.read(POSTINGS, self._period)))
-        return with_roubles(with_rate(events, daily_rates(self.tables.read(RATES), self._period.months())))
+        return with_roubles(with_rate(events, daily_rates(self.tables.read(RATES), self._period)))
 
     def _require(self, days: Period) -> None:
         if days.first < self._period.first or days.last > self._period.last:

@@ -21,10 +21,10 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def fold_in(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], fold: Callable[[GroupedData], DataFrame]
 ) -> DataFrame:
-    """``stored`` with ``changes`` worked in: ``fold`` aggregates a changed key's old and new row into one."""
+    """``stored`` with ``changes`` worked in: ``fold`` aggregates a changed key's old and new rows into one."""
     touched = stored.join(changes, list(key), "left_semi")
     untouched = stored.join(changes, list(key), "left_anti")
-    return fold(union_all(touched, changes).groupBy(*key)).select(*stored.columns).union(untouched)
+    return fold(union_all(touched, changes).groupBy(*key)).select(*stored.columns).unionByName(untouched)
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], *precedence: Column | str) -> DataFrame:

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import by_size, join_on, join_skewed
 from daybook.operators.merge import union_all
-from daybook.operators.sizes import estimated_bytes
 from daybook.operators.skew import BusyKeys
 from daybook.periods import Period, day_literal
 from daybook.schemas import History
+from daybook.scratch import stage
+
+# The days that a timeline is wanted for: a period for all entities, or each entity's own from months_of.
+Days = Period | DataFrame
 
 # Day numbers from year 1 to year 9999 fit in this many bits.
 _DAY_BITS = 22
@@ -54,24 +57,29 @@ def each_day(stretches: DataFrame) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (_offset)", "valid_from + _offset AS on_date")
 
 
-def clip_to_months(versions: DataFrame, history: History, months: Sequence[Period]) -> DataFrame:
-    """One stretch per version and month: the days that they share."""
-    if months:
-        versions = versions.where(covers(history, Period(min(months).first, max(months).last)))
-    listed = ", ".join(f"(DATE'{month.first}', DATE'{month.last}')" for month in months)
-    return (
-        versions.selectExpr("*", f"inline(CAST(array({listed}) AS array<struct<_first: date, _last: date>>))")
-        .selectExpr(
-            "* EXCEPT (_first, _last)",
-            f"greatest({history.start}, _first) AS valid_from",
-            f"least({history.end}, _last) AS valid_to",
-        )
-        .where("valid_from <= valid_to")
-    )
+def months_of(rows: DataFrame, entity: str, first: str, last: str | None = None) -> DataFrame:
+    """The :data:`Days` that rows need: per entity and month, from its least ``first`` to its greatest ``last``."""
+    months = rows.groupBy(entity, F.trunc(first, "month").alias("_month"))
+    return months.agg(F.min(first).alias("_first"), F.max(last or first).alias("_last")).drop("_month")
 
 
-def monthly_timeline(versions: DataFrame, history: History, months: Sequence[Period]) -> DataFrame:
-    """The stretches of ``months`` during which each version is in force, partitioned by entity.
+def clip_to_months(versions: DataFrame, history: History, days: Days) -> DataFrame:
+    """One stretch for each version and month: what the version covers of ``days`` in that month."""
+    start, end = history.start, history.end
+    if isinstance(days, Period):
+        first, last = f"DATE'{days.first}'", f"DATE'{days.last}'"
+        covered = f"sequence(trunc(greatest({start}, {first}), 'month'), least({end}, {last}), INTERVAL 1 MONTH)"
+        month = first if len(days.months()) == 1 else f"explode({covered})"
+        by_month = versions.where(covers(history, days)).selectExpr("*", f"{month} AS _month")
+        paired = by_month.selectExpr("*", f"greatest(_month, {first}) _first", f"least(last_day(_month), {last}) _last")
+    else:
+        paired = versions.join(days, history.entity)
+    bounds = [f"greatest({start}, _first) AS valid_from", f"least({end}, _last) AS valid_to"]
+    return paired.selectExpr(*versions.columns, *bounds).where("valid_from <= valid_to")
+
+
+def monthly_timeline(versions: DataFrame, history: History, days: Days) -> DataFrame:
+    """The stretches of ``days`` during which each version is in force, partitioned by entity.
 
     Stretches do not overlap and do not cross a month end, so an entity has at most 31 in a month.
     A month's days are the bits of a number: a version wins the bits that it covers and no later
@@ -79,16 +87,19 @@ def monthly_timeline(versions: DataFrame, history: History, months: Sequence[Per
     """
     later_versions = f"""PARTITION BY {history.entity}, _month ORDER BY {history.start} DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    first_to_last_start = "sequence(bit_count((_starts & -_starts) - 1), length(bin(_starts)) - 1)"
     return (
-        clip_to_months(versions.repartition(history.entity), history, months)
+        clip_to_months(versions.repartition(history.entity), history, days)
         .selectExpr(
             *versions.columns,
             "trunc(valid_from, 'month') AS _month",
             "shiftleft(2L, datediff(valid_to, _month)) - shiftleft(1L, datediff(valid_from, _month)) AS _covered",
         )
         .selectExpr("*", f"_covered & ~coalesce(bit_or(_covered) OVER ({later_versions}), 0) AS _won")
-        .selectExpr("*", "explode(sequence(0, 30)) AS _bit")
-        .where("getbit(_won & ~shiftleft(_won, 1), _bit) = 1")
+        .selectExpr("*", "_won & ~shiftleft(_won, 1) AS _starts")
+        .where("_won != 0")
+        .selectExpr("*", f"explode({first_to_last_start}) AS _bit")
+        .where("getbit(_starts, _bit) = 1")
         .selectExpr(
             *versions.columns,
             "_month + _bit AS valid_from",
@@ -100,60 +111,40 @@ def monthly_timeline(versions: DataFrame, history: History, months: Sequence[Per
 
 def join_in_force(
     facts: DataFrame,
-    versions: DataFrame,
-    history: History,
-    months: Sequence[Period],
+    timeline: DataFrame,
+    entity: str,
     columns: Sequence[Column | str],
     *,
-    entity: str | None = None,
     day: str = "on_date",
     how: str = "inner",
+    size: int | None = None,
     busy: BusyKeys | None = None,
 ) -> DataFrame:
-    """Add ``columns`` of the version that is in force for each fact's ``entity`` on its ``day``.
+    """Add ``columns`` of the stretch of a :func:`monthly_timeline` that holds for each fact's ``entity`` and ``day``.
 
-    The facts' days must lie in ``months``. The join is on entity and month, so a fact meets at most 31
-    stretches however long the history is. Facts with one row per entity and day cannot be skewed;
-    for others, ``busy`` names the entities to split.
+    The join is on entity and month, so a fact meets at most 31 stretches however long the history is.
+    Facts with one row per entity and day cannot be skewed; for others, ``busy`` names the entities to split.
     """
-    keys = [entity or history.entity]
-    bounds = [f"{history.entity} AS {keys[0]}", "valid_from AS _from", "valid_to AS _to"]
-    timeline = monthly_timeline(versions, history, months).select(*map(F.expr, bounds), *columns)
-    if len(months) > 1:
-        keys.append("_month")
-        timeline = timeline.selectExpr("*", "trunc(_from, 'month') AS _month")
-        facts = facts.selectExpr("*", f"trunc({day}, 'month') AS _month")
-
-    in_force = F.expr(f"{day} BETWEEN _from AND _to")
-    size = estimated_bytes(versions) * len(months)
+    keys, in_force = [entity, "_month"], F.expr(f"{day} BETWEEN _from AND _to")
+    bounds = ["trunc(valid_from, 'month') AS _month", "valid_from AS _from", "valid_to AS _to"]
+    stretches = timeline.select(entity, *map(F.expr, bounds), *columns)
+    facts = facts.selectExpr("*", f"trunc({day}, 'month') AS _month")
     if busy:
-        joined = join_skewed(facts, timeline, keys, how, in_force, size=size, busy=busy)
+        joined = join_skewed(facts, stretches, keys, how, in_force, size=size, busy=busy)
     else:
-        joined = join_on(facts, by_size(timeline, size), keys, how, in_force)
+        joined = join_on(facts, by_size(stretches, size), keys, how, in_force)
     return joined.drop("_month", "_from", "_to")
 
 
-def join_stretches(facts: DataFrame, stretches: DataFrame, day: str, usual: Period, busy: BusyKeys) -> DataFrame:
-    """Add to each fact the stretch that holds on its ``day``, if any. Both have the entity column of ``busy``.
+def join_stretches(sums: DataFrame, stretches: DataFrame, entity: str, day: str, how: str = "inner") -> DataFrame:
+    """Add the stretch of a :func:`full_timeline` that holds on each row's ``day``, for a stream's batch.
 
-    This is :func:`join_in_force` for a stream, whose days are not known beforehand. The join is by month
-    within the ``usual`` days; a day outside them counts to the nearest such month.
+    ``sums`` are aggregated by entity and time, so the calendar bounds an entity's rows on both sides.
+    The timeline is only scanned for the entities of a small batch, not shuffled.
     """
-
-    def month(column: str) -> str:
-        nearest = f"least(greatest({column}, DATE'{usual.first}'), DATE'{usual.last}')"
-        return f"12 * year({nearest}) + month({nearest})"
-
-    by_month = stretches.selectExpr("*", f"explode(sequence({month('valid_from')}, {month('valid_to')})) AS _month")
-    return join_skewed(
-        facts.selectExpr("*", f"{month(day)} AS _month"),
-        by_month,
-        [busy.column, "_month"],
-        "left",
-        F.expr(f"{day} BETWEEN valid_from AND valid_to"),
-        size=estimated_bytes(stretches) * len(usual.months()),
-        busy=busy,
-    ).drop("_month")
+    sums = stage(sums).rows
+    needed = stretches.join(by_size(sums.select(entity)), entity, "left_semi")
+    return join_on(sums, needed, [entity], how, F.expr(f"{day} BETWEEN valid_from AND valid_to"))
 
 
 def full_timeline(versions: DataFrame, history: History) -> DataFrame:

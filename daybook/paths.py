@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+from fnmatch import fnmatchcase
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    name: str
+    size: int
+    modified: int
+
+
 class StoragePath:
     """A file or folder, addressed through the session's Hadoop file systems."""
 
@@ -40,6 +47,19 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def files(self, pattern: str = "*") -> list[FileInfo]:
+        """This file, or the files in this folder, whose names match ``pattern``; sorted by name."""
+        statuses = ((status.getPath().getName(), status) for status in self._file_system.listStatus(self._path))
+        return sorted(
+            FileInfo(name, status.getLen(), status.getModificationTime())
+            for name, status in statuses
+            if fnmatchcase(name, pattern) and status.isFile()
+        )
+
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

@@ -60,8 +60,8 @@ def currency_positions(stretches: DataFrame, currencies: DataFrame, rates: DataF
         .agg(balances_of(ACTIVE).alias("assets"), balances_of(PASSIVE).alias("liabilities"))
         .withColumn("net_position", (F.col("assets") - F.col("liabilities")).cast(MART_AMOUNT))
     )
-    named = with_currency_column(positions, currencies, period.months(), "code_iso_char")
-    return with_rate(named, daily_rates(rates, period.months())).select(
+    named = with_currency_column(positions, currencies, period, "code_iso_char")
+    return with_rate(named, daily_rates(rates, period)).select(
         "on_date",
         "currency_rk",
         "code_iso_char",
@@ -80,7 +80,7 @@ def revaluation(stretches: DataFrame, rates: DataFrame, day: date) -> DataFrame:
         .dropna(subset="balance_out")
     )
     return (
-        with_rate(foreign, daily_rates(rates, [Period.of_day(day)]))
+        with_rate(foreign, daily_rates(rates, Period.of_day(day)))
         .select("account_rk", "currency_rk", "balance_out", F.col("balance_out_rub").alias("booked_rub"), "rate")
         .withColumn("revalued_rub", in_roubles("balance_out"))
         .withColumn("difference", (F.col("revalued_rub") - F.col("booked_rub")).cast(MART_AMOUNT))

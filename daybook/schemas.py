@@ -39,6 +39,18 @@ class History:
     end: str = "data_actual_end_date"
 
 
+@dataclass(frozen=True)
+class Fold:
+    """How the rows that a stream has appended to a table become one with the other rows of their key.
+
+    ``aggregates`` is SQL for each column beside the key, and must give the same however the rows are
+    grouped on the way. ``helpers`` are columns that only appended rows have and that readers do not see.
+    """
+
+    aggregates: tuple[str, ...]
+    helpers: tuple[Field, ...] = ()
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table. ``partition`` names the column whose values are replaced as a unit."""
@@ -48,6 +60,7 @@ class TableSpec:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    fold: Fold | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -65,6 +78,16 @@ class TableSpec:
         """The same table with further columns. They read as null in rows that were written without them."""
         return replace(self, fields=(*self.fields, *fields))
 
+    def with_helpers(self) -> TableSpec:
+        """The table as it is stored."""
+        return self.with_fields(*self.fold.helpers) if self.fold else self
+
+    def where_latest_wins(self, *precedence: Field) -> TableSpec:
+        """The same table, in which the appended row with the greatest ``precedence`` stands for its key."""
+        order = ", ".join(field.name for field in precedence)
+        latest = (f"max_by({name}, struct({order})) AS {name}" for name in self.with_fields(*precedence).value_columns)
+        return replace(self, fold=Fold(tuple(latest), precedence))
+
 
 def _text(name: str, max_length: int, required: bool = False) -> Field:
     return Field(name, "string", required, max_length)
@@ -115,7 +138,7 @@ ACCOUNTS = TableSpec(
         _text("currency_code", 3, required=True),
     ),
     key=("data_actual_date", "account_rk"),
-)
+).where_latest_wins(Field("file_name", "string"), Field("load_id", "bigint"))
 ACCOUNT_HISTORY = History("account_rk")
 ACCOUNT_ATTRIBUTES = ["account_number", "char_type", "currency_rk", "currency_code"]
 
@@ -188,12 +211,26 @@ DETAIL_TABLES = (POSTINGS, SOURCE_BALANCES, ACCOUNTS, CURRENCIES, RATES, CHART)
 _ACCOUNT_DAY = (Field("on_date", "date", required=True), Field("account_rk", "bigint", required=True))
 TURNOVER_AMOUNTS = ["credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
 
+# Streamed turnover adds up, and the sum is valued at the latest rate, so rounding does not depend on the batches.
+_ADDED_TURNOVER = Fold(
+    (
+        "sum(credit_amount) AS credit_amount",
+        "sum(debet_amount) AS debet_amount",
+        "CAST(sum(credit_amount) AS decimal(19,2)) * max_by(rate, load_id) AS credit_amount_rub",
+        "CAST(sum(debet_amount) AS decimal(19,2)) * max_by(rate, load_id) AS debet_amount_rub",
+        "max_by(rate, load_id) AS rate",
+        "max(load_id) AS load_id",
+    ),
+    (Field("rate", RATE), Field("load_id", "bigint")),
+)
+
 TURNOVER_MART = TableSpec(
     "dm",
     "dm_account_turnover_f",
     (*_ACCOUNT_DAY, *(Field(name, MART_AMOUNT) for name in TURNOVER_AMOUNTS)),
     key=("on_date", "account_rk"),
     partition="on_date",
+    fold=_ADDED_TURNOVER,
 )
 
 BALANCE_MART = TableSpec(

@@ -9,6 +9,9 @@ folders that make up the table::
 
 A job that dies before its commit leaves the table as it was. Data files are never changed or
 removed, so a reader that started on the old state can finish. A table takes one writer at a time.
+
+Streams only append. In a table with a :class:`daybook.schemas.Fold`, a partition's first folder has each
+key once, and the later ones hold changes that are folded in on reading.
 """
 
 from __future__ import annotations
@@ -19,19 +22,23 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from daybook.operators.merge import upsert
+from daybook.operators.merge import fold_in, upsert
 from daybook.paths import StoragePath
 from daybook.schemas import TableSpec
 from daybook.scratch import observed, stage
 
 Marks = Mapping[str, Any]
+Folders = dict[str, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _UNPARTITIONED = ""
 
+# A partition is compacted when it has more folders than this.
+MAX_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -43,7 +50,7 @@ class Commit:
     """
 
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
     row_count: int | None = None
 
@@ -96,10 +103,12 @@ class Table:
 
         Turn ``gather`` off to save a shuffle where every task holds a large part of every partition.
         """
-        return self._change(self._own_commit(), self._gathered(rows) if gather else rows, _names(partitions), marks)
+        rows = self._gathered(rows) if gather else rows
+        return self._change(self._own_commit(), rows, _names(partitions), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        return self.replace(rows, [], marks)
+        """Add rows without reading any. For a table with a fold they have its helpers too, and no key twice."""
+        return self._change(self._own_commit(), self._gathered(rows), [], marks, self.spec.with_helpers())
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Insert rows with new keys and overwrite those with stored keys; ``rows`` has no key twice."""
@@ -140,39 +149,82 @@ class Table:
         return commit
 
     def _read(self, commit: Commit, partitions: list[str] | None) -> DataFrame:
-        reader = self._spark.read.schema(self.spec.schema)
         if self._is_attached(commit):
-            rows = reader.parquet(self._attached)
+            rows = self._spark.read.schema(self.spec.schema).parquet(self._attached)
             return rows if partitions is None else rows.where(F.col(self.spec.partition).isin(partitions))
-        wanted = commit.folders if partitions is None else partitions
-        paths = [str(self._data / folder) for name in wanted for folder in commit.folders.get(name, [])]
+        lists = [commit.folders.get(name, []) for name in (commit.folders if partitions is None else partitions)]
+        firsts, later = [own[0] for own in lists if own], [folder for own in lists for folder in own[1:]]
+        if not (self.spec.fold and later):
+            return self._scan(firsts + later, self.spec)
+        stored, changes = (self._scan(folders, self.spec.with_helpers()) for folders in (firsts, later))
+        return fold_in(stored, changes, self.spec.key, self._fold).select(*self.spec.columns)
+
+    def _scan(self, folders: list[str], spec: TableSpec) -> DataFrame:
+        reader, paths = self._spark.read.schema(spec.schema), [str(self._data / folder) for folder in folders]
         if not paths:
             return reader.parquet().limit(0)
-        return reader.option("basePath", str(self._data)).parquet(*paths).selectExpr(*self.spec.columns)
+        return reader.option("basePath", str(self._data)).parquet(*paths).selectExpr(*spec.columns)
+
+    def _fold(self, by_key: GroupedData) -> DataFrame:
+        return _typed(by_key.agg(*map(F.expr, self.spec.fold.aggregates)), self.spec.with_helpers())
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, or every task writes a sliver of each. Spark splits large ones."""
         return rows.hint("rebalance", F.col(self.spec.partition)) if self.spec.partition else rows
 
-    def _change(self, commit: Commit, rows: DataFrame, replaced: list[str] | None, marks: Marks | None) -> int:
+    def _change(
+        self,
+        commit: Commit,
+        rows: DataFrame,
+        replaced: list[str] | None,
+        marks: Marks | None,
+        spec: TableSpec | None = None,
+    ) -> int:
         """Write ``rows`` and commit them in place of the ``replaced`` partitions; None means all."""
         if replaced and not self.spec.partition:
             raise ValueError(f"table {self.spec.name} has no partitions to replace")
-        typed = rows.selectExpr(*(f"CAST({column.name} AS {column.type})" for column in self.spec.fields))
-        if self.spec.partition:
+        folders = {} if replaced is None else commit.folders | {name: [] for name in replaced}
+        extended, written = self._write(rows, spec or self.spec, folders)
+        row_count = None if any(folders.values()) else written
+        marks = commit.marks | dict(marks or {})
+        self._publish(Commit(commit.version + 1, self._compacted(extended), marks, row_count))
+        return written
+
+    def _write(self, rows: DataFrame, spec: TableSpec, folders: Folders) -> tuple[Folders, int]:
+        """Write ``rows`` to a new folder. Returns ``folders`` with it added, and the number of rows."""
+        typed = _typed(rows, spec)
+        if spec.partition:
             # The writer needs this order. Sorting before counting saves unpacking every row once more.
-            typed = typed.sortWithinPartitions(self.spec.partition)
+            typed = typed.sortWithinPartitions(spec.partition)
         typed, observation = observed(typed, row_count=F.count("*"))
         write = f"write=w{uuid4().hex}"
-        typed.write.parquet(str(self._data / write), partitionBy=self.spec.partition)
+        typed.write.parquet(str(self._data / write), partitionBy=spec.partition)
+        added = {name: [*folders.get(name, []), folder] for name, folder in self._folders_of(write).items()}
+        return folders | added, observation.get["row_count"]
 
-        folders = {} if replaced is None else commit.folders | {name: [] for name in replaced}
-        written = observation.get["row_count"]
-        row_count = None if any(folders.values()) else written
-        for name, folder in self._folders_of(write).items():
-            folders[name] = [*folders.get(name, []), folder]
-        self._publish(Commit(commit.version + 1, folders, commit.marks | dict(marks or {}), row_count))
-        return written
+    def _compacted(self, folders: Folders) -> Folders:
+        """Rewrite the newest folders of each crowded partition as one.
+
+        An older folder joins in only if it is no larger than twice the newer ones together. A row is thus
+        rewritten a logarithmic number of times, and a large partition not until its changes rival it.
+        """
+        kept, merged = dict(folders), []
+        for name, own in folders.items():
+            if len(own) > MAX_FOLDERS:
+                sizes, first = [(self._data / folder).size() for folder in own], len(own) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                kept[name], merged = own[:first], merged + own[first:]
+        if not merged:
+            return folders
+        # A writer may know fewer columns than the folders hold, and must not lose the others.
+        paths = [str(self._data / folder) for folder in merged]
+        found = self._spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).dtypes
+        spec = self.spec.with_helpers()
+        spec = spec.with_fields(*(Field(name, kind) for name, kind in found if name not in spec.columns))
+        rows = self._scan(merged, spec)
+        rows = self._fold(rows.groupBy(*spec.key)) if spec.fold else rows
+        return self._write(self._gathered(rows), spec, kept)[0]
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.spec.partition:
@@ -188,5 +240,9 @@ class Table:
         return self._commits / f"{version:012d}.json"
 
 
+def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({column.name} AS {column.type})" for column in spec.fields))
+
+
 def _names(partitions: Iterable[Any] | None) -> list[str] | None:
     return None if partitions is None else sorted({str(value) for value in partitions})

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.scratch import staging_scope
@@ -31,6 +32,10 @@ class Batch:
         """To be committed with every change that the batch makes."""
         return {self.stream: self.batch_id}
 
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the batch's number as ``load_id``."""
+        return rows.withColumn("load_id", F.lit(self.batch_id))
+
     def is_new_to(self, table: Table) -> bool:
         last = table.last_commit().marks.get(self.stream, -1)
         if self.batch_id < last:
@@ -44,7 +49,6 @@ def start(
     name: str,
     apply: Callable[[Batch], object],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``apply`` on each batch, going on from the checkpoint that the warehouse keeps under ``name``.
 
@@ -56,9 +60,6 @@ def start(
         with staging_scope():
             apply(Batch(name, batch_id, rows))
 
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", str(warehouse.root / "checkpoints" / name))
-        .foreachBatch(on_batch)
-    )
+    checkpoint = str(warehouse.root / "checkpoints" / name)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

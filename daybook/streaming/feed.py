@@ -1,41 +1,24 @@
-"""Watching the posting feed by arrival time: its hourly volume, and the postings that it sends twice.
-
-Both jobs expect postings in the order of ``received_at``, give or take ``lateness``.
-"""
+"""Watching the posting feed by arrival time: its hourly volume, and the postings that it sends twice."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.accounting import UNKNOWN, total
-from daybook.functions.clock import as_instant, as_wall_clock, epoch_seconds
-from daybook.operators.skew import BusyKeys
-from daybook.operators.versions import full_timeline, join_stretches, merge_neighbours
-from daybook.periods import Period
-from daybook.schemas import (
-    ACCOUNT_HISTORY,
-    ACCOUNTS,
-    AMOUNT_TOTAL,
-    POSTING_COLUMNS,
-    POSTING_FIELDS,
-    POSTINGS,
-    Field,
-    TableSpec,
-)
-from daybook.scratch import stage
+from daybook.functions.clock import epoch_seconds
+from daybook.marts.valuation import account_stretches
+from daybook.operators.versions import join_stretches
+from daybook.schemas import ACCOUNTS, AMOUNT_TOTAL, POSTING_COLUMNS, POSTING_FIELDS, Field, Fold, TableSpec
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.batches import Batch, start
 
 LATENESS = timedelta(hours=1)
 RESEND_GAP = timedelta(hours=2)
 
-# Nearly all arriving postings are booked within so many days of the latest one.
-USUAL_DAYS = 90
-
 OPEN = "open"
 CLOSED = "closed"
 
@@ -50,6 +33,7 @@ HOURLY_INTAKE = TableSpec(
         Field("debet_amount", AMOUNT_TOTAL),
     ),
     key=("window_start", "currency_code"),
+    fold=Fold(tuple(f"sum({name}) AS {name}" for name in ("postings", "back_dated", "debet_amount"))),
 )
 BURSTS = TableSpec(
     "ds",
@@ -66,38 +50,30 @@ BURSTS = TableSpec(
 UNTIMED_POSTINGS = TableSpec("ds", "ft_posting_untimed_f", POSTING_FIELDS)
 
 
-def monitor_intake(
-    postings: DataFrame, warehouse: Warehouse, lateness: timedelta = LATENESS, interval: str | None = None
-) -> StreamingQuery:
-    """Count postings per hour of arrival and currency of the debited account, and upsert the changed hours.
+def monitor_intake(postings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Count postings per hour of arrival and currency of the debited account.
 
-    The accounts are read once, at the start, and the stored postings tell which accounts and days will
-    be busy. The watermark lets Spark forget the hours that are over.
+    Each batch's sums are added to the stored ones, so every posting with a time counts, in whatever
+    order it comes and however wrong its clock is. The accounts are read once, at the start.
     """
-    accounts, stored = warehouse.read(ACCOUNTS), warehouse.read(POSTINGS)
-    currencies = merge_neighbours(full_timeline(accounts, ACCOUNT_HISTORY), "account_rk", ["currency_code"])
-    debited = stage(currencies.withColumnRenamed("account_rk", "debet_account_rk")).rows
-    last_day = stored.agg(F.max("oper_date")).first()[0] or date.today()
-    usual_days = Period.ending_on(last_day, USUAL_DAYS)
-    timed = postings.dropna(subset="received_at")
-    hours = (
-        join_stretches(timed, debited, "oper_date", usual_days, BusyKeys(stored, "debet_account_rk"))
-        .withColumn("arrival", as_instant(F.col("received_at")))
-        .withWatermark("arrival", f"{lateness.total_seconds()} seconds")
-        .groupBy(F.window("arrival", "1 hour"), F.coalesce("currency_code", F.lit(UNKNOWN)).alias("currency_code"))
-        .agg(
-            F.count("*").alias("postings"),
-            F.count_if(F.col("oper_date") < F.col("received_at").cast("date")).alias("back_dated"),
-            total("debet_amount", AMOUNT_TOTAL).alias("debet_amount"),
-        )
-        .withColumn("window_start", as_wall_clock(F.col("window.start")))
-    )
+    intake, currencies = warehouse.table(HOURLY_INTAKE), account_stretches(warehouse.read(ACCOUNTS), "currency_code")
+    hour = F.expr("timestampadd(HOUR, hour(received_at), CAST(date(received_at) AS timestamp_ntz)) AS window_start")
 
     def apply(batch: Batch) -> None:
-        # A batch holds totals, not increments, so applying it again is harmless.
-        warehouse.table(HOURLY_INTAKE).upsert(batch.rows, batch.marks)
+        if not batch.is_new_to(intake):
+            return
+        sums = batch.rows.groupBy(F.col("debet_account_rk").alias("account_rk"), "oper_date", hour).agg(
+            F.count("*").alias("postings"), total("debet_amount", AMOUNT_TOTAL).alias("debet_amount")
+        )
+        hours = (
+            join_stretches(sums, currencies, "account_rk", "oper_date", "left")
+            .withColumn("back_dated", F.expr("if(oper_date < date(window_start), postings, 0)"))
+            .groupBy("window_start", F.coalesce("currency_code", F.lit(UNKNOWN)).alias("currency_code"))
+            .agg(*map(F.expr, HOURLY_INTAKE.fold.aggregates))
+        )
+        intake.append(hours, batch.marks)
 
-    return start(hours, warehouse, "hourly_intake", apply, interval, "update")
+    return start(postings.dropna(subset="received_at"), warehouse, "hourly_intake", apply, interval)
 
 
 def collapse_resent(
@@ -109,6 +85,9 @@ def collapse_resent(
 ) -> StreamingQuery:
     """Store each burst of equal postings that follow one another within ``gap`` as one row.
 
+    Postings are expected in the order of ``received_at``, give or take ``lateness``; a later one starts a
+    burst of its own.
+
     Bursts that can still grow lie in the table's partition "open", which each batch replaces. The
     others are appended to "closed" in the same commit and never touched again. Unlike Spark's own
     session state, this shows readers the open bursts too and drops no latecomer. Postings without an

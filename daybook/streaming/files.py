@@ -6,24 +6,33 @@ Every file goes into the stream's file log, with the reason if it was refused.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.ingest.layouts import ACCOUNT_FILES, POSTING_FILES
-from daybook.ingest.loads import file_log, record_verdicts, with_missing_columns
+from daybook.ingest.loads import file_log, with_missing_columns
 from daybook.ingest.parsing import Delivery, first_lines
-from daybook.operators.merge import upsert
-from daybook.schemas import ACCOUNTS, TRACED_POSTINGS, Field
+from daybook.operators.joins import by_size
+from daybook.schemas import ACCOUNTS, TRACED_POSTINGS
+from daybook.scratch import stage
 from daybook.sources.lines import numbered_lines
+from daybook.sources.table import Table
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.batches import Batch, start
 
-POSTING_FILE_LOG = file_log("stream_postings")
-ACCOUNT_FILE_LOG = file_log("stream_accounts")
+# A partition for each load, as the nightly logs have, would add one with every batch.
+POSTING_FILE_LOG = replace(file_log("stream_postings"), partition=None)
+ACCOUNT_FILE_LOG = replace(file_log("stream_accounts"), partition=None)
+
 
-# The account table with the file that each row came from, so that an older file cannot override it.
-TRACED_ACCOUNTS = ACCOUNTS.with_fields(Field("file_name", "string"))
+def _logged(verdicts: DataFrame, log: Table, batch: Batch) -> DataFrame:
+    verdicts = stage(batch.stamped(verdicts)).rows
+    if batch.is_new_to(log):
+        log.append(verdicts, batch.marks)
+    return verdicts
 
 
 def append_posting_files(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -34,33 +43,32 @@ def append_posting_files(lines: DataFrame, warehouse: Warehouse, interval: str |
         if not batch.is_new_to(postings):
             return
         delivery = Delivery(numbered_lines(batch.rows), POSTING_FILES)
-        loaded = log.read().where(F.isnull("reason") & (F.col("load_id") < batch.batch_id))
-        verdicts = (
-            delivery.verdicts()
-            .join(loaded.select("file_name", F.lit("loaded before").alias("repeat")), "file_name", "left")
-            .withColumn("reason", F.coalesce("repeat", "reason"))
+        checked = stage(delivery.verdicts()).rows
+        repeats = (
+            log.read()
+            .where(F.isnull("reason") & (F.col("load_id") < batch.batch_id))
+            .join(by_size(checked), "file_name", "left_semi")
+            .select("file_name", F.lit("loaded before").alias("repeat"))
         )
-        verdicts, _ = record_verdicts(log, batch.batch_id, verdicts)
-        postings.append(with_missing_columns(delivery.accepted_lines(verdicts), TRACED_POSTINGS), batch.marks)
+        verdicts = checked.join(repeats, "file_name", "left").withColumn("reason", F.coalesce("repeat", "reason"))
+        accepted = delivery.accepted_lines(_logged(verdicts, log, batch))
+        postings.append(with_missing_columns(accepted, TRACED_POSTINGS), batch.marks)
 
     return start(lines, warehouse, "posting_files", apply, interval)
 
 
 def upsert_account_files(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Upsert each accepted file into the account table. The greatest file name wins a key, whenever it arrives."""
-    accounts, log = warehouse.table(TRACED_ACCOUNTS), warehouse.table(ACCOUNT_FILE_LOG)
-    key = list(ACCOUNTS.key)
+    """Upsert each accepted file into the account table. The greatest file name wins a key, whenever it arrives.
 
-    def unless_outdated(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_keys = stored.join(changes, key, "left_semi").select(*key, F.col("file_name").alias("stored_file"))
-        current = changes.join(same_keys, key, "left").where("stored_file IS NULL OR stored_file <= file_name")
-        return upsert(stored, current, key)
+    A batch writes only its own rows, with the names of their files. The table's fold picks the winners.
+    """
+    accounts, log = warehouse.table(ACCOUNTS), warehouse.table(ACCOUNT_FILE_LOG)
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(accounts):
             return
         delivery = Delivery(numbered_lines(batch.rows), ACCOUNT_FILES)
-        verdicts, _ = record_verdicts(log, batch.batch_id, delivery.verdicts())
-        accounts.merge(first_lines(delivery.accepted_lines(verdicts), key), unless_outdated, batch.marks)
+        accepted = delivery.accepted_lines(_logged(delivery.verdicts(), log, batch))
+        accounts.append(batch.stamped(first_lines(accepted, list(ACCOUNTS.key))), batch.marks)
 
     return start(lines, warehouse, "account_files", apply, interval)

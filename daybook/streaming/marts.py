@@ -1,7 +1,9 @@
 """Turnover and balances kept current as postings stream in.
 
 No posting is ever too late for these, so there is no watermark to bound Spark's state. The stored
-table is the state instead: each batch is summed and added to it.
+table is the state instead: each batch is summed and appended to it, and readers see the totals. A batch
+thus writes one row for each key that it changes, however large the table. The accounts are read once, at
+the start.
 """
 
 from __future__ import annotations
@@ -13,21 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.accounting import balance_change, is_typed
-from daybook.marts.legs import by_account_day, posting_legs
-from daybook.marts.turnover import SIDE_AMOUNTS, daily_turnover, with_roubles
-from daybook.operators.merge import fold_in
-from daybook.operators.versions import join_in_force
-from daybook.periods import Period, months_of
-from daybook.schemas import (
-    ACCOUNT_HISTORY,
-    ACCOUNTS,
-    AMOUNT_TOTAL,
-    RATES,
-    SOURCE_BALANCES,
-    TURNOVER_MART,
-    Field,
-    TableSpec,
-)
+from daybook.marts.legs import by_account_day, daily_sums, posting_legs
+from daybook.marts.turnover import with_roubles
+from daybook.marts.valuation import account_stretches, daily_rates, with_rate
+from daybook.operators.versions import join_stretches, months_of
+from daybook.periods import Period
+from daybook.schemas import ACCOUNTS, AMOUNT_TOTAL, RATES, SOURCE_BALANCES, TURNOVER_MART, Field, Fold, TableSpec
+from daybook.scratch import stage
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.batches import Batch, start
 
@@ -41,24 +35,20 @@ LIVE_BALANCES = TableSpec(
         Field("last_oper_date", "date"),
     ),
     key=("account_rk",),
+    fold=Fold(("sum(balance) AS balance", "sum(legs) AS legs", "max(last_oper_date) AS last_oper_date")),
 )
 
 
 def maintain_turnover(postings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Add arriving postings to the turnover mart, rewriting only the days that they touch.
-
-    A changed sum is valued afresh, so rounding does not depend on how the postings were batched.
-    """
-    mart = warehouse.table(TURNOVER_MART)
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [*(F.sum(name).alias(name) for name in SIDE_AMOUNTS), F.max("rate").alias("rate")]
-        return fold_in(stored, changes, mart.spec.key, lambda rows: with_roubles(rows.agg(*sums)))
+    """Add arriving postings to the turnover mart, whichever days they are booked on."""
+    mart, currencies = warehouse.table(TURNOVER_MART), account_stretches(warehouse.read(ACCOUNTS), "currency_rk")
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(mart):
-            turnover = daily_turnover(batch.rows, warehouse.read(ACCOUNTS), warehouse.read(RATES))
-            mart.merge(turnover.select(*TURNOVER_MART.columns, "rate"), add, batch.marks)
+        if not batch.is_new_to(mart):
+            return
+        sums = stage(join_stretches(daily_sums(batch.rows), currencies, "account_rk", "on_date")).rows
+        rate_days = daily_rates(warehouse.read(RATES), months_of(sums, "currency_rk", "on_date"))
+        mart.append(batch.stamped(with_roubles(with_rate(sums, rate_days))), batch.marks)
 
     return start(postings, warehouse, "turnover", apply, interval)
 
@@ -71,31 +61,22 @@ def maintain_balances(
     A later posting's leg applies if its account is in force and has a type on the booking day. Unlike
     the balance mart, this balance never restarts from 0.
     """
-    balances = warehouse.table(LIVE_BALANCES)
+    balances, types = warehouse.table(LIVE_BALANCES), account_stretches(warehouse.read(ACCOUNTS), "char_type")
     if not balances.last_commit().version:
         opening = warehouse.read(SOURCE_BALANCES, Period.of_day(opening_day))
         balances.overwrite(opening.selectExpr("*", "coalesce(balance_out, 0) balance", "0 legs", "NULL last_oper_date"))
-    totals = [
-        F.sum("balance").alias("balance"),
-        F.sum("legs").alias("legs"),
-        F.max("last_oper_date").alias("last_oper_date"),
-    ]
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return fold_in(stored, changes, balances.spec.key, lambda rows: rows.agg(*totals))
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(balances):
             return
-        months = months_of(batch.rows, "oper_date")
         days = by_account_day(posting_legs(batch.rows)).agg(
             F.expr("coalesce(sum(if(is_credit, -amount, amount)), 0) AS net_debit"), F.expr("count(*) AS legs")
         )
         changes = (
-            join_in_force(days, warehouse.read(ACCOUNTS), ACCOUNT_HISTORY, months, ["char_type"])
+            join_stretches(days, types, "account_rk", "on_date")
             .where(is_typed())
             .withColumns({"balance": balance_change("net_debit"), "last_oper_date": F.col("on_date")})
         )
-        balances.merge(changes.groupBy("account_rk").agg(*totals), add, batch.marks)
+        balances.append(changes.groupBy("account_rk").agg(*map(F.expr, LIVE_BALANCES.fold.aggregates)), batch.marks)
 
     return start(postings.where(F.col("oper_date") > opening_day), warehouse, "live_balances", apply, interval)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.merge import fold_in
-from daybook.schemas import Field, TableSpec
+from daybook.operators.joins import by_size
+from daybook.schemas import Field, Fold, TableSpec
 from daybook.scratch import stage
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.batches import Batch, start
 
 _STEP = (Field("run_id", "bigint"), Field("event_name", "string"))
 
+# The latest start, then end, then status wins, in whatever order the rows came.
+_LATEST = "max(struct(last_started, last_ended, status))"
+
 STEP_BOARD = TableSpec(
     "logs",
     "step_board",
@@ -26,42 +29,46 @@ STEP_BOARD = TableSpec(
         Field("status", "string"),
     ),
     key=("run_id", "event_name"),
+    fold=Fold(
+        (
+            "sum(attempts) AS attempts",
+            "min(first_started) AS first_started",
+            *(f"{_LATEST}.{name} AS {name}" for name in ("last_started", "last_ended", "status")),
+        )
+    ),
+)
+COUNTED_ATTEMPTS = TableSpec(
+    "logs",
+    "step_board_attempts",
+    (*_STEP, Field("execution_datetime", "timestamp_ntz"), Field("week", "int")),
+    partition="week",
 )
-COUNTED_ATTEMPTS = TableSpec("logs", "step_board_attempts", (*_STEP, Field("execution_datetime", "timestamp_ntz")))
-
-
-def _summarise(steps: GroupedData) -> DataFrame:
-    """Several board rows as one. The latest start, then end, then status wins, in whatever order they came."""
-    latest = F.max(F.struct("last_started", "last_ended", "status")).alias("latest")
-    summed = steps.agg(F.sum("attempts").alias("attempts"), F.min("first_started").alias("first_started"), latest)
-    return summed.select("*", "latest.*").drop("latest")
 
 
 def maintain_step_board(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each step's number of attempts and latest status.
 
     An attempt is known by its start. A second table lists those that were counted, so a row that the
-    log repeats in a later batch does not count again.
+    log repeats in a later batch does not count again. A batch reads only the weeks of its own attempts.
     """
     board, counted = warehouse.table(STEP_BOARD), warehouse.table(COUNTED_ATTEMPTS)
-    attempt = COUNTED_ATTEMPTS.columns
+    attempt, started = COUNTED_ATTEMPTS.columns, F.col("execution_datetime")
 
     def apply(batch: Batch) -> None:
         # The board is written first: after a crash between the two writes it skips the repeat.
         if not batch.is_new_to(counted):
             return
-        started = F.col("execution_datetime")
+        latest = F.expr("max((event_datetime AS last_ended, lower(event_status) AS status)) AS latest")
+        by_attempt = batch.rows.withColumn("week", F.expr("int(unix_date(date(execution_datetime)) div 7)"))
+        seen = stage(by_attempt.groupBy(*attempt).agg(latest), weeks=F.collect_set("week"))
+        repeats = counted.read(seen.figures["weeks"]).join(by_size(seen.rows), attempt, "left_semi")
         attempts = (
-            batch.rows.groupBy(*attempt)
-            .agg(F.expr("max((event_datetime AS last_ended, lower(event_status) AS status)) AS latest"))
-            .join(counted.read().withColumn("attempts", F.lit(0)), attempt, "left")
+            seen.rows.join(repeats.withColumn("attempts", F.lit(0)), attempt, "left")
             .select(*attempt, F.coalesce("attempts", F.lit(1)).alias("attempts"), "latest.*")
             .withColumns({"first_started": started, "last_started": started})
         )
-        with stage(attempts) as seen:
-            if batch.is_new_to(board):
-                changes = _summarise(seen.rows.groupBy(*STEP_BOARD.key))
-                board.merge(changes, lambda stored, new: fold_in(stored, new, STEP_BOARD.key, _summarise), batch.marks)
-            counted.append(seen.rows.where("attempts = 1"), batch.marks)
+        if batch.is_new_to(board):
+            board.append(attempts.groupBy(*STEP_BOARD.key).agg(*map(F.expr, STEP_BOARD.fold.aggregates)), batch.marks)
+        counted.append(attempts.where("attempts = 1"), batch.marks)
 
     return start(log, warehouse, "step_board", apply, interval)

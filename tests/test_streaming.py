@@ -1,14 +1,20 @@
 """Streams end in the same tables whatever the batches, and wherever they crash."""
 
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from daybook.ingest.crosscheck import LOADED_ACCOUNTS_SQL
 from daybook.ingest.layouts import POSTING_FILES
-from daybook.schemas import ACCOUNTS, POSTINGS, STEP_LOG, TRACED_POSTINGS, TURNOVER_MART
+from daybook.marts import valuation
+from daybook.schemas import ACCOUNTS, POSTINGS, SOURCE_BALANCES, STEP_LOG, TRACED_POSTINGS, TURNOVER_MART
 from daybook.sources.dataset import MONTH, Dataset
+from daybook.sources.table import MAX_FOLDERS
 from daybook.streaming import crosscheck
 from daybook.streaming.feed import BURSTS, HOURLY_INTAKE, UNTIMED_POSTINGS, collapse_resent, monitor_intake
 from daybook.streaming.files import POSTING_FILE_LOG, append_posting_files, upsert_account_files
@@ -87,3 +93,32 @@ def test_a_burst_grows_across_batches_while_its_gaps_are_at_most_two_hours(spark
     bursts = warehouse.read(BURSTS).select("first_received", "last_received", "copies")
     assert bag(bursts) == bag([(times[0], times[3], 4), (times[4], times[4], 1)])
     assert bag(warehouse.read(UNTIMED_POSTINGS)) == bag([(jan(9), 1, 2, None, 5)])
+
+
+def test_the_intake_counts_postings_that_follow_one_with_a_clock_far_ahead(spark, warehouse):
+    times = [datetime(2018, 1, 9, 10, 5), datetime(2031, 5, 1), datetime(2018, 1, 9, 10, 59), datetime(2018, 1, 2), None]
+    postings = table(spark, POSTINGS, *((jan(9), number // 2, 2, None, 5, time) for number, time in enumerate(times)))
+    replay(postings, F.col("credit_account_rk"), lambda stream: monitor_intake(stream, warehouse))
+
+    hours = warehouse.read(HOURLY_INTAKE).select("window_start", "postings", "back_dated", "debet_amount")
+    assert bag(hours) == bag([(datetime(2018, 1, 9, 10), 2, 0, 10), (times[1], 1, 1, 5), (times[3], 1, 0, 5)])
+
+
+def test_a_batch_writes_its_own_keys_and_not_the_table(spark, warehouse, tmp_path, monkeypatch):
+    accounts, batches, landing = 50_000, 20, str(tmp_path / "landing")
+    opening = [f"DATE'{MONTH.opening_day}' on_date", "id account_rk", "1 currency_rk", "hash(id) balance_out"]
+    warehouse.table(SOURCE_BALANCES).overwrite(spark.range(3, accounts).selectExpr(*opening))
+    versions = [(jan(1), jan(31), account, "40702", "П", 1, "810") for account in (1, 2)]
+    warehouse.table(ACCOUNTS).overwrite(table(spark, ACCOUNTS, *versions))
+    table(spark, POSTINGS, *[(jan(9), 1, 2, 5, 5)] * batches).write.option("maxRecordsPerFile", 1).parquet(landing)
+    monkeypatch.setattr(valuation, "full_timeline", Mock(wraps=valuation.full_timeline))
+
+    stream = spark.readStream.schema(POSTINGS.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    live_balances(stream, warehouse).awaitTermination()
+
+    stored = warehouse.table(LIVE_BALANCES)
+    writes = Path(warehouse.root, LIVE_BALANCES.layer, LIVE_BALANCES.name, "data").iterdir()
+    assert sorted(pyarrow.dataset.dataset(write).count_rows() for write in writes) == [2] * 21 + [accounts - 3]
+    assert valuation.full_timeline.call_count == 1
+    assert len(stored.last_commit().folders[""]) <= MAX_FOLDERS
+    assert bag(stored.read().where("legs > 0")) == bag([(1, 100, batches, jan(9)), (2, -100, batches, jan(9))])

@@ -106,3 +106,23 @@ def test_the_last_of_many_commits_is_found(warehouse):
     for version in range(20):
         assert stored.last_commit().version == version
         stored._publish(Commit(version + 1))
+
+
+def test_compaction_bounds_the_folders_and_keeps_columns_that_the_writer_does_not_know(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("daybook.sources.table.MAX_FOLDERS", 2)
+    traced = DAILY.with_fields(Field("origin", "string"))
+    warehouse.table(traced).append(table(spark, traced, (jan(1), 0, "a", "file")))
+    for number in range(1, 5):
+        warehouse.table(DAILY).append(table(spark, DAILY, (jan(1), number, "a")))
+        assert len(warehouse.table(DAILY).last_commit().folders["2018-01-01"]) <= 2
+    assert dict(warehouse.read(traced).select("id", "origin").collect()) == dict.fromkeys(range(5)) | {0: "file"}
+
+
+def test_appended_changes_fold_into_their_keys_before_and_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("daybook.sources.table.MAX_FOLDERS", 2)
+    spec = DAILY.where_latest_wins(Field("version", "int"))
+    stored = warehouse.table(spec)
+    stored.overwrite(table(spark, spec, *STORED))
+    for version, value, winner in [(2, "two", "two"), (3, None, None), (1, "one", None), (4, "four", "four")]:
+        stored.append(table(spark, spec.with_helpers(), (jan(2), 1, value, version)))
+        assert bag(stored.read()) == bag([STORED[0], (jan(2), 1, winner), *STORED[2:]])

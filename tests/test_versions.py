@@ -7,7 +7,14 @@ import pytest
 
 from daybook.controls.histories import compacted_history
 from daybook.operators.skew import BusyKeys
-from daybook.operators.versions import each_day, full_timeline, join_in_force, join_stretches, monthly_timeline
+from daybook.operators.versions import (
+    each_day,
+    full_timeline,
+    join_in_force,
+    join_stretches,
+    monthly_timeline,
+    months_of,
+)
 from daybook.periods import Period
 from daybook.schemas import History
 from tests.support import bag
@@ -42,7 +49,7 @@ def by_day(stretches):
 
 
 def test_the_monthly_timeline_gives_each_day_its_version(spark):
-    timeline = monthly_timeline(spark.createDataFrame(VERSIONS, SCHEMA), HISTORY, DAYS.months())
+    timeline = monthly_timeline(spark.createDataFrame(VERSIONS, SCHEMA), HISTORY, DAYS)
     assert bag(each_day(timeline).select("id", "on_date", "label")) == IN_FORCE
 
 
@@ -54,14 +61,25 @@ def test_the_full_timeline_gives_each_day_its_version(spark):
 def test_each_fact_meets_exactly_the_version_in_force(either_spark):
     versions = either_spark.createDataFrame(VERSIONS, SCHEMA)
     facts = either_spark.createDataFrame([row[:2] for row in EVERY_DAY], "id int, on_date date")
-    busy = BusyKeys(facts, "id")
-    in_batch = join_in_force(facts, versions, HISTORY, DAYS.months(), ["label"], how="left", busy=busy)
-    usual_days = Period(date(2016, 1, 15), date(2016, 2, 15))
-    in_stream = join_stretches(facts, full_timeline(versions, HISTORY), "on_date", usual_days, busy)
+    timeline = monthly_timeline(versions, HISTORY, months_of(facts, "id", "on_date"))
+    in_batch = join_in_force(facts, timeline, "id", ["label"], how="left", busy=BusyKeys(facts, "id"))
+    in_stream = join_stretches(facts, full_timeline(versions, HISTORY), "id", "on_date", "left")
     for joined in (in_batch, in_stream):
         assert bag(joined.select("id", "on_date", "label")) == bag(EVERY_DAY)
 
 
+def test_stray_dates_add_stretches_only_for_their_own_entities(spark):
+    versions = spark.createDataFrame([(entity, date(2000, 1, 1), None, entity) for entity in range(100)], SCHEMA)
+    usual = [(entity, date(2016, 1, 5)) for entity in range(100)]
+    stray = [(month % 100, date(2017 + month // 12, 1 + month % 12, 9)) for month in range(300)]
+    facts = spark.createDataFrame(usual + stray, "id int, on_date date")
+    timeline = monthly_timeline(versions, HISTORY, months_of(facts, "id", "on_date"))
+
+    assert timeline.count() == len(usual) + len(stray)
+    joined = join_in_force(facts, timeline, "id", ["label"]).select("label", "on_date")
+    assert bag(joined) == bag(usual + stray)
+
+
 def test_a_compacted_history_says_the_same_and_cannot_be_compacted_further(spark):
     def compacted(rows):
         history = compacted_history(spark.createDataFrame(rows, SCHEMA), HISTORY, ["label"])
