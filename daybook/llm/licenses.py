@@ -13,7 +13,6 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.llm.batches import record, slices, spread, whole_text, with_fields
 from daybook.llm.license_templates import PHRASES, TEMPLATES
@@ -130,7 +129,8 @@ def _frequencies(docs: DataFrame, templates: TemplateSets) -> np.ndarray:
         yield pa.record_batch({"token": np.arange(len(counts)), "count": counts})
 
     by_task = spread(docs.select("text")).select(whole_text().alias("text")).mapInArrow(count, "token long, count long")
-    return by_task.groupBy("token").agg(F.sum("count").alias("count")).toArrow().sort_by("token")["count"].to_numpy()
+    totals = dict(by_task.groupBy("token").sum("count").collect())
+    return np.array([totals.get(token, 0) for token in range(templates.token_count)])
 
 
 def scan_licenses(
