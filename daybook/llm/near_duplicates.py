@@ -1,9 +1,9 @@
 """An exact n-gram Jaccard self-join of a corpus, reduced to groups of near duplicates.
 
 1. Texts with the same set of shingles are one set from the start, however many they are.
-2. The sets that can have a partner at all are laid out in tiles of bounded size, likely partners together.
-3. Each tile is a signature tree. Bitmaps over a whole corpus would be full, so above the tiles the sets' prefix
-   tokens stand in for them: a join finds the pairs of tiles that share one. No other pair can hold a link.
+2. The sets that can have a partner at all form clusters of likely partners, cut into tiles of bounded size.
+3. Each tile is a signature tree. Bitmaps over a whole corpus would be full, so a cluster's signature is the union
+   of its sets' prefix tokens, and a join finds the clusters that share one. No others can hold a link.
 4. A task traverses the two trees of one pair of tiles. It sends on a spanning forest of the links and their
    number for each set, never all pairs.
 
@@ -27,11 +27,15 @@ from daybook.llm.shingles import as_lists, shingle_sets, summarise
 from daybook.llm.signature_trees import similar_pairs
 from daybook.operators.graphs import connected_components
 from daybook.operators.joins import join_skewed, lookup
+from daybook.operators.merge import union_all
 from daybook.operators.skew import BusyKeys
-from daybook.scratch import stage
+from daybook.scratch import Staged, stage
 
 _SETS_PER_TILE = 1024
 
+# Up to so many tiles, joining all pairs of a cluster's tiles is cheaper than a second pass.
+_FEW_TILES = 8
+
 
 class Similarity(NamedTuple):
     """Two texts link if their sets of ``width``-word shingles share at least ``percent`` of their union.
@@ -54,8 +58,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Every row is a document, so repeated rows link with each other. Null ids count as the greatest. Other
     columns are ignored.
+
+    Counting links compares all the different texts of a group with each other, tile by tile.
     """
-    return _grouped(docs, similarity).select(
+    return _grouped(docs, similarity, count_links=True).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
@@ -65,8 +71,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A hash of the text decides among equal ids, and one stays of rows that agree in both. Rows without
     words all stay. Texts are shuffled only if the list of rows to drop is too large to broadcast.
+
+    Texts that are known to be in one large group are not compared again, so near copies that all
+    resemble each other take linear time.
     """
-    linked = _grouped(docs, similarity).where("n_links > 0")
+    linked = _grouped(docs, similarity, count_links=False).where("n_links > 0")
     stays = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
     verdicts = linked.groupBy("doc_id", "text_hash", stays.alias("stays")).count().where("NOT stays OR count > 1")
     listed = stage(verdicts, repeated=F.count_if("stays"))
@@ -81,34 +90,28 @@ def _is_row(docs: DataFrame, named: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(named["doc_id"]) & (F.xxhash64(docs["text"]) == named["text_hash"])
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links``, and the ``first`` row of its group."""
-    width, percent, tile_shingles = similarity
-    if width < 1 or not 0 < percent <= 100:
+def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links``, and the ``first`` row of its group.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
+    if similarity.width < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("a shingle needs a word, and percent must be above 0 and at most 100")
     docs = docs.select("doc_id", "text")
     summaries = with_fields(
         docs.withColumn("text_hash", F.xxhash64("text")),
-        lambda texts: summarise(texts, width),
+        lambda texts: summarise(texts, similarity.width),
         shingles.SUMMARY_FIELDS,
         shingles.SLICE_BYTES,
     )
     members = stage(summaries.drop("text"), postings=F.coalesce(F.sum("n_shingles"), F.lit(0)))
     postings, row = members.figures["postings"], F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
-    with ExitStack() as scratch:
-
-        def staged(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(stage(rows)).rows
-
-        by_set = members.rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
-        sets = staged(by_set.agg(F.count("*").alias("copies"), F.min(row).alias("first")))
+    by_set = members.rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
+    with stage(by_set.agg(F.count("*").alias("copies"), F.min(row).alias("first"))) as sets:
         busy = shingles.busy_shingles(members.rows, postings)
-        prefixes = staged(shingles.prefix_tokens(docs, sets, busy, postings, width, percent))
-        busy_tokens = BusyKeys(prefixes, "token")
-        tiles = staged(_tiles(staged(_pivots(prefixes, sets, busy_tokens)), tile_shingles))
-        routes = staged(tiles.join(_partner_tiles(prefixes, tiles, busy_tokens), "set_id"))
-        links = staged(_join_tiles(docs, routes, width, percent))
-        groups = stage(_groups(sets, links)).rows
+        prefixes = shingles.prefix_tokens(docs, sets.rows, busy, postings, similarity.width, similarity.percent)
+        with _spanning_links(docs, sets.rows, prefixes, similarity, count_links) as links:
+            groups = stage(_groups(sets.rows, links.rows)).rows
     return join_skewed(members.rows, groups, ["set_id"], "left").select(
         "doc_id",
         "text_hash",
@@ -118,34 +121,80 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pivots(prefixes: DataFrame, sets: DataFrame, busy: BusyKeys) -> DataFrame:
-    """The sets that may have a partner, each with its ``pivot``: the least set that it shares a prefix token with."""
+def _spanning_links(
+    docs: DataFrame, sets: DataFrame, prefixes: DataFrame, similarity: Similarity, count_links: bool
+) -> Staged:
+    """What :func:`_links` gives for all the pairs of tiles that matter."""
+    with ExitStack() as scratch:
+
+        def staged(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(stage(rows)).rows
+
+        prefixes = staged(prefixes)
+        busy = BusyKeys(prefixes, "token")
+        clustered = staged(_clustered(prefixes, sets, busy, similarity))
+        tiles, known_links = staged(_tiled(clustered)), []
+        crowded = tiles.where(F.col("tiles") > _FEW_TILES)
+        if not count_links and not crowded.isEmpty():
+            settled = staged(_large_groups(crowded, staged(_join_tiles(docs, _along_a_tree(crowded), similarity))))
+            regrouped = clustered.join(settled, "set_id", "left").withColumns(
+                {"cluster": F.expr("if(root IS NULL, cluster, xxhash64(root))"), "settled": F.isnotnull("root")}
+            )
+            tiles, known_links = staged(_tiled(regrouped)), [settled.withColumn("partner_rows", F.lit(1))]
+        routes = staged(tiles.join(_partner_tiles(prefixes, tiles, busy), "set_id"))
+        return stage(union_all(_join_tiles(docs, routes, similarity), *known_links))
+
+
+def _clustered(prefixes: DataFrame, sets: DataFrame, busy: BusyKeys, similarity: Similarity) -> DataFrame:
+    """The sets that may have a partner. Each joins the ``cluster`` of the least set with a token of its prefix."""
     by_token = prefixes.groupBy("token").agg(
-        F.min("set_id").alias("pivot"), F.expr("count(*) > 1 AND bool_or(early)").alias("useful")
+        F.min("set_id").alias("cluster"), F.expr("count(*) > 1 AND bool_or(early)").alias("useful")
     )
     met = join_skewed(prefixes, by_token.where("useful"), ["token"], busy=busy)
-    return sets.join(met.groupBy("set_id").agg(F.min("pivot").alias("pivot")), "set_id")
+    # Decimals add up alike in any order, so a task that runs again cuts a cluster into the same tiles.
+    share = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _SETS_PER_TILE)).cast("decimal(18,6)")
+    return (
+        sets.join(met.groupBy("set_id").agg(F.min("cluster").alias("cluster")), "set_id")
+        .select("set_id", "copies", "first.doc_id", "first.text_hash", "cluster", share.alias("tile_share"))
+        .withColumn("settled", F.lit(False))
+    )
 
 
-def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the sets of each pivot over as many tiles as their shingles need."""
-    weight = F.greatest("n_shingles", F.lit(tile_shingles // _SETS_PER_TILE))
-    counts = sets.groupBy("pivot").agg(F.ceil(F.sum(weight) / tile_shingles).alias("tiles"))
-    tile = F.xxhash64("pivot", F.pmod("set_id", "tiles")).alias("tile")
-    return join_skewed(sets, counts, ["pivot"]).select("set_id", "copies", "first.doc_id", "first.text_hash", tile)
+def _tiled(sets: DataFrame) -> DataFrame:
+    """Deal the sets of each cluster over as many ``tiles`` as they need."""
+    counts = sets.groupBy("cluster").agg(F.ceil(F.sum("tile_share")).cast("long").alias("tiles"))
+    return join_skewed(sets, counts, ["cluster"]).withColumn("tile", F.xxhash64("cluster", F.pmod("set_id", "tiles")))
 
 
 def _partner_tiles(prefixes: DataFrame, tiles: DataFrame, busy: BusyKeys) -> DataFrame:
-    """For each set, the tiles in which it may have ``partners``. Its own is one of them if it may have any there."""
-    placed = prefixes.join(tiles.select("set_id", "tile"), "set_id")
-    signatures = placed.groupBy("token", "tile").agg(F.bool_or("early").alias("early_in_tile"))
-    met = join_skewed(prefixes, signatures, ["token"], where=F.expr("early OR early_in_tile"), busy=busy)
-    return met.select("set_id", "tile").distinct().groupBy("set_id").agg(F.collect_list("tile").alias("partners"))
+    """For each set, the tiles in which it may have ``partners``. A ``settled`` cluster needs no links within itself."""
+    placed = prefixes.join(tiles.select("set_id", "cluster", "tiles", "settled"), "set_id")
+    signatures = placed.groupBy("token", F.col("cluster").alias("other"), F.col("tiles").alias("other_tiles")).agg(
+        F.bool_or("early").alias("early_there")
+    )
+    promising = F.expr("(early OR early_there) AND NOT (settled AND cluster = other)")
+    met = join_skewed(placed, signatures, ["token"], where=promising, busy=busy)
+    partners = F.expr("flatten(collect_list(transform(sequence(0L, other_tiles - 1), n -> xxhash64(other, n))))")
+    return met.select("set_id", "other", "other_tiles").distinct().groupBy("set_id").agg(partners.alias("partners"))
+
+
+def _along_a_tree(tiles: DataFrame) -> DataFrame:
+    """Give each tile only itself and its neighbours in a binary tree of its cluster's tiles as ``partners``."""
+    own = "pmod(set_id, tiles)"
+    neighbours = f"filter(array_distinct(array({own}, {own} div 2, 2 * {own}, 2 * {own} + 1)), n -> n < tiles)"
+    return tiles.withColumn("partners", F.expr(f"transform({neighbours}, n -> xxhash64(cluster, n))"))
 
 
-def _join_tiles(docs: DataFrame, routes: DataFrame, width: int, percent: int) -> DataFrame:
+def _large_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``set_id`` and ``root`` of the sets that these links tie into groups of more than a tile."""
+    members = sets.join(_components(links), "set_id")
+    large = members.groupBy("component").agg(F.sum("tile_share").alias("tiles")).where("tiles > 1")
+    return join_skewed(members, large, ["component"], "left_semi").selectExpr("set_id", "component AS root")
+
+
+def _join_tiles(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each set to the pairs of its tile and a partner tile. Two sets meet in at most one of them."""
-    sets = over_texts(lambda texts: as_lists(shingle_sets(texts, width)), "array<long>")
+    sets = over_texts(lambda texts: as_lists(shingle_sets(texts, similarity.width)), "array<long>")
     return (
         docs.join(lookup(routes), _is_row(docs, routes))
         .dropDuplicates(["set_id"])
@@ -153,12 +202,12 @@ def _join_tiles(docs: DataFrame, routes: DataFrame, width: int, percent: int) ->
         .select("set_id", "copies", "tile", "shingles", F.explode("partners").alias("partner"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .groupBy("low", "high")
-        .applyInArrow(lambda rows: _links(rows, percent), "set_id long, root long, partner_rows long")
+        .applyInArrow(lambda rows: _links(rows, similarity.percent), "set_id long, root long, partner_rows long")
     )
 
 
 def _links(rows: pa.Table, percent: int) -> pa.Table:
-    """For each linked set of a pair of tiles: the ``root`` of its tree of links, and the rows that its partners have."""
+    """For each linked set of a pair of tiles: the ``root`` of its tree of links, and its partners' number of rows."""
     ids, copies, tile, partner = (rows[name].to_numpy() for name in ("set_id", "copies", "tile", "partner"))
     sets = Ragged.of_lists(rows["shingles"].combine_chunks())
     roots, partner_rows = np.arange(len(ids)), np.zeros(len(ids), np.int64)
@@ -180,10 +229,14 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return roots
 
 
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.where("set_id != root").selectExpr("least(set_id, root) AS low", "greatest(set_id, root) AS high")
+    return connected_components(edges.distinct()).withColumnRenamed("node", "set_id")
+
+
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The ``first`` row of the group and the ``n_links`` of each set that has copies or partners."""
-    edges = links.where("set_id != root").selectExpr("least(set_id, root) AS low", "greatest(set_id, root) AS high")
-    components = connected_components(edges.distinct()).withColumnRenamed("node", "set_id")
+    components = _components(links)
     partners = links.groupBy("set_id").agg(F.sum("partner_rows").alias("partner_rows"))
     linked = sets.join(partners, "set_id").join(components, "set_id")
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))

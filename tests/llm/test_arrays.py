@@ -45,7 +45,7 @@ def test_runs_of_words_hash_alike_only_if_they_are_equal(texts):
 def test_a_suffix_array_finds_every_occurrence(data):
     patterns = [b"a", b"ab", b"\x00", b"a\x00\x00", b"\xff", b"a" * 10, b"a" * 18 + b"b", b"ba" * 17]
     found = zip(*(values.tolist() for values in Patterns(patterns).occurrences(data)))
-    expected = [(at, n) for at in range(len(data)) for n, pattern in enumerate(patterns) if data.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(data)) for n, wanted in enumerate(patterns) if data.startswith(wanted, at)]
     assert sorted(found) == expected
 
 

@@ -31,8 +31,8 @@ def test_the_networks_gradients_equal_finite_differences():
 
 def test_a_language_is_judged_by_the_whole_text_and_only_where_it_has_letters(spark):
     random, languages = Random(1), [*SYLLABLES] * 20
-    labelled = frame(spark, [prose(random, 50, name) for name in languages] + [None, "x"], lang=[*languages, "xx", None])
-    model = fit_languages(labelled, steps=100)
+    examples = [prose(random, 50, name) for name in languages]
+    model = fit_languages(frame(spark, [*examples, None, "x"], lang=[*languages, "xx", None]), steps=100)
     texts = [prose(random, 400, "en") + prose(random, 9000, "de"), prose(random, 4, "ru"), "12 + 34", "", None]
     docs = frame(spark, texts)
 

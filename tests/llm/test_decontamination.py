@@ -1,6 +1,5 @@
 """Benchmark matching, compared with the full table of edit distances."""
 
-import re
 from random import Random
 
 import pytest
@@ -52,5 +51,6 @@ def test_formatting_hides_no_item_and_trivial_items_match_nothing(spark):
     items = frame(spark, [question, question, unspaced, None, "", "the moon"], [1, 1, None, 3, 4, 5], key="item_id")
     texts = ["So — éLAN,\n what's the “capital” of THE moon", f"質問{unspaced}答え", "the moon", None]
     found = column(find_leaks(frame(spark, texts), items), "leaks")
-    assert [[(leak["item_id"], leak["distance"]) for leak in leaks] for leaks in found] == [[(1, 0)], [(None, 0)], [], []]
+    matches = [[(leak["item_id"], leak["distance"]) for leak in leaks] for leaks in found]
+    assert matches == [[(1, 0)], [(None, 0)], [], []]
     assert drop_contaminated(frame(spark, texts), items.limit(0)).count() == len(texts)

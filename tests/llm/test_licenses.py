@@ -42,7 +42,7 @@ def test_the_filters_lose_no_block_and_every_phrase_is_found(spark, percent):
     texts = [f"{passage()}. {passage()}" for _ in range(150)] + ["all rights", "reserved cc", "by", *AWKWARD_TEXTS[:-1]]
     for row in scan_licenses(frame(spark, texts), percent=percent).collect():
         text = split(row.text)
-        places = [(label, at) for at in range(len(text)) for phrase, label in PHRASES.items() if stands(phrase, text, at)]
+        places = [(PHRASES[phrase], at) for at in range(len(text)) for phrase in PHRASES if stands(phrase, text, at)]
         assert (row.n_words, row.phrases, sorted(row.blocks)) == (len(text), places, by_every_block(text, percent))
 
 

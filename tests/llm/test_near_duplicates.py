@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from daybook.llm import near_duplicates
 from daybook.llm.crosscheck import DUPLICATE_GROUPS_SQL
 from daybook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from daybook.llm.queries import duplicate_groups
 from daybook.llm.ragged import Ragged
 from daybook.llm.signature_trees import similar_pairs
-from tests.llm.corpora import AWKWARD_TEXTS, edited, frame, words
+from tests.llm.corpora import AWKWARD_TEXTS, column, edited, frame, words
 from tests.support import assert_equals_sql
 
 
@@ -79,6 +80,21 @@ def test_the_first_document_of_each_group_stays(spark, similarity):
     assert sorted(kept) == [(row, TEXTS[row]) for row in sorted(firsts)]
 
 
+def test_a_large_group_of_near_copies_is_dropped_without_joining_all_its_tiles(spark, monkeypatch):
+    popular, join_tiles, journeys = " ".join(words(Random(5), 30)), near_duplicates._join_tiles, []
+    linked_to_one_copy, linked_to_none = f"{popular} 1 2 3 4 5 6 7 8 9", f"{popular} a b c d e f g h"
+    texts = [*(f"{popular} {number}" for number in range(2000)), linked_to_one_copy, linked_to_none]
+
+    def counting_journeys(docs, routes, similarity):
+        journeys.append(routes.selectExpr("sum(size(partners))").first()[0])
+        return join_tiles(docs, routes, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_join_tiles", counting_journeys)
+    kept = drop_near_duplicates(frame(spark, texts), Similarity(tile_shingles=500))
+    assert column(kept, "text") == [texts[0], linked_to_none]
+    assert sum(journeys) < 5 * len(texts)
+
+
 def test_the_sample_corpus_has_the_groups_that_sql_gives(spark, samples):
     folder = str(samples / "sf0.01")
     assert_equals_sql(duplicate_groups(spark, folder), folder, DUPLICATE_GROUPS_SQL)

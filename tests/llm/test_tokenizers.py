@@ -55,7 +55,8 @@ def test_texts_glued_from_random_pieces_are_segmented_like_the_library(piece_mod
 def test_any_ids_decode_like_the_library(spark, piece_model):
     random, special = Random(3), [0, 1, 2, 3, 35, 259, 28705, 198, 172, 229, 133]
     lists = [random.choices(special + random.sample(range(32_000), 8), k=random.randrange(8)) for _ in range(1000)]
-    rows = spark.createDataFrame(enumerate([*lists, None, [5, None], [32_000], [-1]]), "doc_id int, token_ids array<int>")
+    invalid = [None, [5, None], [32_000], [-1]]
+    rows = spark.createDataFrame(enumerate(lists + invalid), "doc_id int, token_ids array<int>")
     library = SentencePieceProcessor(str(piece_model))
     assert column(decode_pieces(rows, piece_model), "text") == [library.decode(ids) or "" for ids in lists] + [None] * 4
 
