@@ -27,7 +27,7 @@ from daybook.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_HISTORY, AMOUNT, BALANCE
 def opening_balances(source_balances: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The source system's balances of ``day`` as mart rows, each valued in the currency that its own row names."""
     period = Period.of_day(day)
-    return with_rate(source_balances.where(period.holds("on_date")), daily_rates(rates, [period])).select(
+    return with_rate(source_balances.where(period.holds("on_date")), daily_rates(rates, period)).select(
         *BALANCE_MART.key, F.col("balance_out").cast(MART_AMOUNT), in_roubles("balance_out").alias("balance_out_rub")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, in_roubles, total
-from daybook.marts.legs import by_account_day, daily_sums, touched_accounts
+from daybook.marts.legs import by_account_day, daily_sums, posting_legs, touched_accounts
 from daybook.marts.valuation import CURRENCY_DAY, booked_timeline, currency_days, daily_rates, with_rate
 from daybook.operators.sizes import estimated_bytes
 from daybook.operators.versions import join_in_force, monthly_timeline

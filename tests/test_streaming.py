@@ -96,7 +96,7 @@ def test_a_burst_grows_across_batches_while_its_gaps_are_at_most_two_hours(spark
 
 
 def test_the_intake_counts_postings_that_follow_one_with_a_clock_far_ahead(spark, warehouse):
-    times = [datetime(2018, 1, 9, 10, 5), datetime(2031, 5, 1), datetime(2018, 1, 9, 10, 59), datetime(2018, 1, 2), None]
+    times = [datetime(2018, 1, 9, 10), datetime(2031, 5, 1), datetime(2018, 1, 9, 10, 59), datetime(2018, 1, 2), None]
     postings = table(spark, POSTINGS, *((jan(9), number // 2, 2, None, 5, time) for number, time in enumerate(times)))
     replay(postings, F.col("credit_account_rk"), lambda stream: monitor_intake(stream, warehouse))
 
