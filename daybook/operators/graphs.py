@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_skewed
-from daybook.operators.merge import keep_greatest, union_all
+from daybook.operators.merge import union_all
 from daybook.operators.skew import BusyKeys
 from daybook.scratch import Staged, stage
 
@@ -26,6 +26,9 @@ _ITERATIONS_PER_PLAN = 5
 # Shortcuts grow to about a million edges; a longer chain takes several of them.
 _DOUBLINGS = 20
 
+# Shortcuts are built from so many of each node's paths, since any single one may lead into a dead end.
+_PATHS_PER_NODE = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` on a link between ``low`` and ``high`` (low < high), the least node of its ``component``.
@@ -125,7 +128,7 @@ def _moves_along_edges(edges: DataFrame, nodes: DataFrame, lumps: DataFrame) ->
     )
 
 
-def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_iterations: int = 24) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_iterations: int = 16) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, and the earliest ``arrival`` there.
 
     ``starts`` has the same two columns. An edge leads from ``source`` to ``target`` at its ``time``, for
@@ -135,7 +138,8 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_iterations: int
     A search that outlasts ``plain_iterations`` is on a long chain. The next iterations then add shortcuts
     of 2, 4, 8... edges. They are real paths, so they change how soon the search ends but not its result.
     """
-    paths = edges.selectExpr("source", "target", "time AS departs", "time AS arrives")
+    distinct_edges = stage(edges.select("source", "target", "time").distinct()).rows
+    paths = distinct_edges.selectExpr("source", "target", "time AS departs", "time AS arrives")
     busy_sources, busy_targets = BusyKeys(paths, "source"), BusyKeys(paths, "target")
     figures = {"reached": F.count("*"), "improved": F.count_if("improved")}
 
@@ -146,9 +150,9 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_iterations: int
         with state:
             if iteration >= 4 and iteration.bit_count() == 1:
                 paths = stage(_still_useful(paths, state, busy_targets)).rows
-            if plain_iterations < iteration <= plain_iterations + _DOUBLINGS:
-                shortcuts = stage(_doubled(paths if shortcuts is None else shortcuts)).rows
-                paths = paths.unionByName(shortcuts)
+            if 0 < iteration - plain_iterations <= _DOUBLINGS and (not shortcuts or shortcuts.figures["paths"]):
+                shortcuts = _doubled(shortcuts.rows if shortcuts else paths)
+                paths = paths.unionByName(shortcuts.rows)
             state = stage(_advanced(state, paths, busy_sources), **figures)
 
 
@@ -172,10 +176,17 @@ def _still_useful(paths: DataFrame, state: Staged, busy: BusyKeys) -> DataFrame:
     return join_skewed(paths, known, ["target"], "left_anti", F.expr("arrives >= arrival"), size=size, busy=busy)
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    """Each path continued by the last one to leave its target, if that leaves in time. Their number cannot grow."""
-    onward = keep_greatest(paths, ["source"], "departs", "target", "arrives").selectExpr(
-        "source AS target", "target AS next_target", "departs AS next_departs", "arrives AS next_arrives"
-    )
-    joined = join_skewed(paths, onward, ["target"], where=F.expr("next_departs >= arrives"))
-    return joined.selectExpr("source", "next_target AS target", "departs", "next_arrives AS arrives")
+def _doubled(paths: DataFrame) -> Staged:
+    """Paths of twice the length, made of a few of each node's paths after which the journey can go on."""
+    last_departures = paths.groupBy(F.col("source").alias("target")).agg(F.max("departs").alias("last_departure"))
+    leading_on = join_skewed(paths, last_departures, ["target"], "left_semi", F.expr("last_departure >= arrives"))
+    latest_first = Window.partitionBy("source").orderBy(F.desc("departs"), "arrives", "target")
+    # Spark applies this limit in each task before the shuffle, so a hub sends only a few paths from each.
+    ranked = leading_on.withColumn("place", F.row_number().over(latest_first))
+    with stage(ranked.where(F.col("place") <= _PATHS_PER_NODE)) as halves:
+        onward = halves.rows.selectExpr(
+            "source AS target", "target AS next_target", "departs AS next_departs", "arrives AS next_arrives"
+        )
+        joined = join_skewed(halves.rows, onward, ["target"], where=F.expr("next_departs >= arrives"))
+        doubled = joined.selectExpr("source", "next_target AS target", "departs", "next_arrives AS arrives")
+        return stage(doubled.where("source != target").distinct(), paths=F.count("*"))

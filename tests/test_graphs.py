@@ -4,10 +4,12 @@ from collections import Counter
 from itertools import pairwise
 from math import inf
 from random import Random
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 
+from daybook.operators import graphs
 from daybook.operators.graphs import connected_components, earliest_arrivals, page_rank
 
 
@@ -68,3 +70,16 @@ def test_shortcuts_cross_a_long_chain_and_change_no_arrival(spark):
     graph = spark.createDataFrame(pd.DataFrame(edges, columns=["source", "target", "time"]))
     found = earliest_arrivals(graph, spark.sql("SELECT 0L AS node, 0L AS arrival"), plain_iterations=1)
     assert dict(found.collect()) == arrivals
+
+
+def test_later_payments_into_dead_ends_do_not_stop_the_shortcuts(spark, monkeypatch):
+    chain = [(node, node + 1, 0) for node in range(500)]
+    to_common_sink = [(node, 9_999, 1_000 - node) for node in range(501)]
+    two_steps_aside = [(node + step, node + step + 1_000, 7) for node in range(501) for step in (0, 1_000)]
+    graph = pd.DataFrame(chain + to_common_sink + two_steps_aside, columns=["source", "target", "time"])
+    monkeypatch.setattr(graphs, "_advanced", Mock(wraps=graphs._advanced))
+
+    start = spark.sql("SELECT 0L AS node, 0L AS arrival")
+    found = dict(earliest_arrivals(spark.createDataFrame(graph), start, plain_iterations=1).collect())
+    assert found == {0: 0, 9_999: 500} | {target: time for _, target, time in chain + two_steps_aside}
+    assert graphs._advanced.call_count < 20
