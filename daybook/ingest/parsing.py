@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.functions.encoding import UTF_8, WINDOWS_1252, from_utf8, from_windows_1252, is_utf8
 from daybook.functions.fields import SEPARATOR, fold_case, parse_field, plain_pattern, split_line
 from daybook.ingest.layouts import Header, Layout
-from daybook.operators.joins import join_skewed
+from daybook.operators.joins import join_skewed, lookup
 from daybook.operators.merge import keep_greatest
 from daybook.operators.sizes import is_small, measured
 from daybook.operators.skew import BusyKeys
@@ -28,6 +28,9 @@ FIELD_COUNT = "field_count"
 _IS_HEADER_LINE = "line_no = 1"
 _IS_DATA_LINE = "line_no > 1 AND octet_length(line) > 0"
 
+# Files whose column order is not among so many commonest ones are parsed in full, to the same result.
+_MOST_PATTERNS = 32
+
 
 def text_of(column: str) -> str:
     """The name under which parsed lines hold a column's field as written."""
@@ -44,6 +47,10 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _is_whole_match(pattern: str) -> Column:
+    return F.col("text").rlike(rf"\A{pattern}\z").eqNullSafe(True)
+
+
 class Delivery:
     """The files that were delivered for one table, given as ``file_name``, ``line_no`` and ``line``."""
 
@@ -55,10 +62,10 @@ class Delivery:
         self._by_name = layout.header is not Header.ALL_IN_ORDER
 
     def join_files(self, lines: DataFrame, files: DataFrame, how: str, *more_keys: str) -> DataFrame:
-        """Join lines to facts about their files, which are small if the whole delivery is."""
+        """Join lines to facts about their files, which are broadcast only if their own size allows."""
         keys = ["file_name", *more_keys]
         if self._is_small:
-            return lines.join(F.broadcast(files), keys, how)
+            return lines.join(lookup(files), keys, how)
         return join_skewed(lines, measured(files), keys, how, busy=self._large_files)
 
     @cached_property
@@ -145,15 +152,17 @@ class Delivery:
     def _screened(self) -> DataFrame:
         """All decoded lines. Nearly all are ``is_plain``: one pattern shows them to be good without splitting them."""
         patterns = {field.name: plain_pattern(field, self.layout.date_formats) for field in self.layout.fields}
-        lines, pattern = self.decoded, F.lit(rf"\A{SEPARATOR.join(patterns.values())}\z")
-        if self._by_name:
-            by_name = ", ".join(f"'{name}', r'{field_pattern}'" for name, field_pattern in patterns.items())
-            in_file_order = f"array_join(transform(header, name -> map({by_name})[name]), '{SEPARATOR}')"
-            files = self.headers.where(self._accepts("header")).selectExpr(
-                "*", self._places, rf"concat(r'\A', {in_file_order}, r'\z') AS pattern"
-            )
-            lines, pattern = self.join_files(lines, files, "left"), F.col("pattern")
-        return lines.withColumn("is_plain", F.regexp_instr("text", pattern).eqNullSafe(1))
+        if not self._by_name:
+            return self.decoded.withColumn("is_plain", _is_whole_match(SEPARATOR.join(patterns.values())))
+        by_name = ", ".join(f"'{name}', r'{field_pattern}'" for name, field_pattern in patterns.items())
+        in_file_order = F.expr(f"array_join(transform(header, name -> map({by_name})[name]), '{SEPARATOR}')")
+        files = self.headers.where(self._accepts("header"))
+        # Spark compiles a literal pattern once, but one from a column whenever neighbouring lines differ in it.
+        usual = [row[0] for row in files.groupBy(in_file_order).count().orderBy(F.desc("count")).take(_MOST_PATTERNS)]
+        number = F.array_position(F.lit(usual).cast("array<string>"), in_file_order).alias("pattern")
+        matches = (F.when(F.col("pattern") == n, _is_whole_match(pattern)) for n, pattern in enumerate(usual, 1))
+        lines = self.join_files(self.decoded, files.select("*", F.expr(self._places), number), "left")
+        return lines.withColumn("is_plain", F.coalesce(*matches, F.lit(False)))
 
     def _typed(self, lines: DataFrame) -> DataFrame:
         """Add ``fields``, and each column's text and value."""
