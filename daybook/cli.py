@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 from datetime import date
 
 from daybook.form101.jobs import export_form101, fill_form101
-from daybook.ingest.layouts import FORM101_FILES
+from daybook.ingest.layouts import FORM101_FILES, FORM101_FULL_FILES
 from daybook.ingest.loads import load_detail_tables, load_files, logged_load_figures
 from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, open_balances
 from daybook.marts.turnover import Rules
@@ -34,6 +34,7 @@ _OPTIONS = {
     "--day": {**_DAY, "required": True},
     "--through": {**_DAY, "help": "the last day, if there are several"},
     "--file": {"help": "default: a file in the warehouse's reports folder"},
+    "--short-key": {"action": "store_true", "help": "fill the v2 copy, which has one line per ledger account"},
     "--last": {"type": int, "default": 20, "help": "how many runs to show; default: 20"},
 }
 
@@ -88,7 +89,7 @@ def _balances(warehouse: Warehouse, options: Namespace) -> None:
 def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
     """Extend both marts from their last complete day to a day."""
     with _logged(warehouse, options) as run:
-        catch_up(run, options.day)
+        catch_up(run, options.day, options.rules)
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
@@ -104,15 +105,20 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:
-    """Import edited form 101 files into the copy table."""
+    """Import edited form 101 files into a copy of the report table."""
+    layout = FORM101_FILES if options.short_key else FORM101_FULL_FILES
     with _logged(warehouse, options) as run:
-        load_files(run, CsvFolder(warehouse.spark, options.source), FORM101_FILES, options.strict)
+        load_files(run, CsvFolder(warehouse.spark, options.source), layout, options.strict)
     logged_load_figures(warehouse, run.run_id).show(truncate=False)
 
 
 def _runs(warehouse: Warehouse, options: Namespace) -> None:
     """Show how the latest runs went."""
     run_summaries(warehouse.read(STEP_LOG)).orderBy("run_id", ascending=False).show(options.last, truncate=False)
+    for run_id in warehouse.log.run_ids()[-options.last :]:
+        for ending in warehouse.log.endings(run_id)[-1:]:
+            if ending.error:
+                print(f"run {run_id} {ending.status} at {ending.ended}: {ending.error.splitlines()[0]}")
 
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] = {
@@ -121,10 +127,10 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] =
     "open": (_open, ["--day"]),
     "turnover": (_turnover, ["--day", "--through", "--rules"]),
     "balances": (_balances, ["--day", "--through"]),
-    "catch-up": (_catch_up, ["--day"]),
+    "catch-up": (_catch_up, ["--day", "--rules"]),
     "report": (_report, ["--report-date", "--rules"]),
     "export": (_export, ["--file"]),
-    "import": (_import, ["--source", "--strict"]),
+    "import": (_import, ["--source", "--strict", "--short-key"]),
     "runs": (_runs, ["--last"]),
 }
 

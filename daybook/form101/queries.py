@@ -13,10 +13,18 @@ from daybook.ingest.queries import loaded_table
 from daybook.marts.jobs import fill_balances, fill_turnover, open_balances
 from daybook.marts.turnover import Rules
 from daybook.marts.views import MartViews
-from daybook.periods import Period
+from daybook.periods import ONE_DAY, Period
 from daybook.runs import Run, logged_run
 from daybook.schemas import ACCOUNTS, CHART, FORM101, FORM101_FULL_COPY
-from daybook.sources.dataset import BOTH_MONTHS, MONTH, NEXT_MONTH, NEXT_REPORT_DATE, REPORT_DATE, Dataset
+from daybook.sources.dataset import (
+    BOTH_MONTHS,
+    MONTH,
+    NEXT_MONTH,
+    NEXT_REPORT_DATE,
+    REPORT_DATE,
+    Dataset,
+    opening_day_for,
+)
 
 
 def _report(data: Dataset, rules: Rules = Rules.WRITTEN) -> DataFrame:
@@ -28,7 +36,8 @@ def _corrections(data: Dataset) -> DataFrame:
 
 
 def _store_report(run: Run, data: Dataset, report_date: date = REPORT_DATE, rules: Rules = Rules.WRITTEN) -> None:
-    days = Period(MONTH.first, Period.reported_on(report_date).last)
+    month = Period.reported_on(report_date)
+    days = Period(opening_day_for(month) + ONE_DAY, month.last)
     fill_form101(run, report_date, rules, MartViews(data, days, rules))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from daybook import schemas
@@ -60,5 +60,6 @@ CHART_FILES = Layout(
     unique_keys=True,
 )
 FORM101_FILES = Layout("import_f101", schemas.FORM101_COPY, schemas.FORM101.fields, named_after=schemas.FORM101)
+FORM101_FULL_FILES = replace(FORM101_FILES, table=schemas.FORM101_FULL_COPY)
 
 DETAIL_LAYOUTS = (BALANCE_FILES, POSTING_FILES, ACCOUNT_FILES, CURRENCY_FILES, RATE_FILES, CHART_FILES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.accounting import total
 from daybook.ingest.layouts import DETAIL_LAYOUTS, POSTING_FILES, Header, Layout
 from daybook.ingest.parsing import Delivery, first_lines
-from daybook.operators.merge import overlay, union_all
+from daybook.operators.merge import keep_greatest, overlay, union_all
 from daybook.runs import Run, StepError, step
 from daybook.schemas import POSTING_COLUMNS, TRACED_POSTINGS, Field, TableSpec
 from daybook.scratch import observed, stage, staging_scope
@@ -85,7 +85,7 @@ def load_files(run: Run, source: LineSource, layout: Layout, strict: bool = Fals
         counts = {"row_count": written, "rows_before": rows_before, "rows_after": table.count()}
         return {"table_name": layout.table.name, **figures, **counts}
 
-    run.step(layout.step, attempt)
+    run.step(layout.step, attempt, reads=source.files(layout.file_prefix))
 
 
 def _apply(table: Table, lines: DataFrame, layout: Layout) -> int:
@@ -115,9 +115,10 @@ def load_detail_tables(run: Run, source: LineSource, strict: bool = False) -> No
 
 
 def logged_load_figures(warehouse: Warehouse, run_id: int) -> DataFrame:
-    """Per table, the figures that its load logged in a run."""
+    """Per table, the figures that its last load logged in a run."""
     figures = (f"bigint(details.{name}) AS {name}" for name in LOAD_FIGURES)
-    return warehouse.log.read(run_id).selectExpr("details.table_name", *figures).dropna(subset="table_name")
+    loads = warehouse.log.read(run_id).coalesce(1).selectExpr("details.table_name", "attempt", *figures)
+    return keep_greatest(loads.dropna(subset="table_name"), ["table_name"], "attempt").drop("attempt")
 
 
 @step(POSTING_FILES.step)

@@ -6,7 +6,7 @@ from datetime import date
 
 from daybook.marts.balances import opening_balances
 from daybook.marts.turnover import Rules
-from daybook.marts.views import Marts, MartViews, StoredMarts
+from daybook.marts.views import Marts, MartViews, StoredMarts, require_source_balances
 from daybook.periods import ONE_DAY, Period
 from daybook.runs import Run, step
 from daybook.schemas import BALANCE_MART, RATES, SOURCE_BALANCES, TURNOVER_MART
@@ -23,11 +23,17 @@ def fill_turnover(run: Run, period: Period, rules: Rules = Rules.WRITTEN) -> int
 
 @step("open_balances")
 def open_balances(run: Run, day: date) -> int:
-    """Upsert the source system's balances of ``day`` into the balance mart, for later days to build on."""
+    """Upsert the source system's balances of ``day`` into the balance mart, for later days to build on.
+
+    Fails if neither the mart nor the source has that day, unless the source has no balances at all.
+    """
     warehouse = run.warehouse
     rows = opening_balances(warehouse.read(SOURCE_BALANCES, Period.of_day(day)), warehouse.read(RATES), day)
     mart = warehouse.table(BALANCE_MART)
-    return mart.upsert(rows) if str(day) in mart.filled_partitions() else mart.replace(rows, [day], gather=False)
+    if str(day) in mart.filled_partitions():
+        return mart.upsert(rows)
+    require_source_balances(warehouse, day)
+    return mart.replace(rows, [day], gather=False)
 
 
 @step("fill_balances")
@@ -38,7 +44,7 @@ def fill_balances(run: Run, period: Period, source: Marts | None = None, days_pe
     committed in pieces, and a run that is retried or resumed goes on after its last committed piece.
     """
     mart = run.warehouse.table(BALANCE_MART)
-    task = f"run {run.run_id}: {period}"
+    task = f"run {run.run_id}: {period} {run.inputs}"
     next_day = mart.last_commit().marks.get("next_day", {}).get(task, str(period.first))
 
     written = 0
@@ -50,12 +56,12 @@ def fill_balances(run: Run, period: Period, source: Marts | None = None, days_pe
     return written
 
 
-def catch_up(run: Run, through: date) -> None:
+def catch_up(run: Run, through: date, rules: Rules = Rules.WRITTEN) -> None:
     """Extend both marts from their last complete day to ``through``. Earlier days are neither read nor written."""
     last = StoredMarts(run.warehouse).last_complete_day()
     if last is None:
         raise ValueError("the balance mart has not been opened")
     if last < through:
         missing = Period(last + ONE_DAY, through)
-        fill_turnover(run, missing)
+        fill_turnover(run, missing, rules)
         fill_balances(run, missing)

@@ -13,7 +13,7 @@ from daybook.marts.views import MartViews
 from daybook.periods import Period
 from daybook.runs import logged_run
 from daybook.schemas import ACCOUNTS, BALANCE_MART, CURRENCIES, POSTINGS, RATES, TURNOVER_MART
-from daybook.sources.dataset import MID_MONTH, MONTH, NEXT_MONTH, REPORT_DATE, Dataset
+from daybook.sources.dataset import MID_MONTH, MONTH, NEXT_MONTH, REPORT_DATE, Dataset, opening_day_for
 
 RECALCULATED_DAYS = Period(date(2018, 1, 5), date(2018, 1, 9))
 CATCH_UP_PAUSE = date(2018, 2, 10)
@@ -75,7 +75,8 @@ def balance_day(spark: SparkSession, folder: str, day: date = MONTH.first) -> Da
     """One day of the balance mart, from the stored balances of the day before and the stored turnover."""
     period = Period.of_day(day)
     with Dataset(spark, folder).run("balances") as run:
-        open_balances(run, period.opening_day)
+        open_balances(run, opening_day_for(period))
+        catch_up(run, period.opening_day)
         fill_turnover(run, period)
         fill_balances(run, period)
     return run.warehouse.read(BALANCE_MART, period)

@@ -40,6 +40,12 @@ from daybook.schemas import (
 from daybook.sources.warehouse import Tables, Warehouse
 
 
+def require_source_balances(tables: Tables, day: date) -> None:
+    """Refuse a day for which the source has no balances though it has others: every account would open at 0."""
+    if tables.read(SOURCE_BALANCES, Period.of_day(day)).isEmpty() and not tables.read(SOURCE_BALANCES).isEmpty():
+        raise ValueError(f"{SOURCE_BALANCES.name} has no balances of {day}; open on a day that it has")
+
+
 class StoredMarts:
     """The marts as they stand in a warehouse. Asking for a day that was never filled is an error, not a zero."""
 
@@ -96,12 +102,20 @@ class StoredMarts:
 
 
 class MartViews:
-    """The marts as they would be if opened before ``period`` and filled for it from the detail ``tables``."""
+    """The marts' days of ``period`` as they would be if filled from the detail ``tables``.
+
+    They are opened with the source balances of ``opening_day``, by default the eve of the period.
+    """
 
-    def __init__(self, tables: Tables, period: Period, rules: Rules = Rules.WRITTEN) -> None:
+    def __init__(
+        self, tables: Tables, period: Period, rules: Rules = Rules.WRITTEN, opening_day: date | None = None
+    ) -> None:
         self.tables = tables
         self._period = period
         self._rules = rules
+        self._opening_day = opening_day or period.opening_day
+        if self._opening_day > period.opening_day:
+            raise ValueError(f"the opening day {opening_day} must lie before {period}")
 
     @cached_property
     def turnover(self) -> DataFrame:
@@ -111,7 +125,11 @@ class MartViews:
 
     @cached_property
     def opening(self) -> DataFrame:
+        """The balance mart's rows for the eve of the period."""
         day = self._period.opening_day
+        if self._opening_day < day:
+            return MartViews(self.tables, Period(self._opening_day + ONE_DAY, day), self._rules).balances_on(day)
+        require_source_balances(self.tables, day)
         return opening_balances(self.tables.read(SOURCE_BALANCES, Period.of_day(day)), self.tables.read(RATES), day)
 
     @cached_property

@@ -48,7 +48,9 @@ class StoragePath:
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
     def files(self, pattern: str = "*") -> list[FileInfo]:
-        """This file, or the files in this folder, whose names match ``pattern``; sorted by name."""
+        """This file, or the files in this folder, whose names match ``pattern``; none if it is missing."""
+        if not self.exists():
+            return []
         statuses = ((status.getPath().getName(), status) for status in self._file_system.listStatus(self._path))
         return sorted(
             FileInfo(name, status.getLen(), status.getModificationTime())

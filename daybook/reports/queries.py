@@ -9,43 +9,47 @@ from daybook.marts.views import MartViews
 from daybook.periods import Period
 from daybook.reports import accounts, balances, turnover
 from daybook.schemas import ACCOUNTS, CURRENCIES, POSTINGS, RATES, SOURCE_BALANCES
-from daybook.sources.dataset import MONTH, NEXT_MONTH, Dataset
+from daybook.sources.dataset import MONTH, NEXT_MONTH, Dataset, opening_day_for
 
 DORMANT_AFTER_DAYS = 60
 
 
+def _marts(data: Dataset, period: Period, rules: Rules = Rules.WRITTEN) -> MartViews:
+    return MartViews(data, period, rules, opening_day_for(period))
+
+
 def trial_balance_daily(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """A trial balance for each day: turnover and closing balance in roubles per ledger account."""
-    return balances.trial_balance(MartViews(Dataset(spark, folder), period).stretches)
+    return balances.trial_balance(_marts(Dataset(spark, folder), period).stretches)
 
 
 def currency_position(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The bank's position in each currency on each day, and its value in roubles."""
     data = Dataset(spark, folder)
-    stretches = MartViews(data, period).stretches
+    stretches = _marts(data, period).stretches
     return balances.currency_positions(stretches, data.read(CURRENCIES), data.read(RATES), period)
 
 
 def fx_revaluation(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Foreign-currency balances at the month-end rate, and the difference from their booked rouble value."""
     data = Dataset(spark, folder)
-    return balances.revaluation(MartViews(data, period).stretches, data.read(RATES), period.last)
+    return balances.revaluation(_marts(data, period).stretches, data.read(RATES), period.last)
 
 
 def average_daily_balance(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Each account's average, lowest and highest daily rouble balance, for interest and reserves."""
-    return balances.average_balances(MartViews(Dataset(spark, folder), period).stretches, period)
+    return balances.average_balances(_marts(Dataset(spark, folder), period).stretches, period)
 
 
 def negative_balance_spells(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The stretches of days on which an account stood below zero."""
-    return balances.negative_spells(MartViews(Dataset(spark, folder), period).stretches, period)
+    return balances.negative_spells(_marts(Dataset(spark, folder), period).stretches, period)
 
 
 def balance_rules_compared(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The accounts whose month-end balance changes when the written rules replace the legacy system."""
     data = Dataset(spark, folder)
-    written, coded = MartViews(data, period), MartViews(data, period, Rules.LEGACY)
+    written, coded = _marts(data, period), _marts(data, period, Rules.LEGACY)
     return balances.compare_rules(written.account_totals(period), coded.account_totals(period))
 
 
@@ -58,12 +62,12 @@ def turnover_by_period(spark: SparkSession, folder: str) -> DataFrame:
 def turnover_rules_compared(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Per account, how far the legacy turnover is from the written rules."""
     data = Dataset(spark, folder)
-    return turnover.compare_rules(MartViews(data, period).turnover, MartViews(data, period, Rules.LEGACY).turnover)
+    return turnover.compare_rules(_marts(data, period).turnover, _marts(data, period, Rules.LEGACY).turnover)
 
 
 def top_accounts_by_turnover(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The ten accounts with the greatest turnover in each ledger account, with their share."""
-    return turnover.top_accounts(MartViews(Dataset(spark, folder), period).turnover)
+    return turnover.top_accounts(_marts(Dataset(spark, folder), period).turnover)
 
 
 def ledger_correspondence(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +79,7 @@ def ledger_correspondence(spark: SparkSession, folder: str) -> DataFrame:
 def account_statement(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Every account's statement for the month, with a running balance after each entry."""
     data = Dataset(spark, folder)
-    return accounts.statements(data.read(POSTINGS), MartViews(data, period).runs, period)
+    return accounts.statements(data.read(POSTINGS), _marts(data, period).runs, period)
 
 
 def dormant_accounts(spark: SparkSession, folder: str, day: date = NEXT_MONTH.last) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Runs of a job: every step is logged, retried if it fails, and skipped on resuming if it was done."""
+"""Runs of a job: every step is logged, retried if it fails, and skipped on resuming if it still holds."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import wraps
+from hashlib import sha256
 from typing import Any, Concatenate, ParamSpec
 
 from daybook.schemas import TableSpec
-from daybook.sources.steplog import FAILED, SUCCESS, UP_FOR_RETRY, Attempt
+from daybook.sources.steplog import FAILED, STOPPED, SUCCESS, UP_FOR_RETRY, Attempt, Ending
 from daybook.sources.warehouse import Warehouse
 
 MAX_ATTEMPTS = 3
@@ -46,14 +47,21 @@ class Run:
         self._log = warehouse.log
         self._should_stop = should_stop
         self._attempts: Counter[str] = Counter()
-        self._done_earlier: set[str] = set()
+        self._done_earlier: dict[str, str] = {}
+        self._inputs: dict[str, str] = {}
+
+    @property
+    def inputs(self) -> str:
+        """A digest of what the steps so far have taken in from outside the warehouse; empty if nothing."""
+        return _digest(sorted(self._inputs.items())) if self._inputs else ""
 
     def resume(self) -> None:
         """Take up what an earlier process logged, and close the attempts that it died in."""
-        for attempt in self._log.attempts(self.run_id):
+        for attempt in sorted(self._log.attempts(self.run_id), key=lambda logged: logged.attempt):
             self._attempts[attempt.event_name] += 1
+            self._done_earlier.pop(attempt.event_name, None)
             if attempt.event_status == SUCCESS:
-                self._done_earlier.add(attempt.event_name)
+                self._done_earlier[attempt.event_name] = attempt.inputs
             elif attempt.event_status is None:
                 self._end(attempt, 0, FAILED, error="the process ended during this attempt")
 
@@ -61,20 +69,27 @@ class Run:
         if self._should_stop and self._should_stop():
             raise RunStopped(f"run {self.run_id} was asked to stop")
 
-    def step(self, name: str, action: Callable[[], Outcome]) -> None:
-        """Run ``action`` unless the run had done it before it was resumed. It must be safe to repeat."""
-        if name in self._done_earlier:
+    def step(self, name: str, action: Callable[[], Outcome], reads: object = None) -> None:
+        """Run ``action``, which must be safe to repeat, unless the run had done it before it was resumed.
+
+        ``reads`` describes what the step takes in from outside, such as a list of files. If that has
+        changed, the step is done again, and so is every later step that works on the warehouse alone.
+        """
+        if reads is not None:
+            self._inputs[name] = _digest(reads)
+        inputs = self.inputs if reads is None else self._inputs[name]
+        if self._done_earlier.get(name) == inputs:
             return
         for attempts_left in reversed(range(MAX_ATTEMPTS)):
             self.stop_if_asked()
-            attempt, clock = self._next_attempt(name), time.monotonic()
+            attempt, clock = replace(self._next_attempt(name), inputs=inputs), time.monotonic()
             self._log.add(self.run_id, attempt)
             try:
                 outcome = action()
             except BaseException as error:
                 retry = attempts_left and isinstance(error, Exception) and not isinstance(error, RunStopped)
                 details = error.details if isinstance(error, StepError) else None
-                message = f"{type(error).__name__}: {error}"
+                message = _describe(error)
                 self._end(attempt, time.monotonic() - clock, UP_FOR_RETRY if retry else FAILED, details, message)
                 if not retry:
                     raise
@@ -111,6 +126,10 @@ class Run:
         )
 
 
+def _digest(value: object) -> str:
+    return sha256(repr(value).encode()).hexdigest()[:16]
+
+
 @contextmanager
 def logged_run(
     warehouse: Warehouse,
@@ -120,7 +139,7 @@ def logged_run(
     resume: bool = False,
     should_stop: Callable[[], bool] | None = None,
 ) -> Iterator[Run]:
-    """Log the start and, if the block succeeds, the end of a run of ``job``.
+    """Log the start of a run of ``job``, and its end with its status and error.
 
     With ``resume``, the warehouse's last run is continued if it is unfinished and was of this job with
     these parameters. ``should_stop`` is asked wherever the run can stop without losing work.
@@ -132,9 +151,20 @@ def logged_run(
     else:
         run = Run(warehouse, unfinished, should_stop)
         run.resume()
+    started = datetime.now().isoformat()
     run.note(RUN_STARTED)
-    yield run
+    try:
+        yield run
+    except BaseException as error:
+        status = STOPPED if isinstance(error, RunStopped) else FAILED
+        warehouse.log.add_ending(run.run_id, Ending(started, datetime.now().isoformat(), status, _describe(error)))
+        raise
     run.note(RUN_FINISHED)
+    warehouse.log.add_ending(run.run_id, Ending(started, datetime.now().isoformat(), SUCCESS))
+
+
+def _describe(error: BaseException) -> str:
+    return f"{type(error).__name__}: {error}"
 
 
 def _unfinished_run_id(warehouse: Warehouse, identity: dict[str, str]) -> int | None:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.paths import FileInfo, StoragePath
 from daybook.periods import Period
 from daybook.runs import Run, logged_run
 from daybook.schemas import ACCOUNTS, DETAIL_TABLES, FORM101, POSTINGS, SOURCE_BALANCES, TableSpec
@@ -41,6 +42,11 @@ _OWN_LINE_TABLE = {
 }
 
 
+def opening_day_for(period: Period) -> date:
+    """The day whose source balances lead to those of ``period``. Later months roll forward from the closed one."""
+    return min(MONTH.opening_day, Period.reported_on(period.first).last)
+
+
 class Dataset:
     """The stored detail layer, the step log and the delivered files, all read-only."""
 
@@ -67,6 +73,9 @@ class Dataset:
             return self.line_table(_OWN_LINE_TABLE[table_name])
         return self.line_table("lookup_lines").where(F.col("file_name").startswith(table_name))
 
+    def files(self, table_name: str) -> list[FileInfo]:
+        return StoragePath(self.spark, self.path(_OWN_LINE_TABLE.get(table_name, "lookup_lines"))).files()
+
     def warehouse(self, *also: TableSpec) -> Warehouse:
         """A temporary warehouse that starts out with this dataset's detail layer, and ``also`` these tables."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from daybook.operators.sizes import measured
+from daybook.paths import FileInfo, StoragePath
 from daybook.schemas import POSTINGS
 from daybook.scratch import stage
 
@@ -20,6 +21,9 @@ class LineSource(Protocol):
     def lines(self, table_name: str) -> DataFrame:
         """The lines of the files that were delivered for a table, numbered from 1 in each file."""
 
+    def files(self, table_name: str) -> list[FileInfo]:
+        """The files that hold those lines. A resumed run tells by them whether the delivery has changed."""
+
 
 class CsvFolder:
     """A folder of CSV files, each named ``<table>*.csv`` after the table that it is meant for."""
@@ -36,8 +40,15 @@ class CsvFolder:
         scan = self._scan(self._spark.read, table_name)
         if table_name == POSTINGS.name and scan.isEmpty():
             raise FileNotFoundError(f"{self._folder} has no {table_name}*.csv with at least a header")
+        # Spark skips a file of zero bytes. With an empty first line, it is refused for its header.
+        if empty := [file.name for file in self.files(table_name) if not file.size]:
+            names = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(empty)).alias("file_name"))
+            scan = scan.union(names.selectExpr("file_name", "0L AS block", "X'' AS line"))
         return numbered_lines(scan)
 
+    def files(self, table_name: str) -> list[FileInfo]:
+        return StoragePath(self._spark, self._folder).files(f"{table_name}*.csv")
+
     def stream(self, table_name: str, files_per_batch: int = 1000) -> DataFrame:
         """The lines of a table's files as they land. :func:`numbered_lines` completes each batch."""
         return self._scan(self._spark.readStream.option("maxFilesPerTrigger", files_per_batch), table_name)

@@ -21,11 +21,15 @@ SUCCESS = "success"
 UP_FOR_RETRY = "up_for_retry"
 FAILED = "failed"
 
+# A run can also end because it was asked to.
+STOPPED = "stopped"
+
 _RUN_PREFIX = "run_id="
 
 # Spark skips files that start with an underscore.
 _PARAMETERS = "_parameters"
 _BEGUN = "_begun-"
+_ENDING = "_ending-"
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,17 @@ class Attempt:
     error_message: str | None = None
     row_count: int | None = None
     details: dict[str, Any] = field(default_factory=dict)
+    inputs: str = ""
+
+
+@dataclass(frozen=True)
+class Ending:
+    """How a run ended, as a whole. It has one more for each time that it was resumed."""
+
+    started: str
+    ended: str
+    status: str
+    error: str | None = None
 
 
 class StepLog:
@@ -74,6 +89,14 @@ class StepLog:
         path = self._run_folder(run_id) / _PARAMETERS
         return path.read_json() if path.exists() else {}
 
+    def add_ending(self, run_id: int, ending: Ending) -> None:
+        (self._run_folder(run_id) / f"{_ENDING}{len(self.endings(run_id)):06d}").publish_json(asdict(ending))
+
+    def endings(self, run_id: int) -> list[Ending]:
+        """Oldest first. A run has none while it is under way, or if its process was killed."""
+        folder = self._run_folder(run_id)
+        return [Ending(**(folder / name).read_json()) for name in folder.names() if name.startswith(_ENDING)]
+
     def add(self, run_id: int, attempt: Attempt) -> None:
         """Record that an attempt has begun or, if it has a status, how it has ended."""
         prefix = "" if attempt.event_status else _BEGUN

@@ -7,8 +7,10 @@ import pytest
 from daybook.cli import main
 from daybook.controls.statistics import control_totals
 from daybook.ingest.layouts import ACCOUNT_FILES, BALANCE_FILES, DETAIL_LAYOUTS, POSTING_FILES, RATE_FILES
+from daybook.ingest.loads import file_log, load_files, logged_load_figures
 from daybook.plans.daily import STAGES, run_daily
 from daybook.plans.queries import daily_etl_strict_log
+from daybook.runs import StepError, logged_run
 from daybook.schemas import BALANCE_MART, FORM101, FORM101_COPY
 from daybook.sources.dataset import REPORT_DATE
 from tests.support import UnreliableWarehouse, bag, header
@@ -65,7 +67,7 @@ def test_the_single_commands_add_up_to_the_daily_job(warehouse, source, capsys):
         ["catch-up", "--day", "2018-01-31"],
         ["report", "--report-date", "2018-02-01"],
         ["export"],
-        ["import", "--source", str(warehouse.root / "reports")],
+        ["import", "--source", str(warehouse.root / "reports"), "--short-key"],
         ["runs"],
     ]
     for command in commands:
@@ -91,6 +93,29 @@ def test_a_run_that_dies_between_writing_and_committing_resumes_at_that_piece(wa
     assert bag(repeated.select("event_name", "attempt", "event_status", "row_count")) == bag(expected)
 
 
+def test_a_file_that_comes_between_a_stop_and_its_resumption_reaches_the_report(warehouse, source, deliver):
+    deliver("ft_posting_f.csv", header(POSTING_FILES), "25-01-2018;3;2;10;600")
+    with pytest.raises(PowerCut):
+        dying = UnreliableWarehouse(warehouse, BALANCE_MART, [None, None, None, "before"], PowerCut())
+        run_daily(source, dying, REPORT_DATE, days_per_commit=20)
+    deliver("ft_posting_f_late.csv", header(POSTING_FILES), "09-01-2018;2;1;1200;1200")
+    assert run_daily(source, warehouse, REPORT_DATE) == 1
+
+    assert exported(warehouse) == SHEET
+    repeated = {row.event_name for row in warehouse.log.read().where("attempt > 1").collect()}
+    assert repeated == {"load_postings", "open_balances", "fill_turnover", "fill_balances"}
+    loaded = logged_load_figures(warehouse, 1).where("table_name = 'ft_posting_f'")
+    assert bag(loaded.select("files_loaded")) == bag([(2,)])
+
+
+def test_a_file_of_zero_bytes_is_refused_and_fails_a_strict_load(warehouse, source, deliver):
+    deliver("ft_posting_f_cut_off.csv")
+    with pytest.raises(StepError, match="ft_posting_f_cut_off.csv"), logged_run(warehouse, "load") as run:
+        load_files(run, source, POSTING_FILES, strict=True)
+    verdicts = warehouse.read(file_log(POSTING_FILES.step)).select("file_name", "reason")
+    assert bag(verdicts) == bag([("ft_posting_f.csv", None), ("ft_posting_f_cut_off.csv", "bad header")])
+
+
 def test_a_strict_run_tries_each_failing_load_three_times_and_goes_no_further(spark, awkward_folder):
     attempts = daily_etl_strict_log(spark, awkward_folder).collect()
     statuses = enumerate(["up_for_retry", "up_for_retry", "failed"], 1)

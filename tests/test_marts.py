@@ -5,20 +5,25 @@ from decimal import Decimal
 
 import pytest
 
+from daybook.cli import main
 from daybook.form101.jobs import fill_form101
+from daybook.form101.queries import f101_month
 from daybook.ingest.layouts import RATE_FILES
 from daybook.ingest.loads import load_files
 from daybook.marts.balances import daily_balances, roll_forward
+from daybook.marts.crosscheck import LEGACY_MONTH_BALANCES_SQL, MONTH_BALANCES_SQL, NEXT_MONTH_BALANCES_SQL
 from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, open_balances
+from daybook.marts.queries import balance_day
 from daybook.marts.restatement import is_late, restate_late_postings, revalue_turnover
 from daybook.marts.turnover import daily_turnover, legacy_turnover
 from daybook.marts.views import MartViews, StoredMarts
 from daybook.periods import Period
+from daybook.reports.queries import average_daily_balance
 from daybook.runs import logged_run
-from daybook.schemas import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, TURNOVER_AMOUNTS, TURNOVER_MART
+from daybook.schemas import ACCOUNTS, BALANCE_MART, FORM101, POSTINGS, RATES, TURNOVER_AMOUNTS, TURNOVER_MART
 from daybook.sources.dataset import BOTH_MONTHS, MONTH, NEXT_MONTH, REPORT_DATE, Dataset
 from daybook.sources.warehouse import Warehouse
-from tests.support import bag, jan, table
+from tests.support import assert_equals_sql, bag, jan, run_sql, table
 
 EVE = MONTH.opening_day
 
@@ -143,6 +148,48 @@ def test_catching_up_keeps_the_stored_days_and_agrees_with_the_views(bank):
     assert bag(stored.account_totals(NEXT_MONTH)) == bag(computed.account_totals(NEXT_MONTH))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("day", [jan(2), jan(15), jan(31)])
+def test_one_day_has_the_balances_that_the_month_gives_it(spark, awkward_folder, day):
+    expected = [row for row in run_sql(awkward_folder, MONTH_BALANCES_SQL)[1] if row[0] == day]
+    assert expected and bag(balance_day(spark, awkward_folder, day)) == bag(expected)
+
+
+def test_reports_on_a_later_month_roll_forward_from_the_opening_day(spark, awkward_folder):
+    lowest = f"""SELECT account_rk, min(balance_out_rub) FROM ({NEXT_MONTH_BALANCES_SQL})
+        WHERE balance_out_rub IS NOT NULL GROUP BY account_rk"""
+    reported = average_daily_balance(spark, awkward_folder, NEXT_MONTH).select("account_rk", "lowest_rub")
+    assert bag(reported) == bag(run_sql(awkward_folder, lowest)[1])
+
+
+def test_an_earlier_month_is_reported_from_its_own_opening_balances(spark, samples):
+    data, december = Dataset(spark, str(samples / "sf0.001")), Period.reported_on(jan(1))
+    with data.run("marts") as run:
+        open_balances(run, december.opening_day)
+        catch_up(run, december.last)
+        fill_form101(run, jan(1))
+    report = f101_month(spark, data.folder, jan(1))
+    assert bag(report) == bag(run.warehouse.read(FORM101))
+    assert not report.where("balance_in_total != 0 AND turn_deb_total != 0").isEmpty()
+
+
+def test_a_day_without_source_balances_opens_nothing(bank):
+    days = Period(jan(20), jan(31))
+    with pytest.raises(ValueError, match="no balances of 2018-01-19"):
+        MartViews(bank, days).new_balances(days)
+    with pytest.raises(ValueError, match="no balances of 2018-01-19"), bank.run("opening") as run:
+        open_balances(run, days.opening_day)
+    assert not run.warehouse.table(BALANCE_MART).filled_partitions()
+
+
+def test_catching_up_by_the_legacy_rules_equals_one_legacy_run(bank):
+    with bank.run("marts") as run:
+        open_balances(run, EVE)
+    for day in ("2018-01-12", "2018-01-31"):
+        main(["catch-up", "--day", day, "--rules", "legacy", "--warehouse", str(run.warehouse.root)])
+    assert_equals_sql(run.warehouse.read(BALANCE_MART), bank.folder, LEGACY_MONTH_BALANCES_SQL)
+
+
 def test_views_refuse_days_that_they_do_not_cover(bank):
     with pytest.raises(ValueError, match="does not hold"):
         MartViews(bank, MONTH).account_totals(NEXT_MONTH)

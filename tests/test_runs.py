@@ -39,6 +39,8 @@ def test_the_third_failure_ends_the_run(warehouse):
         run.step("later", failing(0))
     attempts = [(1, "work", status) for status in ("up_for_retry", "up_for_retry", "failed")]
     assert logged(warehouse) == [(1, "run_started", "success"), *attempts]
+    (ending,) = warehouse.log.endings(1)
+    assert ending.status == "failed" and ending.error.startswith("OSError") and ending.started <= ending.ended
 
 
 def test_a_stopped_run_resumes_after_its_finished_steps(warehouse):
@@ -53,6 +55,7 @@ def test_a_stopped_run_resumes_after_its_finished_steps(warehouse):
     with pytest.raises(RunStopped):
         job(should_stop=lambda: bool(done))
     assert (job(), done) == (1, ["first", "second"])
+    assert [ending.status for ending in warehouse.log.endings(1)] == ["stopped", "success"]
     assert (job(), done) == (2, ["first", "second"] * 2)
 
 

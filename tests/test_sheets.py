@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from daybook.cli import main
 from daybook.form101.jobs import export_form101, import_sheet, sheet_path, verify_copy
 from daybook.form101.sheets import read_sheet, sheet_lines, write_sheet
 from daybook.runs import StepError, logged_run
@@ -44,6 +45,14 @@ def test_odd_text_survives_the_round_trip(spark, warehouse):
     assert bag(warehouse.read(FORM101_FULL_COPY)) == bag(report)
 
 
+def test_the_export_and_import_commands_lose_no_line(spark, warehouse):
+    report = table(spark, FORM101, line("30102", "А", 5), line("30102", "П", 7))
+    warehouse.table(FORM101).overwrite(report)
+    for command in (["export"], ["import", "--source", str(warehouse.root / "reports"), "--strict"]):
+        main([*command, "--warehouse", str(warehouse.root)])
+    assert bag(warehouse.read(FORM101_FULL_COPY)) == bag(report)
+
+
 def test_an_edited_sheet_changes_the_copy_but_not_the_report(spark, warehouse):
     warehouse.table(FORM101).overwrite(table(spark, FORM101, line("30102", "А", 5)))
     file = Path(sheet_path(warehouse))
