@@ -137,7 +137,7 @@ def find_leaks(
     items count once, repeated documents each get their list, and a null text has an empty one.
 
     The corpus is never shuffled. It is read once for each ``block_bytes`` of the benchmark, which is as
-    much as the Spark driver and the tasks hold at a time, and staged between two blocks.
+    much as any process holds at a time, and staged between two blocks.
     """
     rows = spread(docs).withColumn("leaks", F.array().cast(_LEAKS))
     for number, leaks in enumerate(_searches(benchmark, error_percent, min_words, block_bytes)):

@@ -88,7 +88,7 @@ def _chunks(text: str) -> list[str]:
 
 
 class BytePairCounter:
-    """The vocabulary in a ``tokenizers`` JSON file, which only the Spark driver has to be able to read.
+    """The vocabulary in a ``tokenizers`` JSON file, which executors need not see.
 
     The file's own normaliser and splitting rule make the pre-tokens, as their Unicode tables are part of
     the tokenizer. A model that is not byte-level BPE, or whose pre-tokens span words, is refused.
