@@ -7,18 +7,26 @@ from datetime import date
 from daybook.marts.balances import opening_balances
 from daybook.marts.turnover import Rules
 from daybook.marts.views import Marts, MartViews, StoredMarts, require_source_balances
+from daybook.operators.sizes import shuffle_partitions
 from daybook.periods import ONE_DAY, Period
 from daybook.runs import Run, step
 from daybook.schemas import BALANCE_MART, RATES, SOURCE_BALANCES, TURNOVER_MART
 
 DAYS_PER_COMMIT = 92
 
+_MOST_SCATTERED_FILES = 1000
+
+
+def _gathers(run: Run, period: Period) -> bool:
+    """Whether to bring each day's rows together. Without that shuffle, every task writes a file for every day."""
+    return len(period) > 1 and shuffle_partitions(run.warehouse.spark) * len(period) > _MOST_SCATTERED_FILES
+
 
 @step("fill_turnover")
 def fill_turnover(run: Run, period: Period, rules: Rules = Rules.WRITTEN) -> int:
     """Replace the days of ``period`` in the turnover mart. A day without postings ends up empty."""
     turnover = MartViews(run.warehouse, period, rules).turnover
-    return run.warehouse.table(TURNOVER_MART).replace(turnover, period.days(), gather=False)
+    return run.warehouse.table(TURNOVER_MART).replace(turnover, period.days(), gather=_gathers(run, period))
 
 
 @step("open_balances")
@@ -52,7 +60,7 @@ def fill_balances(run: Run, period: Period, source: Marts | None = None, days_pe
         run.stop_if_asked()
         balances = (source or StoredMarts(run.warehouse)).new_balances(piece)
         unfinished = {task: str(piece.last + ONE_DAY)} if piece.last < period.last else {}
-        written += mart.replace(balances, piece.days(), {"next_day": unfinished}, gather=False)
+        written += mart.replace(balances, piece.days(), {"next_day": unfinished}, gather=_gathers(run, piece))
     return written
 
 
