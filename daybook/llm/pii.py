@@ -136,15 +136,18 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 def redact(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """Replace each finding in ``text`` by its kind, as in ``<EMAIL>``. Overlapping ones go under the first's name.
 
-    Every row stays. Texts without a finding, null ones included, and all other columns are unchanged.
+    Every row stays, and one without a finding is unchanged, also if its text is null. In the others, a
+    column ``n_chars`` follows the text.
     """
     classifier = classifier or default_classifier()
 
     def changed_texts(texts: pa.Array) -> pa.Array:
-        changed = {row: _redacted(texts[row].as_py(), found) for row, found in classifier.findings(texts).items()}
-        return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
+        by_row = {row: _redacted(texts[row].as_py(), found) for row, found in classifier.findings(texts).items()}
+        return pa.array([by_row.get(row) for row in range(len(texts))], pa.string())
 
-    return spread(docs).withColumn("text", F.coalesce(over_texts(changed_texts, "string"), "text"))
+    changed = over_texts(changed_texts, "string")
+    changes = {"text": F.coalesce(changed, "text"), "n_chars": F.coalesce(F.length(changed), "n_chars")}
+    return spread(docs).withColumns({name: value for name, value in changes.items() if name in docs.columns})
 
 
 def _redacted(text: str, findings: list[Finding]) -> str:
