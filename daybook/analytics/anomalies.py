@@ -66,8 +66,8 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     # A busy account has countless partners, so it is the busy pairs that this join has to split.
     paired, pair = debits.withColumn("pair", F.hash(_ACCOUNT, _PARTNER)), ["pair", _ACCOUNT, _PARTNER]
     partners = paired.groupBy(*pair).agg(F.count("*").alias("debits_to_partner")).where("debits_to_partner > 1")
-    judged = join_skewed(paired, partners, pair, "left")
-    judged = join_skewed(judged, measured(habits), [_ACCOUNT], busy=BusyKeys(debits, _ACCOUNT))
+    judged, habits = join_skewed(paired, partners, pair, "left"), measured(habits)
+    judged = join_skewed(judged, habits, [_ACCOUNT], busy=BusyKeys(habits, _ACCOUNT, counted="debits"))
 
     surprises = {
         "amount": _amount_surprise(bank["mean"], bank["variance"]),

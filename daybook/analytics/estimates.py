@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import or_zero
 from daybook.marts.legs import posting_legs
-from daybook.marts.valuation import booked_timeline, legs_with_currency
+from daybook.marts.valuation import BookedAccounts
 from daybook.periods import Period
 from daybook.schemas import AMOUNT
 
@@ -65,7 +65,7 @@ def debit_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     The sketch holds whole cents rather than doubles, so each estimate is an amount that really occurs.
     """
     debits = postings.dropna(subset="debet_amount").withColumnRenamed("debet_account_rk", "account_rk")
-    in_force = legs_with_currency(debits, booked_timeline(debits, accounts)).where("currency_rk IS NOT NULL")
+    in_force = BookedAccounts(debits, accounts).describe(debits, ["currency_rk"]).where("currency_rk IS NOT NULL")
     sketched = in_force.groupBy("currency_rk", F.trunc("oper_date", "month").alias("from_date")).agg(
         F.count("*").alias("postings"),
         F.min("debet_amount").alias("least_amount"),

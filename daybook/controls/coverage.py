@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import in_roubles, is_rouble, is_typed, total
 from daybook.marts.legs import posting_legs
-from daybook.marts.valuation import (
-    CURRENCY_DAY,
-    booked_timeline,
-    currency_days,
-    daily_rates,
-    legs_with_currency,
-    with_currency_column,
-    with_rate,
-)
+from daybook.marts.valuation import CURRENCY_DAY, BookedAccounts, daily_rates, with_currency_column, with_rate
 from daybook.operators.versions import covers
 from daybook.periods import ONE_DAY, Period
 from daybook.schemas import ACCOUNT_HISTORY, AMOUNT_TOTAL, CURRENCY_HISTORY
@@ -27,7 +19,8 @@ def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, the legs that were booked while it was "not_in_force" or altogether "unknown"."""
     legs = posting_legs(postings)
     orphans = (
-        legs_with_currency(legs, booked_timeline(legs, accounts))
+        BookedAccounts(legs, accounts)
+        .describe(legs, ["currency_rk"])
         .where("currency_rk IS NULL")
         .groupBy("account_rk")
         .agg(
@@ -48,13 +41,12 @@ def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def defaulted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day and foreign currency, the turnover that is valued at 1, and the last rate that was known."""
     legs = posting_legs(postings)
-    timeline = booked_timeline(legs, accounts)
-    days = currency_days(timeline)
+    booked = BookedAccounts(legs, accounts)
     exposed = (
-        legs_with_currency(legs, timeline)
+        booked.describe(legs, ["currency_rk", "currency_code"])
         .where(~is_rouble())
         .withColumnRenamed("oper_date", "on_date")
-        .join(daily_rates(rates, days), CURRENCY_DAY, "left")
+        .join(daily_rates(rates, booked.currency_days), CURRENCY_DAY, "left")
         .where("reduced_cource IS NULL")
         .groupBy(*CURRENCY_DAY, F.when(F.isnull("rate_date"), "missing").otherwise("null_rate").alias("reason"))
         .agg(
@@ -66,7 +58,7 @@ def defaulted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFram
     never_ending = rates.dropna(subset="reduced_cource").withColumns(
         {CURRENCY_HISTORY.end: F.lit(None).cast("date"), "last_known_rate": F.col("reduced_cource")}
     )
-    return with_currency_column(exposed, never_ending, days, "last_known_rate").select(
+    return with_currency_column(exposed, never_ending, booked.currency_days, "last_known_rate").select(
         "on_date", "currency_rk", "reason", "legs", "accounts", "amount", "last_known_rate"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, in_roubles, total
 from daybook.marts.legs import by_account_day, daily_sums, posting_legs, touched_accounts
-from daybook.marts.valuation import CURRENCY_DAY, booked_timeline, currency_days, daily_rates, with_rate
+from daybook.marts.valuation import CURRENCY_DAY, BookedAccounts, daily_rates, with_rate
 from daybook.operators.sizes import estimated_bytes
 from daybook.operators.versions import join_in_force, monthly_timeline
 from daybook.periods import Period
@@ -38,9 +38,9 @@ def daily_turnover(
     """
     if period:
         return value_turnover(daily_sums(postings.where(period.holds("oper_date"))), accounts, rates, period)
-    timeline = booked_timeline(posting_legs(postings), accounts)
-    in_force = join_in_force(daily_sums(postings), timeline, "account_rk", _VERSION_COLUMNS)
-    return _valued(in_force, daily_rates(rates, currency_days(timeline)))
+    booked = BookedAccounts(posting_legs(postings), accounts)
+    in_force = join_in_force(daily_sums(postings), booked.timeline, "account_rk", _VERSION_COLUMNS)
+    return _valued(in_force, daily_rates(rates, booked.currency_days))
 
 
 def value_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, in_roubles, ledger_account
@@ -72,12 +72,23 @@ def with_currency_column(facts: DataFrame, versions: DataFrame, days: Days, colu
     return facts.join(_daily_lookup(by_day, versions, days), CURRENCY_DAY, "left")
 
 
-def booked_timeline(bookings: DataFrame, accounts: DataFrame, day: str = "oper_date") -> DataFrame:
-    """The accounts' stretches, only for the months in which ``bookings`` name each ``account_rk``.
+class BookedAccounts:
+    """What one pass over ``bookings`` (``account_rk``, ``oper_date``) tells about the accounts that they name.
 
-    A posting with a stray date thus adds a month to its own accounts and not to all of them.
+    Accounts get stretches only for the months in which they are booked. A posting with a stray date thus
+    adds a month to its own accounts and not to all of them.
     """
-    return stage(monthly_timeline(accounts, ACCOUNT_HISTORY, months_of(bookings, "account_rk", day))).rows
+
+    def __init__(self, bookings: DataFrame, accounts: DataFrame) -> None:
+        self._months = stage(months_of(bookings, "account_rk", "oper_date")).rows
+        self.timeline = stage(monthly_timeline(accounts, ACCOUNT_HISTORY, self._months)).rows
+        self.currency_days = months_of(self.timeline, "currency_rk", "valid_from", "valid_to")
+
+    def describe(self, rows: DataFrame, columns: Sequence[Column | str], account: str = "account_rk") -> DataFrame:
+        """Add ``columns`` of the version of ``account`` on ``oper_date``; null where none is in force."""
+        timeline, months = (own.withColumnRenamed("account_rk", account) for own in (self.timeline, self._months))
+        busy = BusyKeys(months, account, counted="row_count")
+        return join_in_force(rows, timeline, account, columns, day="oper_date", how="left", busy=busy)
 
 
 def account_stretches(accounts: DataFrame, *columns: str) -> DataFrame:
@@ -85,42 +96,29 @@ def account_stretches(accounts: DataFrame, *columns: str) -> DataFrame:
     return stage(full_timeline(accounts, ACCOUNT_HISTORY).select("account_rk", "valid_from", "valid_to", *columns)).rows
 
 
-def currency_days(timeline: DataFrame) -> DataFrame:
-    """The days on which the accounts of a timeline need each currency."""
-    return months_of(timeline, "currency_rk", "valid_from", "valid_to")
-
-
 def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, sides: Sequence[str]) -> DataFrame:
     """Add to every posting ``<side>_ledger``, ``<side>_currency_rk`` and ``<side>_rate`` as of its booking day.
 
     ``sides`` holds "credit", "debet" or both. The columns are null where the side's account is not in force.
     """
     named = F.explode(F.array(*(f"{side}_account_rk" for side in sides))).alias("account_rk")
-    timeline = booked_timeline(postings.select("oper_date", named), accounts)
-    rate_days = daily_rates(rates, currency_days(timeline))
+    booked = BookedAccounts(postings.select("oper_date", named), accounts)
+    rate_days = daily_rates(rates, booked.currency_days)
     valued = postings
     for side in sides:
         account, currency, rate = f"{side}_account_rk", f"{side}_currency_rk", f"{side}_rate"
         columns = [ledger_account().alias(f"{side}_ledger"), F.col("currency_rk").alias(currency)]
-        stretches, busy = timeline.withColumnRenamed("account_rk", account), BusyKeys(postings, account)
-        valued = join_in_force(valued, stretches, account, columns, day="oper_date", how="left", busy=busy)
-        valued = with_rate(valued, rate_days, currency, "oper_date", rate)
+        valued = with_rate(booked.describe(valued, columns, account), rate_days, currency, "oper_date", rate)
         valued = valued.withColumn(rate, F.when(F.col(currency).isNotNull(), F.col(rate)))
     return valued
 
 
-def legs_with_currency(legs: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Every leg with its account's ``currency_rk`` and ``currency_code``; null where the account is not in force."""
-    columns, busy = ["currency_rk", "currency_code"], BusyKeys(legs, "account_rk")
-    return join_in_force(legs, timeline, "account_rk", columns, day="oper_date", how="left", busy=busy)
-
-
 def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg with its currency, rate and rouble amount; these are null where the account is not in force."""
     legs = posting_legs(postings)
-    timeline = booked_timeline(legs, accounts)
+    booked = BookedAccounts(legs, accounts)
     return (
-        with_rate(legs_with_currency(legs, timeline), daily_rates(rates, currency_days(timeline)), day="oper_date")
+        with_rate(booked.describe(legs, ["currency_rk"]), daily_rates(rates, booked.currency_days), day="oper_date")
         .withColumn("rate", F.when(F.col("currency_rk").isNotNull(), F.col("rate")))
         .select("oper_date", "side", "account_rk", "counter_account_rk", "amount", "currency_rk", "rate")
         .withColumn("amount_rub", in_roubles("amount"))

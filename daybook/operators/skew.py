@@ -21,23 +21,31 @@ class BusyKeys:
     A key is busy above half a partition's share of the rows, so there are at most twice as many as
     there are partitions, however large the data. They are measured on first use, on a sample. The
     answer only steers rows to tasks: a wrong guess costs balance, never rows.
+
+    ``rows`` may be an aggregate of the rows in question instead, whose column ``counted`` has their number.
     """
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
+    def __init__(self, rows: DataFrame, column: str, counted: str | None = None) -> None:
         self.column = column
         self._rows = rows
+        self._counted = counted
 
     @cached_property
     def _parts(self) -> dict[Any, int]:
         """Each busy key, and into how many parts it has to be split, as a power of two."""
         partitions = shuffle_partitions(self._rows.sparkSession)
-        keys = self._rows.select(self.column)
-        share = min(SAMPLED_SHARE, partitions * SAMPLED_BYTES_PER_PARTITION / (estimated_bytes(keys) + 1))
-        counts, sample = observed(keys.sample(share, seed=0).groupBy(self.column).count(), size=F.sum("count"))
+        counts, sample = observed(self._counts(partitions), size=F.sum("count"))
         largest = counts.orderBy(F.desc("count")).take(2 * partitions)
         limit = sample.get["size"] / (2 * partitions) if largest else 0
         return {key: 2 ** math.ceil(math.log2(count / limit)) for key, count in largest if count > limit}
 
+    def _counts(self, partitions: int) -> DataFrame:
+        if self._counted:
+            return self._rows.groupBy(self.column).agg(F.sum(self._counted).alias("count"))
+        keys = self._rows.select(self.column)
+        share = min(SAMPLED_SHARE, partitions * SAMPLED_BYTES_PER_PARTITION / (estimated_bytes(keys) + 1))
+        return keys.sample(share, seed=0).groupBy(self.column).count()
+
     @property
     def keys(self) -> list[Any]:
         return list(self._parts)

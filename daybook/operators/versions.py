@@ -58,9 +58,12 @@ def each_day(stretches: DataFrame) -> DataFrame:
 
 
 def months_of(rows: DataFrame, entity: str, first: str, last: str | None = None) -> DataFrame:
-    """The :data:`Days` that rows need: per entity and month, from its least ``first`` to its greatest ``last``."""
-    months = rows.groupBy(entity, F.trunc(first, "month").alias("_month"))
-    return months.agg(F.min(first).alias("_first"), F.max(last or first).alias("_last")).drop("_month")
+    """The :data:`Days` that rows need: per entity and month, from its least ``first`` to its greatest ``last``.
+
+    ``row_count`` tells how many rows need each.
+    """
+    figures = [F.min(first).alias("_first"), F.max(last or first).alias("_last"), F.count("*").alias("row_count")]
+    return rows.groupBy(entity, F.trunc(first, "month").alias("_month")).agg(*figures).drop("_month")
 
 
 def clip_to_months(versions: DataFrame, history: History, days: Days) -> DataFrame:

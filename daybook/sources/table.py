@@ -101,6 +101,7 @@ class Table:
     ) -> int:
         """Replace these partitions, clearing those without new rows. Rows of other partitions are added.
 
+        A table with a fold takes such rows only through :meth:`append`.
         Turn ``gather`` off to save a shuffle where every task holds a large part of every partition.
         """
         rows = self._gathered(rows) if gather else rows

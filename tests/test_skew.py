@@ -29,6 +29,7 @@ def largest_task_share(rows) -> float:
 
 def test_only_the_busy_key_is_found(facts):
     assert BusyKeys(facts, "key").keys == [0]
+    assert BusyKeys(facts.groupBy("key").count(), "key", counted="count").keys == [0]
     assert BusyKeys(facts.where("key > 0"), "key").keys == []
     assert BusyKeys(facts.where("key < 0"), "key").keys == []
 
