@@ -1,7 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Every operator reads whole texts and
-takes a null text for an empty one.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Every operator reads whole texts,
+however long, and takes a null text for an empty one. An empty corpus gives an empty result with the usual columns.
 """
 
 import sys

@@ -134,7 +134,8 @@ def find_leaks(
     least ``distance``, and the ``end_word`` (exclusive, from 0) of the first stretch at that distance.
 
     Items that are null or have fewer than ``min_words`` words prove nothing and match nowhere. Repeated
-    items count once, repeated documents each get their list, and a null text has an empty one.
+    items count once, repeated documents each get their list, and a null or empty text has an empty one.
+    A long text is searched whole. No documents give no rows, and no items no leaks.
 
     The corpus is never shuffled. It is read once for each ``block_bytes`` of the benchmark, which is as
     much as any process holds at a time, and staged between two blocks.

@@ -89,7 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text counts, so repeated rows get the same answer. A tie goes to the language that sorts
     first. A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language.
+    knows no language. A long text is judged whole, and no rows give no rows.
     """
     return with_fields(docs, model.predict, _FIELDS)
 

@@ -145,7 +145,7 @@ def scan_licenses(
     has the ``label`` and first ``word`` (from 0) of every place where a phrase stands. ``blocks`` has the
     same, and the ``containment``, for every block and each template of which it holds at least ``percent``.
     Both are in the order of the text. A null or empty text has no words and empty lists, and repeated
-    rows each get theirs.
+    rows each get theirs. No rows give no rows.
 
     The corpus is read twice, to order the tokens and to join, and is never shuffled.
     """

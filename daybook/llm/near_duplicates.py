@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     the other rows that it links with directly.
 
     Every row is a document, so repeated rows link with each other. Null ids count as the greatest. Other
-    columns are ignored.
+    columns are ignored. A long text counts whole, and no rows give no rows.
 
     Counting links compares all the different texts of a group with each other, tile by tile.
     """

@@ -100,7 +100,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
 
     ``round_trip`` tells whether decoding the ids gives the text back. It does unless the text holds U+2581,
     which the model takes for a space. A null or empty text has no tokens, no begin or end token is added,
-    and each of repeated rows is encoded. Nothing is shuffled.
+    each of repeated rows is encoded, and no rows give no rows. Nothing is shuffled.
     """
     encode, decode = load_model(model_file)
 

@@ -122,7 +122,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``, and
     ``by_rule``. They are sorted by kind (email, ip, card, phone, iban, ssn, secret) and start. Matches of
     different rules may overlap. A candidate overlaps nothing else; of two equally likely ones the longer
-    wins. A null or empty text has an empty list, and repeated rows each get theirs. Nothing is shuffled.
+    wins. A null or empty text has an empty list, repeated rows each get theirs, and no rows give no rows.
+    Nothing is shuffled.
     """
     classifier = classifier or default_classifier()
 

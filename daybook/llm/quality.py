@@ -92,8 +92,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, boos
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add each row's ``score``, the probability of label 1, and ``predicted``: 1 from a score of 0.5 on, else 0.
 
-    Only the text counts, so repeated rows score alike, and a null text scores like an empty one.
-    Columns of these two names are replaced.
+    Only the whole text counts, however long, so repeated rows score alike, and a null text scores like an
+    empty one. Columns of these two names are replaced. No rows give no rows.
     """
 
     def score(texts: pa.Array) -> pa.StructArray:

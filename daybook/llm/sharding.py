@@ -54,7 +54,8 @@ def shard_documents(
     Every row gets a slot of its own, repeated ones too. A null text is an empty one. Rows that share a
     linked id move as one document. Null ids have no links, links to unknown ids are ignored, and so are
     other columns. Ties are broken by hashes of the ids, so the result does not depend on the order of
-    the rows. Texts are read once and never shuffled.
+    the rows. A text larger than a shard stays whole, so shards can be empty, as with too few or no rows.
+    Texts are read once and never shuffled.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

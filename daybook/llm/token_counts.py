@@ -145,8 +145,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, replacing such columns.
 
     The count is that of the ``tokenizers`` library without begin or end tokens, truncation or padding.
-    A null or empty text has 0 of both, and each of repeated rows is counted. Nothing is shuffled, and a
-    task merges each distinct word once.
+    A null or empty text has 0 of both, each of repeated rows is counted, and no rows give no rows.
+    Nothing is shuffled, and a task merges each distinct word once.
     """
     memo = ChunkMemo(BytePairCounter(tokenizer_file).count, pa.int64())
 
