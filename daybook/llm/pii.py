@@ -18,7 +18,7 @@ from daybook.llm.batches import over_texts, record, spread, with_fields
 from daybook.llm.boosting import Boosting, Forest, sigmoid
 from daybook.llm.pii_candidates import ANY_SIGN, candidates, features
 from daybook.llm.pii_examples import Example, made_up_examples
-from daybook.llm.pii_rules import KINDS, Span, rule_spans
+from daybook.llm.pii_rules import KINDS, RULE_KINDS, Span, rule_spans
 
 _BOOSTING = Boosting(trees=50, depth=5, bins=32, rate=0.3)
 _CANDIDATES_AT_ONCE = 4096
@@ -64,11 +64,16 @@ class SpanClassifier:
 
 
 def _compatible(findings: list[Finding], length: int) -> list[Finding]:
-    """Keep every rule match, and then the likeliest candidates that overlap nothing kept. Sort by kind and start."""
-    taken, kept = np.zeros(length, bool), []
-    for finding in sorted(findings, key=lambda span: (not span.by_rule, -span.probability, span.start - span.end)):
-        if finding.by_rule or not taken[finding.start : finding.end].any():
-            taken[finding.start : finding.end] = True
+    """Keep every rule match, and then the longest candidates that overlap nothing kept. Sort by kind and start.
+
+    A rule may match by chance within a kind that it does not know, such as a key. The rest of that must go too.
+    """
+    (ruled, accepted), kept = np.zeros((2, length), bool), []
+    for finding in sorted(findings, key=lambda span: (not span.by_rule, span.start - span.end, -span.probability)):
+        place = slice(finding.start, finding.end)
+        overruled = ruled[place].any() if finding.kind in RULE_KINDS else ruled[place].all()
+        if finding.by_rule or not (overruled or accepted[place].any()):
+            (ruled if finding.by_rule else accepted)[place] = True
             kept.append(finding)
     return sorted(kept, key=lambda span: (KINDS.index(span.kind), span.start))
 
@@ -76,10 +81,16 @@ def _compatible(findings: list[Finding], length: int) -> list[Finding]:
 def fit_span_classifier(examples: Sequence[Example], precision: float = 0.98) -> SpanClassifier:
     """Learn from texts and their true spans. A candidate is right if it equals one of them.
 
+    One that is part of a true span is personal data too, but not the span to find, and teaches nothing.
     Two thirds of the texts train the trees. On the rest, Platt scaling calibrates them, and each kind
     gets the lowest threshold from 0.5 on at which its accepted candidates reach ``precision``.
     """
-    proposals = [(number, span) for number, (text, _) in enumerate(examples) for span in candidates(text)]
+    proposals = [
+        (number, span)
+        for number, (text, truth) in enumerate(examples)
+        for span in candidates(text)
+        if not any(_is_part_of(span, whole) for whole in truth)
+    ]
     matrix = np.array([np.float32(features(examples[number][0], span)) for number, span in proposals])
     labels = np.array([span in examples[number][1] for number, span in proposals], np.float64)
     held_out = np.array([number % 3 == 0 for number, _ in proposals], bool)
@@ -92,6 +103,10 @@ def fit_span_classifier(examples: Sequence[Example], precision: float = 0.98) ->
     return SpanClassifier(forest, slope, intercept, thresholds)
 
 
+def _is_part_of(span: Span, whole: Span) -> bool:
+    return whole.start <= span.start and span.end <= whole.end and span.end - span.start < whole.end - whole.start
+
+
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> list[float]:
     """Slope and intercept of a lightly penalised logistic regression on the margins, by Newton's method."""
     inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
@@ -120,9 +135,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     """Add the ``findings`` in each whole text, replacing such a column.
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``, and
-    ``by_rule``. They are sorted by kind (email, ip, card, phone, iban, ssn, secret) and start. Matches of
-    different rules may overlap. A candidate overlaps nothing else; of two equally likely ones the longer
-    wins. A null or empty text has an empty list, repeated rows each get theirs, and no rows give no rows.
+    ``by_rule``. They are sorted by kind (email, ip, card, phone, iban, ssn, secret) and start. Only rule
+    matches can overlap other findings; of two candidates the longer wins, then the likelier, then the first.
+    A null or empty text has an empty list, repeated rows each get theirs, and no rows give no rows.
     Nothing is shuffled.
     """
     classifier = classifier or default_classifier()

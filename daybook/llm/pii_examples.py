@@ -20,11 +20,14 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 
+_WORDS = tuple("?" * size + " " for size in range(2, 10))
+_CELLS = ("# ", "## ", "### ")
+
 # Layouts that speak for themselves, and layouts that are personal only after a word that says so.
 _EVIDENT = {
     "email": ("????.##@?????#.com", "??é??@?ü????.de", "????? [at] ????? [dot] org", "????(at)??????.net"),
     "ip": ("2001:db8:~~~~::~~~:~~~~", "2~~~" + ":~~~~" * 7, "fe80::~~~~:~~~:~~~~:~~~~", "2~~~:~~~::~"),
-    "card": ("4" + "#" * 15, "52" + "#" * 14, "4### #### #### ####", "51##-####-####-####", "37## ###### #####"),
+    "card": ("4" + "#" * 15, "#" * 16, "4### #### #### ####", "51##-####-####-####", "37## ###### #####"),
     "phone": (
         *("+1 (###) ###-####", "(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####"),
         *("+49 %# ########", "+33 % ## ## ## ##", "0% ## ## ## ##", "+34 %## ### ###", "+44 %# #### ####"),
@@ -50,15 +53,15 @@ _HARMLESS = (
 
 
 def made_up_examples(count: int = 6_000, seed: int = 0) -> list[Example]:
-    """Short texts of random words with personal data and look-alikes, some side by side, and their true spans."""
+    """Random words or numbers with personal data and look-alikes, some side by side, and their true spans."""
     random = Random(seed)
     return [_example(random) for _ in range(count)]
 
 
 def _example(random: Random) -> Example:
-    text, spans = "", []
+    text, spans, filler = "", [], _CELLS if random.random() < 0.15 else _WORDS
     for _ in range(3):
-        text += "".join(_filled("?" * random.randint(2, 9), random) + " " for _ in range(random.choice((0, 1, 4, 5))))
+        text += _filled("".join(random.choices(filler, k=random.choice((0, 1, 2, 4)))), random)
         kind, setting, value = _personal(random) if random.random() < 0.5 else _harmless(random)
         if kind:
             start = len(text) + setting.index("{}")
