@@ -19,6 +19,10 @@ from daybook.operators.sizes import estimated_bytes
 # Work arrays take some tens of bytes for each byte of text, and are fastest while they fit the CPU's cache.
 SLICE_BYTES = 1024**2
 
+# The JVM and Python each hold several copies of a batch and of its result, all outside Spark's memory management.
+BATCH_BYTES = 4 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Spark does not split input into partitions below the first size, though Python work pays from the second on.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _WORTH_A_TASK_BYTES = 512 * 1024
@@ -31,6 +35,8 @@ def whole_text() -> Column:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts``, each of at most ``limit`` bytes plus one text. No text is cut."""
+    # Arrow keeps freed memory to itself, also from earlier tasks, where it would add to what numpy needs now.
+    pa.default_memory_pool().release_unused()
     texts = texts.cast(pa.string())
     starts = np.flatnonzero(run_starts(Ragged.of_bytes(texts).offsets[:-1] // limit))
     for start, end in pairwise([*starts, len(texts)]):
@@ -63,8 +69,15 @@ def record(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a corpus that is too small for Spark to split over the idle cores. A larger one is left as it is."""
-    size, cores = estimated_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
+    """Share out a corpus for work on its texts.
+
+    One that is too small for Spark to split is dealt over the idle cores. The session's Arrow batches
+    are limited to ``BATCH_BYTES``, unless it has a limit of its own.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    size, cores = estimated_bytes(docs), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return docs.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else docs
 

@@ -18,7 +18,7 @@ from daybook.llm.ragged import Ragged
 
 # What stands for a space in a model's pieces.
 _SPACE_MARK = "▁"
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _ROWS_AT_ONCE = 512
 
 

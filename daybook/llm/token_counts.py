@@ -18,7 +18,7 @@ from daybook.llm.ragged import Ragged, offsets_of
 from daybook.llm.words import byte_class
 
 _NO_MERGE = np.iinfo(np.int32).max
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _BYTE_KINDS = (byte_class(rb"[!-~]"), byte_class(rb"[A-Za-z]"), byte_class(rb"[.,;:!?]"))
 _PROBE = "It's  here.\n\nOr é (x),\n   12 34\t !\nEnd "
 
