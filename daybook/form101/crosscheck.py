@@ -61,6 +61,26 @@ def _legacy_amounts(figure: str, column: str) -> str:
     return ", ".join(f"sum({amount})::DECIMAL(23,8) AS {figure}_{part}" for part, amount in parts.items())
 
 
+def _legacy_report(first: str, last: str) -> str:
+    stored_days = f"BETWEEN DATE '2018-01-01' AND DATE '{last}'"
+    return f"""
+    WITH turnover_mart AS MATERIALIZED {legacy_turnover(stored_days)},
+    balance_mart AS MATERIALIZED {balances("(FROM turnover_mart)", last)},
+    lines AS (
+        SELECT account_rk, chapter, left(account_number, 5) AS ledger_account, char_type AS characteristic
+        FROM md_account_d, md_ledger_account_s c
+        WHERE c.ledger_account::VARCHAR = left(account_number, 5) AND chapter IS NOT NULL
+    )
+    SELECT DATE '{first}' AS from_date, DATE '{last}' AS to_date, chapter, ledger_account, characteristic,
+           {_legacy_amounts("balance_in", "opening.balance_out")}, {_legacy_amounts("turn_deb", "debet_amount")},
+           {_legacy_amounts("turn_cre", "credit_amount")}, {_legacy_amounts("balance_out", "closing.balance_out")}
+    FROM lines
+    JOIN turnover_mart USING (account_rk)
+    JOIN (FROM balance_mart WHERE on_date = DATE '{first}' - 1) opening USING (account_rk)
+    LEFT JOIN (FROM balance_mart WHERE on_date = DATE '{last}') closing USING (account_rk)
+    GROUP BY chapter, ledger_account, characteristic"""
+
+
 def _csv_field(name: str) -> str:
     text = f"{name}::VARCHAR"
     return f"""if(regexp_matches({text}, '[;"\\r\\n]'), '"' || replace({text}, '"', '""') || '"', {text})"""
@@ -70,21 +90,8 @@ REPORT_SQL = _report("2018-01-01", "2018-01-31")
 _NEXT_REPORT = _report("2018-02-01", "2018-02-28")
 TWO_REPORTS_SQL = f"{REPORT_SQL} UNION ALL {_NEXT_REPORT}"
 
-LEGACY_REPORT_SQL = f"""
-WITH turnover_mart AS MATERIALIZED {legacy_turnover()}, balance_mart AS MATERIALIZED {balances("(FROM turnover_mart)")},
-lines AS (
-    SELECT account_rk, chapter, left(account_number, 5) AS ledger_account, char_type AS characteristic
-    FROM md_account_d, md_ledger_account_s c
-    WHERE c.ledger_account::VARCHAR = left(account_number, 5) AND chapter IS NOT NULL
-)
-SELECT DATE '2018-01-01' AS from_date, DATE '2018-01-31' AS to_date, chapter, ledger_account, characteristic,
-       {_legacy_amounts("balance_in", "opening.balance_out")}, {_legacy_amounts("turn_deb", "debet_amount")},
-       {_legacy_amounts("turn_cre", "credit_amount")}, {_legacy_amounts("balance_out", "closing.balance_out")}
-FROM lines
-JOIN turnover_mart USING (account_rk)
-JOIN (FROM balance_mart WHERE on_date = DATE '2017-12-31') opening USING (account_rk)
-LEFT JOIN (FROM balance_mart WHERE on_date = DATE '2018-01-31') closing USING (account_rk)
-GROUP BY chapter, ledger_account, characteristic"""
+LEGACY_REPORT_SQL = _legacy_report("2018-01-01", "2018-01-31")
+TWO_LEGACY_REPORTS_SQL = f"({LEGACY_REPORT_SQL}) UNION ALL ({_legacy_report('2018-02-01', '2018-02-28')})"
 
 SHEET_LINES_SQL = f"""
 SELECT true AS is_header, '{";".join(FORM101.columns)}' AS line

@@ -49,9 +49,13 @@ def correct_sheet(run: Run, sheet: StoragePath, source: LineSource, target: Stor
 
 
 @step("import_f101")
-def import_sheet(run: Run, sheet: StoragePath) -> int:
-    """Upsert a sheet into the copy that keeps every report line apart. The report table is left alone."""
-    return run.warehouse.table(FORM101_FULL_COPY).upsert(read_sheet(sheet))
+def import_sheet(run: Run, sheet: StoragePath, afresh: bool = False) -> int:
+    """Upsert a sheet into the copy that keeps every report line apart, or fill that ``afresh`` with it.
+
+    The report table is left alone.
+    """
+    copy, rows = run.warehouse.table(FORM101_FULL_COPY), read_sheet(sheet)
+    return copy.overwrite(rows) if afresh else copy.upsert(rows)
 
 
 @step("verify_f101_copy")

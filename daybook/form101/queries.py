@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.form101 import analysis, sheets
+from daybook.form101 import analysis, bridge, sheets
 from daybook.form101.jobs import correct_sheet, export_form101, fill_form101, import_sheet, sheet_path, verify_copy
 from daybook.form101.report import build_form101
 from daybook.ingest.layouts import FORM101_FILES
 from daybook.ingest.parsing import Delivery
 from daybook.ingest.queries import loaded_table
-from daybook.marts.jobs import fill_balances, fill_turnover, open_balances
+from daybook.marts.jobs import fill_marts
 from daybook.marts.turnover import Rules
 from daybook.marts.views import MartViews
 from daybook.periods import ONE_DAY, Period
@@ -60,9 +60,7 @@ def f101_as_coded(spark: SparkSession, folder: str, report_date: date = REPORT_D
 def f101_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after two months were reported and the first of them was reported again."""
     with Dataset(spark, folder).run("marts") as run:
-        open_balances(run, BOTH_MONTHS.opening_day)
-        fill_turnover(run, BOTH_MONTHS)
-        fill_balances(run, BOTH_MONTHS)
+        fill_marts(run, BOTH_MONTHS)
     for report_date in (REPORT_DATE, NEXT_REPORT_DATE, REPORT_DATE):
         with logged_run(run.warehouse, "form101", {"report_date": report_date}) as run:
             fill_form101(run, report_date)
@@ -136,6 +134,13 @@ def f101_period_change(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.period_change(reports, MONTH, NEXT_MONTH)
 
 
+def f101_restatement_bridge(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Load the delivered files, and show figure by figure how each load changes the report that was filed."""
+    data = Dataset(spark, folder)
+    with data.run("bridge") as run:
+        return bridge.load_and_explain(run, data, report_date, opening_day_for(Period.reported_on(report_date)))
+
+
 def f101_rules_compared(spark: SparkSession, folder: str) -> DataFrame:
     """Each amount of the month's report that changes when the written rules replace the legacy system."""
     data = Dataset(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -73,21 +74,26 @@ def load_files(run: Run, source: LineSource, layout: Layout, strict: bool = Fals
 
     @staging_scope()
     def attempt() -> dict[str, Any]:
-        delivery = Delivery(source.lines(layout.file_prefix), layout)
-        log = run.warehouse.table(file_log(layout.step))
-        verdicts, figures = record_verdicts(log, run.run_id, delivery.verdicts())
-        if strict and figures["files_refused"]:
-            message = f"{figures['files_refused']} file(s) refused, the first of them {figures['refused_file']}"
-            raise StepError(message, refused_file=figures["refused_file"])
-        table = run.warehouse.table(layout.table)
-        rows_before = table.count()
-        written = _apply(table, delivery.accepted_lines(verdicts), layout)
-        counts = {"row_count": written, "rows_before": rows_before, "rows_after": table.count()}
-        return {"table_name": layout.table.name, **figures, **counts}
+        _, figures = load_delivery(run, Delivery(source.lines(layout.file_prefix), layout), strict)
+        return figures
 
     run.step(layout.step, attempt, reads=source.files(layout.file_prefix))
 
 
+def load_delivery(run: Run, delivery: Delivery, strict: bool) -> tuple[DataFrame, dict[str, Any]]:
+    """Log the verdict on each file and apply those accepted. Returns the verdicts, and figures for the step log."""
+    layout = delivery.layout
+    verdicts, figures = record_verdicts(run.warehouse.table(file_log(layout.step)), run.run_id, delivery.verdicts())
+    if strict and figures["files_refused"]:
+        message = f"{figures['files_refused']} file(s) refused, the first of them {figures['refused_file']}"
+        raise StepError(message, refused_file=figures["refused_file"])
+    table = run.warehouse.table(layout.table)
+    rows_before = table.count()
+    written = _apply(table, delivery.accepted_lines(verdicts), layout)
+    counts = {"row_count": written, "rows_before": rows_before, "rows_after": table.count()}
+    return verdicts, {"table_name": layout.table.name, **figures, **counts}
+
+
 def _apply(table: Table, lines: DataFrame, layout: Layout) -> int:
     """Change ``table`` by the strategy that fits its key and its files."""
     spec = table.spec
@@ -106,10 +112,15 @@ def with_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def load_detail_tables(run: Run, source: LineSource, strict: bool = False) -> None:
-    """Run the six loads side by side. All of them run to their end even if one fails."""
-    load = inheritable_thread_target(run.warehouse.spark)(load_files)
-    with ThreadPoolExecutor(len(DETAIL_LAYOUTS)) as pool:
-        loads = [pool.submit(load, run, source, layout, strict) for layout in DETAIL_LAYOUTS]
+    """Run the six loads side by side."""
+    side_by_side(run, lambda layout: load_files(run, source, layout, strict))
+
+
+def side_by_side(run: Run, load: Callable[[Layout], None], layouts: Collection[Layout] = DETAIL_LAYOUTS) -> None:
+    """Run ``load`` for all the layouts at once. Each runs to its end even if another one fails."""
+    in_thread = inheritable_thread_target(run.warehouse.spark)(load)
+    with ThreadPoolExecutor(len(layouts)) as pool:
+        loads = [pool.submit(in_thread, layout) for layout in layouts]
     for finished in loads:
         finished.result()
 

@@ -4,7 +4,7 @@ The statements follow the rules word for word, with a join on either side of a p
 that is built day after day. They share none of the shortcuts that they check.
 """
 
-from daybook.ingest.crosscheck import LOADED_POSTINGS_SQL, LOADED_RATES_SQL
+from daybook.ingest.crosscheck import LOADED_ACCOUNTS_SQL, LOADED_POSTINGS_SQL, LOADED_RATES_SQL
 
 JANUARY = "BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'"
 TURNOVER_COLUMNS = "on_date, account_rk, credit_amount, credit_amount_rub, debet_amount, debet_amount_rub"
@@ -141,6 +141,20 @@ SELECT on_date, account_rk, b.currency_rk, b.rate::DECIMAL(18,8) AS rate_before,
 FROM {turnover()} b JOIN {turnover(rates="corrected_rates")} a USING (on_date, account_rk)
 WHERE credit_rub_before <> credit_rub_after OR debit_rub_before <> debit_rub_after"""
 
+_BOTH_MARTS = f"""
+SELECT 'turnover' AS mart, * FROM ({MONTH_TURNOVER_SQL})
+UNION ALL BY NAME SELECT 'balance' AS mart, * FROM ({MONTH_BALANCES_SQL})"""
+_AMOUNTS = [f"{name}{unit}" for name in ("credit_amount", "debet_amount", "balance_out") for unit in ("", "_rub")]
+
+CHANGED_MART_ROWS_SQL = f"""
+WITH loaded_accounts AS MATERIALIZED ({LOADED_ACCOUNTS_SQL})
+SELECT mart, on_date, account_rk,
+       CASE WHEN b.mart IS NULL THEN 'appeared' WHEN a.mart IS NULL THEN 'vanished' ELSE 'changed' END AS change,
+       {", ".join(f"b.{name} AS {name}_before, a.{name} AS {name}_after" for name in _AMOUNTS)}
+FROM ({_BOTH_MARTS}) b
+FULL JOIN (WITH md_account_d AS (FROM loaded_accounts) FROM ({_BOTH_MARTS})) a USING (mart, on_date, account_rk)
+WHERE {" OR ".join(f"b.{name} IS DISTINCT FROM a.{name}" for name in ["mart", *_AMOUNTS])}"""
+
 ACCOUNT_SNAPSHOT_SQL = f"""
 SELECT a.account_rk, v.data_actual_date, v.account_number, v.char_type, v.currency_rk, v.currency_code,
        a.covering_versions, c.code_iso_char, coalesce(r.reduced_cource, 1)::DECIMAL(18,8) AS rate

@@ -64,6 +64,13 @@ def fill_balances(run: Run, period: Period, source: Marts | None = None, days_pe
     return written
 
 
+def fill_marts(run: Run, period: Period, rules: Rules = Rules.WRITTEN) -> None:
+    """Open the marts with the source balances of the eve of ``period``, and fill both for its days."""
+    open_balances(run, period.opening_day)
+    fill_turnover(run, period, rules)
+    fill_balances(run, period)
+
+
 def catch_up(run: Run, through: date, rules: Rules = Rules.WRITTEN) -> None:
     """Extend both marts from their last complete day to ``through``. Earlier days are neither read nor written."""
     last = StoredMarts(run.warehouse).last_complete_day()

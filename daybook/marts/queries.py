@@ -4,12 +4,13 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.ingest.layouts import POSTING_FILES, RATE_FILES
+from daybook.ingest.layouts import ACCOUNT_FILES, POSTING_FILES, RATE_FILES
 from daybook.ingest.loads import load_files
 from daybook.marts import restatement, valuation
-from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, open_balances
+from daybook.marts.jobs import catch_up, fill_balances, fill_marts, fill_turnover, open_balances
 from daybook.marts.turnover import SIDE_AMOUNTS, Rules, daily_turnover
 from daybook.marts.views import MartViews
+from daybook.operators.merge import union_all
 from daybook.periods import Period
 from daybook.runs import logged_run
 from daybook.schemas import ACCOUNTS, BALANCE_MART, CURRENCIES, POSTINGS, RATES, TURNOVER_MART
@@ -130,6 +131,22 @@ def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return run.warehouse.read(restatement.REVALUED_TURNOVER).drop(*restatement.ORIGIN, *SIDE_AMOUNTS)
 
 
+def account_change_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the month, load the delivered account versions, and list the mart rows that appear, vanish or change."""
+    data = Dataset(spark, folder)
+    with data.run("close") as run:
+        fill_marts(run, MONTH)
+    with logged_run(run.warehouse, "restatement") as run:
+        earlier_accounts = run.warehouse.read(ACCOUNTS)
+        load_files(run, data, ACCOUNT_FILES)
+        restatement.restate_account_changes(run, MONTH.first, earlier_accounts)
+    changes = (
+        run.warehouse.read(restatement.row_change_log(mart)).selectExpr(f"'{name}' AS mart", "*")
+        for name, mart in (("turnover", TURNOVER_MART), ("balance", BALANCE_MART))
+    )
+    return union_all(*changes).drop(*restatement.ORIGIN)
+
+
 def accounts_valid_on(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
     """The accounts in force on a day, each with its currency and rate of that day."""
     data = Dataset(spark, folder)

@@ -13,9 +13,11 @@ from daybook.marts.turnover import value_turnover
 from daybook.marts.valuation import daily_rates, with_rate
 from daybook.marts.views import StoredMarts
 from daybook.operators.sizes import measured
+from daybook.operators.versions import covers
 from daybook.periods import Period
 from daybook.runs import Run, step
 from daybook.schemas import (
+    ACCOUNT_HISTORY,
     ACCOUNTS,
     BALANCE_MART,
     MART_AMOUNT,
@@ -26,7 +28,7 @@ from daybook.schemas import (
     Field,
     TableSpec,
 )
-from daybook.scratch import staging_scope
+from daybook.scratch import stage, staging_scope
 
 ACCOUNT_DAY = list(TURNOVER_MART.key)
 ORIGIN = ["run_id", "mart_version"]
@@ -64,6 +66,12 @@ _LOGGED_AS = {
 }
 
 
+def row_change_log(mart: TableSpec) -> TableSpec:
+    """The table of a mart's rows that "appeared", "vanished" or "changed" because their accounts did."""
+    amounts = _amounts(*(f"{name}_{state}" for name in mart.value_columns for state in ("before", "after")))
+    return _change_log(f"{mart.name}_changes", Field("change", "string"), *amounts)
+
+
 def is_late(closed_at: datetime) -> Column:
     """Whether a posting arrived at or after the close. One without an arrival time counts as on time."""
     return F.coalesce(F.col("received_at") >= F.lit(closed_at.isoformat()).cast("timestamp_ntz"), F.lit(False))
@@ -104,6 +112,56 @@ def revalue_turnover(run: Run, period: Period, earlier_rates: DataFrame) -> dict
     return {"row_count": row_count, "restated_balances": _restate_balances(run, logged, period.first)}
 
 
+def changed_accounts(earlier: DataFrame, current: DataFrame, period: Period) -> DataFrame:
+    """The accounts whose versions within ``period`` differ in what the marts depend on: dates, type or currency."""
+    end = f"least({ACCOUNT_HISTORY.end}, DATE'{period.last}') AS last_day"
+    relevant = ["account_rk", ACCOUNT_HISTORY.start, end, "char_type", "currency_rk"]
+    old, new = (rows.where(covers(ACCOUNT_HISTORY, period)).selectExpr(*relevant) for rows in (earlier, current))
+    return old.union(new).groupBy(*old.columns).count().where("count = 1").select("account_rk").distinct()
+
+
+@step("restate_account_changes")
+@staging_scope()
+def restate_account_changes(run: Run, first: date, earlier_accounts: DataFrame) -> dict[str, int]:
+    """Bring both marts in line with the accounts as they are now, from the ``first`` day as far as they are filled.
+
+    ``earlier_accounts`` are those that the marts were filled with. Only the accounts that differ from them
+    are recomputed, and every row that this changes goes into its mart's :func:`row_change_log`.
+    """
+    warehouse, marts = run.warehouse, StoredMarts(run.warehouse)
+    days = Period(first, marts.last_complete_day(since=first) or first)
+    touched = stage(changed_accounts(earlier_accounts, warehouse.read(ACCOUNTS), days)).rows
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "account_rk", "left_semi")
+
+    sums = of_touched(daily_sums(warehouse.read(POSTINGS, days)))
+    turnover = value_turnover(sums, of_touched(warehouse.read(ACCOUNTS)), warehouse.read(RATES), days)
+    row_count = _replace_rows(run, TURNOVER_MART, of_touched(marts.read(TURNOVER_MART, days)), turnover)
+    balances = marts.new_balances(days, only=touched)
+    restated = _replace_rows(run, BALANCE_MART, of_touched(marts.read(BALANCE_MART, days)), balances)
+    return {"row_count": row_count, "restated_balances": restated}
+
+
+def _replace_rows(run: Run, mart: TableSpec, stored: DataFrame, recomputed: DataFrame) -> int:
+    """Put ``recomputed`` rows in place of these ``stored`` ones of a mart. Returns the number of differences."""
+    amounts = mart.value_columns
+
+    def in_state(rows: DataFrame, state: str) -> DataFrame:
+        return rows.selectExpr(*ACCOUNT_DAY, f"true AS {state}", *(f"{name} AS {name}_{state}" for name in amounts))
+
+    def without_vanished(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        kept = rows.join(changes.select(*ACCOUNT_DAY), ACCOUNT_DAY, "left_anti")
+        return kept.unionByName(changes.where("change != 'vanished'").select(*mart.columns))
+
+    is_equal = F.expr(" AND ".join(f"{name}_before <=> {name}_after" for name in amounts))
+    change = F.when(F.isnull("before"), "appeared").when(F.isnull("after"), "vanished").when(~is_equal, "changed")
+    paired = in_state(stored, "before").join(in_state(recomputed, "after"), ACCOUNT_DAY, "full")
+    logged = _logged(run, mart, row_change_log(mart), paired.withColumn("change", change).dropna(subset="change"))
+    new_rows = logged.selectExpr(*ACCOUNT_DAY, "change", *(f"{name}_after AS {name}" for name in amounts))
+    return run.warehouse.table(mart).merge(new_rows, without_vanished)
+
+
 def _restate_balances(run: Run, touched: DataFrame, first: date) -> int:
     """Recompute the balances of the ``touched`` accounts from the ``first`` day on, as far as the mart is filled."""
     marts = StoredMarts(run.warehouse)
@@ -123,14 +181,19 @@ def _restate_balances(run: Run, touched: DataFrame, first: date) -> int:
 
 
 def _apply(run: Run, mart: TableSpec, log: TableSpec, changes: DataFrame) -> tuple[DataFrame, int]:
-    """Log changed mart rows and then upsert them. Returns them as logged, and their number.
+    """Log changed mart rows and then upsert them. Returns them as logged, and their number."""
+    logged = _logged(run, mart, log, changes.withColumnsRenamed(_LOGGED_AS))
+    logged = logged.withColumnsRenamed({after: name for name, after in _LOGGED_AS.items()})
+    return logged, run.warehouse.table(mart).upsert(logged)
+
+
+def _logged(run: Run, mart: TableSpec, log: TableSpec, changes: DataFrame) -> DataFrame:
+    """Store the changes that a mart is about to get, and read them back.
 
     They are logged under the version that they give the mart, so an attempt that fails in between
     is replaced by the next one.
     """
-    table, entries = run.warehouse.table(mart), run.warehouse.table(log)
-    version = table.last_commit().version + 1
+    entries, version = run.warehouse.table(log), run.warehouse.table(mart).last_commit().version + 1
     origin = {"run_id": F.lit(run.run_id), "mart_version": F.lit(version)}
-    entries.replace(changes.withColumnsRenamed(_LOGGED_AS).withColumns(origin), [version], gather=False)
-    logged = entries.read([version]).withColumnsRenamed({after: name for name, after in _LOGGED_AS.items()})
-    return logged, table.upsert(logged)
+    entries.replace(changes.withColumns(origin), [version], gather=False)
+    return entries.read([version])

@@ -104,15 +104,22 @@ class StoredMarts:
 class MartViews:
     """The marts' days of ``period`` as they would be if filled from the detail ``tables``.
 
-    They are opened with the source balances of ``opening_day``, by default the eve of the period.
+    They are opened with the source balances of ``opening_day``, by default the eve of the period. A caller
+    that has the period's ``daily_sums`` at hand passes them as ``sums``, which saves reading the postings again.
     """
 
     def __init__(
-        self, tables: Tables, period: Period, rules: Rules = Rules.WRITTEN, opening_day: date | None = None
+        self,
+        tables: Tables,
+        period: Period,
+        rules: Rules = Rules.WRITTEN,
+        opening_day: date | None = None,
+        sums: DataFrame | None = None,
     ) -> None:
         self.tables = tables
         self._period = period
         self._rules = rules
+        self._sums = sums
         self._opening_day = opening_day or period.opening_day
         if self._opening_day > period.opening_day:
             raise ValueError(f"the opening day {opening_day} must lie before {period}")
@@ -184,7 +191,8 @@ class MartViews:
         if self._rules is Rules.LEGACY:
             return balance_events(runs, self.turnover)
         # The runs know each day's currency, so the sums are valued here and meet the accounts only once.
-        events = balance_events(runs, daily_sums(self.tables.read(POSTINGS, self._period)))
+        sums = daily_sums(self.tables.read(POSTINGS, self._period)) if self._sums is None else self._sums
+        events = balance_events(runs, sums)
         return with_roubles(with_rate(events, daily_rates(self.tables.read(RATES), self._period)))
 
     def _require(self, days: Period) -> None:

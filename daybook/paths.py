@@ -65,6 +65,9 @@ class StoragePath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def make_empty_file(self) -> None:
+        self._file_system.create(self._path, False).close()
+
     def read_json(self) -> Any:
         stream = self._file_system.open(self._path)
         try:

@@ -1,15 +1,43 @@
 """The daily job's results and the log reports in plain DuckDB SQL. The tests compare the Spark jobs with these."""
 
+from collections.abc import Collection
+
 from daybook.form101.crosscheck import REPORT_SQL
 from daybook.ingest.crosscheck import DETAIL_LOADS
 from daybook.marts.crosscheck import MONTH_BALANCES_SQL, MONTH_TURNOVER_SQL
+from daybook.schemas import FORM101_AMOUNTS
+
+_LOADED = {layout.table.name: statement for _, layout, statement in DETAIL_LOADS}
+_CAUSES = {
+    "load_balances": "ft_balance_f",
+    "load_postings": "ft_posting_f",
+    "load_accounts": "md_account_d",
+    "load_exchange_rates": "md_exchange_rate_d",
+    "load_ledger_accounts": "md_ledger_account_s",
+}
+
+
+def _after_loading(statement: str, tables: Collection[str] = _LOADED) -> str:
+    """``statement`` with each of these detail tables standing for its state after the load."""
+    loaded = ", ".join(f"loaded_{name} AS MATERIALIZED ({_LOADED[name]})" for name in tables)
+    renamed = ", ".join(f"{name} AS (FROM loaded_{name})" for name in tables)
+    return f"WITH {loaded} FROM (WITH {renamed} FROM ({statement}))" if tables else statement
 
 
-def _after_loading(statement: str) -> str:
-    """``statement`` with each detail table standing for its state after the load."""
-    loaded = ", ".join(f"loaded_{layout.table.name} AS MATERIALIZED ({sql})" for _, layout, sql in DETAIL_LOADS)
-    renamed = ", ".join(f"{layout.table.name} AS (FROM loaded_{layout.table.name})" for _, layout, _ in DETAIL_LOADS)
-    return f"WITH {loaded} FROM (WITH {renamed} FROM ({statement}))"
+def _report_state(step: int) -> str:
+    return f"""state_{step} AS MATERIALIZED (
+    SELECT chapter, ledger_account, characteristic, unnest({FORM101_AMOUNTS}) AS measure,
+           unnest([{", ".join(FORM101_AMOUNTS)}]) AS amount
+    FROM ({_after_loading(REPORT_SQL, list(_CAUSES.values())[:step])}))"""
+
+
+def _bridge_step(step: int, cause: str) -> str:
+    return f"""
+    SELECT {step} AS step, '{cause}' AS cause, chapter, ledger_account, characteristic, measure,
+           coalesce(b.amount, 0) AS value_before, coalesce(a.amount, 0) AS value_after,
+           (value_after - value_before)::DECIMAL(38,8) AS difference
+    FROM state_{step - 1} b FULL JOIN state_{step} a USING (chapter, ledger_account, characteristic, measure)
+    WHERE difference <> 0"""
 
 
 def _totals(name: str, amount: str = "0", rows: str | None = None) -> str:
@@ -20,6 +48,10 @@ def _totals(name: str, amount: str = "0", rows: str | None = None) -> str:
 
 REPORT_FROM_FILES_SQL = _after_loading(REPORT_SQL)
 
+REPORT_BRIDGE_SQL = f"""
+WITH {", ".join(map(_report_state, range(len(_CAUSES) + 1)))}
+{" UNION ALL ".join(_bridge_step(step, cause) for step, cause in enumerate(_CAUSES, 1))}"""
+
 CONTROL_TOTALS_SQL = _after_loading(
     " UNION ALL ".join(
         [

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.controls.statistics import control_totals
+from daybook.form101.jobs import fill_form101
+from daybook.marts.jobs import fill_marts
+from daybook.marts.turnover import Rules
 from daybook.plans import monitoring
 from daybook.plans.daily import run_daily
+from daybook.plans.month_end import close_month
 from daybook.runs import RunStopped, StepError
-from daybook.schemas import BALANCE_MART, FORM101, STEP_LOG
-from daybook.sources.dataset import MONTH, REPORT_DATE, Dataset
+from daybook.schemas import BALANCE_MART, FORM101, FORM101_FULL_COPY, STEP_LOG
+from daybook.sources.dataset import MONTH, NEXT_REPORT_DATE, REPORT_DATE, Dataset
 
 HALF_A_MONTH = 16
 
@@ -55,6 +59,15 @@ def daily_etl_strict_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def legacy_month_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the next month of a warehouse kept by the legacy rules, and return both reports as handed over."""
+    with Dataset(spark, folder).run("first_month") as run:
+        fill_marts(run, MONTH, Rules.LEGACY)
+        fill_form101(run, REPORT_DATE, Rules.LEGACY)
+    close_month(run.warehouse, NEXT_REPORT_DATE, Rules.LEGACY)
+    return run.warehouse.read(FORM101_FULL_COPY)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged run with its start, end, duration, outcome and rows handled."""
     return monitoring.run_summaries(Dataset(spark, folder).read(STEP_LOG))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.accounting import ACTIVE, PASSIVE, in_roubles, is_rouble, ledger_account, total
+from daybook.functions.accounting import ACTIVE, PASSIVE, in_roubles, is_rouble, ledger_account, or_zero, total
 from daybook.marts.valuation import daily_rates, with_currency_column, with_rate
 from daybook.operators.versions import each_day, with_run_start
 from daybook.periods import Period
@@ -119,6 +119,43 @@ def negative_spells(stretches: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def ageing(stretches: DataFrame, period: Period) -> DataFrame:
+    """Each positive closing balance of ``period``, split by the ``origin_date`` on which its money came in.
+
+    Money leaves oldest first, so the latest inflows make up the balance. What they do not cover was brought
+    forward from the eve of the period. A day's inflow is what either side adds to the balance: a negative
+    sum on the side that lowers it counts too. Amounts stay in the account's currency.
+
+    The stretches are partitioned by account already, and an account has at most one for each day.
+    """
+    account = Window.partitionBy("account_rk").orderBy(F.desc("valid_from"))
+    inflow = F.expr(f"""CASE char_type
+        WHEN '{ACTIVE}' THEN greatest(debet_amount, 0) - least(credit_amount, 0)
+        WHEN '{PASSIVE}' THEN greatest(credit_amount, 0) - least(debet_amount, 0)
+        ELSE 0 END""")
+    closing = F.first(F.when(F.col("valid_to") == period.last, F.col("balance_out"))).over(account)
+    later_inflows = or_zero(F.sum(inflow).over(account.rowsBetween(Window.unboundedPreceding, -1)))
+    origins = f"""stack(2,
+        valid_from, CAST(least(inflow, uncovered) AS {MART_AMOUNT}),
+        DATE'{period.opening_day}', CAST(if(is_earliest, greatest(uncovered - inflow, 0), 0) AS {MART_AMOUNT})
+    ) AS (origin_date, open_amount)"""
+    age = f"datediff(DATE'{period.last}', origin_date) AS age_days"
+    return (
+        stretches.select(
+            "account_rk",
+            "valid_from",
+            inflow.alias("inflow"),
+            closing.alias("closing_balance"),
+            (closing - later_inflows).alias("uncovered"),
+            F.lead("valid_from").over(account).isNull().alias("is_earliest"),
+        )
+        .where("uncovered > 0")
+        .selectExpr("account_rk", "closing_balance", origins)
+        .where("open_amount > 0")
+        .selectExpr("account_rk", "origin_date", age, "open_amount", "closing_balance")
+    )
+
+
 def compare_rules(written: DataFrame, coded: DataFrame) -> DataFrame:
     """The accounts whose closing balance in roubles differs between the written rules and the legacy system.
 

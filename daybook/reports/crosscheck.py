@@ -143,3 +143,22 @@ FROM established a JOIN {version("a.account_rk", "a.day")} v ON true
 WHERE a.account_rk NOT IN (
     SELECT account_rk FROM legs WHERE oper_date BETWEEN DATE '2017-12-31' AND DATE '2018-02-28'
 )"""
+
+AGED_BALANCES_SQL = f"""
+WITH days AS MATERIALIZED {_MONTH_BALANCES}, closing AS (
+    SELECT account_rk, balance_out AS closing_balance FROM days WHERE on_date = DATE '2018-01-31' AND balance_out > 0
+), sides AS (
+    SELECT account_rk, on_date, if(char_type = 'А', debet_amount, credit_amount) AS raising,
+           if(char_type = 'А', credit_amount, debet_amount) AS lowering
+    FROM days JOIN {turnover()} t USING (on_date, account_rk) WHERE char_type IN ('А', 'П')
+), inflows AS (
+    SELECT account_rk, on_date, if(raising > 0, raising, 0) + if(lowering < 0, abs(lowering), 0) AS inflow FROM sides
+    UNION ALL SELECT account_rk, DATE '2017-12-31', closing_balance FROM closing
+), covering AS (
+    SELECT *, (SELECT coalesce(sum(l.inflow), 0) FROM inflows l
+               WHERE l.account_rk = i.account_rk AND l.on_date > i.on_date) AS later
+    FROM inflows i
+)
+SELECT account_rk, on_date AS origin_date, (DATE '2018-01-31' - on_date)::INTEGER AS age_days,
+       least(inflow, greatest(closing_balance - later, 0))::DECIMAL(23,8) AS open_amount, closing_balance
+FROM covering JOIN closing USING (account_rk) WHERE open_amount > 0"""

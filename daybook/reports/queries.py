@@ -46,6 +46,11 @@ def negative_balance_spells(spark: SparkSession, folder: str, period: Period = M
     return balances.negative_spells(_marts(Dataset(spark, folder), period).stretches, period)
 
 
+def balance_ageing(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+    """Each positive month-end balance by the days on which its money came in, to find what has long stood unsettled."""
+    return balances.ageing(_marts(Dataset(spark, folder), period).stretches, period)
+
+
 def balance_rules_compared(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The accounts whose month-end balance changes when the written rules replace the legacy system."""
     data = Dataset(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,20 +26,31 @@ class LineSource(Protocol):
 
 
 class CsvFolder:
-    """A folder of CSV files, each named ``<table>*.csv`` after the table that it is meant for."""
+    """A folder of CSV files, each named ``<table>*<suffix>`` after the table that it is meant for.
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+    Lines end in ``line_end``, by default in any of the usual ways.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | os.PathLike, suffix: str = ".csv", line_end: str | None = None
+    ) -> None:
+        self.path = StoragePath(spark, folder)
         self._spark = spark
-        self._folder = os.fspath(folder)
+        self._suffix = suffix
+        self._line_end = line_end
 
     def __str__(self) -> str:
-        return self._folder
+        return str(self.path)
 
     def lines(self, table_name: str) -> DataFrame:
         """The lines of a table's files. Postings must have a file, since loading none would empty their table."""
+        if table_name == POSTINGS.name and self._scan(self._spark.read, table_name).isEmpty():
+            raise FileNotFoundError(f"{self} has no {table_name}*{self._suffix} with at least a header")
+        return self.any_lines(table_name)
+
+    def any_lines(self, table_name: str) -> DataFrame:
+        """The lines of a table's files, however few they are."""
         scan = self._scan(self._spark.read, table_name)
-        if table_name == POSTINGS.name and scan.isEmpty():
-            raise FileNotFoundError(f"{self._folder} has no {table_name}*.csv with at least a header")
         # Spark skips a file of zero bytes. With an empty first line, it is refused for its header.
         if empty := [file.name for file in self.files(table_name) if not file.size]:
             names = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(empty)).alias("file_name"))
@@ -47,21 +58,26 @@ class CsvFolder:
         return numbered_lines(scan)
 
     def files(self, table_name: str) -> list[FileInfo]:
-        return StoragePath(self._spark, self._folder).files(f"{table_name}*.csv")
+        return self.path.files(f"{table_name}*{self._suffix}")
 
     def stream(self, table_name: str, files_per_batch: int = 1000) -> DataFrame:
         """The lines of a table's files as they land. :func:`numbered_lines` completes each batch."""
         return self._scan(self._spark.readStream.option("maxFilesPerTrigger", files_per_batch), table_name)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, table_name: str) -> DataFrame:
-        text = reader.option("pathGlobFilter", f"{table_name}*.csv").text(self._folder)
+        text = reader.option("pathGlobFilter", f"{table_name}*{self._suffix}").text(str(self), lineSep=self._line_end)
         return text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            scanned_file_name(),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").cast("binary").alias("line"),
         )
 
 
+def scanned_file_name() -> Column:
+    """The ``file_name`` of a row of a file scan, without the escapes that Spark puts into it."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of a text scan per file. Lines that have their numbers pass through.
 

@@ -22,6 +22,13 @@ class Tables(Protocol):
         """A table, or only the days of ``period`` of one that is partitioned by day."""
 
 
+class Snapshot(dict[TableSpec, DataFrame]):
+    """Tables as they were when they were read, whatever has been written to them since."""
+
+    def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
+        return self[spec].where(period.holds(spec.partition)) if period else self[spec]
+
+
 class Warehouse:
     """Tables lie in ``<root>/<layer>/<name>``. One that was never written reads as empty."""
 

@@ -23,6 +23,7 @@ from tests.support import assert_equals_sql
 STATEMENTS = {
     plans.daily_etl_run: plans_sql.REPORT_FROM_FILES_SQL,
     plans.daily_etl_restart: plans_sql.CONTROL_TOTALS_SQL,
+    plans.legacy_month_close: form101_sql.TWO_LEGACY_REPORTS_SQL,
     plans.run_summary: plans_sql.RUN_SUMMARIES_SQL,
     plans.step_statistics: plans_sql.STEP_SUMMARIES_SQL,
     plans.restart_points: plans_sql.PENDING_STEPS_SQL,
@@ -55,6 +56,7 @@ STATEMENTS = {
     marts.balance_catch_up: marts_sql.NEXT_MONTH_BALANCES_SQL,
     marts.late_posting_restatement: marts_sql.RESTATED_BALANCES_SQL,
     marts.rate_correction_restatement: marts_sql.REVALUED_TURNOVER_SQL,
+    marts.account_change_restatement: marts_sql.CHANGED_MART_ROWS_SQL,
     marts.accounts_valid_on: marts_sql.ACCOUNT_SNAPSHOT_SQL,
     marts.fx_rate_calendar: marts_sql.RATE_CALENDAR_SQL,
     marts.posting_legs_in_roubles: marts_sql.VALUED_LEGS_SQL,
@@ -70,6 +72,7 @@ STATEMENTS = {
     form101.f101_account_detail: form101_sql.ACCOUNT_DETAIL_SQL,
     form101.f101_rollup: form101_sql.SUBTOTALS_SQL,
     form101.f101_period_change: form101_sql.PERIOD_CHANGE_SQL,
+    form101.f101_restatement_bridge: plans_sql.REPORT_BRIDGE_SQL,
     form101.f101_rules_compared: form101_sql.RULE_DIFFERENCES_SQL,
     form101.ledger_of_account: form101_sql.CHART_MAPPING_SQL,
     controls.load_stats: controls_sql.TABLE_PROFILES_SQL,
@@ -91,6 +94,7 @@ STATEMENTS = {
     reports.fx_revaluation: reports_sql.REVALUATION_SQL,
     reports.average_daily_balance: reports_sql.AVERAGE_BALANCES_SQL,
     reports.negative_balance_spells: reports_sql.NEGATIVE_SPELLS_SQL,
+    reports.balance_ageing: reports_sql.AGED_BALANCES_SQL,
     reports.balance_rules_compared: reports_sql.BALANCE_RULES_SQL,
     reports.turnover_by_period: reports_sql.MONTHLY_TURNOVER_SQL,
     reports.turnover_rules_compared: reports_sql.TURNOVER_RULES_SQL,
