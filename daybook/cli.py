@@ -7,17 +7,21 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
 
+from daybook.form101.bridge import load_and_explain
 from daybook.form101.jobs import export_form101, fill_form101
-from daybook.ingest.layouts import FORM101_FILES, FORM101_FULL_FILES
+from daybook.ingest.intake import read_register, take_in
+from daybook.ingest.layouts import ACCOUNT_FILES, FORM101_FILES, FORM101_FULL_FILES
 from daybook.ingest.loads import load_detail_tables, load_files, logged_load_figures
 from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, open_balances
+from daybook.marts.restatement import restate_account_changes
 from daybook.marts.turnover import Rules
 from daybook.paths import StoragePath
 from daybook.periods import Period
 from daybook.plans.daily import run_daily
 from daybook.plans.monitoring import run_summaries
+from daybook.plans.month_end import close_month
 from daybook.runs import Run, logged_run
-from daybook.schemas import STEP_LOG
+from daybook.schemas import ACCOUNTS, STEP_LOG
 from daybook.session import start_session
 from daybook.sources.lines import CsvFolder
 from daybook.sources.warehouse import Warehouse
@@ -27,6 +31,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the tables and logs"},
     "--source": {"required": True, "help": "folder of the delivered CSV files"},
     "--strict": {"action": "store_true", "help": "fail on a refused file instead of skipping it"},
+    "--rehash": {"action": "store_true", "help": "also compare the content of files whose size and time are known"},
+    "--all-accounts": {"action": "store_true", "help": "recompute every account, as after a restatement that failed"},
     "--rules": {"type": Rules, "default": Rules.WRITTEN, "metavar": "written|legacy", "help": "default: written"},
     "--report-date": {**_DAY, "required": True, "help": "the month before this day's is reported"},
     "--opening-day": {**_DAY, "help": "day of the opening balances; default: the eve of the reported month"},
@@ -68,6 +74,12 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
     logged_load_figures(warehouse, run.run_id).show(truncate=False)
 
 
+def _intake(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the tables whose files in a landing folder are new or have changed, and register those files."""
+    run_id = take_in(CsvFolder(warehouse.spark, options.source), warehouse, options.strict, options.rehash)
+    read_register(warehouse).where(f"run_id = {run_id}").groupBy("table_name", "accepted").count().show(truncate=False)
+
+
 def _open(warehouse: Warehouse, options: Namespace) -> None:
     """Open the balance mart with the source system's balances of a day."""
     with _logged(warehouse, options) as run:
@@ -92,12 +104,33 @@ def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
         catch_up(run, options.day, options.rules)
 
 
+def _restate_accounts(warehouse: Warehouse, options: Namespace) -> None:
+    """Load delivered account versions, and restate both marts from a day on."""
+    with _logged(warehouse, options) as run:
+        earlier_accounts = None if options.all_accounts else warehouse.read(ACCOUNTS)
+        load_files(run, CsvFolder(warehouse.spark, options.source), ACCOUNT_FILES, options.strict)
+        restate_account_changes(run, options.day, earlier_accounts)
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Replace a month in the form 101 table."""
     with _logged(warehouse, options) as run:
         fill_form101(run, options.report_date, options.rules)
 
 
+def _close(warehouse: Warehouse, options: Namespace) -> None:
+    """Catch both marts up to a month's end, report it, and export and verify all reports."""
+    close_month(warehouse, options.report_date, options.rules)
+
+
+def _bridge(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the delivered files, and store how each load changes a month's form 101."""
+    source = CsvFolder(warehouse.spark, options.source)
+    with _logged(warehouse, options) as run:
+        bridge = load_and_explain(run, source, options.report_date, options.opening_day)
+    bridge.groupBy("step", "cause").count().orderBy("step").show(truncate=False)
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the form 101 table as one CSV file."""
     with _logged(warehouse, options) as run:
@@ -124,11 +157,15 @@ def _runs(warehouse: Warehouse, options: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] = {
     "daily": (_daily, ["--source", "--report-date", "--opening-day", "--rules", "--strict", "--start-over"]),
     "load": (_load, ["--source", "--strict"]),
+    "intake": (_intake, ["--source", "--strict", "--rehash"]),
     "open": (_open, ["--day"]),
     "turnover": (_turnover, ["--day", "--through", "--rules"]),
     "balances": (_balances, ["--day", "--through"]),
     "catch-up": (_catch_up, ["--day", "--rules"]),
+    "restate-accounts": (_restate_accounts, ["--source", "--day", "--strict", "--all-accounts"]),
     "report": (_report, ["--report-date", "--rules"]),
+    "close": (_close, ["--report-date", "--rules"]),
+    "bridge": (_bridge, ["--source", "--report-date", "--opening-day"]),
     "export": (_export, ["--file"]),
     "import": (_import, ["--source", "--strict", "--short-key"]),
     "runs": (_runs, ["--last"]),

@@ -122,18 +122,20 @@ def changed_accounts(earlier: DataFrame, current: DataFrame, period: Period) ->
 
 @step("restate_account_changes")
 @staging_scope()
-def restate_account_changes(run: Run, first: date, earlier_accounts: DataFrame) -> dict[str, int]:
+def restate_account_changes(run: Run, first: date, earlier_accounts: DataFrame | None = None) -> dict[str, int]:
     """Bring both marts in line with the accounts as they are now, from the ``first`` day as far as they are filled.
 
     ``earlier_accounts`` are those that the marts were filled with. Only the accounts that differ from them
-    are recomputed, and every row that this changes goes into its mart's :func:`row_change_log`.
+    are recomputed; without them, all are. Every row that changes goes into its mart's :func:`row_change_log`.
     """
     warehouse, marts = run.warehouse, StoredMarts(run.warehouse)
     days = Period(first, marts.last_complete_day(since=first) or first)
-    touched = stage(changed_accounts(earlier_accounts, warehouse.read(ACCOUNTS), days)).rows
+    touched = None
+    if earlier_accounts is not None:
+        touched = stage(changed_accounts(earlier_accounts, warehouse.read(ACCOUNTS), days)).rows
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "account_rk", "left_semi")
+        return rows if touched is None else rows.join(touched, "account_rk", "left_semi")
 
     sums = of_touched(daily_sums(warehouse.read(POSTINGS, days)))
     turnover = value_turnover(sums, of_touched(warehouse.read(ACCOUNTS)), warehouse.read(RATES), days)

@@ -34,12 +34,15 @@ def with_digests(folder: StoragePath, files: Sequence[FileInfo], whole_file_byte
     def pattern(file: FileInfo) -> str:
         return str(folder / re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.name))
 
-    small = [pattern(file) for file in files if 0 < file.size <= whole_file_bytes]
+    # A file of nothing but a byte-order mark has no line to stream, and Spark skips one of no bytes altogether.
+    limit, of_no_bytes = max(whole_file_bytes, len(BOM_UTF8)), F.when(F.col("size_bytes") == 0, sha256().hexdigest())
+    small = [pattern(file) for file in files if 0 < file.size <= limit]
     contents = folder.spark.read.format("binaryFile").load(small)
     digests = contents.select(scanned_file_name(), F.sha2("content", 256).alias("sha256"))
-    if large := [pattern(file) for file in files if file.size > whole_file_bytes]:
+    if large := [pattern(file) for file in files if file.size > limit]:
         digests = digests.union(_streamed_digests(folder.spark.read.text(large, lineSep="\n")))
-    return listing(folder, files).join(digests, "file_name", "left").fillna(sha256().hexdigest(), subset="sha256")
+    hashed = listing(folder, files).join(digests, "file_name", "left")
+    return hashed.withColumn("sha256", F.coalesce("sha256", of_no_bytes))
 
 
 def _streamed_digests(text: DataFrame) -> DataFrame:
