@@ -59,13 +59,7 @@ def shard_documents(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    text = whole_text().cast("binary")
-    described = docs.select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + 16).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.unhex(F.md5(text)).alias("digest"),
-    )
+    described = docs.select(*_description(), F.unhex(F.md5(whole_text().cast("binary"))).alias("digest"))
     with stage(described, total=_total_size()) as staged:
         rows, total = staged.rows.drop("digest"), staged.figures["total"]
         with stage(_both_ways(_equal_text_links(staged.rows) if links is None else links)) as edges:
@@ -78,6 +72,36 @@ def shard_documents(
     return slotted.select(*rows.columns, "shard", (F.col("place") - 1).alias("slot"))
 
 
+def write_shards(docs: DataFrame, manifest: DataFrame, folder: str, slots_per_task: int = 100_000) -> None:
+    """Write ``slot``, ``doc_id`` and ``text`` as Parquet under ``folder/shard=<number>``; ``folder`` must be new.
+
+    ``manifest`` is the result of :func:`shard_documents`, and each of its rows gives one row, repeated ones too.
+    A null text is written as an empty one, and a shard without rows gets no folder. The job fails if a text is
+    no longer as the manifest describes it, or if id, size and checksum do not tell it from another text.
+
+    A shard is written by many tasks, in runs of ``slots_per_task`` slots. Each file is sorted by slot.
+    """
+    texts = docs.groupBy(F.struct(*_description()).alias("entry")).agg(
+        F.first(whole_text()).alias("text"),
+        (F.min(F.xxhash64(whole_text())) == F.max(F.xxhash64(whole_text()))).alias("is_certain"),
+    )
+    error = F.raise_error(F.concat_ws(" ", F.lit("no single text fits the manifest for document"), "entry.doc_id"))
+    (
+        manifest.select(F.struct("doc_id", "size", "text_crc32").alias("entry"), "shard", "slot")
+        .join(texts.hint("merge"), "entry", "left")
+        .select("shard", "slot", "entry.doc_id", F.when(F.col("is_certain"), texts.text).otherwise(error).alias("text"))
+        .repartition("shard", F.floor(F.col("slot") / slots_per_task))
+        .sortWithinPartitions("shard", "slot")
+        .write.parquet(folder, partitionBy="shard")
+    )
+
+
+def _description() -> list[Column]:
+    """What a manifest says of a document beside its place."""
+    text = whole_text().cast("binary")
+    return [F.col("doc_id"), (F.octet_length(text).cast("long") + 16).alias("size"), F.crc32(text).alias("text_crc32")]
+
+
 def _total_size() -> Column:
     return F.coalesce(F.sum("size"), F.lit(0))
 
