@@ -1,20 +1,23 @@
-"""Segmenting words into the pieces of a SentencePiece BPE model, as a path through a lattice.
+"""Segmenting words into the pieces of a SentencePiece model, as a path through a lattice.
 
-Every occurrence of a piece is an edge from its start to its end. The scores of a BPE model rank merges and
-do not add up, so the path with the best sum is not the model's segmentation. The right path is the only one
-in which each two neighbouring pieces, encoded by themselves, stay those two pieces. Relaxing an edge is
-therefore the test whether it may follow the piece by which its start was reached.
+Every occurrence of a piece is an edge from its start to its end. The edges are sorted by position and relaxed.
+For a unigram model, that keeps the path with the best sum of scores.
+
+The scores of a BPE model rank merges and do not add up. Its path is the only one in which each two
+neighbouring pieces, encoded by themselves, stay those two pieces. Relaxing an edge is therefore the test
+whether it may follow the piece by which its start was reached.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from daybook.llm.ragged import Ragged, offsets_of, ranges, stable_order
+from daybook.llm.ragged import Ragged, offsets_of, ranges, run_starts, stable_order
 from daybook.llm.suffix_arrays import Patterns
 
 # Ends each word in the indexed text. UTF-8 never uses this byte, so no piece spans it.
@@ -24,6 +27,8 @@ _UNREACHED = -1
 _FEW_EDGES = 64
 _REMEMBERED_PAIRS = 500_000
 
+_EdgeRanges = Iterable[tuple[int, int]]
+
 
 class Neighbours(dict):
     """Whether a piece may follow another, by ``first * len(pieces) + second``. Worked out on first use."""
@@ -73,9 +78,13 @@ class Neighbours(dict):
 
 
 class PieceLattice:
-    """``scores`` and ``ids`` list the ordinary pieces in one order; ``byte_ids`` has the fallback for each byte."""
+    """``scores`` and ``ids`` list the ordinary pieces in one order; ``byte_ids`` has the fallback for each byte.
+
+    The scores are log-probabilities if the model is ``unigram``, and else the ranks of merges.
+    """
 
-    def __init__(self, scores: dict[str, float], ids: list[int], byte_ids: list[int]) -> None:
+    def __init__(self, scores: dict[str, float], ids: list[int], byte_ids: list[int], unigram: bool = False) -> None:
+        self._log_probabilities = np.array(list(scores.values())) if unigram else None
         self._patterns = Patterns([piece.encode() for piece in scores])
         self._neighbours = Neighbours(scores)
         self._ids, self._byte_ids = np.array(ids, np.int32), np.array(byte_ids, np.int32)
@@ -109,9 +118,30 @@ class PieceLattice:
         ends = starts + self._patterns.sizes[pieces]
         order = stable_order(place_in_word[ends])
         starts, ends, pieces = starts[order], ends[order], pieces[order]
-        reached_by, count, allowed = np.full(len(place_in_word), _UNREACHED), len(self._ids), self._neighbours
-        # All words advance together, one place at a time. Far into a long word, too few edges are left for arrays.
-        for low, high in pairwise(offsets_of(np.bincount(place_in_word[ends])).tolist()):
+        # All words advance together, one place at a time.
+        places = pairwise(offsets_of(np.bincount(place_in_word[ends])).tolist())
+        relax = self._by_merges if self._log_probabilities is None else self._by_best_sum
+        return relax(starts, ends, pieces, places, np.full(len(place_in_word), _UNREACHED))
+
+    def _by_best_sum(
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, places: _EdgeRanges, reached_by: np.ndarray
+    ) -> np.ndarray:
+        """Viterbi's relaxation. Of paths with equal sums, the one with the longest last piece wins."""
+        best = np.zeros(len(reached_by))
+        for low, high in places:
+            if low < high:
+                sums = best[starts[low:high]] + self._log_probabilities[pieces[low:high]]
+                order = np.lexsort([starts[low:high], -sums, ends[low:high]])
+                won = order[run_starts(ends[low + order])]
+                best[ends[low + won]], reached_by[ends[low + won]] = sums[won], pieces[low + won]
+        return reached_by
+
+    def _by_merges(
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, places: _EdgeRanges, reached_by: np.ndarray
+    ) -> np.ndarray:
+        count, allowed = len(self._ids), self._neighbours
+        for low, high in places:
+            # Far into a long word, too few edges are left for arrays.
             if high - low < _FEW_EDGES:
                 for edge in range(low, high):
                     if allowed[reached_by.item(starts.item(edge)) * count + pieces.item(edge)]:

@@ -67,7 +67,9 @@ def _as_text(data: pa.BinaryArray) -> pa.Array:
 def load_model(path: str | Path) -> tuple[Encoder, Decoder]:
     """Read a model file, which executors need not see.
 
-    It must be BPE with byte fallback and without normalisation or user-defined pieces.
+    It must be BPE or unigram, with byte fallback and without normalisation or user-defined pieces.
+    Unigram scores are summed word by word in double precision. The library sums them over the whole text in
+    single precision, so it may choose otherwise between two segmentations that are all but equally likely.
     """
     model, kinds = ModelProto.FromString(Path(path).read_bytes()), ModelProto.SentencePiece
     training, normalizing = model.trainer_spec, model.normalizer_spec
@@ -75,14 +77,15 @@ def load_model(path: str | Path) -> tuple[Encoder, Decoder]:
     ordinary = [number for number, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL]
     scores = {texts[number]: model.pieces[number].score for number in ordinary}
     if (
-        (training.model_type, training.byte_fallback, normalizing.escape_whitespaces) != (TrainerSpec.BPE, True, True)
+        training.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
+        or not (training.byte_fallback and normalizing.escape_whitespaces)
         or normalizing.precompiled_charsmap
         or normalizing.remove_extra_whitespaces
         or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
         or training.treat_whitespace_as_suffix
         or not set("".join(scores)) <= scores.keys()
     ):
-        raise ValueError(f"{path} is not a plain BPE model with byte fallback and without normalisation")
+        raise ValueError(f"{path} is not a plain BPE or unigram model with byte fallback and without normalisation")
 
     prefix = " " if normalizing.add_dummy_prefix else ""
     surfaces = [training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"" for piece in model.pieces]
@@ -92,7 +95,8 @@ def load_model(path: str | Path) -> tuple[Encoder, Decoder]:
     openings = surfaces.copy()
     for number in ordinary:
         surfaces[number], openings[number] = texts[number].encode(), texts[number].removeprefix(prefix).encode()
-    return Encoder(PieceLattice(scores, ordinary, byte_ids), prefix), Decoder(surfaces, openings)
+    lattice = PieceLattice(scores, ordinary, byte_ids, unigram=training.model_type == TrainerSpec.UNIGRAM)
+    return Encoder(lattice, prefix), Decoder(surfaces, openings)
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:

@@ -68,8 +68,22 @@ def test_models_that_would_give_other_tokens_are_refused(tmp_path, word_tokenize
     with pytest.raises(ValueError, match="splits between words"):
         BytePairCounter(tmp_path / "unsplit.json")
 
-    unigram = ModelProto.FromString(piece_model.read_bytes())
-    unigram.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    (tmp_path / "unigram.model").write_bytes(unigram.SerializeToString())
-    with pytest.raises(ValueError, match="not a plain BPE model"):
-        load_model(tmp_path / "unigram.model")
+    by_words = ModelProto.FromString(piece_model.read_bytes())
+    by_words.trainer_spec.model_type = TrainerSpec.WORD
+    (tmp_path / "words.model").write_bytes(by_words.SerializeToString())
+    with pytest.raises(ValueError, match="not a plain BPE or unigram model"):
+        load_model(tmp_path / "words.model")
+
+
+def test_a_unigram_model_takes_the_best_sum_like_the_library(tmp_path, piece_model):
+    # The scores are made up for the test. As whole numbers they add up exactly, and often tie.
+    random, model, path = Random(4), ModelProto.FromString(piece_model.read_bytes()), tmp_path / "unigram.model"
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for piece in model.pieces:
+        piece.score = -random.randint(1, 6)
+    path.write_bytes(model.SerializeToString())
+
+    encode, decode = load_model(path)
+    ids = encode(pa.array(PLAIN))
+    assert ids.to_pylist() == SentencePieceProcessor(str(path)).encode(PLAIN)
+    assert decode(ids).to_pylist() == PLAIN
