@@ -8,8 +8,9 @@ from __future__ import annotations
 import ipaddress
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import chain
 
 from daybook.llm.pii_rules import KINDS, Span, digits_of, iban_remainder, passes_luhn
 
@@ -32,8 +33,11 @@ _IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}={0,2}")
 _ASSIGNED = re.compile(r"(?:[:=] ?(?![Bb]earer )|[Bb]earer )[\"']?([^\s\"',;]{6,})")
 _ASSIGNS_SECRET = re.compile(rf"(?:{_SECRET_NAMES})[\"']? ?[:=] ?[\"']?$|bearer $")
-_MOST_GROUPS = 6
-_TABLE_GROUPS = 24
+
+# How many digits a number of each kind has.
+_DIGITS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
+_SHORTEST = min(counts[0] for counts in _DIGITS.values())
+_LONGEST = max(counts[-1] for counts in _DIGITS.values())
 
 # Words that announce each kind, and words that announce something harmless.
 CUES = {
@@ -67,7 +71,12 @@ _DATE = re.compile(r"\b(?:19|20)\d\d[./-](?:[01]\d[./-]|(?:19|20)\d\d\b)|\b[0-3]
 
 def candidates(text: str) -> list[Span]:
     """The distinct proposals of all generators. Their number is linear in the length of the text."""
-    return sorted({*_addresses(text), *_digit_groups(text), *_codes(text)})
+    return sorted(set(each_candidate(text)))
+
+
+def each_candidate(text: str) -> Iterator[Span]:
+    """The same proposals one at a time, since a table of numbers has several for each cell. Some may repeat."""
+    return chain(_addresses(text), _digit_groups(text), _codes(text))
 
 
 def _addresses(text: str) -> Iterator[Span]:
@@ -80,33 +89,26 @@ def _addresses(text: str) -> Iterator[Span]:
 
 
 def _digit_groups(text: str) -> Iterator[Span]:
-    """Every few neighbouring groups of digits, since one number may directly follow another."""
+    """Every series of neighbouring groups with as many digits as a kind has, since one number may follow another."""
     for run in _NUMBER_RUN.finditer(text):
-        groups = [group.span() for group in _NUMBER.finditer(text, *run.span())] if len(run[0]) >= 7 else []
-        for first in range(len(groups)):
-            spans = _by_digit_count(text, groups[first : first + _MOST_GROUPS])
-            within_table = first > 0 and len(groups) >= _TABLE_GROUPS
-            yield from (span for span in spans if not within_table or _stands_out(text, span))
-
-
-def _by_digit_count(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
-    start, digits = groups[0][0], 0
-    for group_start, end in groups:
-        digits += end - group_start
-        if 7 <= digits <= 15:
-            yield Span("phone", start - (text[start - 1 : start] in ("+", "(")), end)
-        if 13 <= digits <= 19:
-            yield Span("card", start, end)
-        if digits == 9:
-            yield Span("ssn", start, end)
-
-
-def _stands_out(text: str, span: Span) -> bool:
-    """In a table of numbers any few cells have the right length, so a span needs some further sign."""
-    value = text[span.start : span.end]
-    if span.kind == "card":
-        return value[:4].isdigit() and passes_luhn(digits_of(value))
-    return value[0] in "+(" or " " not in value
+        if run.end() - run.start() >= _SHORTEST:
+            # A group has at least one digit, so no number reaches further back than this.
+            latest = deque(maxlen=_LONGEST)
+            for group in _NUMBER.finditer(text, *run.span()):
+                latest.appendleft(group.span())
+                yield from _by_digit_count(text, latest)
+
+
+def _by_digit_count(text: str, groups: deque[tuple[int, int]]) -> Iterator[Span]:
+    """The numbers that end with the first of ``groups``, which go backwards through the text."""
+    end, digits = groups[0][1], 0
+    for start, group_end in groups:
+        digits += group_end - start
+        if digits > _LONGEST:
+            return
+        for kind, counts in _DIGITS.items():
+            if digits in counts:
+                yield Span(kind, start - (kind == "phone" and text[start - 1 : start] in ("+", "(")), end)
 
 
 def _codes(text: str) -> Iterator[Span]:

@@ -37,14 +37,19 @@ _EVIDENT = {
     "secret": ("AKIA" + "^" * 16, "ASIA" + "^" * 16) * 3 + tuple(prefix + "*" * 32 for prefix in KEY_PREFIXES[2:]),
 }
 _AMBIGUOUS = {
-    "phone": ("%#########", "0%# #######", "0%##/######", "%## ### ###", "%##-####"),
-    "ssn": ("1##%#%###", "5## %# %###"),
+    "card": ("4#" + " ##" * 7, "51" + "-##" * 7, "4" + " #" * 15),
+    "phone": (
+        *("%#########", "0%# #######", "0%##/######", "%## ### ###", "%##-####"),
+        *("00 %# % ## ## ## ##", "0 %## ## ## ## ## #", "%" + " #" * 9),
+    ),
+    "ssn": ("1##%#%###", "5## %# %###", "2 # # % # % # # #"),
     "secret": (*(sign * size for sign in "~*" for size in (8, 12, 18, 24, 32, 40, 64)), "??????##", "^?????#!"),
 }
 _SECRET_SETTINGS = ("password={}", "Password: {}", "pwd={};", 'token = "{}"', '"api_key": "{}"', "Bearer {}")
 _HARMLESS = (
     *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "20##-0%-1# 1#:3#:0#", "1#:4#:5#", "%.#.##.####"),
     *("% ### ###", "%#.###.###", "%####.##", "-%#.######", "## ## ### ## ####", "#### #### ###", "19## 19## 20## 20##"),
+    *("%#.0% %#.## %#.## %#.##", "#.0% %#.0% ##.## ##.## #.##"),
     *("978-#-###-#####-#", "#####-####", "%##-#######-#######", *("#" * size for size in (7, 8, 9, 10, 13, 16, 18))),
     *("~" * 32, "~" * 40, "~" * 64, "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "^^##" + "#" * 16, "~~:~~:~~:~~:~~:~~"),
     *("https://?????.com/20##/?????-???-??????", "????_??????_v#_????????", "?????=???????", "????: ????????"),
