@@ -8,14 +8,14 @@ habits of an account with few debits lean on those of the whole bank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounting import DEFAULT_RATE, exact_roubles
 from daybook.marts.valuation import valued_postings
-from daybook.operators.joins import join_skewed
+from daybook.operators.joins import by_size, join_skewed, lookup
 from daybook.operators.running import running_totals
-from daybook.operators.sizes import measured
+from daybook.operators.sizes import is_small, measured
 from daybook.operators.skew import BusyKeys
 from daybook.schemas import MART_TOTAL, POSTINGS
 from daybook.scratch import stage
@@ -29,7 +29,10 @@ AMOUNT_TAIL = 8
 OFFICE_HOURS = (7, 19)
 LATE_AFTER_DAYS = 3
 
-_ACCOUNT, _PARTNER = "debet_account_rk", "credit_account_rk"
+# A surprise of 1 is this many points. Beyond four places, the order of Spark's additions would show.
+_POINTS = 10_000
+
+_ACCOUNT, _PARTNER, _RATE = "debet_account_rk", "credit_account_rk", "debet_rate"
 
 
 def _timing_traits() -> dict[str, Column]:
@@ -43,51 +46,88 @@ def _timing_traits() -> dict[str, Column]:
 
 
 def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every posting with its three surprises, their sum as ``score``, its ``rank`` and its ``main_reason``."""
-    traits = _timing_traits()
-    roubles = exact_roubles("debet_amount", f"coalesce(debet_rate, {DEFAULT_RATE})").cast(MART_TOTAL)
-    described = stage(
-        valued_postings(postings, accounts, rates, ["debet"])
-        .select(*POSTINGS.columns, roubles.alias("amount_rub"))
-        .withColumns({"size": F.log1p(F.abs("amount_rub").cast("double"))} | traits),
-        mean=F.avg("size"),
-        variance=F.var_pop("size"),
-        **{name: F.avg(F.col(name).cast("int")) for name in traits},
+    """Every posting with its three surprises, their sum as ``score``, its ``rank`` and its ``main_reason``.
+
+    A posting is stored and shuffled with nothing but its rate and, once known, its surprises as whole
+    numbers. Whatever follows from those is worked out where it is needed.
+    """
+    traits, size = _timing_traits(), _size()
+    valued = stage(
+        valued_postings(postings, accounts, rates, ["debet"]).select(*POSTINGS.columns, _RATE),
+        mean=F.avg(size),
+        variance=F.var_pop(size),
+        **{name: F.avg(trait.cast("int")) for name, trait in traits.items()},
     )
-    debits, bank = described.rows, {name: value or 0.0 for name, value in described.figures.items()}
-
-    habits = debits.groupBy(_ACCOUNT).agg(
-        F.count("*").alias("debits"),
-        F.count("size").alias("sizes"),
-        F.sum("size").alias("size_sum"),
-        F.sum(F.col("size") ** 2).alias("size_squares"),
-        *(F.count_if(name).alias(f"debits_{name}") for name in traits),
+    debits, bank = valued.rows, {name: value or 0.0 for name, value in valued.figures.items()}
+    description = {"size": size} | traits
+
+    habits = (
+        debits.withColumns(description)
+        .groupBy(_ACCOUNT)
+        .agg(
+            F.count("*").alias("debits"),
+            F.count("size").alias("sizes"),
+            F.sum("size").alias("size_sum"),
+            F.sum(F.col("size") ** 2).alias("size_squares"),
+            *(F.count_if(name).alias(f"debits_{name}") for name in traits),
+        )
     )
-    # A busy account has countless partners, so it is the busy pairs that this join has to split.
-    paired, pair = debits.withColumn("pair", F.hash(_ACCOUNT, _PARTNER)), ["pair", _ACCOUNT, _PARTNER]
-    partners = paired.groupBy(*pair).agg(F.count("*").alias("debits_to_partner")).where("debits_to_partner > 1")
-    judged, habits = join_skewed(paired, partners, pair, "left"), measured(habits)
-    judged = join_skewed(judged, habits, [_ACCOUNT], busy=BusyKeys(habits, _ACCOUNT, counted="debits"))
+    judged = _with_habits(debits, measured(habits)).withColumns(description)
 
     surprises = {
         "amount": _amount_surprise(bank["mean"], bank["variance"]),
-        "partner": F.log(F.col("debits") / F.coalesce("debits_to_partner", F.lit(1))),
+        "partner": F.log(F.col("debits") / F.greatest("debits_to_partner", F.lit(1))),
         "timing": sum(_trait_surprise(name, bank[name]) for name in traits),
     }
-    scored = judged.select(
+    scored = judged.select(*debits.columns, *(_points(value).alias(respect) for respect, value in surprises.items()))
+    points = sum(map(F.col, surprises))
+    greatest = F.greatest(*(F.expr(f"({respect} AS points, '{respect}' AS respect)") for respect in surprises))
+    return running_totals(scored, [], [points.desc(), *POSTINGS.columns]).select(
+        F.col("place").alias("rank"),
         *POSTINGS.columns,
-        "amount_rub",
-        *(_settled(surprise).alias(f"{respect}_surprise") for respect, surprise in surprises.items()),
-    ).withColumn("score", _settled(sum(F.col(f"{respect}_surprise") for respect in surprises)))
-    named = (F.expr(f"({respect}_surprise AS surprise, '{respect}' AS respect)") for respect in surprises)
-    greatest = F.greatest(*named)
-    ranked = running_totals(scored, [], [F.desc("score"), *POSTINGS.columns])
-    return ranked.select(F.col("place").alias("rank"), *scored.columns, greatest["respect"].alias("main_reason"))
-
-
-def _settled(value: Column) -> Column:
-    """``value`` to four places, beyond which the order of Spark's additions would show."""
-    return F.rint(value * 10_000) / 10_000
+        _roubles().alias("amount_rub"),
+        *((F.col(respect) / _POINTS).alias(f"{respect}_surprise") for respect in surprises),
+        (points / _POINTS).alias("score"),
+        greatest["respect"].alias("main_reason"),
+    )
+
+
+def _with_habits(debits: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add the account's ``habits`` and the ``debits_to_partner``, which may be 0 or null for a pair's only debit.
+
+    Each debit is shuffled once: by account if all the account's debits fit into a task, and else by pair.
+    """
+    busy = BusyKeys(habits, _ACCOUNT, counted="debits")
+    if is_small(debits) or not busy.keys:
+        return _by_account(debits, habits)
+    return _by_account(debits.where(~busy.is_busy), habits).unionByName(
+        _by_pair(debits.where(busy.is_busy), habits.where(busy.is_busy))
+    )
+
+
+def _by_account(debits: DataFrame, habits: DataFrame) -> DataFrame:
+    """The window and the join share one shuffle and one sort."""
+    to_partner = F.count(_PARTNER).over(Window.partitionBy(_ACCOUNT, _PARTNER))
+    return debits.repartition(_ACCOUNT).withColumn("debits_to_partner", to_partner).join(by_size(habits), _ACCOUNT)
+
+
+def _by_pair(debits: DataFrame, habits: DataFrame) -> DataFrame:
+    """Busy accounts are few but have countless partners, so it is the busy pairs that the join has to split."""
+    paired, pair = debits.withColumn("pair", F.hash(_ACCOUNT, _PARTNER)), ["pair", _ACCOUNT, _PARTNER]
+    partners = paired.groupBy(*pair).agg(F.count("*").alias("debits_to_partner")).where("debits_to_partner > 1")
+    return join_skewed(paired, partners, pair, "left").drop("pair").join(lookup(habits), _ACCOUNT)
+
+
+def _roubles() -> Column:
+    return exact_roubles("debet_amount", f"coalesce({_RATE}, {DEFAULT_RATE})").cast(MART_TOTAL)
+
+
+def _size() -> Column:
+    return F.log1p(F.abs(_roubles()).cast("double"))
+
+
+def _points(surprise: Column) -> Column:
+    return F.rint(surprise * _POINTS).cast("int")
 
 
 def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:

@@ -1,5 +1,7 @@
 """Estimates within their error bounds, and learned models against baselines on data that they have not seen."""
 
+import math
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from random import Random
@@ -16,6 +18,7 @@ from daybook.analytics.segments import USAGE, usage_segments
 from daybook.functions.accounting import ACTIVE, PASSIVE
 from daybook.marts.crosscheck import LEGS, turnover, version
 from daybook.marts.turnover import daily_turnover
+from daybook.operators.running import running_totals
 from daybook.periods import Period
 from daybook.schemas import ACCOUNTS, POSTINGS, RATES
 from daybook.sources.dataset import NEXT_MONTH, Dataset
@@ -181,3 +184,45 @@ def test_planted_anomalies_rank_first_for_the_right_reasons(either_spark):
 
     assert [row["rank"] for row in rows] == list(range(1, 604))
     assert {row.debet_account_rk: row.main_reason for row in rows[:3]} == {1: "amount", 2: "partner", 3: "timing"}
+
+
+def debits_with_busy_account(share: float) -> list[tuple]:
+    """Account 0 has this share of the debits, half of them to one partner. Some rows repeat or lack values."""
+    random, rows = Random(3), []
+    for _ in range(2000):
+        account = 0 if random.random() < share else random.randint(1, 200)
+        partner = random.choice((500, 500, 500, None, random.randint(1, 5), random.randint(1, 400)))
+        amount = random.choice((None, 0, -5, *random.sample(range(10**6), 7)))
+        received = random.choice((None, datetime(2018, 1, 15, random.randrange(24))))
+        rows.append((jan(random.randint(10, 16)), partner, account, amount, amount, received))
+    return rows + rows[:50]
+
+
+@pytest.mark.parametrize(("share", "branches"), [(0, 1), (0.4, 2)], ids=["even", "busy account"])
+def test_scoring_shuffles_a_valued_posting_once_and_bare(shuffling_spark, monkeypatch, capsys, share, branches):
+    def explained(rows, *arguments):
+        rows.explain("formatted")
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr("daybook.analytics.anomalies.running_totals", explained)
+    postings = table(shuffling_spark, POSTINGS, *debits_with_busy_account(share))
+    anomaly_scores(postings, table(shuffling_spark, ACCOUNTS), table(shuffling_spark, RATES))
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    scans, shuffles = (re.findall(rf"{step} ?\n.*: \[(.*credit_amount.*)\]", plan) for step in ("parquet", "Exchange"))
+
+    assert len(scans) == len(shuffles) == branches
+    assert set(", ".join(shuffles).split(", ")) <= {*POSTINGS.columns, "debet_rate", "pair", "_lane"}
+
+
+def test_splitting_a_busy_account_changes_no_score_or_rank(spark, shuffling_spark):
+    debits = debits_with_busy_account(0.4)
+    whole, split = (
+        anomaly_scores(table(session, POSTINGS, *debits), table(session, ACCOUNTS), table(session, RATES)).collect()
+        for session in (spark, shuffling_spark)
+    )
+    assert bag(whole) == bag(split)
+    assert bag([row[1:7] for row in split]) == bag(debits)
+
+    by_account, by_pair = Counter(row[2] for row in debits), Counter(row[1:3] for row in debits if row[1] is not None)
+    expected = [math.log(by_account[row.debet_account_rk] / by_pair.get(row[2:4], 1)) for row in split]
+    assert [row.partner_surprise for row in split] == [round(surprise, 4) for surprise in expected]
