@@ -29,7 +29,8 @@ _REVERSED_MAILBOX = re.compile(r" ?[\w.%+-]+")
 _NUMBER = re.compile(r"[0-9]+")
 _NUMBER_RUN = re.compile(r"[0-9][0-9]*(?:(?:[ ./-]|\) ?| ?\()[0-9]+)*")
 _COLON_GROUPS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
-_IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# A match consumes only the country and check digits, since the next account may begin among the groups after them.
+_IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?=((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}={0,2}")
 _ASSIGNED = re.compile(r"(?:[:=] ?(?![Bb]earer )|[Bb]earer )[\"']?([^\s\"',;]{6,})")
 _ASSIGNS_SECRET = re.compile(rf"(?:{_SECRET_NAMES})[\"']? ?[:=] ?[\"']?$|bearer $")
@@ -81,9 +82,12 @@ def each_candidate(text: str) -> Iterator[Span]:
 
 def _addresses(text: str) -> Iterator[Span]:
     """Mail addresses in any script, also without a dot or with "[at]" and "[dot]"; anything like IPv6."""
+    floor = 0
     for match in _MAIL_DOMAIN.finditer(text):
-        if mailbox := _REVERSED_MAILBOX.match(text[max(match.start() - 65, 0) : match.start()][::-1]):
+        if mailbox := _REVERSED_MAILBOX.match(text[floor : match.start()][::-1]):
             yield Span("email", match.start() - mailbox.end(), match.end())
+        # No mailbox holds an "@" or a bracket, so each stretch of the text is read backwards only once.
+        floor = match.start()
     if ":" in text:
         yield from (Span("ip", *match.span()) for match in _COLON_GROUPS.finditer(text))
 
@@ -114,8 +118,8 @@ def _by_digit_count(text: str, groups: deque[tuple[int, int]]) -> Iterator[Span]
 def _codes(text: str) -> Iterator[Span]:
     """Bank accounts, long tokens that are more than a word, and whatever is assigned to a name."""
     for match in _IBAN.finditer(text):
-        ends = [place for place in range(match.start() + 15, match.end()) if text[place] == " "]
-        yield from (Span("iban", match.start(), end) for end in (*ends, match.end()))
+        ends = [place for place in range(match.start() + 15, match.end(1)) if text[place] == " "]
+        yield from (Span("iban", match.start(), end) for end in (*ends, match.end(1)))
     for match in _LONG_TOKEN.finditer(text):
         if match[0].startswith(KEY_PREFIXES) or _NUMBER.search(match[0]):
             yield Span("secret", *match.span())
