Reuse a delivery's numbered and winning lines in the intake

Symptom: landing_folder_intake ran hundreds of short stages, many of them repeats, and ran out of driver memory.
Evidence: the register parsed and shuffled the accepted lines of each upserted table a second time, and every pass over a small delivery numbered its lines again with two shuffles and a broadcast.
Fix: compute each once. The winners staged for the upsert also give rows_won, a merge takes rows that are stored already, block counts are always staged, and a small delivery is staged with its line numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1336 -> 1282 s, shuffle 1.48 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.47 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7414 -> 4854 s, shuffle 10.02 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 34.11 -> 33.27 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 1926 -> 1296 s, shuffle 1.48 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.47 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.ingest.layouts import DETAIL_LAYOUTS, Layout
+from daybook.ingest.layouts import DETAIL_LAYOUTS, Header, Layout
 from daybook.ingest.loads import load_delivery, side_by_side
 from daybook.ingest.parsing import Delivery
 from daybook.operators.merge import keep_greatest, union_all
@@ -80,18 +80,17 @@ def _load_if_changed(run: Run, folder: CsvFolder, layout: Layout, strict: bool,
     if not changed.figures["files"]:
         return {"row_count": 0, "files_changed": 0}
 
-    delivery = Delivery(folder.any_lines(layout.file_prefix), layout)
-    verdicts, figures = load_delivery(run, delivery, strict)
-    entries = changed.rows.join(verdicts, "file_name").join(_rows_won(delivery, verdicts), "file_name", "left")
+    load = load_delivery(run, Delivery(folder.any_lines(layout.file_prefix), layout), strict, keep_winners=True)
+    entries = _with_rows_won(changed.rows.join(load.verdicts, "file_name"), load.lines, layout)
     outcome = {
         "run_id": F.lit(run.run_id),
         "table_name": F.lit(layout.table.name),
         "accepted": F.isnull("reason"),
         "reason": F.expr("if(size_bytes = 0, 'no bytes', reason)"),
         "rows_won": F.coalesce("rows_won", F.lit(0)),
-        "table_rows": F.lit(figures["rows_after"]),
+        "table_rows": F.lit(load.figures["rows_after"]),
     }
-    return figures | {"files_changed": register.append(entries.withColumns(outcome))}
+    return load.figures | {"files_changed": register.append(entries.withColumns(outcome))}
 
 
 def _changed_files(folder: StoragePath, files: Sequence[FileInfo], known: DataFrame, rehash: bool) -> DataFrame:
@@ -103,9 +102,12 @@ def _changed_files(folder: StoragePath, files: Sequence[FileInfo], known: DataFr
     return with_digests(folder, files).join(known, ["file_name", "sha256"], "left_anti")
 
 
-def _rows_won(delivery: Delivery, verdicts: DataFrame) -> DataFrame:
-    key = delivery.layout.table.key
+def _with_rows_won(verdicts: DataFrame, applied: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``rows_won`` from the lines that the load has ``applied``; null for a file that has none among them."""
+    key = layout.table.key
     if not key:
-        return verdicts.where("reason IS NULL").selectExpr("file_name", "data_lines AS rows_won")
-    winners = delivery.accepted_lines(verdicts).groupBy(*key).agg(F.max("file_name").alias("file_name"))
-    return winners.groupBy("file_name").agg(F.count("*").alias("rows_won"))
+        return verdicts.withColumn("rows_won", F.when(F.isnull("reason"), F.col("data_lines")))
+    if layout.header is Header.KEY_AND_ANY_OTHERS:
+        # Several files may give columns of one row. An upsert has applied only one line for each key.
+        applied = applied.groupBy(*key).agg(F.max("file_name").alias("file_name"))
+    return verdicts.join(applied.groupBy("file_name").agg(F.count("*").alias("rows_won")), "file_name", "left")

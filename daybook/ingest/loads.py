@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -38,6 +38,14 @@ _QUARANTINE_REASONS = {
 LOAD_FIGURES = ["files_loaded", "files_refused", "lines_loaded", "rows_before", "rows_after"]
 
 
+class Load(NamedTuple):
+    """A load's ``verdicts`` on its files, the typed ``lines`` that it applied, and ``figures`` for the step log."""
+
+    verdicts: DataFrame
+    lines: DataFrame
+    figures: dict[str, Any]
+
+
 def file_log(name: str) -> TableSpec:
     """The table that lists every file that the loads called ``name`` saw, and why they refused any."""
     fields = (
@@ -74,14 +82,16 @@ def load_files(run: Run, source: LineSource, layout: Layout, strict: bool = Fals
 
     @staging_scope()
     def attempt() -> dict[str, Any]:
-        _, figures = load_delivery(run, Delivery(source.lines(layout.file_prefix), layout), strict)
-        return figures
+        return load_delivery(run, Delivery(source.lines(layout.file_prefix), layout), strict).figures
 
     run.step(layout.step, attempt, reads=source.files(layout.file_prefix))
 
 
-def load_delivery(run: Run, delivery: Delivery, strict: bool) -> tuple[DataFrame, dict[str, Any]]:
-    """Log the verdict on each file and apply those accepted. Returns the verdicts, and figures for the step log."""
+def load_delivery(run: Run, delivery: Delivery, strict: bool, keep_winners: bool = False) -> Load:
+    """Log the verdict on each file and apply those accepted.
+
+    With ``keep_winners`` the lines of an upsert stay staged, so reading them again parses nothing.
+    """
     layout = delivery.layout
     verdicts, figures = record_verdicts(run.warehouse.table(file_log(layout.step)), run.run_id, delivery.verdicts())
     if strict and figures["files_refused"]:
@@ -89,21 +99,26 @@ def load_delivery(run: Run, delivery: Delivery, strict: bool) -> tuple[DataFrame
         raise StepError(message, refused_file=figures["refused_file"])
     table = run.warehouse.table(layout.table)
     rows_before = table.count()
-    written = _apply(table, delivery.accepted_lines(verdicts), layout)
+    lines, written = _apply(table, delivery.accepted_lines(verdicts), layout, keep_winners)
     counts = {"row_count": written, "rows_before": rows_before, "rows_after": table.count()}
-    return verdicts, {"table_name": layout.table.name, **figures, **counts}
+    return Load(verdicts, lines, {"table_name": layout.table.name, **figures, **counts})
 
 
-def _apply(table: Table, lines: DataFrame, layout: Layout) -> int:
-    """Change ``table`` by the strategy that fits its key and its files."""
+def _apply(table: Table, lines: DataFrame, layout: Layout, keep_winners: bool) -> tuple[DataFrame, int]:
+    """Change ``table`` by the strategy that fits its key and its files. Returns the lines used and the rows written."""
     spec = table.spec
     if not spec.key:
-        return table.overwrite(with_missing_columns(lines, spec))
+        return lines, table.overwrite(with_missing_columns(lines, spec))
     if layout.header is not Header.KEY_AND_ANY_OTHERS:
-        return table.upsert(first_lines(lines, list(spec.key)))
+        winners = first_lines(lines, list(spec.key)).select("file_name", *spec.columns)
+        if not keep_winners:
+            return winners, table.upsert(winners)
+        kept = stage(winners, **table.merge_figures())
+        return kept.rows, table.upsert(kept.rows, figures=kept.figures)
     # The stored rows act as a file that came before all others and gives every column.
     stored = table.read().withColumns({"file_name": F.lit(""), "header": F.lit(spec.columns)})
-    return table.overwrite(overlay(union_all(stored, lines), spec.key, spec.value_columns, "file_name", "header"))
+    overlaid = overlay(union_all(stored, lines), spec.key, spec.value_columns, "file_name", "header")
+    return lines, table.overwrite(overlaid)
 
 
 def with_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:

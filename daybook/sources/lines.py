@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from daybook.operators.sizes import measured
+from daybook.operators.sizes import is_small
 from daybook.paths import FileInfo, StoragePath
 from daybook.schemas import POSTINGS
 from daybook.scratch import stage
@@ -83,16 +83,21 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
 
     Spark reads a large file in blocks. A line's number is its place in its block plus the lines of
     the blocks before it, so no file has to pass through a single task. The scan is staged because
-    both parts of that sum must come from the same reading.
+    both parts of that sum must come from the same reading, and the blocks so that they are counted
+    once however often the lines are read. A scan that fits into any task is staged with its numbers.
     """
     if "line_no" in lines.columns:
         return lines
-    scanned = stage(lines.withColumn("place", F.monotonically_increasing_id())).rows
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    if is_small(lines):
+        line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("block", "place")).cast("bigint")
+        return stage(placed.select("file_name", line_no.alias("line_no"), "line")).rows
+    scanned = stage(placed).rows
     lines_before = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("line_count")
     blocks = (
         scanned.groupBy("file_name", "block")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("line_count"))
         .select("file_name", "block", (lines_before - F.col("first_place") + 1).alias("shift"))
     )
-    numbered = scanned.join(measured(blocks), ["file_name", "block"])
+    numbered = scanned.join(stage(blocks).rows, ["file_name", "block"])
     return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")

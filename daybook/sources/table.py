@@ -22,7 +22,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.operators.merge import fold_in, upsert
@@ -31,6 +31,7 @@ from daybook.schemas import Field, TableSpec
 from daybook.scratch import observed, stage
 
 Marks = Mapping[str, Any]
+Figures = Mapping[str, Any]
 Folders = dict[str, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -111,26 +112,39 @@ class Table:
         """Add rows without reading any. For a table with a fold they have its helpers too, and no key twice."""
         return self._change(self._own_commit(), self._gathered(rows), [], marks, self.spec.with_helpers())
 
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> int:
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, figures: Figures | None = None) -> int:
         """Insert rows with new keys and overwrite those with stored keys; ``rows`` has no key twice."""
         changes = rows.select(*self.spec.columns)
-        return self.merge(changes, lambda stored, staged: upsert(stored, staged, self.spec.key), marks)
+        return self.merge(changes, lambda stored, staged: upsert(stored, staged, self.spec.key), marks, figures)
 
-    def merge(self, rows: DataFrame, combine: Combine, marks: Marks | None = None) -> int:
+    def merge(
+        self, rows: DataFrame, combine: Combine, marks: Marks | None = None, figures: Figures | None = None
+    ) -> int:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``.
 
-        An empty table takes ``rows`` as they are.
+        An empty table takes ``rows`` as they are. For any other they are staged first, unless the caller
+        has stored them already and passes the :meth:`merge_figures` that it observed on the way.
         """
         commit = self.last_commit()
         if not self._is_attached(commit) and not any(commit.folders.values()):
             return self._change(commit, self._gathered(rows), [], marks)
+
+        def rewrite(changes: DataFrame, seen: Figures) -> int:
+            touched = _names(seen.get("touched")) if commit.version else None
+            self._change(commit, self._gathered(combine(self._read(commit, touched), changes)), touched, marks)
+            return seen["row_count"]
+
+        if figures is not None:
+            return rewrite(rows, figures)
+        with stage(rows, **self.merge_figures()) as staged:
+            return rewrite(staged.rows, staged.figures)
+
+    def merge_figures(self) -> dict[str, Column]:
+        """Aggregates for what a merge has to know of its rows: their number, and the partitions they fall into."""
         figures = {"row_count": F.count("*")}
-        if self.spec.partition and commit.version:
+        if self.spec.partition:
             figures["touched"] = F.collect_set(F.col(self.spec.partition).cast("string"))
-        with stage(rows, **figures) as changes:
-            touched = _names(changes.figures.get("touched"))
-            self._change(commit, self._gathered(combine(self._read(commit, touched), changes.rows)), touched, marks)
-            return changes.figures["row_count"]
+        return figures
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state does not need, for the site's retention tooling."""

@@ -61,6 +61,11 @@ def plan_of(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def scans(rows: DataFrame) -> int:
+    """How many file scans the plan of ``rows`` has."""
+    return plan_of(rows).count("FileScan")
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows without their order, but with their repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

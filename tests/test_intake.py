@@ -4,17 +4,21 @@ import os
 from codecs import BOM_UTF8
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from daybook.cli import main
 from daybook.ingest.intake import read_register, register_of, take_in
-from daybook.ingest.layouts import BALANCE_FILES, POSTING_FILES
+from daybook.ingest.layouts import BALANCE_FILES, CHART_FILES, POSTING_FILES
 from daybook.paths import StoragePath
 from daybook.runs import StepError
 from daybook.schemas import POSTINGS, SOURCE_BALANCES
 from daybook.sources.digests import WHOLE_FILE_BYTES, with_digests
-from tests.support import UnreliableWarehouse, bag, header
+from daybook.sources.lines import CsvFolder
+from daybook.sources.table import Table
+from daybook.sources.warehouse import Warehouse
+from tests.support import UnreliableWarehouse, bag, header, plan_of
 
 
 def balances(*rows: tuple[int, int]) -> list[str]:
@@ -102,3 +106,40 @@ def test_a_strict_intake_fails_on_an_empty_file_and_changes_nothing(warehouse, d
     with pytest.raises(StepError, match="ft_balance_f_1.csv"):
         take_in(deliver("ft_balance_f_2.csv", *balances((1, 11))), warehouse, strict=True)
     assert not stored(warehouse) and not registered(warehouse)
+
+
+def test_the_register_counts_rows_without_reading_the_lines_again(warehouse, deliver):
+    source = deliver("ft_balance_f.csv", *balances((1, 11), (1, 12), (2, 21)))
+    with patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        take_in(source, warehouse)
+
+    _, entries = append.call_args.args
+    assert "line:binary" not in plan_of(entries)
+    assert registered(warehouse) == bag([(1, "ft_balance_f.csv", None, 2, 2)])
+
+
+def test_rows_won_with_repeats_nulls_and_files_that_win_nothing(either_spark, tmp_path, deliver):
+    deliver("ft_balance_f_1.csv", *balances((1, 11)))
+    deliver("ft_balance_f_2.csv", *balances((1, 12), (1, 12), (1, 13)), "", "31.12.2017;2;;")
+    deliver("ft_balance_f_3.csv", *balances((2, 23)), "31.12.2017;;5;1")
+    deliver("ft_balance_f_4.csv", *balances())
+    deliver("ft_posting_f_1.csv", header(POSTING_FILES), *2 * ["09-01-2018;2;1;;"])
+    deliver("ft_posting_f_2.csv", header(POSTING_FILES), "09-01-2018;2;1;7;7", "09-01-2018;2")
+    deliver("md_ledger_account_s_1.csv", "ledger_account;start_date;chapter", "1;2014-01-01;А", "2;2014-01-01;")
+    source = deliver("md_ledger_account_s_2.csv", ";".join(CHART_FILES.table.key), "2;2014-01-01")
+    warehouse = Warehouse(either_spark, tmp_path / "warehouse")
+    take_in(CsvFolder(either_spark, source.path), warehouse)
+
+    assert stored(warehouse) == bag([(1, 12), (2, None)])
+    assert registered(warehouse) == bag(
+        [
+            (1, "ft_balance_f_1.csv", None, 0, 2),
+            (1, "ft_balance_f_2.csv", None, 2, 2),
+            (1, "ft_balance_f_3.csv", "line 3: bad account_rk", 0, 2),
+            (1, "ft_balance_f_4.csv", None, 0, 2),
+            (1, "ft_posting_f_1.csv", None, 2, 2),
+            (1, "ft_posting_f_2.csv", "line 3: bad field_count", 0, 2),
+            (1, "md_ledger_account_s_1.csv", None, 1, 2),
+            (1, "md_ledger_account_s_2.csv", None, 1, 2),
+        ]
+    )

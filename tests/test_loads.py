@@ -9,7 +9,7 @@ from daybook.ingest.loads import QUARANTINE, file_log, load_files, load_good_pos
 from daybook.runs import StepError, logged_run
 from daybook.schemas import ACCOUNTS, CHART, CURRENCIES, POSTINGS, SOURCE_BALANCES
 from daybook.sources.lines import CsvFolder
-from tests.support import bag, header, table
+from tests.support import bag, header, plan_of, scans, table
 
 EVE = date(2017, 12, 31)
 
@@ -24,16 +24,23 @@ def reasons(warehouse, layout):
     return dict(warehouse.read(file_log(layout.step)).select("file_name", "reason").collect())
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(either_spark, tmp_path):
     files = {"t_1 a+b%.csv": [f"line {number}" if number % 7 else "" for number in range(3000)], "t_2.csv": ["only"]}
     for name, lines in {**files, "other.csv": ["not wanted"]}.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    session = spark.newSession()
+    session, limit = either_spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
+    session.conf.set(limit, either_spark.conf.get(limit))
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     expected = [(name, number, line.encode()) for name in files for number, line in enumerate(files[name], 1)]
     assert bag(CsvFolder(session, tmp_path).lines("t_")) == bag(expected)
 
 
+def test_a_small_delivery_is_numbered_once_and_then_read_in_one_scan(deliver):
+    lines = deliver("t.csv", "first", "", "first").lines("t")
+    assert scans(lines) == 1 and "Exchange" not in plan_of(lines)
+    assert lines.dtypes == [("file_name", "string"), ("line_no", "bigint"), ("line", "binary")]
+
+
 def test_the_first_line_of_the_latest_file_wins_and_a_second_load_changes_nothing(spark, warehouse, deliver):
     warehouse.table(SOURCE_BALANCES).overwrite(table(spark, SOURCE_BALANCES, (EVE, 1, 5, 10), (EVE, 4, 5, 40)))
     deliver("ft_balance_f_1.csv", header(BALANCE_FILES), "31.12.2017;1;5;11", "31.12.2017;2;5;21", "2017-12-31;02;5;22")
