@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from daybook.operators.sizes import is_small
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -19,9 +21,19 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def fold_in(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], fold: Callable[[GroupedData], DataFrame]
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    fold: Callable[[GroupedData], DataFrame],
+    refold: bool = False,
 ) -> DataFrame:
-    """``stored`` with ``changes`` worked in: ``fold`` aggregates a changed key's old and new rows into one."""
+    """``stored`` with ``changes`` worked in: ``fold`` aggregates a changed key's old and new rows into one.
+
+    Telling changed rows from the others takes two scans of ``stored``, and two shuffles unless the changes are
+    few. ``refold`` promises that folding leaves the others as they are, so that one aggregate can take all rows.
+    """
+    if refold and not is_small(changes.select(*key)):
+        return fold(union_all(stored, changes).groupBy(*key)).select(*stored.columns)
     touched = stored.join(changes, list(key), "left_semi")
     untouched = stored.join(changes, list(key), "left_anti")
     return fold(union_all(touched, changes).groupBy(*key)).select(*stored.columns).unionByName(untouched)

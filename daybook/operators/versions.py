@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import by_size, join_on, join_skewed
 from daybook.operators.merge import union_all
+from daybook.operators.sizes import is_small
 from daybook.operators.skew import BusyKeys
 from daybook.periods import Period, day_literal
 from daybook.schemas import History
-from daybook.scratch import stage
 
 # The days that a timeline is wanted for: a period for all entities, or each entity's own from months_of.
 Days = Period | DataFrame
@@ -143,11 +143,12 @@ def join_stretches(sums: DataFrame, stretches: DataFrame, entity: str, day: str,
     """Add the stretch of a :func:`full_timeline` that holds on each row's ``day``, for a stream's batch.
 
     ``sums`` are aggregated by entity and time, so the calendar bounds an entity's rows on both sides.
-    The timeline is only scanned for the entities of a small batch, not shuffled.
+    Stage them, so that their size is known: for a small batch the timeline is only scanned, not shuffled.
+    For a large one, picking its entities would cost the shuffle that it is meant to save.
     """
-    sums = stage(sums).rows
-    needed = stretches.join(by_size(sums.select(entity)), entity, "left_semi")
-    return join_on(sums, needed, [entity], how, F.expr(f"{day} BETWEEN valid_from AND valid_to"))
+    if is_small(entities := sums.select(entity)):
+        stretches = stretches.join(by_size(entities), entity, "left_semi")
+    return join_on(sums, stretches, [entity], how, F.expr(f"{day} BETWEEN valid_from AND valid_to"))
 
 
 def full_timeline(versions: DataFrame, history: History) -> DataFrame:

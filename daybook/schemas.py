@@ -70,6 +70,11 @@ class TableSpec:
     def value_columns(self) -> list[str]:
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def requires_key(self) -> bool:
+        """Whether no column of the key may be null."""
+        return all(field.required for field in self.fields if field.name in self.key)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -37,6 +37,9 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _UNPARTITIONED = ""
 
+# The mark that holds the last version up to which all rows of a table came by appending.
+_APPENDED_THROUGH = "appended_through"
+
 # A partition is compacted when it has more folders than this.
 MAX_FOLDERS = 16
 
@@ -55,6 +58,10 @@ class Commit:
     marks: dict[str, Any] = field(default_factory=dict)
     row_count: int | None = None
 
+    @property
+    def is_all_appended(self) -> bool:
+        return not any(self.folders.values()) or self.marks.get(_APPENDED_THROUGH) == self.version
+
 
 class Table:
     """A stored table. Each write returns the number of rows that it was given.
@@ -110,7 +117,10 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add rows without reading any. For a table with a fold they have its helpers too, and no key twice."""
-        return self._change(self._own_commit(), self._gathered(rows), [], marks, self.spec.with_helpers())
+        commit = self._own_commit()
+        if self.spec.fold and commit.is_all_appended:
+            marks = {**(marks or {}), _APPENDED_THROUGH: commit.version + 1}
+        return self._change(commit, self._gathered(rows), [], marks, self.spec.with_helpers())
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None, figures: Figures | None = None) -> int:
         """Insert rows with new keys and overwrite those with stored keys; ``rows`` has no key twice."""
@@ -171,8 +181,12 @@ class Table:
         firsts, later = [own[0] for own in lists if own], [folder for own in lists for folder in own[1:]]
         if not (self.spec.fold and later):
             return self._scan(firsts + later, self.spec)
-        stored, changes = (self._scan(folders, self.spec.with_helpers()) for folders in (firsts, later))
-        return fold_in(stored, changes, self.spec.key, self._fold).select(*self.spec.columns)
+        settled, changed = [own[0] for own in lists if len(own) == 1], [own[0] for own in lists if len(own) > 1]
+        stored, changes = (self._scan(folders, self.spec.with_helpers()) for folders in (changed, later))
+        # A row that was not appended lacks the fold's helpers, and a stored row with a null key takes no changes.
+        refold = commit.is_all_appended and self.spec.requires_key
+        folded = fold_in(stored, changes, self.spec.key, self._fold, refold).select(*self.spec.columns)
+        return folded.unionByName(self._scan(settled, self.spec))
 
     def _scan(self, folders: list[str], spec: TableSpec) -> DataFrame:
         reader, paths = self._spark.read.schema(spec.schema), [str(self._data / folder) for folder in folders]

@@ -13,6 +13,7 @@ from daybook.functions.clock import epoch_seconds
 from daybook.marts.valuation import account_stretches
 from daybook.operators.versions import join_stretches
 from daybook.schemas import ACCOUNTS, AMOUNT_TOTAL, POSTING_COLUMNS, POSTING_FIELDS, Field, Fold, TableSpec
+from daybook.scratch import stage
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.batches import Batch, start
 
@@ -66,7 +67,7 @@ def monitor_intake(postings: DataFrame, warehouse: Warehouse, interval: str | No
             F.count("*").alias("postings"), total("debet_amount", AMOUNT_TOTAL).alias("debet_amount")
         )
         hours = (
-            join_stretches(sums, currencies, "account_rk", "oper_date", "left")
+            join_stretches(stage(sums).rows, currencies, "account_rk", "oper_date", "left")
             .withColumn("back_dated", F.expr("if(oper_date < date(window_start), postings, 0)"))
             .groupBy("window_start", F.coalesce("currency_code", F.lit(UNKNOWN)).alias("currency_code"))
             .agg(*map(F.expr, HOURLY_INTAKE.fold.aggregates))

@@ -8,6 +8,7 @@ the start.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -46,13 +47,21 @@ def maintain_turnover(postings: DataFrame, warehouse: Warehouse, interval: str |
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(mart):
             return
-        sums = stage(join_stretches(daily_sums(batch.rows), currencies, "account_rk", "on_date")).rows
-        rate_days = daily_rates(warehouse.read(RATES), months_of(sums, "currency_rk", "on_date"))
-        mart.append(batch.stamped(with_roubles(with_rate(sums, rate_days))), batch.marks)
+        sums = stage(daily_sums(batch.rows), days=F.collect_set(F.col("on_date").cast("string")))
+        in_force = join_stretches(sums.rows, currencies, "account_rk", "on_date")
+        rate_days = _rates_on(warehouse.read(RATES), sums.figures["days"])
+        mart.append(batch.stamped(with_roubles(with_rate(in_force, rate_days))), batch.marks)
 
     return start(postings, warehouse, "turnover", apply, interval)
 
 
+def _rates_on(rates: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The :func:`daily_rates` for a batch's ``days``. A stray date adds its own month and not those in between."""
+    each_day = F.explode(F.lit(sorted(days)).cast("array<date>"))
+    currency_days = rates.select("currency_rk").distinct().withColumn("on_date", each_day)
+    return daily_rates(rates, months_of(currency_days, "currency_rk", "on_date"))
+
+
 def maintain_balances(
     postings: DataFrame, warehouse: Warehouse, opening_day: date, interval: str | None = None
 ) -> StreamingQuery:
@@ -73,7 +82,7 @@ def maintain_balances(
             F.expr("coalesce(sum(if(is_credit, -amount, amount)), 0) AS net_debit"), F.expr("count(*) AS legs")
         )
         changes = (
-            join_stretches(days, types, "account_rk", "on_date")
+            join_stretches(stage(days).rows, types, "account_rk", "on_date")
             .where(is_typed())
             .withColumns({"balance": balance_change("net_debit"), "last_oper_date": F.col("on_date")})
         )

@@ -2,26 +2,28 @@
 
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from daybook import scratch
 from daybook.ingest.crosscheck import LOADED_ACCOUNTS_SQL
 from daybook.ingest.layouts import POSTING_FILES
 from daybook.marts import valuation
-from daybook.schemas import ACCOUNTS, POSTINGS, SOURCE_BALANCES, STEP_LOG, TRACED_POSTINGS, TURNOVER_MART
+from daybook.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, STEP_LOG, TRACED_POSTINGS, TURNOVER_MART
 from daybook.sources.dataset import MONTH, Dataset
 from daybook.sources.table import MAX_FOLDERS
+from daybook.sources.warehouse import Warehouse
 from daybook.streaming import crosscheck
 from daybook.streaming.feed import BURSTS, HOURLY_INTAKE, UNTIMED_POSTINGS, collapse_resent, monitor_intake
 from daybook.streaming.files import POSTING_FILE_LOG, append_posting_files, upsert_account_files
 from daybook.streaming.marts import LIVE_BALANCES, maintain_balances, maintain_turnover
 from daybook.streaming.replay import in_any_order, in_time_order, replay
 from daybook.streaming.steps import STEP_BOARD, maintain_step_board
-from tests.support import UnreliableWarehouse, assert_equals_sql, bag, header, jan, run_sql, table
+from tests.support import UnreliableWarehouse, assert_equals_sql, bag, header, jan, run_sql, scans, table
 
 
 def live_balances(postings, warehouse):
@@ -122,3 +124,34 @@ def test_a_batch_writes_its_own_keys_and_not_the_table(spark, warehouse, tmp_pat
     assert valuation.full_timeline.call_count == 1
     assert len(stored.last_commit().folders[""]) <= MAX_FOLDERS
     assert bag(stored.read().where("legs > 0")) == bag([(1, 100, batches, jan(9)), (2, -100, batches, jan(9))])
+
+
+def streamed_turnover(warehouse, *batches):
+    """The mart after these batches of postings. Account 1 has a rate of 3 at all times, and account 2 has none."""
+    spark, landing = warehouse.spark, str(warehouse.root / "landing")
+    versions = [("0001-01-01", "9999-12-31", account, "40702", "П", account, "840") for account in (1, 2)]
+    warehouse.table(ACCOUNTS).overwrite(table(spark, ACCOUNTS, *versions))
+    warehouse.table(RATES).overwrite(table(spark, RATES, ("0001-01-01", None, 1, 3), (jan(1), None, 7, 5)))
+    for batch in batches:
+        table(spark, POSTINGS, *batch).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(POSTINGS.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    maintain_turnover(stream, warehouse).awaitTermination()
+    return warehouse.read(TURNOVER_MART)
+
+
+def test_turnover_stages_a_batch_once_and_is_read_in_one_pass(shuffling_spark, tmp_path):
+    batches = 2 * [[(jan(9), 1, 2, 5, 7)]]
+    with patch.object(scratch, "scratch_folder", wraps=scratch.scratch_folder) as staged:
+        mart = streamed_turnover(Warehouse(shuffling_spark, tmp_path), *batches)
+
+    # The accounts' timeline, and each batch's sums and rates.
+    assert staged.call_count == 1 + 2 * len(batches)
+    assert scans(mart) == 2
+    assert bag(mart) == bag([(jan(9), 1, 10, 30, 0, 0), (jan(9), 2, 0, 0, 14, 14)])
+
+
+def test_streamed_turnover_with_nulls_repeats_and_stray_dates(either_spark, tmp_path):
+    usual, stray = [(jan(9), 1, 2, 5, None)] * 2, ("9018-01-09", 1, None, 2, 2)
+    mart = streamed_turnover(Warehouse(either_spark, tmp_path), usual, [(None, 1, 2, 4, 4)], [*usual, stray])
+    expected = [(jan(9), 1, 20, 60, 0, 0), (jan(9), 2, 0, 0, 0, 0), ("9018-01-09", 1, 2, 6, 0, 0)]
+    assert bag(mart) == bag(table(either_spark, TURNOVER_MART, *expected))

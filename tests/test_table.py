@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.paths import StoragePath
-from daybook.schemas import Field, TableSpec
+from daybook.schemas import TURNOVER_MART, Field, TableSpec
 from daybook.scratch import SHARED_FOLDER_SETTING, stage, staging_scope
 from daybook.sources.table import Commit
+from daybook.sources.warehouse import Warehouse
 from tests.support import bag, jan, table
 
 DAILY = TableSpec(
@@ -126,3 +127,20 @@ def test_appended_changes_fold_into_their_keys_before_and_after_compaction(spark
     for version, value, winner in [(2, "two", "two"), (3, None, None), (1, "one", None), (4, "four", "four")]:
         stored.append(table(spark, spec.with_helpers(), (jan(2), 1, value, version)))
         assert bag(stored.read()) == bag([STORED[0], (jan(2), 1, winner), *STORED[2:]])
+
+
+def test_rows_that_were_not_appended_keep_their_values_beside_appended_ones(shuffling_spark, tmp_path):
+    mart, appended = Warehouse(shuffling_spark, tmp_path).table(TURNOVER_MART), TURNOVER_MART.with_helpers()
+    rows = [(jan(1), 1, 1, 2, 0, 0), (jan(2), 1, 5, 15, 0, 0), (jan(2), 2, 1, 2, 0, 0)]
+    mart.append(table(shuffling_spark, appended, (*rows[0], 2, 0)))
+    mart.replace(table(shuffling_spark, TURNOVER_MART, rows[1], rows[1]), [jan(2)])
+    mart.append(table(shuffling_spark, appended, (*rows[2], 2, 1)))
+    assert bag(mart.read()) == bag([*rows, rows[1]])
+
+
+def test_a_stored_row_with_a_null_key_takes_no_changes(shuffling_spark, tmp_path):
+    spec, rows = DAILY.where_latest_wins(Field("version", "int")), [(jan(1), None, "a"), (jan(1), None, "b")]
+    stored = Warehouse(shuffling_spark, tmp_path).table(spec)
+    for version, row in enumerate(rows):
+        stored.append(table(shuffling_spark, spec.with_helpers(), (*row, version)))
+    assert bag(stored.read()) == bag(rows)

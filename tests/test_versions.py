@@ -1,5 +1,6 @@
 """Timelines of versioned tables, compared with looking up every single day."""
 
+import re
 from datetime import date, timedelta
 from random import Random
 
@@ -17,7 +18,7 @@ from daybook.operators.versions import (
 )
 from daybook.periods import Period
 from daybook.schemas import History
-from tests.support import bag
+from tests.support import bag, plan_of
 
 HISTORY = History("id", "first", "last")
 SCHEMA = "id int, first date, last date, label int"
@@ -68,6 +69,16 @@ def test_each_fact_meets_exactly_the_version_in_force(either_spark):
         assert bag(joined.select("id", "on_date", "label")) == bag(EVERY_DAY)
 
 
+def test_the_timeline_is_narrowed_to_a_batch_only_where_that_needs_no_shuffle(spark, shuffling_spark):
+    def semi_joins(session):
+        days = session.range(9).selectExpr("id", "DATE'2016-01-05' AS on_date")
+        stretches = days.selectExpr("id", "on_date AS valid_from", "on_date AS valid_to")
+        plan = plan_of(join_stretches(days, stretches, "id", "on_date"))
+        return re.findall(r"(\w+Join) .*LeftSemi", plan)
+
+    assert (semi_joins(spark), semi_joins(shuffling_spark)) == (["BroadcastHashJoin"], [])
+
+
 def test_stray_dates_add_stretches_only_for_their_own_entities(spark):
     versions = spark.createDataFrame([(entity, date(2000, 1, 1), None, entity) for entity in range(100)], SCHEMA)
     usual = [(entity, date(2016, 1, 5)) for entity in range(100)]
