@@ -28,7 +28,7 @@ from daybook.schemas import (
     Field,
     TableSpec,
 )
-from daybook.scratch import stage, staging_scope
+from daybook.scratch import observed, stage, staging_scope
 
 ACCOUNT_DAY = list(TURNOVER_MART.key)
 ORIGIN = ["run_id", "mart_version"]
@@ -183,10 +183,11 @@ def _restate_balances(run: Run, touched: DataFrame, first: date) -> int:
 
 
 def _apply(run: Run, mart: TableSpec, log: TableSpec, changes: DataFrame) -> tuple[DataFrame, int]:
-    """Log changed mart rows and then upsert them. Returns them as logged, and their number."""
-    logged = _logged(run, mart, log, changes.withColumnsRenamed(_LOGGED_AS))
-    logged = logged.withColumnsRenamed({after: name for name, after in _LOGGED_AS.items()})
-    return logged, run.warehouse.table(mart).upsert(logged)
+    """Log changed mart rows and then upsert them straight from the log. Returns them as logged, and their number."""
+    table, columns = run.warehouse.table(mart), [name for name in log.columns if name not in ORIGIN]
+    entries, seen = observed(changes.withColumnsRenamed(_LOGGED_AS).select(*columns), **table.merge_figures())
+    logged = _logged(run, mart, log, entries).withColumnsRenamed({after: name for name, after in _LOGGED_AS.items()})
+    return logged, table.upsert(logged, figures=seen.get)
 
 
 def _logged(run: Run, mart: TableSpec, log: TableSpec, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -14,13 +15,14 @@ from daybook.marts.balances import daily_balances, roll_forward
 from daybook.marts.crosscheck import LEGACY_MONTH_BALANCES_SQL, MONTH_BALANCES_SQL, NEXT_MONTH_BALANCES_SQL
 from daybook.marts.jobs import catch_up, fill_balances, fill_turnover, open_balances
 from daybook.marts.queries import balance_day
-from daybook.marts.restatement import is_late, restate_late_postings, revalue_turnover
+from daybook.marts.restatement import RESTATED_BALANCES, is_late, restate_late_postings, revalue_turnover
 from daybook.marts.turnover import daily_turnover, legacy_turnover
 from daybook.marts.views import MartViews, StoredMarts
 from daybook.periods import Period
 from daybook.reports.queries import average_daily_balance
 from daybook.runs import logged_run
 from daybook.schemas import ACCOUNTS, BALANCE_MART, FORM101, POSTINGS, RATES, TURNOVER_AMOUNTS, TURNOVER_MART
+from daybook.scratch import stage
 from daybook.sources.dataset import BOTH_MONTHS, MONTH, NEXT_MONTH, REPORT_DATE, Dataset
 from daybook.sources.warehouse import Warehouse
 from tests.support import assert_equals_sql, bag, jan, run_sql, table
@@ -211,6 +213,27 @@ def test_restated_marts_equal_a_full_recalculation(bank):
     assert bag(warehouse.read(BALANCE_MART, MONTH)) == bag(full.new_balances(MONTH))
 
 
+def test_balances_are_restated_from_their_log_with_nulls_and_repeats_and_only_once(spark, warehouse):
+    closed_at, days = datetime(2018, 2, 1), Period(jan(1), jan(3))
+    on_time = [(jan(1), 2, 1, 5, 5, None), (jan(2), 2, 1, 1, 1, "2018-01-31 23:59:59.999999")]
+    late = [*2 * [(jan(2), None, 1, 10, 10, closed_at)], (jan(3), 2, 1, None, None, closed_at)]
+    warehouse.table(ACCOUNTS).overwrite(table(spark, ACCOUNTS, version(1, 1, 3), version(2, 1, 3)))
+    warehouse.table(POSTINGS).overwrite(table(spark, POSTINGS, *on_time))
+    with logged_run(warehouse, "close") as run:
+        open_balances(run, EVE)
+        catch_up(run, days.last)
+    warehouse.table(POSTINGS).append(table(spark, POSTINGS, *late))
+    assert warehouse.read(POSTINGS).where(~is_late(closed_at)).count() == len(on_time)
+
+    for _ in range(2):
+        with patch("daybook.sources.table.stage", wraps=stage) as copies, logged_run(warehouse, "restatement") as run:
+            restate_late_postings(run, days, closed_at)
+        assert [call.args[0].columns for call in copies.call_args_list] == [TURNOVER_MART.columns]
+        logged = warehouse.read(RESTATED_BALANCES).select("on_date", "account_rk", "balance_before", "balance_after")
+        assert bag(logged) == bag([(jan(2), 1, 6, 26), (jan(3), 1, 6, 26)])
+        assert bag(warehouse.read(BALANCE_MART, days)) == bag(MartViews(warehouse, days).new_balances(days))
+
+
 def test_revalued_marts_equal_a_full_recalculation(bank):
     with bank.run("revaluation") as run:
         open_balances(run, EVE)
